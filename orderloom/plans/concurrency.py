@@ -1,0 +1,16 @@
+"""Submitting independent Spark jobs side by side, so that small shops don't wait for large ones."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+_MAX_JOBS = 8
+
+
+def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """The results of ``job`` for all items, in order. Jobs keep the caller's job group and tags."""
+    with ThreadPoolExecutor(_MAX_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in futures]
