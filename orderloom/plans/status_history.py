@@ -1,8 +1,9 @@
 """The periods that each order spent in each status."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import SECONDS_PER_HOUR, seconds_between
 from orderloom.operators.running import OrderedGroups, heavy_groups
 from orderloom.schema import ORDER_KEY
 from orderloom.sources.sinks import replace_table
@@ -11,7 +12,7 @@ from orderloom.sources.workspace import new_folder
 
 
 def status_periods(lines: DataFrame) -> DataFrame:
-    """One row per order and run of equal statuses; ``valid_to`` is null for the current one.
+    """One row per order and run of equal statuses; ``valid_to`` and ``next_status`` are null for the current one.
 
     Where rows of one update time disagree, the greatest status counts.
     """
@@ -26,21 +27,38 @@ def status_periods(lines: DataFrame) -> DataFrame:
         .preceding(previous=(F.max, F.struct("updated_at", "status")))
         .where(~F.col("previous.status").eqNullSafe(F.col("status")))
         .preceding(earlier_periods=(F.sum, F.lit(1)))
-        .following(valid_to=(F.min, "updated_at"))
+        .following(next=(F.min, F.struct("updated_at", "status")))
         .result()
         .selectExpr(
             *ORDER_KEY,
             "cast(coalesce(earlier_periods, 0) + 1 AS int) AS period_no",
             "status",
             "updated_at AS valid_from",
-            "valid_to",
+            "next.updated_at AS valid_to",
+            "next.status AS next_status",
         )
     )
 
 
+def transitions(periods: DataFrame) -> DataFrame:
+    """How often each status led to each other, and after how long; a null ``next_status`` means not yet."""
+    hours = seconds_between(F.col("valid_from"), F.col("valid_to")) / SECONDS_PER_HOUR
+    return (
+        periods.groupBy("country", "status", "next_status")
+        .agg(F.count("*").alias("n_periods"), F.avg(hours).alias("mean_hours"), F.max(hours).alias("max_hours"))
+        .withColumn("share", F.col("n_periods") / F.sum("n_periods").over(Window.partitionBy("country", "status")))
+    )
+
+
 def order_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the status history of a data folder's orders."""
-    return replace_table(status_periods(order_lines(spark, data_dir)), target or new_folder(spark, "status-history"))
+    periods = status_periods(order_lines(spark, data_dir)).drop("next_status")
+    return replace_table(periods, target or new_folder(spark, "status-history"))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the paths that orders take through the statuses and where they wait."""
+    return transitions(status_periods(order_lines(spark, data_dir)))
 
 
 STATUS_PERIODS_SQL = f"""
@@ -55,3 +73,13 @@ SELECT country, increment_id, CAST(row_number() OVER history AS INTEGER) AS peri
        updated_at AS valid_from, lead(updated_at) OVER history AS valid_to
 FROM changes WINDOW history AS (PARTITION BY country, increment_id ORDER BY updated_at)
 """
+
+STATUS_TRANSITIONS_SQL = f"""
+SELECT country, status, next_status, count(*) AS n_periods, avg(spent) AS mean_hours, max(spent) AS max_hours,
+       count(*) / sum(count(*)) OVER (PARTITION BY country, status) AS share
+FROM (
+    SELECT *, lead(status) OVER (PARTITION BY country, increment_id ORDER BY period_no) AS next_status,
+           epoch(valid_to - valid_from) / 3600 AS spent
+    FROM ({STATUS_PERIODS_SQL})
+) GROUP BY country, status, next_status
+"""

@@ -42,11 +42,11 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(order_lines(spark, data_dir))
 
 
+NORMAL_ADDRESS_SQL = f"translate(trim(customer_email, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 IDENTITY_GROUPS_SQL = f"""
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT country, customer_id,
-           translate(trim(customer_email, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS address
-    FROM ({ORDER_LINES_SQL}) WHERE address <> ''
+    SELECT DISTINCT country, customer_id, {NORMAL_ADDRESS_SQL} AS address FROM ({ORDER_LINES_SQL}) WHERE address <> ''
 ), links AS (
     SELECT DISTINCT country, a.address AS one, b.address AS other FROM uses a JOIN uses b USING (country, customer_id)
 ), reach AS (

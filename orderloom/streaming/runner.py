@@ -1,7 +1,7 @@
 """Starting a stream with saved progress."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +11,9 @@ from orderloom.streaming.tables import BatchTable
 
 # State never expires, so it is kept on disk rather than on the heap, and only its changes are saved.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -21,20 +23,19 @@ class StreamSettings:
     """Where a stream saves its progress and how it runs.
 
     Without ``every`` (such as '5 minutes') it takes what has arrived and then ends, which suits a
-    scheduled job. ``state_partitions`` is fixed by the first run; the default is the session's number
-    of shuffle partitions.
+    scheduled job. ``conf`` holds Spark settings for this stream alone, such as the number of shuffle
+    partitions, which its first run fixes for good.
     """
 
     checkpoint: str
     every: str | None = None
-    state_partitions: int | None = None
+    conf: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start ``rows`` in the output ``mode``, handing each batch and its number to ``write``."""
         conf = rows.sparkSession.conf
         overrides = {name: value for name, value in _STATE_DEFAULTS.items() if conf.get(name, None) is None}
-        if self.state_partitions:
-            overrides["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        overrides.update(self.conf)
         earlier = {name: conf.get(name, None) for name in overrides}
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
@@ -45,7 +46,10 @@ class StreamSettings:
             return writer.start(checkpointLocation=self.checkpoint)
         finally:
             for name, value in earlier.items():
-                conf.unset(name) if value is None else conf.set(name, value)
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)
 
     def require_own(self, table: BatchTable) -> None:
         """Refuse a filled table without saved progress: its batch numbers would hide the new stream's."""
