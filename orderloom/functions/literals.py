@@ -8,22 +8,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.payloads import strict_json
+from orderloom.functions.payloads import is_json
 
 # Where a quote swap could change the meaning: escapes, double quotes and JSON's own bare words.
 _NOT_PLAIN = r'["\\]|(?:^|[\[:,])\s*+(?:null|true|false)'
 
 
-def with_parsed_literal(rows: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``, the text in ``source`` as a variant, null if it is not well formed.
+def with_literal_as_json(rows: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``, the text in ``source`` rewritten as JSON, null if it is not well formed.
 
     For about nine texts in ten a quote swap is exact, and those never leave the JVM. Only the
     others (apostrophes, escapes, None, True, False) are handed to Python's own parser.
     """
     text, plain = F.col(source), F.col(target)
-    swapped = strict_json(F.replace(text, F.lit("'"), F.lit('"')))
-    return rows.withColumn(target, F.when(~text.rlike(_NOT_PLAIN), swapped)).withColumn(
-        target, F.coalesce(plain, F.try_parse_json(_literal_to_json(F.when(plain.isNull(), text))))
+    swapped = F.replace(text, F.lit("'"), F.lit('"'))
+    return rows.withColumn(target, F.when(~text.rlike(_NOT_PLAIN) & is_json(swapped), swapped)).withColumn(
+        target, F.coalesce(plain, _literal_to_json(F.when(plain.isNull(), text)))
     )
 
 

@@ -4,16 +4,21 @@ Shops export nested values in Python literal notation. Swapping the quotes turns
 JSON; ``orderloom.functions.literals`` also reads those for which that is not enough.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.schema import PAYLOAD_COPIES
+from orderloom.schema import PAYLOAD_COPIES, ddl
 
 GIFT_LABEL = "Gift from rule"
 
 # In these columns double quotes are dropped before single quotes take their place.
 _QUOTES_DROPPED = ("items", "payment")
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def swap_quotes(name: str) -> Column:
     """One of the nested text columns with JSON's double quotes."""
@@ -32,43 +37,38 @@ def json_style_copies() -> dict[str, Column]:
     return {copy: json_style(name) for name, copy in PAYLOAD_COPIES.items()}
 
 
-def strict_json(text: Column) -> Column:
-    """The text as a variant if it is, as a whole, one valid JSON value; else null.
+def is_json(text: Column) -> Column:
+    """True if the text is, as a whole, one valid JSON value; never null.
 
     Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the
     first element of a list whose second element, a hash of the text, has to come out intact.
     """
     check = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check, F.lit("]")))
-
-    def first_if_intact(parsed: Column) -> Column:
-        return F.when(F.try_variant_get(parsed, "$[1]", "string") == check, json_value(parsed, "$[0]"))
-
-    # The one-element array lets both uses share a single parse.
-    return F.transform(F.array(pair), first_if_intact)[0]
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), check, F.lit("]")), "array<string>", _STRICT)
+    return F.get(pair, 1).eqNullSafe(check)
 
 
-def json_value(value: Column | str, path: str) -> Column:
-    """The variant at ``path``, null if absent."""
-    return F.try_variant_get(value, path, "variant")
+def json_object(text: Column, keys: Iterable[str]) -> Column:
+    """A struct with the variant under each of ``keys``; null unless the text is a valid JSON object."""
+    return F.when(text.rlike(r"^\s*\{") & is_json(text), F.from_json(text, _variants(keys)))
 
 
-def json_list(value: Column | str, path: str = "$") -> Column:
-    """The elements of the list at ``path``; null for anything but a list."""
-    return F.try_variant_get(value, path, "array<variant>")
+def json_objects(text: Column, keys: Iterable[str]) -> Column:
+    """``json_object`` for each element of a list; null unless the text is a valid JSON list."""
+    element = _variants(keys)
+    all_objects = F.from_json(text, f"array<{element}>")
+    one_by_one = F.transform(F.from_json(text, "array<variant>"), lambda value: F.try_variant_get(value, "$", element))
+    return F.when(text.rlike(r"^\s*\[") & is_json(text), F.coalesce(all_objects, one_by_one))
 
 
-def json_field(value: Column | str, path: str, kind: str) -> Column:
-    """The text ('string'), whole number ('bigint') or number ('double') at ``path``.
+def of_kind(value: Column | str, kind: str) -> Column:
+    """A variant as text ('string'), whole number ('bigint') or number ('double').
 
     A value of another kind is null rather than converted.
     """
-    found = F.schema_of_variant(json_value(value, path))
+    found = F.schema_of_variant(value)
     fits = ~found.isin("STRING", "BOOLEAN") if kind == "double" else found == kind.upper()
-    return F.when(fits, F.try_variant_get(value, path, kind))
-
-
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+    return F.when(fits, F.try_variant_get(value, "$", kind))
 
 
 def json_outline(text: Column) -> Column:
@@ -96,3 +96,7 @@ def key_paths(outline: Column | str) -> Column:
 
 def _walk_state(keys: Column, paths: Column) -> Column:
     return F.struct(keys.alias("keys"), paths.alias("paths"))
+
+
+def _variants(keys: Iterable[str]) -> str:
+    return f"struct<{ddl(dict.fromkeys(keys, 'variant'))}>"

@@ -67,8 +67,8 @@ def names_where(conditions: dict[str, Column]) -> Column:
 
 
 def text_sql(text: str) -> str:
-    """A Spark SQL literal for any text."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Spark SQL literal for any text. A dollar sign is escaped too, or Spark would fill in ``${name}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def constant_sql(value: object, kind: str) -> str:

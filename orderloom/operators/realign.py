@@ -20,7 +20,10 @@ _SHAPES = {
 }
 _FREE_TEXT = r"(?!(.*~)?\[?\{').*"
 
-# A misfit outweighs any number of joins that leave a bare separator at the edge of a value.
+# A value with a separator or a space at its edge was probably joined or cut in the wrong place.
+_RAGGED = rf"^[ {SEPARATOR}]|[ {SEPARATOR}]\z"
+
+# A misfit outweighs any number of ragged values.
 _MISFIT_COST = 1000
 
 
@@ -52,8 +55,7 @@ def realign(records: DataFrame) -> DataFrame:
         def extended(way: Column, used: Column, now_used: Column) -> Column:
             parts = F.slice("fields", F.size(way["values"]) + used + 1, now_used - used + 1)
             value = F.array_join(parts, SEPARATOR)
-            bare_edge = (now_used > used) & (value.startswith(SEPARATOR) | value.endswith(SEPARATOR))
-            cost = way["cost"] + misfits(name, value).cast("int") * _MISFIT_COST + bare_edge.cast("int")
+            cost = way["cost"] + misfits(name, value).cast("int") * _MISFIT_COST + value.rlike(_RAGGED).cast("int")
             return _way(cost, F.array_append(way["values"], value))
 
         def cheapest(now_used: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
-from orderloom.functions.payloads import json_field, json_list, strict_json, swap_quotes
+from orderloom.functions.payloads import json_objects, of_kind, swap_quotes
 from orderloom.functions.values import is_filled, parse_as
 from orderloom.operators.columns import pad_columns, tagged_union
 from orderloom.operators.joins import null_safe_join
@@ -28,8 +28,8 @@ def typed_lines(records: DataFrame) -> DataFrame:
     return (
         pad_columns(records, [*header, "items"])
         .withColumns({name: parse_as(name, kind) for name, kind in header.items() if kind != "string"})
-        .withColumn("item", F.explode_outer(json_list(strict_json(swap_quotes("items")))))
-        .withColumns({name: json_field("item", f"$.{name}", ORDER_LINE_TYPES[name]) for name in _ITEM_COLUMNS})
+        .withColumn("item", F.explode_outer(json_objects(swap_quotes("items"), _ITEM_COLUMNS)))
+        .withColumns({name: of_kind(f"item.{name}", ORDER_LINE_TYPES[name]) for name in _ITEM_COLUMNS})
         .selectExpr("country", *ORDER_LINE_TYPES)
     )
 

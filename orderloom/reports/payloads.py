@@ -1,18 +1,19 @@
 """What the nested text of staged records holds: items, addresses, payments, gifts and keys."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.literals import with_parsed_literal
+from orderloom.functions.literals import with_literal_as_json
 from orderloom.functions.payloads import (
     GIFT_LABEL,
-    json_field,
-    json_list,
+    is_json,
+    json_object,
+    json_objects,
     json_outline,
     json_style,
     json_style_copies,
     key_paths,
-    strict_json,
+    of_kind,
     swap_quotes,
 )
 from orderloom.functions.values import filled_or_null, is_filled, names_where
@@ -34,7 +35,7 @@ _ITEM_FIELDS = {
 def json_style_payloads(records: DataFrame) -> DataFrame:
     """The JSON-style copies of each record's nested text; ``not_json`` names those still invalid."""
     copies = list(PAYLOAD_COPIES.values())
-    invalid = {name: is_filled(name) & strict_json(F.col(name)).isNull() for name in copies}
+    invalid = {name: is_filled(name) & ~is_json(F.col(name)) for name in copies}
     return records.withColumns(json_style_copies()).select(
         "filenm", "increment_id", *copies, names_where(invalid).alias("not_json")
     )
@@ -46,14 +47,15 @@ def unnest_items(records: DataFrame, quarantine: str) -> DataFrame:
     Records whose non-empty ``items`` is not a well-formed list of objects replace the content of
     ``quarantine``. The text is parsed once for both outputs.
     """
-    elements = json_list("parsed")
-    are_objects = F.forall(elements, lambda element: F.startswith(F.to_json(element), F.lit("{")))
-    typed = F.transform(
-        elements, lambda item: F.struct(*[json_field(item, f"$.{n}", kind).alias(n) for n, kind in _ITEM_FIELDS.items()])
-    )
+
+    def typed(item: Column) -> Column:
+        return F.struct(*[of_kind(item[name], kind).alias(name) for name, kind in _ITEM_FIELDS.items()])
+
+    are_objects = F.forall("elements", lambda element: element.isNotNull())
     parsed = materialize(
-        with_parsed_literal(records.where(is_filled("items")), "items", "parsed")
-        .withColumn("item_list", F.when(are_objects, typed))
+        with_literal_as_json(records.where(is_filled("items")), "items", "json")
+        .withColumn("elements", json_objects(F.col("json"), _ITEM_FIELDS))
+        .withColumn("item_list", F.when(are_objects, F.transform("elements", typed)))
         .selectExpr("filenm", "increment_id", "item_list", "if(item_list IS NULL, items, NULL) AS items"),
         "parsed-items",
     )
@@ -65,19 +67,23 @@ def unnest_items(records: DataFrame, quarantine: str) -> DataFrame:
 
 def order_details(records: DataFrame) -> DataFrame:
     """Billing, shipping and payment fields of each record; null where their text is not valid JSON."""
-    sources = ("billing_address", "extension_attributes", "payment")
-    parsed = records.withColumns({name: strict_json(swap_quotes(name)) for name in sources})
-    shipments = "$.shipping_assignments"
+    keys = {
+        "billing_address": ["city", "postcode", "street"],
+        "extension_attributes": ["shipping_assignments"],
+        "payment": ["method", "amount_ordered"],
+    }
+    parsed = records.withColumns({name: json_object(swap_quotes(name), wanted) for name, wanted in keys.items()})
+    shipments = F.col("extension_attributes.shipping_assignments")
     return parsed.select(
         "filenm",
         "increment_id",
-        F.try_variant_get("billing_address", "$.city", "string").alias("city"),
-        F.try_variant_get("billing_address", "$.postcode", "string").alias("postcode"),
-        F.try_variant_get("billing_address", "$.street[0]", "string").alias("street"),
-        F.array_size(json_list("extension_attributes", shipments)).alias("n_shipments"),
-        F.try_variant_get("extension_attributes", f"{shipments}[0].shipping.method", "string").alias("shipping_method"),
-        F.try_variant_get("payment", "$.method", "string").alias("payment_method"),
-        json_field("payment", "$.amount_ordered", "double").alias("amount_ordered"),
+        F.col("billing_address.city").cast("string").alias("city"),
+        F.col("billing_address.postcode").cast("string").alias("postcode"),
+        F.try_variant_get("billing_address.street", "$[0]", "string").alias("street"),
+        F.array_size(F.try_variant_get(shipments, "$", "array<variant>")).alias("n_shipments"),
+        F.try_variant_get(shipments, "$[0].shipping.method", "string").alias("shipping_method"),
+        F.col("payment.method").cast("string").alias("payment_method"),
+        of_kind("payment.amount_ordered", "double").alias("amount_ordered"),
     )
 
 
@@ -86,7 +92,7 @@ def key_census(records: DataFrame) -> DataFrame:
     texts = (
         records.select(*[swap_quotes(name).alias(name) for name in PAYLOAD_COPIES])
         .unpivot([], list(PAYLOAD_COPIES), "column_name", "text")
-        .where(strict_json(F.col("text")).isNotNull())
+        .where(is_json(F.col("text")))
     )
     # Texts have few distinct shapes, so paths are worked out once per shape rather than once per record.
     shapes = texts.groupBy("column_name", json_outline(F.col("text")).alias("outline")).agg(F.count("*").alias("n"))
@@ -100,18 +106,18 @@ def key_census(records: DataFrame) -> DataFrame:
 
 def gift_rules(records: DataFrame) -> DataFrame:
     """The distinct orders and products that each shop's free-gift rules reached."""
-    name = F.try_variant_get("item", "$.name", "string")
+    name = F.col("item.name").cast("string")
     # Without an escape in it, text that lacks the label cannot hold a gift and is not parsed at all.
     items = F.col("items")
     return (
         records.withColumn("items", json_style("items"))
         .where(items.contains(GIFT_LABEL) | items.contains("\\u"))
-        .select("country", "increment_id", F.explode(json_list(strict_json(items))).alias("item"))
+        .select("country", "increment_id", F.explode(json_objects(items, ["name", "sku"])).alias("item"))
         .where(name.startswith(GIFT_LABEL))
         .groupBy("country", F.trim(F.substr(name, F.lit(len(GIFT_LABEL) + 1))).alias("rule"))
         .agg(
             F.count_distinct(filled_or_null("increment_id")).alias("n_orders"),
-            F.count_distinct(F.try_variant_get("item", "$.sku", "string")).alias("n_skus"),
+            F.count_distinct(F.col("item.sku").cast("string")).alias("n_skus"),
         )
     )
 

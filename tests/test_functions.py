@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions import cleaning, dates, delimited, paths, payloads, values
-from orderloom.functions.literals import with_parsed_literal
+from orderloom.functions.literals import with_literal_as_json
 from tests import brute_force
 from tests.building import at, frame, setting
 
@@ -91,22 +91,29 @@ def test_json_style_copies(spark, column):
     check(spark, payloads.json_style(column), {text: brute_force.json_style(column, text) for text in inputs}, column)
 
 
-def test_strict_json_accepts_only_whole_values(spark):
+def test_only_whole_and_strictly_valid_values_are_json(spark):
     valid = ["{}", "[]", ' {"a": [1, null, true]}\n', '"\\u00e9"', "null", "-1.5e3", '{"a": 1, "a": 2}']
     invalid = [None, "", " ", '{"a": 1} x', '{"a": 1}{"a": 1}', "[1]]", "1, 2", "1], [2", '{"a": None}', "[1,]"]
     invalid += ['"\\xa0"', '"a\tb"', "NaN", "01", "{'a': 1}", '{"a": "cut']
     expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
-    check(spark, payloads.strict_json(F.col("text")).isNotNull(), expected)
+    check(spark, payloads.is_json(F.col("text")), expected)
 
 
 def test_json_fields_of_another_kind_are_null(spark):
-    value = payloads.strict_json(F.col("text"))
-    read = F.struct(*[payloads.json_field(value, "$.v", kind) for kind in ("string", "bigint", "double")])
+    value = payloads.json_object(F.col("text"), ["v"])["v"]
+    read = F.struct(*[payloads.of_kind(value, kind) for kind in ("string", "bigint", "double")])
     expected = {'{"v": "7"}': ("7", None, None), '{"v": 7}': (None, 7, 7.0), '{"v": 7.5}': (None, None, 7.5)}
     others = ['{"v": true}', '{"v": null}', '{"v": [7]}', "{}", "[7]"]
     check(spark, read, expected | dict.fromkeys(others, (None, None, None)))
 
 
+def test_every_element_of_a_list_keeps_its_place(spark):
+    read = F.transform(payloads.json_objects(F.col("text"), ["v"]), lambda item: payloads.of_kind(item["v"], "bigint"))
+    lists = {"[]": [], ' [{"v": 1}, null]': [1, None], '[2, "{}", [{"v": 3}], {"v": 4}]': [None, None, None, 4]}
+    lists['[{"v": 5, "v": 6}]'] = [6]
+    check(spark, read, lists | dict.fromkeys([None, "", '{"v": 1}', '[{"v": 1}] x']))
+
+
 def test_key_paths_ignore_lists_and_text_that_looks_like_structure(spark):
     text = json.dumps({"a": [[{"b": '{"x": 1}'}], {"b": {}, "ž": {"d": 1}}], "e": ["f", ":"], "": {"g": None}})
     found = evaluate(spark, payloads.key_paths(payloads.json_outline(F.col("text"))), [text, "[1]"])
@@ -118,6 +125,6 @@ def test_literals_come_back_exactly(spark):
     originals = [[{"name": name, "n": -1.5}] for name in names] + [[{"weight": None, "virtual": True}], []]
     broken = ["[{'a': 1}", "[{'a': null}]", "({'a': 1},)", "[{'a': b'x'}]", "[{'a': open('x')}]", "[] x", "", None]
     rows = frame(spark, "text string", [(text,) for text in [*map(repr, originals), *broken]])
-    parsed = dict(with_parsed_literal(rows, "text", "value").select("text", F.to_json("value")).collect())
+    parsed = dict(with_literal_as_json(rows, "text", "value").collect())
     assert [json.loads(parsed[repr(original)]) for original in originals] == originals
     assert [parsed[text] for text in broken] == [None] * len(broken)

@@ -38,7 +38,7 @@ def test_files_are_merged_by_column_name(spark, tmp_path, whole_file_bytes):
     with setting(spark, MAX_WHOLE_FILE_BYTES, whole_file_bytes):
         stored = ingest_files(spark, landing, str(tmp_path / "records"), root=landing)
     assert_same_rows(stored.drop("gift.wrap"), expected_records(ODD_FILES))
-    assert_same_rows(stored.select("increment_id", "`gift.wrap`").dropna(), [("5", "yes")])
+    assert_same_rows(stored.select("increment_id", "`gift.wrap`").where("`gift.wrap` IS NOT NULL"), [("5", "yes")])
 
 
 def test_a_large_file_is_split_over_tasks_without_changing_its_records(spark, tmp_path):
