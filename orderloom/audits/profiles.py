@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,38 +13,43 @@ from orderloom.schema import ORDER_LINE_TYPES, quoted
 from orderloom.settings import COUNTRIES
 from orderloom.sources.tables import constant_rows, load_table, order_lines, order_table_paths, read_shop_tables
 
+_SKETCH_MERGERS = 256
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of nulls, empty text, distinct values and the commonest value, in one scan of each table."""
+    columns = [(country, name) for country, table in tables.items() for name in table.columns]
+    numbers = {column: number for number, column in enumerate(columns)}
     # Values stay in their own type, with a slot for each, because formatting them as text costs more than counting.
     kinds = sorted({kind for table in tables.values() for _, kind in table.dtypes} | {"string"})
     slots = {kind: f"value_{index}" for index, kind in enumerate(kinds)}
 
-    def cells(table: DataFrame) -> DataFrame:
+    def cells(country: str) -> DataFrame:
         rows = [
-            ", ".join([text_sql(name), *(quoted(name) if kind == own else f"cast(NULL AS {kind})" for kind in kinds)])
-            for name, own in table.dtypes
+            [str(numbers[country, name]), *(quoted(name) if kind == own else f"NULL::{kind}" for kind in kinds)]
+            for name, own in tables[country].dtypes
         ]
-        return table.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (column_name, {', '.join(slots.values())})")
+        stacked = f"stack({len(rows)}, {', '.join(chain.from_iterable(rows))})"
+        return tables[country].selectExpr(f"{stacked} AS (column_no, {', '.join(slots.values())})")
 
-    values = tagged_union({country: cells(table) for country, table in tables.items()})
-    counts = values.groupBy("country", "column_name", *slots.values()).agg(F.count("*").alias("n"))
-    spark = values.sparkSession
-    # A count of zero for every column keeps an empty table in the result.
-    zeros = [(country, name, 0) for country, table in tables.items() for name in table.columns]
     is_null, text = " AND ".join(f"{slot} IS NULL" for slot in slots.values()), slots["string"]
-    return (
-        union_by_name([counts, constant_rows(spark, zeros, "country string, column_name string, n bigint")])
-        .groupBy("country", "column_name")
-        .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr(f"sum(if({is_null}, n, 0)) AS n_null"),
-            F.expr(f"sum(if({text} = '', n, 0)) AS n_empty"),
-            F.expr(f"count_if(NOT ({is_null})) AS n_distinct"),
-            F.expr(f"max(if({is_null}, 0, n)) AS top_count"),
-            F.expr(f"max(length({text})) AS max_length"),
-        )
+    counts = {
+        "n_rows": "sum(n)",
+        "n_null": f"sum(if({is_null}, n, 0))",
+        "n_empty": f"sum(if({text} = '', n, 0))",
+        "n_distinct": f"count_if(NOT ({is_null}))",
+        "top_count": f"max(if({is_null}, 0, n))",
+    }
+    profiles = (
+        union_by_name(map(cells, tables))
+        .groupBy("column_no", *slots.values())
+        .agg(F.count("*").alias("n"))
+        .groupBy("column_no")
+        .agg(*[F.expr(count).alias(name) for name, count in counts.items()], F.max(F.length(text)).alias("max_length"))
     )
+    labels = [(number, *column) for column, number in numbers.items()]
+    names = constant_rows(profiles.sparkSession, labels, "column_no int, country string, column_name string")
+    return names.join(profiles, "column_no", "left").drop("column_no").fillna(0, list(counts))
 
 
 def compare_filling(tables: Mapping[str, DataFrame], incoming: DataFrame) -> DataFrame:
@@ -76,8 +82,13 @@ def heavy_addresses(lines: DataFrame, share: float = 0.01) -> DataFrame:
     reported_share = 0.75 * share
     most, tracked = math.ceil(2 / share), math.ceil(100 / share)
     return (
-        lines.groupBy("country")
-        .agg(F.expr(f"approx_top_k(customer_email, {most}, {tracked}) AS top"), F.count("*").alias("table_rows"))
+        # Sketches are merged in two steps, so that no task receives one from every task of the scan.
+        lines.withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
+        .groupBy("country", "merger")
+        .agg(F.expr(f"approx_top_k_accumulate(customer_email, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .groupBy("country")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("table_rows"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {most})"))
         .select("country", F.inline("top").alias("customer_email", "n_rows"), "table_rows")
         .where(F.col("n_rows") >= reported_share * F.col("table_rows"))
     )

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import Mergeable, null_safe_join, shuffle_partitions
@@ -33,16 +33,15 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     most = 2 * shuffle_partitions(rows)
     floor = int(rows.sparkSession.conf.get(MIN_HEAVY_ROWS, str(_DEFAULT_MIN_HEAVY_ROWS)))
     group = F.xxhash64(*keys)
-    sizes = rows.select(group.alias("group")).rollup("group").agg(F.count("*").alias("size"))
-    largest = dict(sizes.where(F.col("size") > floor).orderBy(F.desc("size")).take(most + 1))
-    all_rows = largest.pop(None, 0)
-    heavy = [key for key, size in largest.items() if size * most > all_rows]
+    largest = rows.groupBy(group).count().where(F.col("count") > floor).orderBy(F.desc("count")).take(most)
+    all_rows = rows.count() if largest else 0
+    heavy = [key for key, size in largest if size * most > all_rows]
     return group.isin(heavy) if heavy else None
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ordered by ``order`` (ascending, nulls first)."""
+    """Rows grouped by ``keys``, from coarse to fine, and ordered by ``order`` (ascending, nulls first)."""
 
     rows: DataFrame
     keys: Sequence[str]
@@ -81,10 +80,11 @@ class OrderedGroups:
     def _is_sliced(self) -> bool:
         return _SLICE in self.rows.columns
 
-    def _within_slice(self):
-        return Window.partitionBy(*self.keys, *([_SLICE] if self._is_sliced() else []))
+    def _within_slice(self) -> WindowSpec:
+        # Spark sorts fastest when the first key alone tells rows apart.
+        return Window.partitionBy(*reversed(self.keys), *([_SLICE] if self._is_sliced() else []))
 
-    def _accumulate(self, values: Mapping[str, Mergeable], frame, slice_order: Column) -> Self:
+    def _accumulate(self, values: Mapping[str, Mergeable], frame: WindowSpec, slice_order: Column) -> Self:
         rows = self.rows.withColumns({name: merge(value).over(frame) for name, (merge, value) in values.items()})
         if not self._is_sliced():
             return replace(self, rows=rows)

@@ -16,7 +16,6 @@ from orderloom.operators.bounded import collect_at_most
 from orderloom.operators.kmeans import NEGLIGIBLE, squared_distance_sql
 
 _MAX_SEGMENTS = 10_000
-_STATISTICS = "struct<label array<string>, size array<bigint>, mean array<array<double>>, variance array<double>>"
 
 
 def with_silhouette(points: DataFrame, coordinates: Sequence[str], group: str) -> DataFrame:
@@ -24,16 +23,22 @@ def with_silhouette(points: DataFrame, coordinates: Sequence[str], group: str) -
 
     It is 0 for a point alone in its segment and null if the group has only one segment.
     """
-    statistics = _segment_statistics(points, coordinates, group)
-    most = max((len(found["label"]) for found in statistics.values()), default=1)
+    statistics, types = _segment_statistics(points, coordinates, group), dict(points.dtypes)
+    lists = f"segment array<{types['segment']}>, size array<bigint>, mean array<array<double>>, variance array<double>"
+    by_group = constant_sql(statistics, f"array<struct<key {types[group]}, value struct<{lists}>>>")
+    indexes = range(max((len(entry["value"]["segment"]) for entry in statistics), default=1))
     distances = ", ".join(
         f"{squared_distance_sql(coordinates, f'get(segments.mean, {index})')} + get(segments.variance, {index})"
-        for index in range(most)
+        for index in indexes
     )
-    to_others = ", ".join(f"if(own = {index}, NULL, distances[{index}])" for index in range(most))
+    to_others = ", ".join(f"if(own = {index}, NULL, distances[{index}])" for index in indexes)
     return (
-        points.selectExpr("*", f"{constant_sql(statistics, f'map<string, {_STATISTICS}>')}[string({group})] AS segments")
-        .selectExpr("*", f"array({distances}) AS distances", "int(array_position(segments.label, string(segment))) - 1 AS own")
+        points.selectExpr("*", f"map_from_entries({by_group})[{group}] AS segments")
+        .selectExpr(
+            "*",
+            f"array({distances}) AS distances",
+            "int(array_position(segments.segment, segment)) - 1 AS own",
+        )
         .selectExpr(
             "*",
             "distances[own] * try_divide(segments.size[own], segments.size[own] - 1) AS within",
@@ -48,15 +53,15 @@ def with_silhouette(points: DataFrame, coordinates: Sequence[str], group: str) -
     )
 
 
-def _segment_statistics(points: DataFrame, coordinates: Sequence[str], group: str) -> dict[str, dict[str, list]]:
+def _segment_statistics(points: DataFrame, coordinates: Sequence[str], group: str) -> list[dict]:
+    """A map entry per group, whose value lists the label, size, mean and variance of its segments."""
     segments = points.groupBy(group, "segment").agg(
         F.count("*").alias("size"),
         F.array(*map(F.avg, coordinates)).alias("mean"),
         F.expr(" + ".join(f"var_pop({name})" for name in coordinates)).alias("variance"),
     )
-    labelled = segments.selectExpr(f"string({group})", "string(segment) AS label", "size", "mean", "variance")
     statistics = defaultdict(lambda: defaultdict(list))
-    for row in collect_at_most(labelled, _MAX_SEGMENTS, "segments"):
-        for name in ("label", "size", "mean", "variance"):
-            statistics[row[0]][name].append(row[name])
-    return statistics
+    for row in collect_at_most(segments, _MAX_SEGMENTS, "segments"):
+        for name in ("segment", "size", "mean", "variance"):
+            statistics[row[group]][name].append(row[name])
+    return [{"key": key, "value": value} for key, value in statistics.items()]

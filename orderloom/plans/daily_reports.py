@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.audits.freshness import check_freshness
 from orderloom.functions.dates import day_of
 from orderloom.operators.columns import union_by_name
-from orderloom.plans.concurrency import map_concurrently
+from orderloom.session import map_concurrently
 from orderloom.settings import EXTRACTED_AT
 from orderloom.sources.sinks import replace_table
 from orderloom.sources.tables import ORDER_LINES_SQL, constant_rows, load_table, order_table_paths

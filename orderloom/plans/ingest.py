@@ -9,13 +9,21 @@ from orderloom.functions.delimited import column_names
 from orderloom.functions.paths import relative_to
 from orderloom.functions.values import filled_or_null
 from orderloom.operators.bounded import collect_at_most
-from orderloom.operators.joins import shuffle_partitions
 from orderloom.operators.realign import realign
 from orderloom.plans.master_data import store_master_data
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
 from orderloom.settings import STORE_URL
-from orderloom.sources.exports import distinct_names, fetch_texts, read_texts, split_records, stored_columns, to_columns
-from orderloom.sources.listing import as_path_list, fetch_contents
+from orderloom.sources.exports import (
+    distinct_names,
+    evenly_packed,
+    fetch_texts,
+    read_texts,
+    split_records,
+    stored_columns,
+    to_columns,
+)
+from orderloom.sources.filesystem import as_path_list
+from orderloom.sources.listing import fetch_contents
 from orderloom.sources.sinks import append_rows, read_table, replace_table, require_apart, table_exists
 from orderloom.sources.workspace import materialize
 
@@ -23,14 +31,15 @@ _MAX_CONFIGURED_COLUMNS = 2000
 
 
 def export_records(
-    texts: DataFrame, required: Sequence[str] = REQUIRED_EXPORT_COLUMNS, keep: Sequence[str] = (), repair: bool = False
+    texts: DataFrame, required: Sequence[str] = REQUIRED_EXPORT_COLUMNS, tags: Sequence[str] = (), repair: bool = False
 ) -> DataFrame:
     """The records of all texts merged by column name, with every column that any header has.
 
+    ``tags`` are columns of the texts that pass to their records, ready to become partition folders.
     With ``repair``, records with surplus fields are realigned instead of losing their last fields.
     """
-    records = split_records(texts, *keep)
-    return to_columns(realign(records) if repair else records, stored_columns(texts, required), required, *keep)
+    records = split_records(evenly_packed(texts, *tags), *tags)
+    return to_columns(realign(records) if repair else records, stored_columns(texts, required), required, *tags)
 
 
 def ingest_files(
@@ -46,9 +55,7 @@ def ingest_files(
     ``filenm`` is each file's path below ``root``, or its full address without one.
     """
     require_apart(spark, target, as_path_list(paths))
-    records = export_records(read_texts(spark, paths, root), required, repair=repair)
-    # Exports are tiny and uneven; without the rebalance the table would inherit their sizes.
-    return replace_table(records.hint("rebalance"), target)
+    return replace_table(export_records(read_texts(spark, paths, root), required, repair=repair), target)
 
 
 def ingest_to_master_data(
@@ -64,8 +71,8 @@ def ingest_to_master_data(
     require_apart(spark, master_target, [landing])
     no_owner = F.raise_error(F.concat(F.lit("no shop is known for the file "), "path"))
     texts = read_texts(spark, landing, root=landing).join(owners.select("path", "country").distinct(), "path", "left")
-    records = export_records(texts.withColumn("country", F.coalesce("country", no_owner)), keep=["country"])
-    tables = replace_table(records.hint("rebalance", "country"), records_target, ["country"])
+    records = export_records(texts.withColumn("country", F.coalesce("country", no_owner)), tags=["country"])
+    tables = replace_table(records, records_target, ["country"])
     return store_master_data(tables, master_target)
 
 
@@ -94,24 +101,29 @@ def load_new_files(
     The target itself records what it holds and each append is all or nothing, so the job can be
     stopped and repeated at any point.
     """
-    spark = files.sparkSession
-    in_store = lines.where(F.col("filenm").startswith(store_url))
-    known = in_store.select(relative_to(F.col("filenm"), store_url).alias("path"), F.lit(True).alias("in_lines"))
-    if table_exists(spark, target):
-        known = known.unionByName(read_table(spark, target).selectExpr("filenm AS path", "false AS in_lines"))
-    outcomes = known.groupBy("path").agg(F.expr("if(bool_or(in_lines), 'stored', 'loaded') AS outcome"))
-    seen = materialize(files.select("uri", "path", "country", "size_bytes").join(outcomes, "path", "left"), "files")
+    listed = files.select("uri", "path", "country", "size_bytes")
+    seen = materialize(listed.join(_earlier_outcomes(lines, target, store_url), "path", "left"), "files")
 
-    unseen = seen.where("outcome IS NULL").repartition(shuffle_partitions(files), "uri")
-    checked = materialize(_check_headers(fetch_contents(unseen, first_line_only=True), shops), "checked-files")
+    file_starts = fetch_contents(seen.where("outcome IS NULL"), first_line_only=True)
+    checked = materialize(_check_headers(file_starts, shops), "checked-files")
     replace_table(checked.where("outcome = 'held'").select("path", "country", "unknown_columns"), held_target)
 
     accepted = checked.where("outcome = 'loaded'").select("uri", "path", "size_bytes", "export_columns")
-    records = split_records(fetch_texts(accepted.repartition(shuffle_partitions(files), "uri")), "export_columns")
-    append_rows(to_columns(records, configured_columns(shops), F.col("export_columns")).hint("rebalance"), target)
+    records = split_records(evenly_packed(fetch_texts(accepted)), "export_columns")
+    append_rows(to_columns(records, configured_columns(shops), F.col("export_columns")), target)
 
     verdicts = seen.where("outcome IS NOT NULL").unionByName(checked, allowMissingColumns=True)
-    return _with_stored_counts(verdicts.select("path", "country", "outcome"), read_table(spark, target))
+    return _with_stored_counts(verdicts.select("path", "country", "outcome"), read_table(files.sparkSession, target))
+
+
+def _earlier_outcomes(lines: DataFrame, target: str, store_url: str) -> DataFrame:
+    """The ``path`` of each file that is 'stored' in the item rows or was 'loaded' by an earlier run."""
+    spark, filenm = lines.sparkSession, F.col("filenm")
+    in_store = lines.select("filenm").distinct().where(filenm.startswith(store_url))
+    known = in_store.select(relative_to(filenm, store_url).alias("path"), F.lit(True).alias("in_lines"))
+    if table_exists(spark, target):
+        known = known.unionByName(read_table(spark, target).selectExpr("filenm AS path", "false AS in_lines"))
+    return known.groupBy("path").agg(F.expr("if(bool_or(in_lines), 'stored', 'loaded') AS outcome"))
 
 
 def _check_headers(file_starts: DataFrame, shops: DataFrame) -> DataFrame:

@@ -7,19 +7,18 @@ country and can be rebuilt whole, for some countries, or for the customers that
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.cleaning import JUNK_PRONE_COLUMNS, registration, without_junk
 from orderloom.functions.values import parse_as, parse_whole
-from orderloom.operators.columns import tagged_union
 from orderloom.operators.joins import null_safe_join
 from orderloom.operators.running import OrderedGroups, heavy_groups
 from orderloom.schema import AMOUNTS, CUSTOMER_KEY, HEADER_COLUMNS, ORDER_LINE_TYPES
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.sinks import log_row_count, require_apart
-from orderloom.sources.tables import ORDER_LINES_SQL, order_table_paths, read_shop_tables
-from orderloom.sources.workspace import materialize, new_folder
+from orderloom.sources.tables import ORDER_LINES_SQL, order_table_paths, read_order_lines
+from orderloom.sources.workspace import materialize, new_folder, scratch
 
 CLEAN_HEADER_COLUMNS = (
     "created_at",
@@ -34,6 +33,8 @@ CLEAN_HEADER_COLUMNS = (
     *AMOUNTS,
 )
 
+_SOURCE_COLUMNS = (*HEADER_COLUMNS, *AMOUNTS)
+
 # Within a customer no two headers agree in all of these, so the numbering is the same in every run.
 _HISTORY_ORDER = ("created_at", *(name for name in HEADER_COLUMNS if name not in ("created_at", "customer_email")))
 
@@ -62,9 +63,7 @@ def master_rows(lines: DataFrame) -> DataFrame:
     ``n_previous_orders`` counts the customer's earlier headers, not distinct order numbers, and all
     rows of a shop without an address count as one customer.
     """
-    history = OrderedGroups(collapse_headers(lines), CUSTOMER_KEY, _HISTORY_ORDER)
-    numbered = history.sliced(heavy_groups(lines, CUSTOMER_KEY)).preceding(earlier=(F.sum, F.lit(1))).result()
-    return clean_headers(numbered, "coalesce(earlier, 0) AS n_previous_orders")
+    return _numbered_and_cleaned(collapse_headers(lines), heavy_groups(lines, CUSTOMER_KEY))
 
 
 def master_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -81,7 +80,7 @@ def store_master_data(lines: DataFrame, target: str, buckets: int = 1) -> DataFr
 def build_master_data(spark: SparkSession, sources: Mapping[str, str], target: str, buckets: int = 1) -> DataFrame:
     """Build the master data from each country's table path; ``buckets`` is as in ``KeyedTable``."""
     require_apart(spark, target, sources.values())
-    return store_master_data(_header_lines(spark, sources), target, buckets)
+    return store_master_data(read_order_lines(spark, sources, _SOURCE_COLUMNS), target, buckets)
 
 
 def refresh_countries(
@@ -92,7 +91,7 @@ def refresh_countries(
     if unknown:
         raise ValueError(f"no source table for {unknown}")
     require_apart(spark, target, sources.values())
-    lines = _header_lines(spark, {country: sources[country] for country in countries})
+    lines = read_order_lines(spark, {country: sources[country] for country in countries}, _SOURCE_COLUMNS)
     return master_table(spark, target).replace_countries(countries, master_rows(lines))
 
 
@@ -104,8 +103,10 @@ def update_customers(lines: DataFrame, arrivals: DataFrame, target: str) -> Data
     repeated update harmless. Returns the stored table, with ``refreshed`` true for those customers.
     """
     touched = materialize(arrivals.select(*CUSTOMER_KEY).distinct(), "touched-customers")
-    rebuilt = master_rows(null_safe_join(lines, touched, CUSTOMER_KEY, "left_semi"))
-    stored = master_table(lines.sparkSession, target).replace_keys(touched, rebuilt)
+    with scratch(lines.sparkSession) as keep:
+        headers = keep(collapse_headers(null_safe_join(lines, touched, CUSTOMER_KEY, "left_semi")))
+        rebuilt = _numbered_and_cleaned(headers, heavy_groups(headers, CUSTOMER_KEY))
+        stored = master_table(lines.sparkSession, target).replace_keys(touched, rebuilt)
     marked = null_safe_join(stored, touched.withColumn("refreshed", F.lit(True)), CUSTOMER_KEY, "left")
     return marked.fillna({"refreshed": False})
 
@@ -115,9 +116,10 @@ def master_data(spark: SparkSession, data_dir: str, target: str | None = None) -
     return build_master_data(spark, order_table_paths(data_dir), target or new_folder(spark, "master-data"))
 
 
-def _header_lines(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
-    tables = read_shop_tables(spark, sources)
-    return tagged_union({country: table.selectExpr(*HEADER_COLUMNS, *AMOUNTS) for country, table in tables.items()})
+def _numbered_and_cleaned(headers: DataFrame, heavy: Column | None) -> DataFrame:
+    history = OrderedGroups(headers, CUSTOMER_KEY, _HISTORY_ORDER).sliced(heavy)
+    numbered = history.preceding(earlier=(F.sum, F.lit(1))).result()
+    return clean_headers(numbered, "coalesce(earlier, 0) AS n_previous_orders")
 
 
 _JUNK_BLANKED = ", ".join(

@@ -10,8 +10,8 @@ from orderloom.functions.payloads import json_objects, of_kind, swap_quotes
 from orderloom.functions.values import is_filled, parse_as
 from orderloom.operators.columns import pad_columns, tagged_union
 from orderloom.operators.joins import null_safe_join
-from orderloom.plans.concurrency import map_concurrently
 from orderloom.schema import ORDER_LINE_TYPES
+from orderloom.session import map_concurrently
 from orderloom.sources.sinks import append_rows, read_table, replace_table
 from orderloom.sources.tables import ORDER_LINES_SQL, load_table, order_lines, order_table_paths
 from orderloom.sources.workspace import new_folder, scratch
@@ -70,8 +70,8 @@ def compact_lines(lines: DataFrame, target: str) -> DataFrame:
     Rows that differ only in ``filenm`` are copies, and the least name is kept.
     """
     dated = lines.withColumn("month", month_of("created_at"))
-    content = [name for name in dated.columns if name != "filenm"]
-    unique = dated.groupBy(*content).agg(F.min("filenm").alias("filenm"))
+    content = [name for name in dated.columns if name not in ("country", "filenm")]
+    unique = dated.groupBy(*content, "country").agg(F.min("filenm").alias("filenm"))
     # The rebalance gathers a small month into one file and splits a large one into full-sized files.
     stored = replace_table(unique.hint("rebalance", "country", "month"), target, ["country", "month"])
 

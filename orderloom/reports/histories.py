@@ -11,6 +11,7 @@ from orderloom.operators.running import OrderedGroups, heavy_groups
 from orderloom.plans.master_data import MASTER_DATA_SQL, master_rows
 from orderloom.schema import CUSTOMER_KEY
 from orderloom.sources.tables import ORDER_LINES_SQL, order_lines
+from orderloom.sources.workspace import materialize
 
 
 def order_histories(lines: DataFrame, *columns: str) -> DataFrame:
@@ -25,9 +26,13 @@ def order_histories(lines: DataFrame, *columns: str) -> DataFrame:
             "alone": F.when(~known, F.col("increment_id")),
         }
     )
+    heavy = heavy_groups(lines.where(is_filled("customer_email")), CUSTOMER_KEY)
+    if heavy is not None:
+        # Slicing reads heavy and ordinary customers separately, and each read would derive all orders anew.
+        orders = materialize(orders, "orders")
     history = (
-        OrderedGroups(orders, ["customer_email", "country", "alone"], ["instant"])
-        .sliced(heavy_groups(lines.where(is_filled("customer_email")), CUSTOMER_KEY))
+        OrderedGroups(orders, ["country", "alone", "customer_email"], ["instant"])
+        .sliced(heavy)
         .strictly_preceding(
             n_previous_orders=(F.sum, F.lit(1)),
             previous_paid=(F.sum, "total_paid"),

@@ -23,7 +23,7 @@ def train_hierarchy(training: DataFrame, segments: int = SEGMENTS, seed: int = S
     It consists of stock stages only, so ``PipelineModel.load`` restores it without this package.
     """
     scaling = Scaling.fit(training)
-    scale = SQLTransformer(statement=f"SELECT *, {', '.join(scaling.scaled_sql())} FROM __THIS__ WHERE {scaling.known_sql()}")
+    scale = SQLTransformer(statement=scaling.query_sql("__THIS__"))
     assemble = VectorAssembler(inputCols=list(SCALED), outputCol="point")
     splitter = BisectingKMeans(k=segments, seed=seed, featuresCol="point", predictionCol="segment")
     splits = splitter.fit(assemble.transform(scaling.apply(training)))

@@ -11,6 +11,7 @@ from orderloom.rfm.features import FEATURES, FEATURES_SQL, customer_features, on
 from orderloom.rfm.scaling import IS_TRAINING_SQL
 from orderloom.settings import EVAL_DATES, TRAIN_DATES
 from orderloom.sources.tables import order_lines
+from orderloom.sources.workspace import materialize
 
 
 def feature_drift(features: DataFrame, train_dates: Sequence[date], eval_dates: Sequence[date]) -> DataFrame:
@@ -31,7 +32,7 @@ def feature_drift(features: DataFrame, train_dates: Sequence[date], eval_dates:
         )
     )
     return (
-        with_cumulative_counts(histogram, ["country", "feature"], ["train", *samples])
+        with_cumulative_counts(materialize(histogram, "histogram"), ["country", "feature"], ["train", *samples])
         .where("train_total > 0")
         .groupBy("country", "feature")
         .agg(F.expr(f"array({', '.join(_comparison(*sample) for sample in samples.items())}) AS comparisons"))

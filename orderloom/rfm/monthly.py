@@ -18,11 +18,11 @@ from orderloom.plans.order_lines import typed_lines
 from orderloom.plans.resumable import Step, run_steps
 from orderloom.rfm.drift import feature_drift
 from orderloom.rfm.evaluation import best_pairing
-from orderloom.rfm.features import FEATURE_KEY, FEATURES, customer_features, on_dates, store_by_snapshot
+from orderloom.rfm.features import FEATURES, FEATURE_KEY, customer_features, on_dates, store_by_snapshot
 from orderloom.rfm.segmentation import SEED, SEGMENTS, Segmentation, train_segmentation
 from orderloom.schema import EXPORT_COLUMNS
 from orderloom.settings import EXTRACTED_AT, STORE_URL
-from orderloom.sources.exports import field_values, split_records
+from orderloom.sources.exports import evenly_packed, field_values, split_records
 from orderloom.sources.filesystem import Store
 from orderloom.sources.sinks import HISTORY, append_rows, read_table, replace_table
 from orderloom.sources.tables import load_table, order_lines
@@ -93,10 +93,10 @@ class MonthlyRun:
             .select("path", store_address(self.store_url).alias("filenm"))
             .join(self._loaded_lines().select("filenm").distinct(), "filenm", "left_anti")
         )
-        kept = ("country", "filenm", "export_columns")
-        aligned = realign(split_records(self._exports_with_settings().join(admitted, "path"), *kept))
+        texts = evenly_packed(self._exports_with_settings().join(admitted, "path"))
+        aligned = realign(split_records(texts, "country", "filenm", "export_columns"))
         with scratch(self._spark) as keep:
-            records = keep(field_values(aligned, EXPORT_COLUMNS, F.col("export_columns"), *kept[:2]).hint("rebalance"))
+            records = keep(field_values(aligned, EXPORT_COLUMNS, F.col("export_columns"), "country", "filenm"))
             # The quarantine is appended first: a stop in between may repeat its rows but never loses them.
             append_rows(records.where(~is_filled("increment_id")), self._monthly("quarantine"))
             append_rows(typed_lines(records.where(is_filled("increment_id"))), self._path("order_lines"))

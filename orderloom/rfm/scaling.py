@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.values import constant_sql
 from orderloom.operators.bounded import collect_at_most
-from orderloom.rfm.features import FEATURE_KEY, FEATURES, FEATURES_SQL, on_dates, stored_features
+from orderloom.rfm.features import FEATURES, FEATURES_SQL, FEATURE_KEY, on_dates, stored_features
+from orderloom.schema import ddl
 from orderloom.settings import SNAPSHOT_DATES, TRAIN_DATES
 from orderloom.sources.sinks import read_document, write_document
 from orderloom.sources.workspace import new_folder
@@ -19,6 +20,11 @@ SCALED = ("recency_scaled", "frequency_scaled", "monetary_scaled")
 
 _MAX_SHOPS = 1000
 
+_SCALED_SQL = [
+    f"coalesce(try_divide({name} - ranges.{name}[0], ranges.{name}[1] - ranges.{name}[0]), 0.5D) AS {scaled}"
+    for name, scaled in zip(FEATURES, SCALED)
+]
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -41,20 +47,21 @@ class Scaling:
 
     def apply(self, features: DataFrame) -> DataFrame:
         """Add the scaled columns, unclipped and 0.5 for a constant feature. Unknown countries are left out."""
-        return features.where(self.known_sql()).selectExpr("*", *self.scaled_sql())
+        ranged = features.where(self.known_sql()).selectExpr("*", self._ranges_sql())
+        return ranged.selectExpr("* EXCEPT (ranges)", *_SCALED_SQL)
+
+    def query_sql(self, table: str) -> str:
+        """``apply`` as a query over ``table``, for a model that is saved as SQL."""
+        ranged = f"SELECT *, {self._ranges_sql()} FROM {table} WHERE {self.known_sql()}"
+        return f"SELECT * EXCEPT (ranges), {', '.join(_SCALED_SQL)} FROM ({ranged})"
 
     def known_sql(self) -> str:
+        """A condition that holds for the rows of countries that have a range."""
         return f"array_contains({constant_sql(list(self.ranges), 'array<string>')}, country)"
 
-    def scaled_sql(self) -> list[str]:
-        def bound(name: str, side: int) -> str:
-            by_country = {country: ranges[name][side] for country, ranges in self.ranges.items()}
-            return f"{constant_sql(by_country, 'map<string, double>')}[country]"
-
-        return [
-            f"coalesce(try_divide({name} - {bound(name, 0)}, {bound(name, 1)} - {bound(name, 0)}), 0.5D) AS {scaled}"
-            for name, scaled in zip(FEATURES, SCALED)
-        ]
+    def _ranges_sql(self) -> str:
+        kind = f"map<string, struct<{ddl(dict.fromkeys(FEATURES, 'array<double>'))}>>"
+        return f"{constant_sql(self.ranges, kind)}[country] AS ranges"
 
 
 def rfm_scaled_features(

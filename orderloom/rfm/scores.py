@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from orderloom.operators.distributions import with_cumulative_counts
 from orderloom.operators.silhouette import with_silhouette
 from orderloom.rfm.features import (
-    FEATURE_KEY,
     FEATURES,
     FEATURES_SQL,
+    FEATURE_KEY,
     customer_features,
     on_dates,
     stored_features,

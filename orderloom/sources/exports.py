@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from orderloom.functions.delimited import column_names, record_texts, split_fields
 from orderloom.functions.paths import relative_to
 from orderloom.functions.payloads import json_style_copies
-from orderloom.functions.values import constant_sql, text_sql
+from orderloom.functions.values import constant_sql
 from orderloom.operators.bounded import collect_at_most
 from orderloom.operators.running import OrderedGroups
 from orderloom.schema import EXPORT_COLUMNS, quoted
-from orderloom.sources.filesystem import qualified
-from orderloom.sources.listing import fetch_contents, outermost
+from orderloom.sources.filesystem import outermost, qualified
+from orderloom.sources.listing import fetch_contents
 from orderloom.sources.workspace import materialize
 
 # Session setting: larger files are read line by line by many tasks instead of whole by one.
 MAX_WHOLE_FILE_BYTES = "spark.orderloom.maxWholeFileBytes"
 _DEFAULT_MAX_WHOLE_FILE_BYTES = 64 << 20
 
+# A file source needs its paths as a list. This many large files make over 130 TB.
+_MAX_LARGE_FILES = 2_000_000
 _MAX_COLUMNS = 2000
 
 
@@ -59,40 +61,19 @@ def locate(texts: DataFrame, root: str | None) -> DataFrame:
 
 def with_large_files(small_texts: DataFrame, large_files: DataFrame) -> DataFrame:
     """Add texts for the files at ``large_files.uri``: one per record, each with its file's header."""
-    # A file source needs its paths as a list. Each stands for a large file, so the list is short.
-    uris = [row.uri for row in large_files.select("uri").collect()]
+    uris = [row.uri for row in collect_at_most(large_files.select("uri"), _MAX_LARGE_FILES, "large files in one load")]
     if not uris:
         return small_texts
     pieces = _texts_by_line(small_texts.sparkSession, uris).join(large_files, "uri")
     return small_texts.withColumn("records_before", F.lit(0)).unionByName(pieces)
 
 
-def _texts_by_line(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """Split files into records in parallel: a line starts one if an even number of quotes precedes it."""
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", uri) for uri in uris]
-    lines = spark.read.text(literal_paths, lineSep="\n").select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
-    line = F.col("line")
-    in_order = OrderedGroups(materialize(lines, "lines"), ["uri"], ["block", "line_id"]).sliced(F.lit(True))
-    counted = in_order.preceding(quotes_before=(F.sum, F.regexp_count(line, F.lit('"'))))
-    starts = F.coalesce("quotes_before", F.lit(0)) % 2 == 0
-    numbered = counted.where(~(starts & line.isin("", "\r"))).preceding(starts_before=(F.sum, starts.cast("int")))
-    position = F.coalesce("starts_before", F.lit(0)) + starts.cast("int") - 1
-    in_file_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"]
-    records = materialize(
-        numbered.result().groupBy("uri", position.alias("position")).agg(F.array_join(in_file_order, "\n").alias("text")),
-        "records",
-    )
-    headers = records.where("position = 0").selectExpr("uri", "text AS header")
-    return (
-        records.where("position > 0")
-        .join(headers, "uri")
-        .selectExpr("uri", r"concat(header, '\n', text, '\n') AS content", "position - 1 AS records_before")
-    )
+def evenly_packed(texts: DataFrame, *together: str) -> DataFrame:
+    """Texts in partitions of even size, gathered by ``together`` as far as that allows.
+
+    Exports are tiny and uneven. Without this, parsing tasks and stored files would inherit their sizes.
+    """
+    return texts.hint("rebalance", *together)
 
 
 def split_records(texts: DataFrame, *keep: str) -> DataFrame:
@@ -128,20 +109,63 @@ def field_values(records: DataFrame, columns: Sequence[str], required: Sequence[
     that the file lacks is '' if it is ``required``, else null. ``required`` may be an array column
     when it differs from file to file.
     """
-    if not isinstance(required, Column):
-        required = F.expr(constant_sql(list(required), "array<string>"))
+    wanted = F.expr(constant_sql([name.lower() for name in columns], "array<string>"))
+    if isinstance(required, Column):
+        padded = F.transform(required, F.lower)
+    else:
+        padded = F.expr(constant_sql([name.lower() for name in required], "array<string>"))
 
-    def value(column: str) -> str:
-        name = text_sql(column.lower())
-        return f"""CASE
-            WHEN array_contains(names, {name}) THEN nullif(get(fields, int(array_position(names, {name})) - 1), '')
-            WHEN array_contains(required, {name}) THEN ''
-        END AS {quoted(column)}"""
+    def value(name: Column, position: Column) -> Column:
+        field = F.get("fields", position - 1)
+        return F.when(position > 0, F.when(field != "", field)).when(F.array_contains(padded, name), "")
 
-    return records.withColumn("required", F.transform(required, F.lower)).selectExpr(*keep, *map(value, columns))
+    # A lookup per column would generate one method too long for the JVM to compile, at five times the cost.
+    positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int"))
+    spread = [f"_values[{index}] AS {quoted(name)}" for index, name in enumerate(columns)]
+    return records.withColumn("_values", F.zip_with(wanted, positions, value)).selectExpr(*keep, *spread)
 
 
 def to_columns(records: DataFrame, columns: Sequence[str], required: Sequence[str] | Column, *keep: str) -> DataFrame:
     """``field_values`` followed by the source file as ``filenm`` and the JSON-style copies of the nested text."""
     values = field_values(records, columns, required, "path AS _source_file", *keep)
     return values.withColumns({"filenm": F.col("_source_file"), **json_style_copies()}).drop("_source_file")
+
+
+def _texts_by_line(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """One text per record of the files, with the number of ``records_before`` it in its file."""
+    records = materialize(_join_lines(materialize(_read_lines(spark, uris), "lines")), "records")
+    headers = records.where("position = 0").selectExpr("uri", "text AS header")
+    return (
+        records.where("position > 0")
+        .join(headers, "uri")
+        .selectExpr("uri", r"concat(header, '\n', text, '\n') AS content", "position - 1 AS records_before")
+    )
+
+
+def _read_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """The files' lines, read in blocks by many tasks; ``block`` and ``line_id`` give their order."""
+    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", uri) for uri in uris]
+    return spark.read.text(literal_paths, lineSep="\n").select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Each record's ``text`` and ``position``. A line starts a record if an even number of quotes precedes it."""
+    line = F.col("line")
+    starts = F.coalesce("quotes_before", F.lit(0)) % 2 == 0
+    position = F.coalesce("starts_before", F.lit(0)) + starts.cast("int") - 1
+    in_file_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"]
+    return (
+        OrderedGroups(lines, ["uri"], ["block", "line_id"])
+        .sliced(F.lit(True))
+        .preceding(quotes_before=(F.sum, F.regexp_count(line, F.lit('"'))))
+        .where(~(starts & line.isin("", "\r")))
+        .preceding(starts_before=(F.sum, starts.cast("int")))
+        .result()
+        .groupBy("uri", position.alias("position"))
+        .agg(F.array_join(in_file_order, "\n").alias("text"))
+    )

@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on any file system Spark is configured for."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -14,9 +16,17 @@ class Store:
         """The absolute path with its scheme, without '.', '..' or a closing '/'."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def url(self, path: str) -> str:
+        """``qualified`` with percent escapes, which is how Spark's ``_metadata.file_path`` spells a path."""
+        return self._path(self.qualified(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_unpartitioned(self, table: str) -> bool:
+        """True for a file, or a folder without ``column=value`` folders in it; false for a pattern."""
+        return self.exists(table) and not self._fs.globStatus(self._path(table, "*=*"))
+
     def children(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it doesn't exist."""
         if not self.exists(folder):
@@ -64,3 +74,20 @@ def qualified(spark: SparkSession, path: str) -> str:
 def is_within(path: str, folder: str) -> bool:
     """True if the qualified ``path`` is ``folder`` or lies below it."""
     return (path + "/").startswith(folder.rstrip("/") + "/")
+
+
+def as_path_list(paths: str | Sequence[str]) -> list[str]:
+    """One path or several as a list; none at all is an error."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if not paths:
+        raise ValueError("the list of files and folders is empty")
+    return paths
+
+
+def outermost(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """The qualified paths without those that repeat or lie inside another, so no file is seen twice."""
+    kept: list[str] = []
+    for path in sorted({qualified(spark, path) for path in as_path_list(paths)}, key=lambda path: path + "/"):
+        if not (kept and is_within(path, kept[-1])):
+            kept.append(path)
+    return kept

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.paths import relative_to
 from orderloom.operators.columns import union_by_name
-from orderloom.sources.filesystem import is_within, qualified
+from orderloom.operators.joins import shuffle_partitions
+from orderloom.sources.filesystem import outermost, qualified
 from orderloom.sources.tables import constant_rows
 from orderloom.sources.workspace import materialize_counting
 
@@ -27,23 +28,6 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 _ENTRY_SCHEMA = "uri string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 
 
-def as_path_list(paths: str | Sequence[str]) -> list[str]:
-    """One path or several as a list; none at all is an error."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    if not paths:
-        raise ValueError("the list of files and folders is empty")
-    return paths
-
-
-def outermost(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
-    """The qualified paths without those that repeat or lie inside another, so no file is seen twice."""
-    kept: list[str] = []
-    for path in sorted({qualified(spark, path) for path in as_path_list(paths)}, key=lambda path: path + "/"):
-        if not (kept and is_within(path, kept[-1])):
-            kept.append(path)
-    return kept
-
-
 def list_files(
     spark: SparkSession, folders: str | Sequence[str], root: str | None = None, folders_per_task: int = 256
 ) -> DataFrame:
@@ -54,7 +38,7 @@ def list_files(
     has not reached to the next pass, so a large tree spreads over the cluster however lopsided it is.
     """
     starts = outermost(spark, folders)
-    root = qualified(spark, root) if root else os.path.commonprefix([f"{start}/" for start in starts]).rpartition("/")[0]
+    root = qualified(spark, root) if root else _common_folder(starts)
     pending = constant_rows(spark, [(start,) for start in starts], "uri string")
     waiting, found = len(starts), []
     while waiting:
@@ -63,7 +47,8 @@ def list_files(
         entries, waiting = materialize_counting(walked, "listing", F.col("is_folder"))
         found.append(entries.where("NOT is_folder"))
         pending = entries.where("is_folder").select("uri")
-    return union_by_name(found).select("uri", relative_to(F.col("uri"), root).alias("path"), "size_bytes", "modified_at")
+    path = relative_to(F.col("uri"), root).alias("path")
+    return union_by_name(found).select("uri", path, "size_bytes", "modified_at")
 
 
 def fetch_contents(files: DataFrame, first_line_only: bool = False, batch_bytes: int = 32 << 20) -> DataFrame:
@@ -91,12 +76,20 @@ def fetch_contents(files: DataFrame, first_line_only: bool = False, batch_bytes:
                     yield batch.slice(done - len(texts), len(texts)).append_column("content", pa.array(texts))
                     texts, size = [], 0
 
-    return files.mapInArrow(fetch, f"{files.schema.toDDL()}, content string")
+    # A listing is tiny beside the files it names, so Spark would give it far too few tasks.
+    spread = files.repartition(shuffle_partitions(files), "uri")
+    return spread.mapInArrow(fetch, f"{files.schema.toDDL()}, content string")
+
+
+def _common_folder(folders: Sequence[str]) -> str:
+    return os.path.commonprefix([f"{folder}/" for folder in folders]).rpartition("/")[0]
 
 
 def _walker(folders_per_task: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     new_resolver = _resolver_factory()
-    schema = pa.schema({"uri": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")})
+    schema = pa.schema(
+        {"uri": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
+    )
 
     def as_batch(entries: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([dict(zip(schema.names, entry)) for entry in entries], schema)

@@ -5,10 +5,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderloom.functions.values import constant_sql
+from orderloom.functions.values import constant_sql, text_sql
 from orderloom.operators.columns import tagged_union
 from orderloom.schema import ORDER_LINE_TYPES, ddl
+from orderloom.session import map_concurrently
 from orderloom.settings import COUNTRIES
+from orderloom.sources.filesystem import Store, outermost
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,15 +26,24 @@ def order_table_paths(data_dir: str, countries: Sequence[str] = COUNTRIES) -> di
     return {country: table_path(data_dir, f"orders_{country.lower()}") for country in countries}
 
 
-def read_shop_tables(spark: SparkSession, paths: Mapping[str, str], schema: str | None = None) -> dict[str, DataFrame]:
-    """Each shop's table by country, with its own columns unless ``schema`` declares them."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return {country: reader.parquet(path) for country, path in paths.items()}
+def read_shop_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Each shop's table by country, with whatever columns and partition folders it has."""
+    return dict(zip(paths, map_concurrently(spark, lambda path: spark.read.parquet(path), paths.values())))
+
+
+def read_order_lines(spark: SparkSession, paths: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
+    """``country`` and ``columns`` of each shop's table; a filter on the country skips whole tables."""
+    tables = read_shop_tables(spark, paths)
+    schemas = {table.schema for table in tables.values()}
+    are_separate = len(outermost(spark, list(paths.values()))) == len(paths)
+    if len(schemas) == 1 and are_separate and all(Store(spark, path).is_unpartitioned(path) for path in paths.values()):
+        return _in_one_scan(spark, paths, schemas.pop()).selectExpr("country", *columns)
+    return tagged_union({country: table.selectExpr(*columns) for country, table in tables.items()})
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all shops' orders tables with their ``country``; a filter on it skips whole tables."""
-    return tagged_union(read_shop_tables(spark, order_table_paths(data_dir), ddl(ORDER_LINE_TYPES)))
+    """``read_order_lines`` for a data folder, whose orders tables have known columns."""
+    return _in_one_scan(spark, order_table_paths(data_dir), ddl(ORDER_LINE_TYPES))
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -42,6 +53,18 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     return spark.sql(f"SELECT inline({constant_sql(records, f'array<{struct.simpleString()}>')})")
 
 
+def _in_one_scan(spark: SparkSession, paths: Mapping[str, str], schema: StructType | str) -> DataFrame:
+    """Unlike a union, one scan is compiled together with the aggregation after it, so no row is copied between."""
+    file = "_metadata.file_path"
+    urls = {country: Store(spark, path).url(path) for country, path in paths.items()}
+    cases = " ".join(
+        f"WHEN startswith({file}, {text_sql(url + '/')}) OR {file} = {text_sql(url)} THEN {text_sql(country)}"
+        for country, url in urls.items()
+    )
+    lines = spark.read.schema(schema).parquet(*paths.values()).drop("country")
+    return lines.selectExpr(f"CASE {cases} ELSE raise_error('no shop is known for ' || {file}) END AS country", "*")
+
+
 ORDER_LINES_SQL = " UNION ALL ".join(
     f"SELECT '{country}' AS country, * FROM orders_{country.lower()}" for country in COUNTRIES
 )

@@ -1,12 +1,13 @@
 """Tables kept current while item rows stream in from the shops."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.cleaning import registration
 from orderloom.functions.dates import day_of
 from orderloom.functions.values import is_filled
+from orderloom.operators.columns import union_by_name
 from orderloom.plans.master_data import clean_headers, collapse_headers
 from orderloom.schema import CUSTOMER_KEY, HEADER_COLUMNS
 from orderloom.sources.workspace import scratch
@@ -14,7 +15,7 @@ from orderloom.streaming.runner import StreamSettings
 from orderloom.streaming.tables import UpsertTable
 
 _DAY_KEY = ("country", "day", "is_registered_order")
-_CUSTOMER_ORDER_KEY = ("increment_id", *CUSTOMER_KEY)
+_CUSTOMER_ORDER_KEY = (*CUSTOMER_KEY, "increment_id")
 
 
 def header_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -49,8 +50,11 @@ def start_daily_orders(lines: DataFrame, target: str, settings: StreamSettings)
         "country", day_of("created_at").alias("day"), registration().alias("is_registered_order"), "increment_id"
     )
     # A stream has no distinct count, so an order's first sighting is counted beside all of its rows.
-    events = rows.dropDuplicates().withColumn("is_order", F.lit(True)).unionByName(rows.withColumn("is_order", F.lit(False)))
-    counts = events.groupBy(*_DAY_KEY).agg(F.expr("count_if(is_order) AS n_orders"), F.expr("count_if(NOT is_order) AS n_rows"))
+    counts = (
+        union_by_name([rows.dropDuplicates().withColumn("new_order", F.lit(1)), rows.withColumn("new_row", F.lit(1))])
+        .groupBy(*_DAY_KEY)
+        .agg(F.count("new_order").alias("n_orders"), F.count("new_row").alias("n_rows"))
+    )
     return settings.start(counts, "update", table.write)
 
 
@@ -64,27 +68,40 @@ def start_customer_totals(lines: DataFrame, folder: str, settings: StreamSetting
     spark = lines.sparkSession
     orders, customers = UpsertTable(spark, f"{folder}/orders", _CUSTOMER_ORDER_KEY), customer_table(spark, folder)
     settings.require_own(orders)
-    first_and_last = [F.min("first_order_at").alias("first_order_at"), F.max("last_order_at").alias("last_order_at")]
-
-    def per_order(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_CUSTOMER_ORDER_KEY).agg(*first_and_last, F.max("paid").alias("paid"))
-
-    def per_customer(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*CUSTOMER_KEY).agg(
-            F.sum("n_orders").alias("n_orders"), *first_and_last, F.expr("coalesce(sum(paid), 0D) AS paid")
-        )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with scratch(spark) as keep:
-            arrived = keep(per_order(batch))
-            before = keep(orders.lookup(arrived, before=batch_id))
-            after = per_order(arrived.unionByName(before))
-            orders.write(after, batch_id)
-            withdrawn = before.withColumns({"n_orders": F.lit(-1), "paid": -F.col("paid")})
-            changes = keep(per_customer(after.withColumn("n_orders", F.lit(1)).unionByName(withdrawn)))
-            customers.write(per_customer(changes.unionByName(customers.lookup(changes, before=batch_id))), batch_id)
+            arrived = keep(batch.groupBy(*_CUSTOMER_ORDER_KEY).agg(*_first_and_last(), F.max("paid").alias("paid")))
+            changed = orders.write(_merge_orders(arrived, orders.lookup(arrived, before=batch_id)), batch_id)
+        changes = changed.selectExpr(
+            *CUSTOMER_KEY, "added_orders AS n_orders", "first_order_at", "last_order_at", "added_paid AS paid"
+        )
+        totals = (
+            changes.unionByName(customers.lookup(changes, before=batch_id))
+            .groupBy(*CUSTOMER_KEY)
+            .agg(F.sum("n_orders").alias("n_orders"), *_first_and_last(), F.sum("paid").alias("paid"))
+        )
+        customers.write(totals, batch_id)
 
     rows = lines.where(is_filled("customer_email")).selectExpr(
         *_CUSTOMER_ORDER_KEY, "created_at AS first_order_at", "created_at AS last_order_at", "total_paid AS paid"
     )
     return settings.start(rows, "append", write)
+
+
+def _merge_orders(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived orders merged with their stored rows, and what each adds to its customer's totals."""
+    return (
+        union_by_name([arrived, stored.withColumn("stored_paid", F.coalesce("paid", F.lit(0.0)))])
+        .groupBy(*_CUSTOMER_ORDER_KEY)
+        .agg(
+            *_first_and_last(),
+            F.max("paid").alias("paid"),
+            F.expr("1 - count(stored_paid) AS added_orders"),
+            F.expr("coalesce(max(paid), 0D) - coalesce(max(stored_paid), 0D) AS added_paid"),
+        )
+    )
+
+
+def _first_and_last() -> list[Column]:
+    return [F.min("first_order_at").alias("first_order_at"), F.max("last_order_at").alias("last_order_at")]

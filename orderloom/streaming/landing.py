@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
 from orderloom.sources.exports import (
     distinct_names,
+    evenly_packed,
     locate,
     max_whole_file_bytes,
     split_records,
     to_columns,
     with_large_files,
 )
-from orderloom.sources.workspace import scratch
 from orderloom.streaming.runner import StreamSettings
 from orderloom.streaming.tables import BatchTable, watch_files
 
@@ -42,15 +43,22 @@ def start_file_ingest(
     arrivals = small.unionByName(files.where(is_large).selectExpr("path AS uri"), allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with scratch(spark) as keep:
-            arrived = keep(batch.hint("rebalance"))
-            texts = with_large_files(arrived.where("content IS NOT NULL"), arrived.where("content IS NULL").select("uri"))
-            records = split_records(locate(texts, landing)).withColumn("other_columns", _other_columns(columns))
+        # The batch is used twice, and without the cache its files would be read twice.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            large = batch.where("content IS NULL").select("uri")
+            texts = locate(with_large_files(batch.where("content IS NOT NULL"), large), landing)
+            records = split_records(evenly_packed(texts)).withColumn("other_columns", _other_columns(columns))
             table.write(to_columns(records, columns, required, "other_columns"), batch_id)
+        finally:
+            batch.unpersist()
 
     return settings.start(arrivals, "append", write)
 
 
 def _other_columns(columns: Sequence[str]) -> Column:
-    cells = F.transform("names", lambda name, index: F.struct(name.alias("name"), F.get("fields", index).alias("value")))
-    return F.filter(cells, lambda cell: ~cell["name"].isin([name.lower() for name in columns]))
+    def cell(name: Column, index: Column) -> Column:
+        return F.struct(name.alias("name"), F.get("fields", index).alias("value"))
+
+    known = [name.lower() for name in columns]
+    return F.filter(F.transform("names", cell), lambda found: ~found["name"].isin(known))

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.session import configured
 from orderloom.sources.filesystem import Store
 from orderloom.streaming.tables import BatchTable
 
@@ -31,25 +32,15 @@ class StreamSettings:
     every: str | None = None
     conf: Mapping[str, str] = field(default_factory=dict)
 
-    def start(self, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def start(self, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Start ``rows`` in the output ``mode``, handing each batch and its number to ``write``."""
-        conf = rows.sparkSession.conf
-        overrides = {name: value for name, value in _STATE_DEFAULTS.items() if conf.get(name, None) is None}
-        overrides.update(self.conf)
-        earlier = {name: conf.get(name, None) for name in overrides}
+        spark = rows.sparkSession
+        defaults = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
         # A stream copies the session's settings as it starts, so they are restored straight away.
-        try:
-            for name, value in overrides.items():
-                conf.set(name, value)
+        with configured(spark, {**defaults, **self.conf}):
             return writer.start(checkpointLocation=self.checkpoint)
-        finally:
-            for name, value in earlier.items():
-                if value is None:
-                    conf.unset(name)
-                else:
-                    conf.set(name, value)
 
     def require_own(self, table: BatchTable) -> None:
         """Refuse a filled table without saved progress: its batch numbers would hide the new stream's."""

@@ -16,7 +16,7 @@ from orderloom.operators.columns import tagged_union
 from orderloom.operators.joins import null_safe_join
 from orderloom.schema import ORDER_LINE_TYPES, ddl
 from orderloom.sources.filesystem import Store
-from orderloom.sources.sinks import read_table, replacing, table_exists
+from orderloom.sources.sinks import read_table, replace_table, replacing, table_exists
 
 BATCH = "batch"
 
@@ -43,14 +43,14 @@ class BatchTable:
     spark: SparkSession
     path: str
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch unless it is there already, and return it as stored."""
         folder = f"{self.path}/{BATCH}={batch_id}"
-        if table_exists(self.spark, folder):
-            # A repeated batch must still be computed, because that is what advances the stream's state.
-            rows.write.format("noop").mode("append").save()
-            return
-        with replacing(self.spark, folder) as staged:
-            rows.write.parquet(staged)
+        if not table_exists(self.spark, folder):
+            return replace_table(rows, folder)
+        # A repeated batch must still be computed, because that is what advances the stream's state.
+        rows.write.format("noop").mode("append").save()
+        return read_table(self.spark, folder, rows.schema)
 
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path).drop(BATCH)
@@ -71,24 +71,24 @@ class UpsertTable(BatchTable):
     key: Sequence[str]
     compact_after: int = 32
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         stored = self.batches()
         # Only batches before the present one are sure never to be repeated.
         if len(stored) >= self.compact_after and stored[-1] < batch_id:
             with replacing(self.spark, self.path) as staged:
                 self.read().write.parquet(f"{staged}/{BATCH}={stored[-1]}")
-        super().write(rows, batch_id)
+        return super().write(rows, batch_id)
 
     def read(self) -> DataFrame:
         return self._latest(read_table(self.spark, self.path))
 
     def lookup(self, rows: DataFrame, before: int) -> DataFrame:
-        """What was stored before a batch for the keys of ``rows``, which must have the table's columns."""
+        """What was stored before a batch for the keys of ``rows``, in the columns that ``rows`` has."""
         if not any(batch < before for batch in self.batches()):
             return rows.limit(0)
         earlier = self.spark.read.schema(rows.schema).parquet(self.path).where(F.col(BATCH) < before)
         return self._latest(null_safe_join(earlier, rows.select(*self.key), self.key, "left_semi"))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
+        age = F.row_number().over(Window.partitionBy(*reversed(self.key)).orderBy(F.desc(BATCH)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", BATCH)

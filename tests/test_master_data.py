@@ -50,6 +50,16 @@ def test_tables_that_are_still_text_never_stop_the_job(spark):
     assert_same_rows(found, [(at("2023-01-10"), "unregistered", 12.5), (None, "registered", None)])
 
 
+def test_sources_may_differ_in_columns_and_layout(spark, tmp_path):
+    row = lines(spark, {"status": "paid"}).drop("country")
+    row.write.parquet(str(tmp_path / "plain"))
+    row.drop("sku").write.parquet(str(tmp_path / "by_status"), partitionBy="status")
+    for names in (("plain", "by_status"), ("plain", "plain")):
+        sources = {country: str(tmp_path / name) for country, name in zip(("CZ", "SK"), names)}
+        stored = master.build_master_data(spark, sources, str(tmp_path / "master"))
+        assert_same_rows(stored.select("country", "status"), [("CZ", "paid"), ("SK", "paid")])
+
+
 def test_a_source_cannot_be_the_target(spark, tmp_path):
     sources = stored_sources(tmp_path / "in", lines(spark, {}))
     with pytest.raises(ValueError, match="overlaps"):

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter only at scale, and so would regress unnoticed."""
 
 import re
+import shutil
 
 import pytest
 
@@ -8,6 +9,7 @@ from orderloom.audits import deliveries, storage
 from orderloom.plans.master_data import master_rows
 from orderloom.reports import payloads, retention, sales
 from orderloom.rfm import drift, features
+from orderloom.settings import COUNTRIES
 from orderloom.sources.exports import read_texts, split_records
 from orderloom.sources.tables import order_lines
 from tests.building import write_files
@@ -28,18 +30,22 @@ def nodes(text, name):
 
 def test_master_data_needs_two_shuffles_and_no_item_columns(spark, small_dir, plan):
     text = plan(master_rows(order_lines(spark, small_dir)))
-    assert nodes(text, "Scan parquet") == 5 and nodes(text, "Exchange") == 2
+    assert nodes(text, "Scan parquet") == 1 and nodes(text, "Exchange") == 2
     assert "sku" not in text and "filenm" not in text
 
 
-def test_a_filter_on_country_skips_the_other_tables(spark, small_dir, plan):
-    assert nodes(plan(master_rows(order_lines(spark, small_dir)).where("country = 'PL'")), "Scan parquet") == 1
+def test_a_filter_on_country_skips_the_other_tables(spark, small_dir, tmp_path):
+    # The other shops' files are made up and unreadable, so opening one would fail the job.
+    data_dir = write_files(tmp_path / "odd name%", {f"orders_{code.lower()}.parquet": "broken" for code in COUNTRIES})
+    table = shutil.copyfile(f"{small_dir}/orders_pl.parquet", f"{data_dir}/orders_pl.parquet")
+    per_file = deliveries.stored_file_counts(spark, data_dir).where("country = 'PL'").collect()
+    assert sum(row.n_rows for row in per_file) == spark.read.parquet(table).count()
 
 
 @pytest.mark.parametrize("compute", [features.customer_features, features.point_in_time_features])
 def test_all_snapshots_come_from_one_scan_without_a_join(spark, small_dir, plan, compute):
     text = plan(compute(order_lines(spark, small_dir)))
-    assert nodes(text, "Scan parquet") == 5 and "Join" not in text
+    assert nodes(text, "Scan parquet") == 1 and "Join" not in text
 
 
 def test_top_customers_are_cut_before_the_shuffle(spark, small_dir, plan):
