@@ -68,8 +68,11 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_mismatches(order_lines(spark, data_dir))
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 ORDER_NUMBER_GAPS_SQL = rf"""
-SELECT country, number + 1 AS first_missing, lead(number) OVER (PARTITION BY country ORDER BY number) - 1 AS last_missing,
+SELECT country, number + 1 AS first_missing,
+       lead(number) OVER (PARTITION BY country ORDER BY number) - 1 AS last_missing,
        last_missing - number AS n_missing
 FROM (
     SELECT DISTINCT country, TRY_CAST(split_part(increment_id, '-', 1) AS BIGINT) AS number FROM ({ORDER_LINES_SQL})
@@ -83,13 +86,15 @@ WITH latest AS (
     QUALIFY rank() OVER (PARTITION BY country, increment_id ORDER BY updated_at DESC NULLS LAST) = 1
 ), item_values AS (
     SELECT country, increment_id, coalesce(sum(cents), 0) AS cents
-    FROM (SELECT country, increment_id, item_id, round(max(row_total) * 100) AS cents FROM latest GROUP BY ALL) GROUP BY ALL
+    FROM (SELECT country, increment_id, item_id, round(max(row_total) * 100) AS cents FROM latest GROUP BY ALL)
+    GROUP BY ALL
 ), sums AS (
     SELECT country, increment_id, updated_at,
            min(cents) + {" + ".join(f"coalesce(round(max({name}) * 100), 0)" for name in _CHARGES)} AS owed,
            {" + ".join(f"coalesce(round(max({name}) * 100), 0)" for name in _SETTLEMENTS)} AS shown
     FROM latest JOIN item_values USING (country, increment_id) GROUP BY ALL
 )
-SELECT country, increment_id, updated_at, owed / 100 AS charged, shown / 100 AS settled, (shown - owed) / 100 AS difference
+SELECT country, increment_id, updated_at, owed / 100 AS charged, shown / 100 AS settled,
+       (shown - owed) / 100 AS difference
 FROM sums WHERE abs(shown - owed) > 1
 """

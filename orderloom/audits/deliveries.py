@@ -101,9 +101,11 @@ def silent_stretches(blobs: DataFrame, shops: DataFrame, last_day: date) -> Data
 
 def arrival_delays(lines: DataFrame, blobs: DataFrame, late_hours: float = 24, store_url: str = STORE_URL) -> DataFrame:
     """Per shop and month of update, exact percentiles of the time until a version first reached the store."""
-    deliveries = lines.where("updated_at IS NOT NULL").select("country", "increment_id", "updated_at", "filenm").distinct()
     versions = (
-        deliveries.join(blobs.select(store_address(store_url).alias("filenm"), "modified_at"), "filenm")
+        lines.where("updated_at IS NOT NULL")
+        .select("country", "increment_id", "updated_at", "filenm")
+        .distinct()
+        .join(blobs.select(store_address(store_url).alias("filenm"), "modified_at"), "filenm")
         .groupBy("country", "increment_id", "updated_at")
         .agg(F.min("modified_at").alias("arrived_at"))
     )
@@ -160,6 +162,8 @@ def _blobs_and_shops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return load_table(spark, data_dir, "blob_listing"), load_table(spark, data_dir, "shops")
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 RAW_FILES_SQL = """
 SELECT country, CAST(prefix_no AS INTEGER) AS prefix_no, prefix, path, modified_at, size_bytes
 FROM (SELECT country, unnest(raw_prefixes) AS prefix, generate_subscripts(raw_prefixes, 1) AS prefix_no FROM shops)
@@ -202,7 +206,8 @@ GROUP BY country, run
 
 EXPORT_DELAY_SQL = f"""
 WITH delays AS (
-    SELECT country, CAST(date_trunc('month', updated_at) AS DATE) AS month, epoch(min(modified_at) - updated_at) AS delay
+    SELECT country, CAST(date_trunc('month', updated_at) AS DATE) AS month,
+           epoch(min(modified_at) - updated_at) AS delay
     FROM ({ORDER_LINES_SQL}) JOIN blob_listing ON filenm = '{STORE_URL}' || path
     WHERE updated_at IS NOT NULL GROUP BY country, increment_id, updated_at
 ), ranked AS (

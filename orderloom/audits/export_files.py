@@ -112,6 +112,8 @@ def repair_shifted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired_records(load_table(spark, data_dir, "export_files"))
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 _HEADERS_SQL = r"""
 SELECT *, CASE WHEN header = '' THEN [] ELSE string_split(header, '~') END AS found
 FROM (SELECT *, regexp_replace(content, '(?s)\r?\n.*', '') AS header FROM export_files)
@@ -131,7 +133,8 @@ FROM ({_HEADERS_SQL}) GROUP BY ALL
 """
 
 REDELIVERED_FILES_SQL = r"""
-SELECT path, country, first_value(path) OVER (PARTITION BY country, content ORDER BY modified_at, path) AS original_path,
+SELECT path, country,
+       first_value(path) OVER (PARTITION BY country, content ORDER BY modified_at, path) AS original_path,
        strlen(content) AS size_bytes
 FROM export_files WHERE regexp_matches(content, '(?s)\n.*[^\r\n]') QUALIFY path <> original_path
 """

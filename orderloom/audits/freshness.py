@@ -26,6 +26,8 @@ def stale_files(spark: SparkSession, data_dir: str, now: datetime = EXTRACTED_AT
     return check_freshness(checks, blobs, now).select("check_id", "path", "modified_at", "age_hours", "is_stale")
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 STALE_FILES_SQL = f"""
 SELECT check_id, path, modified_at, epoch(TIMESTAMP '{EXTRACTED_AT}' - modified_at) / 3600 AS age_hours,
        modified_at IS NULL OR age_hours > max_age_hours AS is_stale

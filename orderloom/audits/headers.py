@@ -49,7 +49,9 @@ def junk_by_file(lines: DataFrame) -> DataFrame:
     )
     file_sizes = lines.groupBy("country", "filenm").agg(F.count("*").alias("file_rows"))
     return (
-        junk.join(file_sizes, ["country", "filenm"]).withColumn("file_share", F.expr("n_rows / file_rows")).drop("file_rows")
+        junk.join(file_sizes, ["country", "filenm"])
+        .withColumn("file_share", F.expr("n_rows / file_rows"))
+        .drop("file_rows")
     )
 
 
@@ -68,6 +70,8 @@ def junk_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return junk_by_file(order_lines(spark, data_dir))
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 HEADER_CONFLICTS_SQL = f"""
 SELECT country, increment_id, count(*) AS n_headers, list_sort(list_distinct([
     {", ".join(f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in _MAY_DIFFER)}

@@ -101,7 +101,8 @@ def order_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the staged records differ from each shop's stored table."""
-    return compare_filling(read_shop_tables(spark, order_table_paths(data_dir)), load_table(spark, data_dir, "raw_orders"))
+    tables = read_shop_tables(spark, order_table_paths(data_dir))
+    return compare_filling(tables, load_table(spark, data_dir, "raw_orders"))
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +118,8 @@ def _filled(table: DataFrame) -> Column:
     return F.expr(f"map({', '.join(f'{text_sql(name)}, {count}' for name, count in counts.items())}) AS filled")
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{country}' AS country, '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_null,
                count(*) FILTER (CAST({name} AS VARCHAR) = '') AS n_empty, count(DISTINCT {name}) AS n_distinct,
@@ -132,7 +135,8 @@ _BY_COLUMN_SQL = "UNPIVOT (n FOR column_name IN (COLUMNS(*)))"
 
 SCHEMA_DRIFT_SQL = " UNION ALL ".join(
     f"""SELECT '{country}' AS country, column_name,
-               CASE WHEN i.n IS NULL THEN 'stored_only' WHEN s.n IS NULL THEN 'incoming_only' ELSE 'both' END AS presence,
+               CASE WHEN i.n IS NULL THEN 'stored_only'
+                    WHEN s.n IS NULL THEN 'incoming_only' ELSE 'both' END AS presence,
                s.n AS stored_filled, i.n AS incoming_filled
         FROM (FROM ({_FILLED_SQL} orders_{country.lower()}) {_BY_COLUMN_SQL}) s
         FULL JOIN (FROM ({_FILLED_SQL} raw_orders WHERE raw_orders.country = '{country}') {_BY_COLUMN_SQL}) i

@@ -31,11 +31,13 @@ def folder_totals(blobs: DataFrame, small_bytes: int = SMALL_BLOB_BYTES) -> Data
 def blobs_of_folder(blobs: DataFrame, folder: str) -> DataFrame:
     """The blobs that clearing ``folder`` would remove: its files and its own marker. Deletes nothing."""
     folder, path = folder.rstrip("/"), F.col("path")
-    kind = F.when(path == folder, "marker").otherwise("file")
-    return blobs.where((path == folder) | path.startswith(f"{folder}/")).select("path", kind.alias("kind"), "size_bytes")
+    kind = F.when(path == folder, "marker").otherwise("file").alias("kind")
+    return blobs.where((path == folder) | path.startswith(f"{folder}/")).select("path", kind, "size_bytes")
 
 
-def take_inventory(spark: SparkSession, folders: str | Sequence[str], target: str, root: str | None = None) -> DataFrame:
+def take_inventory(
+    spark: SparkSession, folders: str | Sequence[str], target: str, root: str | None = None
+) -> DataFrame:
     """Store one row per real file below ``folders`` and return a summary of each folder that holds files."""
     return inventory_summary(replace_table(list_files(spark, folders, root), target))
 
@@ -67,6 +69,8 @@ def folder_removal_list(spark: SparkSession, data_dir: str, folder: str = MASTER
     return blobs_of_folder(load_table(spark, data_dir, "blob_listing"), folder)
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 STORAGE_BY_FOLDER_SQL = f"""
 SELECT left(path, cut - 1) AS folder, count(*) AS n_blobs, CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
        count(*) FILTER (size_bytes < {SMALL_BLOB_BYTES}) AS n_small, max(modified_at) AS last_modified

@@ -1,79 +1,48 @@
 """The command line. Cluster, memory and storage credentials come from Spark's own configuration."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.audits import completeness, deliveries, export_files, freshness, headers, profiles, storage
-from orderloom.plans import status_history
-from orderloom.plans.ingest import ingest_files
+from orderloom.audits.deliveries import shop_files
+from orderloom.audits.storage import take_inventory
+from orderloom.catalog import JOBS
+from orderloom.plans.ingest import ingest_files, load_new_files
 from orderloom.plans.master_data import build_master_data, refresh_countries
 from orderloom.plans.sql_jobs import EtlJob, TransformLoadJob
-from orderloom.reports import active_customers, calendars, histories, identities, payloads, retention, sales
-from orderloom.rfm import drift, evaluation, features, merged, migration, scores
-from orderloom.rfm.monthly import rfm_monthly_run
 from orderloom.schema import REQUIRED_EXPORT_COLUMNS
+from orderloom.sources.listing import list_files
 from orderloom.sources.sinks import read_table, replace_table, require_apart
+from orderloom.sources.tables import load_table, order_lines
+from orderloom.sources.workspace import clear_workspace
+from orderloom.streaming import item_rows
+from orderloom.streaming.landing import start_file_ingest
+from orderloom.streaming.runner import StreamSettings
+from orderloom.streaming.tables import BatchTable, stream_order_lines
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+# For each table that follows the item rows, how its stream is started and how it is opened.
+_FOLLOWERS = {
+    "headers": (item_rows.start_order_headers, item_rows.header_table),
+    "daily-orders": (item_rows.start_daily_orders, item_rows.daily_table),
+    "customer-totals": (item_rows.start_customer_totals, item_rows.customer_table),
+}
 
-REPORTS = {
-    report.__name__: report
-    for report in (
-        deliveries.list_raw_files,
-        deliveries.stored_file_counts,
-        deliveries.new_files,
-        deliveries.file_reconciliation,
-        deliveries.missing_export_days,
-        deliveries.export_delay,
-        freshness.stale_files,
-        storage.storage_by_folder,
-        storage.folder_removal_list,
-        export_files.check_file_columns,
-        export_files.export_header_versions,
-        export_files.redelivered_files,
-        export_files.malformed_export_records,
-        export_files.repair_shifted_records,
-        headers.order_header_conflicts,
-        headers.header_amount_conflicts,
-        headers.junk_text_audit,
-        completeness.order_number_gaps,
-        completeness.order_total_mismatches,
-        profiles.order_column_profile,
-        profiles.schema_drift,
-        profiles.approx_heavy_customers,
-        payloads.normalise_payloads,
-        payloads.parse_order_items,
-        payloads.parse_order_details,
-        payloads.payload_key_census,
-        payloads.gift_rule_usage,
-        calendars.country_calendar,
-        sales.daily_sales_calendar,
-        sales.payment_shipping_mix,
-        sales.top_customers,
-        histories.distinct_previous_orders,
-        histories.new_vs_returning,
-        histories.guest_conversion,
-        histories.coupon_usage,
-        retention.cohort_retention,
-        retention.repeat_order_intervals,
-        status_history.status_transitions,
-        active_customers.approx_active_customers,
-        identities.customer_identity_groups,
-        features.rfm_point_in_time,
-        merged.rfm_identity_features,
-        scores.rfm_quintile_scores,
-        scores.approx_rfm_quantiles,
-        scores.rfm_silhouette,
-        drift.rfm_feature_drift,
-        evaluation.rfm_choose_k,
-        evaluation.rfm_backtest,
-        evaluation.rfm_segment_stability,
-        migration.rfm_segment_migration,
-    )
+# How the command line spells each type of parameter that the jobs in the catalog have.
+_OPTION_TYPES = {
+    str: {},
+    str | None: {"metavar": "PATH"},
+    int: {"type": int},
+    float: {"type": float},
+    date: {"type": date.fromisoformat, "metavar": "DATE"},
+    datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
+    Sequence[date]: {"type": date.fromisoformat, "metavar": "DATE", "nargs": "+"},
 }
 
 
@@ -82,20 +51,33 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or (
-        SparkSession.builder.appName("orderloom").config("spark.ui.enabled", "false").getOrCreate()
-    )
+    callers_session = SparkSession.getActiveSession()
+    spark = callers_session or SparkSession.builder.appName("orderloom").config("spark.ui.enabled", False).getOrCreate()
     result = arguments.command(spark, arguments)
-    if arguments.preview:
+    if result is not None and arguments.preview:
         result.show(arguments.preview)
+    if not callers_session:
+        clear_workspace(spark)
 
 
-def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _ingest(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Merge export files into one Parquet table."""
     return ingest_files(spark, arguments.paths, arguments.target, arguments.required, arguments.root, arguments.repair)
 
 
-def _master_data(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _load_new(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Append the files in the shops' raw folders that are not stored yet."""
+    shops, lines = load_table(spark, arguments.data_dir, "shops"), order_lines(spark, arguments.data_dir)
+    files = shop_files(list_files(spark, arguments.landing), shops)
+    return load_new_files(files, shops, lines, arguments.target, arguments.held)
+
+
+def _inventory(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Store a listing of all files below some folders and sum it up."""
+    return take_inventory(spark, arguments.folders, arguments.target, arguments.root)
+
+
+def _master_data(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Build the order master data, or rebuild some of its countries."""
     sources = dict(arguments.sources)
     if arguments.only:
@@ -103,7 +85,7 @@ def _master_data(spark: SparkSession, arguments: argparse.Namespace) -> DataFram
     return build_master_data(spark, sources, arguments.target, arguments.buckets)
 
 
-def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Replace a Parquet folder with the result of a SQL file."""
     sql = arguments.file.read_text(encoding="utf-8")
     if arguments.source:
@@ -111,71 +93,119 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return TransformLoadJob(sql, arguments.target).run(spark)
 
 
-def _month(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Run or resume a month, from new files to published segments."""
-    return rfm_monthly_run(spark, arguments.data_dir, arguments.month, arguments.target)
+def _watch(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    """Stream the export files that arrive in a landing folder into a table."""
+    table = BatchTable(spark, arguments.target)
+    settings = StreamSettings(arguments.checkpoint, arguments.every)
+    start_file_ingest(arguments.landing, table, settings).awaitTermination()
+    return table.read() if table.batches() else None
+
 
+def _follow(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    """Keep a table current while item rows arrive in the shops' folders."""
+    start, open_table = _FOLLOWERS[arguments.table]
+    table = open_table(spark, arguments.target)
+    settings = StreamSettings(arguments.checkpoint, arguments.every)
+    start(stream_order_lines(spark, dict(arguments.sources)), arguments.target, settings).awaitTermination()
+    return table.read() if table.batches() else None
 
-def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Compute a report or audit over a data folder."""
-    if not arguments.target:
-        return REPORTS[arguments.name](spark, arguments.data_dir)
-    require_apart(spark, arguments.target, [arguments.data_dir])
-    return replace_table(REPORTS[arguments.name](spark, arguments.data_dir), arguments.target)
 
+def _run(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Run a table job, audit, report or segmentation over a data folder."""
+    if arguments.save:
+        require_apart(spark, arguments.save, [arguments.data_dir])
+    options = {option.name: getattr(arguments, option.name) for option in _options_of(arguments.job)}
+    result = arguments.job(spark, arguments.data_dir, **options)
+    return replace_table(result, arguments.save) if arguments.save else result
 
-def _show(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+
+def _show(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Count and preview a stored table."""
     table = read_table(spark, arguments.path)
     print(f"{table.count()} rows")
     return table
 
 
-def _country_and_path(text: str) -> tuple[str, str]:
-    country, _, path = text.partition("=")
-    if not country or not path:
-        raise argparse.ArgumentTypeError(f"expected COUNTRY=PATH, not {text}")
-    return country, path
-
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="orderloom", description="Order analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="orderloom", description="Order analytics on Spark.")
-    commands = parser.add_subparsers(required=True)
-
-    def add(name: str, command, **options) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, **options)
-        subparser.add_argument("--preview", type=int, default=20, metavar="ROWS", help="rows to print, 0 for none")
-        subparser.set_defaults(command=command)
+    def add(name: str, command: Command, writes: bool = True) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        _add_common_options(subparser, command)
+        if writes:
+            subparser.add_argument("--target", required=True, help="Parquet folder to write")
         return subparser
 
     ingest = add("ingest", _ingest)
     ingest.add_argument("paths", nargs="+", help="export files, or folders holding them")
-    ingest.add_argument("--target", required=True)
     ingest.add_argument("--root", help="folder to which stored file names are relative")
     ingest.add_argument("--required", nargs="*", default=REQUIRED_EXPORT_COLUMNS, help="columns to pad with ''")
     ingest.add_argument("--repair", action="store_true", help="realign records with surplus fields")
 
+    load_new = add("load-new", _load_new)
+    load_new.add_argument("landing", help="folder to which the shops' raw prefixes are relative")
+    load_new.add_argument("data_dir", help="folder with the shop settings and the orders tables")
+    load_new.add_argument("--held", required=True, help="table that lists the files with unknown columns")
+
+    inventory = add("inventory", _inventory)
+    inventory.add_argument("folders", nargs="+")
+    inventory.add_argument("--root", help="folder to which the listed paths are relative")
+
     master = add("master-data", _master_data)
     master.add_argument("sources", nargs="+", type=_country_and_path, metavar="COUNTRY=PATH")
-    master.add_argument("--target", required=True)
     master.add_argument("--only", nargs="+", metavar="COUNTRY", help="rebuild these and keep the others")
     master.add_argument("--buckets", type=int, default=1, help="customer buckets per country in a full build")
 
     sql = add("sql", _sql)
     sql.add_argument("file", type=Path)
     sql.add_argument("--source", help="Parquet table that the SQL names as {source}")
-    sql.add_argument("--target", required=True)
 
-    month = add("month", _month)
-    month.add_argument("data_dir")
-    month.add_argument("month", type=date.fromisoformat, help="its first day, such as 2023-05-01")
-    month.add_argument("--target", required=True, help="folder that all months share")
+    watch, follow = add("watch", _watch), add("follow", _follow)
+    watch.add_argument("landing")
+    follow.add_argument("table", choices=_FOLLOWERS)
+    follow.add_argument("sources", nargs="+", type=_country_and_path, metavar="COUNTRY=FOLDER")
+    for stream in (watch, follow):
+        stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+        stream.add_argument("--every", help="keep running, such as '5 minutes'; else end once caught up")
 
-    listing = "\n".join(f"  {name:26}{inspect.getdoc(report)}" for name, report in REPORTS.items())
-    report = add("report", _report, epilog=f"reports:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
-    report.add_argument("name", choices=REPORTS, metavar="name")
-    report.add_argument("data_dir")
-    report.add_argument("--target", help="store the result as a Parquet table")
+    jobs = commands.add_parser("run", help=_run.__doc__).add_subparsers(required=True, metavar="JOB")
+    for job in JOBS:
+        _add_job_options(jobs.add_parser(job.__name__, help=job.__doc__, description=job.__doc__), job)
 
-    add("show", _show).add_argument("path")
+    add("show", _show, writes=False).add_argument("path")
     return parser
+
+
+def _add_common_options(parser: ArgumentParser, command: Command) -> None:
+    parser.add_argument("--preview", type=int, default=20, metavar="ROWS", help="rows to print, 0 for none")
+    parser.set_defaults(command=command)
+
+
+def _add_job_options(parser: ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    _add_common_options(parser, _run)
+    parser.set_defaults(job=job)
+    parser.add_argument("data_dir", help="folder that holds the input tables")
+    parser.add_argument("--save", metavar="PATH", help="store the returned rows as a Parquet table")
+    for option in _options_of(job):
+        flag = "--" + option.name.replace("_", "-")
+        parser.add_argument(flag, default=option.default, help=_describe(option), **_OPTION_TYPES[option.annotation])
+
+
+def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """A job's parameters after the session and the data folder."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _describe(option: inspect.Parameter) -> str:
+    if option.default is None:
+        return "where the job stores its output; by default scratch space that is cleared at the end"
+    values = option.default if isinstance(option.default, tuple) else [option.default]
+    return f"default: {' '.join(map(str, values))}"
+
+
+def _country_and_path(text: str) -> tuple[str, str]:
+    country, _, path = text.partition("=")
+    if not country or not path:
+        raise ArgumentTypeError(f"expected COUNTRY=PATH, not {text}")
+    return country, path

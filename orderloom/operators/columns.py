@@ -36,6 +36,11 @@ def pad_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def require_same_columns(incoming: StructType, stored: StructType) -> None:
     """Raise unless both schemas have the same names and types, in whatever order."""
-    new, old = (Counter(f"{field.name} {field.dataType.simpleString()}" for field in side) for side in (incoming, stored))
+    new, old = _described(incoming), _described(stored)
     if new != old:
-        raise ColumnMismatch(f"columns differ from the stored ones: missing {sorted(old - new)}, extra {sorted(new - old)}")
+        missing, extra = sorted(old - new), sorted(new - old)
+        raise ColumnMismatch(f"columns differ from the stored ones: missing {missing}, extra {extra}")
+
+
+def _described(schema: StructType) -> Counter[str]:
+    return Counter(f"{field.name} {field.dataType.simpleString()}" for field in schema)

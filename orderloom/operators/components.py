@@ -37,7 +37,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of these."""
     return (
         _with_least_neighbour(edges)
-        .selectExpr("if(other = nearest, node, other) AS node", "nearest AS other", "moved OR other != nearest AS moved")
+        .selectExpr(
+            "if(other = nearest, node, other) AS node",
+            "nearest AS other",
+            "moved OR other != nearest AS moved",
+        )
         .groupBy("node", "other")
         .agg(F.bool_or("moved").alias("moved"))
     )

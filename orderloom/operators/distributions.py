@@ -32,7 +32,8 @@ def with_cumulative_counts(
     up_to_value = Window.partitionBy(*keys, "_band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     in_band = {f"_{count}_in_band": F.sum(count).over(up_to_value) - F.col(count) for count in counts}
     below = {f"{count}_below": F.expr(f"{count}_below + _{count}_in_band") for count in counts}
-    return null_safe_join(banded.withColumns(in_band), bands, [*keys, "_band"]).withColumns(below).drop("_band", *in_band)
+    placed = null_safe_join(banded.withColumns(in_band), bands, [*keys, "_band"])
+    return placed.withColumns(below).drop("_band", *in_band)
 
 
 def percentile(percent: int, count: str = "n") -> Column:

@@ -71,21 +71,28 @@ def assign(points: DataFrame, coordinates: Sequence[str], models: Sequence[Model
 
 def measure(points: DataFrame, coordinates: Sequence[str], models: Sequence[Model]) -> list[Clustering]:
     """Assign all points under every model in one scan. One row per center is collected."""
-    totals = assign(points, coordinates, models).groupBy("model", "segment").agg(
-        F.expr("count(*) AS size"),
-        F.expr("sum(distance) AS cost"),
-        F.expr(f"array({', '.join(f'avg({name})' for name in coordinates)}) AS mean"),
+    totals = (
+        assign(points, coordinates, models)
+        .groupBy("model", "segment")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("sum(distance) AS cost"),
+            F.expr(f"array({', '.join(f'avg({name})' for name in coordinates)}) AS mean"),
+        )
     )
     found = {(row.model, row.segment): row for row in totals.collect()}
     results = []
     for model, (_, centers) in enumerate(models):
         rows = [found.get((model, segment)) for segment in range(len(centers))]
         means = [row.mean if row else center for row, center in zip(rows, centers)]
-        results.append(Clustering(centers, [row.size if row else 0 for row in rows], means, sum(r.cost for r in rows if r)))
+        sizes = [row.size if row else 0 for row in rows]
+        results.append(Clustering(centers, sizes, means, sum(row.cost for row in rows if row)))
     return results
 
 
-def refine(points: DataFrame, coordinates: Sequence[str], starts: Mapping[str, Centers], passes: int) -> dict[str, Clustering]:
+def refine(
+    points: DataFrame, coordinates: Sequence[str], starts: Mapping[str, Centers], passes: int
+) -> dict[str, Clustering]:
     """Each group's last of ``passes`` assignments from its start; its ``means`` are the final centers."""
     moving, results = dict(starts), {}
     for _ in range(passes):
@@ -97,7 +104,12 @@ def refine(points: DataFrame, coordinates: Sequence[str], starts: Mapping[str, C
 
 
 def fit(
-    points: DataFrame, coordinates: Sequence[str], ks: Iterable[int], seed: int, tolerance: float = 0.005, max_passes: int = 50
+    points: DataFrame,
+    coordinates: Sequence[str],
+    ks: Iterable[int],
+    seed: int,
+    tolerance: float = 0.005,
+    max_passes: int = 50,
 ) -> dict[tuple[str, int], Clustering]:
     """A model for every group and k, with centers in ascending order and no segment empty.
 

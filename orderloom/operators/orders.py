@@ -30,6 +30,8 @@ def customer_orders(lines: DataFrame, *columns: str) -> DataFrame:
     return distinct_orders(lines, "customer_email", "created_at", *columns).where(is_attributable())
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 DISTINCT_ORDERS_SQL = f"""
 SELECT country, increment_id, min(created_at) AS created_at, min(customer_email) AS customer_email,
        min(customer_is_guest) AS customer_is_guest, min(payment_method) AS payment_method,

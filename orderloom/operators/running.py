@@ -99,6 +99,6 @@ class OrderedGroups:
         offsets = totals.withColumns({**carried, "_slices_before": F.count("*").over(earlier)})
         # Only a group that crosses a range bound carries anything: at most one row per shuffle partition.
         offsets = F.broadcast(offsets.where("_slices_before > 0").select(*self.keys, _SLICE, *carried))
-        combined = {name: _COMBINE[merge](F.col(name), F.col(f"_carried_{name}")) for name, (merge, _) in values.items()}
-        rows = null_safe_join(rows, offsets, [*self.keys, _SLICE], "left").withColumns(combined).drop(*carried)
-        return replace(self, rows=rows)
+        rows = null_safe_join(rows, offsets, [*self.keys, _SLICE], "left")
+        combined = {name: _COMBINE[merge](rows[name], rows[f"_carried_{name}"]) for name, (merge, _) in values.items()}
+        return replace(self, rows=rows.withColumns(combined).drop(*carried))

@@ -47,7 +47,9 @@ def _means(cells: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.nda
     return membership @ cells / membership.sum(axis=1, keepdims=True)
 
 
-def _spread(cells: np.ndarray, weights: np.ndarray, centers: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread(
+    cells: np.ndarray, weights: np.ndarray, centers: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
     while len(centers) < min(k, len(cells)):
         pull = weights * _distances(cells, centers).min(axis=1)
         centers = np.vstack([centers, cells[random.choice(len(cells), p=pull / pull.sum())]])

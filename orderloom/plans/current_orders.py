@@ -71,6 +71,8 @@ def upsert_current_orders(spark: SparkSession, data_dir: str, folder: str | None
     return merge_records(load_table(spark, data_dir, "raw_orders"), f"{folder}/orders", f"{folder}/quarantine")
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 STAGED_VERSIONS_SQL = f"""
 SELECT country, increment_id, typed_updated_at AS updated_at, state, status, typed_total_paid AS total_paid
 FROM ({TYPED_RECORDS_SQL}) WHERE increment_id <> '' AND typed_updated_at IS NOT NULL

@@ -52,13 +52,19 @@ def refresh_reports(
 
 
 def refresh_stale_tables(
-    spark: SparkSession, data_dir: str, now: datetime = EXTRACTED_AT, max_age_hours: float = 24, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = EXTRACTED_AT,
+    max_age_hours: float = 24,
+    store: str | None = None,
 ) -> DataFrame:
     """Rebuild the reports that a data folder's blob listing shows to be stale."""
     blobs = load_table(spark, data_dir, "blob_listing")
     return refresh_reports(blobs, order_table_paths(data_dir), store or new_folder(spark, "store"), now, max_age_hours)
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 STALE_DAILY_REPORTS_SQL = f"""
 SELECT country, CAST(created_at AS DATE) AS day, count(DISTINCT increment_id) AS n_orders, count(*) AS n_rows
 FROM ({ORDER_LINES_SQL})

@@ -13,7 +13,7 @@ from orderloom.operators.joins import null_safe_join
 from orderloom.schema import ORDER_LINE_TYPES
 from orderloom.session import map_concurrently
 from orderloom.sources.sinks import append_rows, read_table, replace_table
-from orderloom.sources.tables import ORDER_LINES_SQL, load_table, order_lines, order_table_paths
+from orderloom.sources.tables import ORDER_LINES_SQL, load_table, order_lines, order_table_paths, read_shop_tables
 from orderloom.sources.workspace import new_folder, scratch
 
 _ITEM_COLUMNS = ("item_id", "sku", "qty_ordered", "row_total")
@@ -58,9 +58,9 @@ def load_records(records: DataFrame, tables: Mapping[str, str], quarantine: str)
 
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a data folder's staged records into working copies of its orders tables."""
-    sources, folder = order_table_paths(data_dir), new_folder(spark, "order-tables")
+    tables, folder = read_shop_tables(spark, order_table_paths(data_dir)), new_folder(spark, "order-tables")
     copies = order_table_paths(folder)
-    map_concurrently(spark, lambda country: replace_table(spark.read.parquet(sources[country]), copies[country]), sources)
+    map_concurrently(spark, lambda country: replace_table(tables[country], copies[country]), tables)
     return load_records(load_table(spark, data_dir, "raw_orders"), copies, f"{folder}/quarantine")
 
 
@@ -87,6 +87,8 @@ def compact_stored_orders(spark: SparkSession, data_dir: str, target: str | None
     return compact_lines(order_lines(spark, data_dir), target or new_folder(spark, "compacted"))
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 COMPACTION_REPORT_SQL = f"""
 SELECT country, CAST(date_trunc('month', created_at) AS DATE) AS month, CAST(sum(copies) AS BIGINT) AS rows_before,
        count(*) AS rows_after, count(DISTINCT kept) AS n_source_files

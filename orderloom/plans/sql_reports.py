@@ -69,6 +69,8 @@ def _all_shops(sources: Mapping[str, str], columns: str) -> str:
     )
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 SHOP_OVERVIEW_SQL = " UNION ALL ".join(
     f"""SELECT '{country}' AS country, count(*) AS n_rows, count(DISTINCT increment_id) AS n_orders,
                count(DISTINCT customer_email) AS n_customers, count(DISTINCT filenm) AS n_files,

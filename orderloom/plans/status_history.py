@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import SECONDS_PER_HOUR, seconds_between
+from orderloom.functions.dates import SECONDS_PER_HOUR, day_of, seconds_between
 from orderloom.operators.running import OrderedGroups, heavy_groups
 from orderloom.schema import ORDER_KEY
 from orderloom.sources.sinks import replace_table
@@ -50,6 +50,18 @@ def transitions(periods: DataFrame) -> DataFrame:
     )
 
 
+def backlog(periods: DataFrame) -> DataFrame:
+    """For each day on which orders entered or left a status: how many did, and how many held it at the day's end."""
+    so_far = Window.partitionBy("country", "status").orderBy("day")
+    return (
+        periods.selectExpr("country", "status", "stack(2, valid_from, true, valid_to, false) AS (moment, enters)")
+        .where("moment IS NOT NULL")
+        .groupBy("country", "status", day_of("moment").alias("day"))
+        .agg(F.expr("count_if(enters) AS n_entered"), F.expr("count_if(NOT enters) AS n_left"))
+        .withColumn("n_orders", F.sum(F.expr("n_entered - n_left")).over(so_far))
+    )
+
+
 def order_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the status history of a data folder's orders."""
     periods = status_periods(order_lines(spark, data_dir)).drop("next_status")
@@ -61,6 +73,13 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions(status_periods(order_lines(spark, data_dir)))
 
 
+def status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count day by day the orders in each status, to see where they pile up."""
+    return backlog(status_periods(order_lines(spark, data_dir)))
+
+
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 STATUS_PERIODS_SQL = f"""
 WITH versions AS (
     SELECT country, increment_id, updated_at, max(status) AS status FROM ({ORDER_LINES_SQL})
@@ -83,3 +102,15 @@ FROM (
     FROM ({STATUS_PERIODS_SQL})
 ) GROUP BY country, status, next_status
 """
+
+STATUS_BACKLOG_SQL = f"""
+WITH periods AS (
+    SELECT country, status, CAST(valid_from AS DATE) AS entered, CAST(valid_to AS DATE) AS ended
+    FROM ({STATUS_PERIODS_SQL})
+), days AS (
+    SELECT DISTINCT country, status, unnest([entered, ended]) AS day FROM periods
+)
+SELECT country, status, day, count(*) FILTER (entered = day) AS n_entered, count(*) FILTER (ended = day) AS n_left,
+       count(*) FILTER (entered <= day AND (ended IS NULL OR ended > day)) AS n_orders
+FROM days JOIN periods USING (country, status) WHERE day IS NOT NULL GROUP BY ALL
+"""

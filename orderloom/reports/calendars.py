@@ -46,11 +46,13 @@ def shop_calendars(
     )
 
 
-def country_calendar(spark: SparkSession, data_dir: str, end: date | None = EXTRACTED_AT.date()) -> DataFrame:
+def country_calendar(spark: SparkSession, data_dir: str, end: date = EXTRACTED_AT.date()) -> DataFrame:
     """Make each shop's daily, weekly and monthly calendars, latest date first."""
     return shop_calendars(load_table(spark, data_dir, "shops"), end=end)
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 COUNTRY_CALENDAR_SQL = f"""
 WITH days AS (
     SELECT country, unnest(generate_series(start_date, DATE '{EXTRACTED_AT.date()}', INTERVAL 1 DAY)) AS created_dt

@@ -80,10 +80,13 @@ def coupon_results(lines: DataFrame) -> DataFrame:
 
 def buyer_kinds(master: DataFrame) -> DataFrame:
     """Master data rows per month, registration and kind of buyer: new, returning or unknown."""
-    kind = F.when(~is_filled("customer_email"), "unknown").when(F.col("n_previous_orders") == 0, "new").otherwise("returning")
-    return master.groupBy(
-        "country", month_of("created_at").alias("month"), "is_registered_order", kind.alias("buyer_kind")
-    ).agg(
+    kind = (
+        F.when(~is_filled("customer_email"), "unknown")
+        .when(F.col("n_previous_orders") == 0, "new")
+        .otherwise("returning")
+        .alias("buyer_kind")
+    )
+    return master.groupBy("country", month_of("created_at").alias("month"), "is_registered_order", kind).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("increment_id").alias("n_orders"),
         F.avg("total_paid").alias("mean_paid"),
@@ -110,10 +113,13 @@ def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyer_kinds(master_rows(order_lines(spark, data_dir)))
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 PREVIOUS_ORDERS_SQL = f"""
 WITH known AS (
     SELECT country, increment_id, count(*) OVER earlier AS n_previous_orders,
-           coalesce(sum(total_paid) OVER earlier, 0) AS previous_paid, max(created_at) OVER earlier AS previous_created_at
+           coalesce(sum(total_paid) OVER earlier, 0) AS previous_paid,
+           max(created_at) OVER earlier AS previous_created_at
     FROM ({CUSTOMER_ORDERS_SQL})
     WINDOW earlier AS (
         PARTITION BY country, customer_email ORDER BY created_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
@@ -138,7 +144,8 @@ GROUP BY country, customer_email, first_registered_at HAVING first_registered_at
 COUPON_USAGE_SQL = f"""
 WITH coupon_orders AS (
     SELECT country, min(created_at) AS created_at, nullif(min(customer_email), '') AS address,
-           min(coupon_code) FILTER (NOT regexp_matches(coupon_code, '(?s)^$|Default Stock|shipping.assignments')) AS coupon,
+           min(coupon_code) FILTER (NOT regexp_matches(coupon_code, '(?s)^$|Default Stock|shipping.assignments'))
+               AS coupon,
            min(discount_amount) AS discount_amount, max(total_paid) AS total_paid
     FROM ({ORDER_LINES_SQL}) GROUP BY country, increment_id
 )

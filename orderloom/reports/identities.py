@@ -1,4 +1,4 @@
-"""Joining addresses that share an account into one customer."""
+"""Telling which addresses are the same customer, within a shop and across shops."""
 
 import string
 
@@ -37,11 +37,31 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     return with_group_values(members, ["group_address", "country"], ["address"], {"group_size": (F.sum, F.lit(1))})
 
 
+def shop_overlap(lines: DataFrame) -> DataFrame:
+    """The number of addresses used in exactly each combination of shops."""
+    return (
+        lines.select("country", "customer_email")
+        .distinct()
+        .groupBy(normal_address().alias("address"))
+        .agg(F.sort_array(F.collect_set("country")).alias("countries"))
+        .where("address != ''")
+        .groupBy("countries")
+        .agg(F.size("countries").alias("n_shops"), F.count("*").alias("n_addresses"))
+    )
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group addresses through shared accounts, so that order histories aren't split."""
     return identity_groups(order_lines(spark, data_dir))
 
 
+def cross_shop_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the buyers that shops share, and that figures per shop therefore count more than once."""
+    return shop_overlap(order_lines(spark, data_dir))
+
+
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 NORMAL_ADDRESS_SQL = f"translate(trim(customer_email, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 IDENTITY_GROUPS_SQL = f"""
@@ -55,3 +75,10 @@ WITH RECURSIVE uses AS (
 )
 SELECT country, address, min(reached) AS group_address, count(DISTINCT reached) AS group_size FROM reach GROUP BY ALL
 """
+
+SHOP_OVERLAP_SQL = f"""
+SELECT countries, CAST(len(countries) AS INTEGER) AS n_shops, count(*) AS n_addresses FROM (
+    SELECT {NORMAL_ADDRESS_SQL} AS address, list_sort(list(DISTINCT country)) AS countries
+    FROM ({ORDER_LINES_SQL}) WHERE address <> '' GROUP BY ALL
+) GROUP BY ALL
+"""

@@ -4,6 +4,8 @@ Orders are first reduced to one row per customer and month or day. The calendar
 window, however many orders one address holds.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,13 @@ from orderloom.functions.dates import day_of, month_of
 from orderloom.functions.values import total
 from orderloom.operators.orders import CUSTOMER_ORDERS_SQL, customer_orders
 from orderloom.schema import CUSTOMER_KEY
+from orderloom.settings import LAST_LOADED_DAY
 from orderloom.sources.tables import order_lines
 
+ACTIVE_MONTHS = 3
+
+_FLOWS = ("new", "retained", "reactivated", "lapsed")
+
 
 def retention_by_cohort(lines: DataFrame) -> DataFrame:
     """Customers and revenue per month of first order and months since then."""
@@ -50,6 +57,40 @@ def visit_intervals(lines: DataFrame) -> DataFrame:
     )
 
 
+def lifecycle_flows(lines: DataFrame, last_day: date, active_months: int = ACTIVE_MONTHS) -> DataFrame:
+    """Per shop and month up to ``last_day``: customers won, kept, won back and lost, and the active base that results.
+
+    A purchase keeps a customer active for ``active_months``, counting its own month. They lapse in
+    the month after that unless they buy in it.
+    """
+    history = Window.partitionBy("customer_email", "country").orderBy("month")
+    since_last = F.months_between("month", F.lag("month").over(history))
+    purchases = (
+        customer_orders(lines)
+        .select(*CUSTOMER_KEY, month_of("created_at").alias("month"))
+        .distinct()
+        .select(
+            "country",
+            "month",
+            F.when(since_last <= active_months, "retained")
+            .when(since_last > active_months, "reactivated")
+            .otherwise("new")
+            .alias("flow"),
+            F.add_months("month", active_months).alias("due"),
+            F.lead("month").over(history).alias("next_month"),
+        )
+    )
+    events = "stack(2, month, flow, if(next_month <= due, NULL, due), 'lapsed') AS (month, flow)"
+    so_far = Window.partitionBy("country").orderBy("month")
+    return (
+        purchases.selectExpr("country", events)
+        .where(F.col("month") <= last_day)
+        .groupBy("country", "month")
+        .agg(*[F.count_if(F.col("flow") == flow).alias(f"n_{flow}") for flow in _FLOWS])
+        .withColumn("n_active", F.sum(F.expr("n_new + n_reactivated - n_lapsed")).over(so_far))
+    )
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each monthly cohort of first-time customers through the later months."""
     return retention_by_cohort(order_lines(spark, data_dir))
@@ -60,6 +101,13 @@ def repeat_order_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return visit_intervals(order_lines(spark, data_dir))
 
 
+def customer_lifecycle(spark: SparkSession, data_dir: str, last_day: date = LAST_LOADED_DAY) -> DataFrame:
+    """Explain each month's change in active customers by those won, won back and lost."""
+    return lifecycle_flows(order_lines(spark, data_dir), last_day)
+
+
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 COHORT_RETENTION_SQL = f"""
 WITH placed AS (
     SELECT *, CAST(date_trunc('month', min(created_at) OVER (PARTITION BY country, customer_email)) AS DATE) AS cohort
@@ -82,3 +130,24 @@ FROM (
     WINDOW visits AS (PARTITION BY country, customer_email ORDER BY day)
 ) GROUP BY ALL
 """
+
+LIFECYCLE_FLOWS_SQL = f"""
+WITH purchases AS (
+    SELECT DISTINCT country, customer_email, CAST(date_trunc('month', created_at) AS DATE) AS bought
+    FROM ({CUSTOMER_ORDERS_SQL})
+), months AS (
+    SELECT DISTINCT country, CAST(unnest([bought, bought + INTERVAL {ACTIVE_MONTHS} MONTH]) AS DATE) AS month
+    FROM purchases
+), states AS (
+    SELECT country, month, customer_email, bool_or(bought = month) AS buys,
+           date_diff('month', max(bought) FILTER (bought < month), month) AS pause
+    FROM months JOIN purchases USING (country)
+    WHERE bought <= month AND month <= DATE '{LAST_LOADED_DAY}' GROUP BY country, month, customer_email
+)
+SELECT country, month, count(*) FILTER (pause IS NULL) AS n_new,
+       count(*) FILTER (buys AND pause <= {ACTIVE_MONTHS}) AS n_retained,
+       count(*) FILTER (buys AND pause > {ACTIVE_MONTHS}) AS n_reactivated,
+       count(*) FILTER (NOT buys AND pause = {ACTIVE_MONTHS}) AS n_lapsed,
+       count(*) FILTER (buys OR pause < {ACTIVE_MONTHS}) AS n_active
+FROM states GROUP BY ALL HAVING n_new + n_retained + n_reactivated + n_lapsed > 0
+"""

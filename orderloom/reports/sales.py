@@ -31,9 +31,12 @@ def daily_sales(lines: DataFrame, shops: DataFrame, last_day: date, trailing_day
         .where(F.col("day").between(F.col("start_date"), last_day))
     )
     next_purchase = F.lead("day").over(Window.partitionBy("customer_email", "country").orderBy("day"))
-    changes = customer_days.withColumns(
-        {"closes": F.least(next_purchase, F.date_add("day", trailing_days)), "spans": is_filled("customer_email").cast("int")}
-    ).selectExpr("country", "stack(2, day, n_orders, paid, spans, closes, 0L, 0D, -spans) AS (day, n_orders, paid, spans)")
+    on_both_days = "stack(2, day, n_orders, paid, spans, closes, 0L, 0D, -spans) AS (day, n_orders, paid, spans)"
+    changes = (
+        customer_days.withColumn("closes", F.least(next_purchase, F.date_add("day", trailing_days)))
+        .withColumn("spans", is_filled("customer_email").cast("int"))
+        .selectExpr("country", on_both_days)
+    )
     calendar = shops.select("country", F.explode(trading_days(last_day)).alias("day"))
 
     by_day = Window.partitionBy("country").orderBy("day")
@@ -123,12 +126,15 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return highest_paying(order_lines(spark, data_dir))
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 DAILY_SALES_SQL = f"""
 WITH calendar AS (
     SELECT country, CAST(unnest(generate_series(start_date, DATE '{LAST_LOADED_DAY}', INTERVAL 1 DAY)) AS DATE) AS day
     FROM shops
 ), placed AS (
-    SELECT * FROM (SELECT *, CAST(created_at AS DATE) AS day FROM ({DISTINCT_ORDERS_SQL})) JOIN calendar USING (country, day)
+    SELECT * FROM (SELECT *, CAST(created_at AS DATE) AS day FROM ({DISTINCT_ORDERS_SQL}))
+    JOIN calendar USING (country, day)
 )
 SELECT c.country, c.day, count(*) FILTER (p.day = c.day) AS n_orders,
        coalesce(sum(total_paid) FILTER (p.day = c.day), 0) AS paid, coalesce(sum(total_paid), 0) AS paid_28d,

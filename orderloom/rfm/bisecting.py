@@ -13,7 +13,7 @@ from orderloom.rfm.features import stored_features
 from orderloom.rfm.scaling import SCALED, Scaling
 from orderloom.rfm.segmentation import ASSIGNMENT_COLUMNS, SEED, SEGMENTS, center_columns_sql
 from orderloom.settings import TRAIN_DATES
-from orderloom.sources.sinks import replacing
+from orderloom.sources.sinks import write_model
 from orderloom.sources.workspace import new_folder
 
 
@@ -34,12 +34,6 @@ def train_hierarchy(training: DataFrame, segments: int = SEGMENTS, seed: int = S
     return PipelineModel([scale, assemble, splits, describe])
 
 
-def save_hierarchy(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save the model so that a stop leaves any earlier one in place."""
-    with replacing(spark, path) as staged:
-        model.save(staged)
-
-
 def rfm_bisecting_segments(
     spark: SparkSession,
     data_dir: str,
@@ -51,5 +45,5 @@ def rfm_bisecting_segments(
     """Learn and save a hierarchy of a data folder's customers; return the training rows' leaves."""
     features = stored_features(spark, data_dir, train_dates)
     model = train_hierarchy(features, segments, seed)
-    save_hierarchy(spark, model, model_path or new_folder(spark, "hierarchy"))
+    write_model(spark, model_path or new_folder(spark, "hierarchy"), model)
     return model.transform(features).select(*ASSIGNMENT_COLUMNS)

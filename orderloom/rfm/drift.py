@@ -60,6 +60,8 @@ def _comparison(sample: str, day: date) -> str:
     )"""
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 FEATURE_DRIFT_SQL = f"""
 WITH cells AS (
     SELECT snapshot_date, country, feature, value
@@ -76,10 +78,11 @@ WITH cells AS (
 ), shares AS (
     SELECT *, count(*) FILTER (is_new) OVER (pool ORDER BY value) / count(*) FILTER (is_new) OVER pool
               - count(*) FILTER (NOT is_new) OVER (pool ORDER BY value) / count(*) FILTER (NOT is_new) OVER pool AS gap,
-           value NOT BETWEEN min(value) FILTER (NOT is_new) OVER pool AND max(value) FILTER (NOT is_new) OVER pool AS outside
+           value NOT BETWEEN min(value) FILTER (NOT is_new) OVER pool
+                     AND max(value) FILTER (NOT is_new) OVER pool AS outside
     FROM pooled WINDOW pool AS (PARTITION BY snapshot_date, country, feature)
 )
-SELECT snapshot_date, country, feature, count(*) FILTER (is_new) AS n_customers, avg(value) FILTER (is_new) AS mean_value,
-       count(*) FILTER (outside) AS n_outside, max(abs(gap)) AS distance
+SELECT snapshot_date, country, feature, count(*) FILTER (is_new) AS n_customers,
+       avg(value) FILTER (is_new) AS mean_value, count(*) FILTER (outside) AS n_outside, max(abs(gap)) AS distance
 FROM shares GROUP BY ALL
 """

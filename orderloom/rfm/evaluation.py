@@ -116,7 +116,8 @@ def best_pairing(shared: Sequence[Sequence[int]]) -> list[int | None]:
 
 def rfm_choose_k(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Compare models with two to eight segments on a data folder's training snapshots."""
-    return choose_segments(stored_features(spark, data_dir, TRAIN_DATES), model_path or new_folder(spark, "segmentation"))
+    features = stored_features(spark, data_dir, TRAIN_DATES)
+    return choose_segments(features, model_path or new_folder(spark, "segmentation"))
 
 
 def rfm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,6 +130,8 @@ def _features_of_spans(spans: DataFrame, snapshots: Sequence[date]) -> DataFrame
     )
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 _SNAPSHOTS_SQL = f"(SELECT unnest([{_dates_sql(SNAPSHOT_DATES)}]) AS snapshot_date)"
 
 _FEATURE_COLUMNS_SQL = """

@@ -34,9 +34,12 @@ def rfm_identity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_features(customer_features(lines, REPORT_DATES), identity_groups(lines))
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 IDENTITY_FEATURES_SQL = f"""
 SELECT snapshot_date, country, group_address, count(*) AS n_addresses, min(recency_days) AS recency_days,
        CAST(sum(frequency) AS BIGINT) AS frequency, sum(monetary) AS monetary
-FROM (SELECT *, {NORMAL_ADDRESS_SQL} AS address FROM ({FEATURES_SQL})) JOIN ({IDENTITY_GROUPS_SQL}) USING (country, address)
+FROM (SELECT *, {NORMAL_ADDRESS_SQL} AS address FROM ({FEATURES_SQL}))
+JOIN ({IDENTITY_GROUPS_SQL}) USING (country, address)
 WHERE snapshot_date >= DATE '{REPORT_DATES[0]}' GROUP BY ALL
 """

@@ -75,7 +75,8 @@ class MonthlyRun:
         """Record the verdict on each unloaded file that arrived before the month: 'copy', 'held' or 'loaded'."""
         arrived = self.blobs.where(F.col("modified_at") < moment(datetime.combine(self.month, time())))
         due = unloaded_files(arrived, self.shops, self._all_lines(), self.store_url)
-        outcome = "CASE WHEN original_path IS NOT NULL THEN 'copy' WHEN size(unknown_columns) > 0 THEN 'held' ELSE 'loaded' END"
+        outcome = """CASE WHEN original_path IS NOT NULL THEN 'copy'
+                          WHEN size(unknown_columns) > 0 THEN 'held' ELSE 'loaded' END"""
         verdicts = (
             self._exports_with_settings()
             .select("path", "country", unknown_columns().alias("unknown_columns"))
@@ -106,7 +107,8 @@ class MonthlyRun:
 
     def build_features(self) -> None:
         """Recompute all training months, since late rows correct earlier snapshots too."""
-        store_by_snapshot(customer_features(self._all_lines(), self._snapshots), self._path("features"), self._snapshots)
+        features = customer_features(self._all_lines(), self._snapshots)
+        store_by_snapshot(features, self._path("features"), self._snapshots)
 
     def choose_model(self) -> None:
         """Keep the latest model while it fits; else retrain, keeping segment numbers where possible."""
@@ -153,8 +155,9 @@ class MonthlyRun:
 
     def _latest_model(self) -> Segmentation | None:
         folder = self._path("models")
-        months = [name for name in Store(self._spark, folder).children(folder) if name != HISTORY and name < str(self.month)]
-        return Segmentation.load(self._spark, f"{folder}/{months[-1]}") if months else None
+        months = [name for name in Store(self._spark, folder).children(folder) if name != HISTORY]
+        earlier = [month for month in months if month < str(self.month)]
+        return Segmentation.load(self._spark, f"{folder}/{earlier[-1]}") if earlier else None
 
     def _still_fits(self, model: Segmentation, features: DataFrame) -> bool:
         """False if the number of segments has changed, a shop is new to the model, or a feature has drifted."""

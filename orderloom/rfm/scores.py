@@ -63,8 +63,8 @@ def quintile_scores(features: DataFrame) -> DataFrame:
 
 def quintile_boundaries(features: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimated quintile boundaries per snapshot, shop and feature, from mergeable summaries."""
-    shares = [percent / 100 for percent in QUINTILE_PERCENTS]
-    estimates = [F.percentile_approx(F.col(name).cast("double"), shares, int(1 / rank_error)).alias(name) for name in FEATURES]
+    shares, accuracy = [percent / 100 for percent in QUINTILE_PERCENTS], int(1 / rank_error)
+    estimates = [F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias(name) for name in FEATURES]
     by_percent = F.map_from_arrays(F.lit(list(QUINTILE_PERCENTS)), "boundaries")
     return (
         features.groupBy(*_POPULATION)
@@ -106,13 +106,16 @@ def rfm_silhouette(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT
     return rule_silhouettes(scaling.apply(features.where(on_dates([snapshot]))))
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 QUINTILE_SCORES_SQL = f"""
 SELECT *, concat(r_score, f_score, m_score) AS rfm_cell FROM (
     SELECT snapshot_date, country, customer_email,
-           CAST(1 + 5 * (rank() OVER (shop ORDER BY recency_days DESC) - 1) // count(*) OVER shop AS INTEGER) AS r_score,
-           CAST(1 + 5 * (rank() OVER (shop ORDER BY frequency) - 1) // count(*) OVER shop AS INTEGER) AS f_score,
-           CAST(1 + 5 * (rank() OVER (shop ORDER BY monetary) - 1) // count(*) OVER shop AS INTEGER) AS m_score
-    FROM ({FEATURES_SQL}) WHERE snapshot_date >= DATE '{REPORT_DATES[0]}'
+           CAST(1 + 5 * (rank() OVER (shop ORDER BY recency_days DESC) - 1) // n AS INTEGER) AS r_score,
+           CAST(1 + 5 * (rank() OVER (shop ORDER BY frequency) - 1) // n AS INTEGER) AS f_score,
+           CAST(1 + 5 * (rank() OVER (shop ORDER BY monetary) - 1) // n AS INTEGER) AS m_score
+    FROM (SELECT *, count(*) OVER (PARTITION BY snapshot_date, country) AS n FROM ({FEATURES_SQL}))
+    WHERE snapshot_date >= DATE '{REPORT_DATES[0]}'
     WINDOW shop AS (PARTITION BY snapshot_date, country)
 )
 """

@@ -42,8 +42,8 @@ class Segmentation:
         return cls(Scaling(saved["ranges"]), saved["centers"], tuple(map(date.fromisoformat, saved["train_dates"])))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        train_dates = [day.isoformat() for day in self.train_dates]
-        write_document(spark, path, {"ranges": self.scaling.ranges, "centers": self.centers, "train_dates": train_dates})
+        dates = [day.isoformat() for day in self.train_dates]
+        write_document(spark, path, {"ranges": self.scaling.ranges, "centers": self.centers, "train_dates": dates})
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Add the scaled values, the nearest ``segment`` and its center. Needs no shuffle."""
@@ -76,7 +76,9 @@ def score_snapshots(features: DataFrame, model_path: str, snapshots: Sequence[da
     return store_by_snapshot(assigned.select(*ASSIGNMENT_COLUMNS), target, snapshots)
 
 
-def refine_centers(training: DataFrame, start: Sequence[Sequence[float]] = ESTABLISHED_CENTERS, passes: int = 20) -> DataFrame:
+def refine_centers(
+    training: DataFrame, start: Sequence[Sequence[float]] = ESTABLISHED_CENTERS, passes: int = 20
+) -> DataFrame:
     """Move given centers by k-means within each shop, so that segments keep their numbers and meaning."""
     scaling = Scaling.fit(training)
     starts = dict.fromkeys(scaling.ranges, [list(center) for center in start])
@@ -100,12 +102,14 @@ def segment_each_shop(
     features = features.where(on_dates(snapshots))
     scaling = Scaling.fit(features)
     points = as_points(features, scaling, F.col("country"))
-    models = [(country, _by_spending(fit)) for (country, _), fit in kmeans.fit(points, SCALED, [segments], seed).items()]
+    learned = kmeans.fit(points, SCALED, [segments], seed)
+    models = [(country, _by_spending(fit)) for (country, _), fit in learned.items()]
     for country, centers in models:
         model = Segmentation(Scaling({country: scaling.ranges[country]}), centers, tuple(snapshots))
         model.save(features.sparkSession, f"{folder}/models/{country}")
 
-    assigned = kmeans.assign(points, SCALED, models).selectExpr(*features.columns, "segment", *center_columns_sql("center"))
+    columns = [*features.columns, "segment", *center_columns_sql("center")]
+    assigned = kmeans.assign(points, SCALED, models).selectExpr(*columns)
     return (
         store_by_snapshot(assigned, f"{folder}/assignments", snapshots)
         .groupBy("country", "segment")

@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -107,6 +108,12 @@ def read_document(spark: SparkSession, path: str) -> object:
     return json.loads(Store(spark, path).read_text(f"{path}/{_DOCUMENT}"))
 
 
+def write_model(spark: SparkSession, path: str, model: MLWritable) -> None:
+    """Replace the folder with a ``pyspark.ml`` model, which its class's ``load`` reads back."""
+    with replacing(spark, path) as staged:
+        model.save(staged)
+
+
 def require_apart(spark: SparkSession, target: str, sources: Iterable[str]) -> None:
     """Refuse a target that is one of the sources, holds one or lies inside one."""
     folder = qualified(spark, target)

@@ -65,6 +65,8 @@ def _in_one_scan(spark: SparkSession, paths: Mapping[str, str], schema: StructTy
     return lines.selectExpr(f"CASE {cases} ELSE raise_error('no shop is known for ' || {file}) END AS country", "*")
 
 
+# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+
 ORDER_LINES_SQL = " UNION ALL ".join(
     f"SELECT '{country}' AS country, * FROM orders_{country.lower()}" for country in COUNTRIES
 )

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.filesystem import Store
 
+# Tells this process's scratch folders from those of every other run.
+_RUN = uuid.uuid4().hex
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -24,8 +27,14 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    return f"{shared_root(spark)}/orderloom-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in this run's part of the shared folder."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def clear_workspace(spark: SparkSession) -> None:
+    """Remove every ``new_folder`` of this run. Call it last: lazy results may still read from them."""
+    folder = _run_folder(spark)
+    Store(spark, folder).discard(folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -54,6 +63,10 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         Store(spark, folder).discard(folder)
 
 
+def _run_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/orderloom-{_RUN}"
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

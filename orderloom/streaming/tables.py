@@ -30,7 +30,9 @@ def watch_files(spark: SparkSession, schema: StructType | str, files_per_batch:
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def stream_order_lines(spark: SparkSession, folders: Mapping[str, str], files_per_batch: int | None = None) -> DataFrame:
+def stream_order_lines(
+    spark: SparkSession, folders: Mapping[str, str], files_per_batch: int | None = None
+) -> DataFrame:
     """The item rows arriving as Parquet files in each shop's folder, with their ``country``."""
     reader = watch_files(spark, ddl(ORDER_LINE_TYPES), files_per_batch)
     return tagged_union({country: reader.parquet(folder) for country, folder in folders.items()})

@@ -33,7 +33,9 @@ def start_quarantine(records: DataFrame, table: BatchTable, settings: StreamSett
     return settings.start(records.where(~is_version()), "append", table.write)
 
 
-def start_new_versions(records: DataFrame, lines: DataFrame, table: BatchTable, settings: StreamSettings) -> StreamingQuery:
+def start_new_versions(
+    records: DataFrame, lines: DataFrame, table: BatchTable, settings: StreamSettings
+) -> StreamingQuery:
     """Append each version once, unless the loaded ``lines`` have it already."""
     settings.require_own(table)
 

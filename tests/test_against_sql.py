@@ -12,7 +12,7 @@ from orderloom.plans import (
     status_history,
     validation,
 )
-from orderloom.reports import calendars, histories, identities, retention, sales
+from orderloom.reports import calendars, histories, identities, products, restatements, retention, sales
 from orderloom.rfm import drift, features, merged, scaling, scores
 from tests.comparing import assert_matches_sql
 
@@ -62,12 +62,19 @@ SQL = {
     completeness.order_total_mismatches: completeness.TOTAL_MISMATCHES_SQL,
     status_history.status_transitions: status_history.STATUS_TRANSITIONS_SQL,
     merged.rfm_identity_features: merged.IDENTITY_FEATURES_SQL,
+    status_history.status_backlog: status_history.STATUS_BACKLOG_SQL,
+    restatements.revenue_restatements: restatements.RESTATEMENTS_SQL,
+    retention.customer_lifecycle: retention.LIFECYCLE_FLOWS_SQL,
+    identities.cross_shop_customers: identities.SHOP_OVERLAP_SQL,
+    products.product_revenue_classes: products.REVENUE_CLASSES_SQL,
+    products.product_reorder_cycles: products.REORDER_CYCLES_SQL,
 }
 
 WITH_RUNNING_TOTALS = [
     master_data.master_data,
     histories.distinct_previous_orders,
     completeness.order_number_gaps,
+    products.product_revenue_classes,
 ]
 
 

@@ -1,8 +1,9 @@
 import pytest
 
+from orderloom.catalog import JOBS
 from orderloom.cli import main
 from orderloom.sources.tables import order_table_paths
-from tests.building import write_files
+from tests.building import lines, write_files
 from tests.comparing import assert_same_rows
 
 
@@ -18,11 +19,42 @@ def test_from_files_to_a_sql_result(spark, tmp_path, capsys):
 
 
 def test_a_report_can_be_stored(spark, small_dir, tmp_path):
-    main(["report", "stored_file_counts", small_dir, "--target", f"{tmp_path}/counts"])
+    main(["run", "stored_file_counts", small_dir, "--save", f"{tmp_path}/counts"])
     total = spark.read.parquet(f"{tmp_path}/counts").groupBy().sum("n_rows").first()[0]
     assert total == spark.read.parquet(*order_table_paths(small_dir).values()).count()
 
 
+def test_a_jobs_parameters_become_options(spark, small_dir, tmp_path):
+    main(["run", "rfm_features", small_dir, "--snapshots", "2021-06-15", "2022-01-01", "--target", f"{tmp_path}/rfm"])
+    folders = {folder.name for folder in (tmp_path / "rfm").glob("snapshot_date=*")}
+    assert folders == {"snapshot_date=2021-06-15", "snapshot_date=2022-01-01"}
+
+
+def test_a_landing_folder_can_be_listed_loaded_and_watched(spark, small_dir, tmp_path):
+    contents = {"raw/cz_orders/a.csv": "increment_id\n1\n", "elsewhere/b.csv": "increment_id\n2\n"}
+    landing = write_files(tmp_path / "landing", contents)
+    main(["inventory", landing, "--target", f"{tmp_path}/files"])
+    main(["load-new", landing, small_dir, "--target", f"{tmp_path}/new", "--held", f"{tmp_path}/held"])
+    main(["watch", landing, "--target", f"{tmp_path}/watched", "--checkpoint", f"{tmp_path}/progress"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/files").select("path"), [(path,) for path in contents])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/new").select("increment_id"), [("1",)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/watched").select("increment_id"), [("1",), ("2",)])
+
+
+def test_a_table_can_follow_the_item_rows(spark, tmp_path):
+    lines(spark, {}, {}).drop("country").write.parquet(f"{tmp_path}/sk")
+    folders = ["--target", f"{tmp_path}/daily", "--checkpoint", f"{tmp_path}/progress"]
+    main(["follow", "daily-orders", f"SK={tmp_path}/sk", *folders])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/daily").select("country", "n_orders", "n_rows"), [("SK", 1, 2)])
+
+
+def test_the_help_describes_every_job(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "--help"])
+    shown = "".join(capsys.readouterr().out.split())
+    assert all(job.__name__ + "".join(job.__doc__.split()) in shown for job in JOBS)
+
+
 def test_a_source_needs_its_country(capsys):
     with pytest.raises(SystemExit):
         main(["master-data", "orders", "--target", "out"])

@@ -56,7 +56,7 @@ def test_real_exports_are_read_like_the_csv_module_reads_them(spark, data_dir, t
 
 
 def test_files_and_overlapping_folders_are_each_read_once(spark, tmp_path):
-    landing = write_files(tmp_path / "landing", ODD_FILES | {"marked.csv": "﻿increment_id\n6\n"})
+    landing = write_files(tmp_path / "landing", ODD_FILES | {"marked.csv": "\ufeffincrement_id\n6\n"})
     paths = [f"{landing}/{name}" for name in ("a/b", "a/b/other order (copy).csv", "a/b/", "marked.csv")]
     stored = ingest_files(spark, paths, str(tmp_path / "records"), required=["Channel"])
     assert_same_rows(stored.select("increment_id", "Channel"), [("2", ""), (None, ""), ("6", "")])
@@ -159,7 +159,12 @@ def test_real_shifted_records_are_repaired_without_losing_text(spark, data_dir):
 
 
 def test_column_check_minds_case_and_repeats_but_not_order(spark):
-    contents = {"a": "status~increment_id\r\n", "b": "increment_id~status~status", "c": "increment_id~STATUS", "d": "\nx"}
+    contents = {
+        "a": "status~increment_id\r\n",
+        "b": "increment_id~status~status",
+        "c": "increment_id~STATUS",
+        "d": "\nx",
+    }
     expected = [("a", True, [], []), ("b", False, [], []), ("c", False, ["status"], ["STATUS"])]
     expected.append(("d", False, ["increment_id", "status"], []))
     assert_same_rows(export_files.compare_columns(texts(spark, contents), shops(spark, {})).drop("country"), expected)

@@ -91,7 +91,8 @@ def test_salted_group_values_equal_a_plain_window(skewed):
 
 def test_percentiles_are_exact_across_bands(spark):
     values = np.random.default_rng(3).integers(-50, 400, 1000)
-    histogram = frame(spark, "key string, value bigint", [(None, int(v)) for v in values]).groupBy("key", "value").count()
+    rows = frame(spark, "key string, value bigint", [(None, int(value)) for value in values])
+    histogram = rows.groupBy("key", "value").count()
     cumulative = with_cumulative_counts(histogram, ["key"], ["count"], band_width=7)
     found = cumulative.agg(*[percentile(percent, "count") for percent in (1, 50, 99, 100)]).first()
     assert list(found) == [sorted(values)[rank - 1] for rank in (10, 500, 990, 1000)]
@@ -99,7 +100,8 @@ def test_percentiles_are_exact_across_bands(spark):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(4).sample(range(100), 100)
-    edges = [*pairwise(chain), *((250, n) for n in range(200, 300)), (500, 501), (501, 502), (502, 500), (9, 9), (900, 900)]
+    hub, cycle = [(250, n) for n in range(200, 300)], [(500, 501), (501, 502), (502, 500)]
+    edges = [*pairwise(chain), *hub, *cycle, (9, 9), (900, 900)]
     expected = [*((n, 0) for n in range(1, 100)), *((n, 200) for n in range(201, 300)), (501, 500), (502, 500)]
     assert_same_rows(connected_components(frame(spark, "node int, other int", edges * 2)), expected)
 

@@ -190,7 +190,8 @@ def test_active_customer_estimates_are_close(spark, rough_dir):
 
 
 def test_heavy_addresses_stand_out_among_more_addresses_than_the_sketch_holds(spark):
-    address = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 99 = 1 THEN '' WHEN id % 210 = 2 THEN 'light' ELSE string(id) END"
+    address = """CASE WHEN id % 3 = 0 THEN NULL WHEN id % 99 = 1 THEN ''
+                      WHEN id % 210 = 2 THEN 'light' ELSE string(id) END"""
     rows = spark.range(207_900).selectExpr("'CZ' AS country", f"{address} AS customer_email")
     found = {row.customer_email: row.n_rows for row in profiles.heavy_addresses(rows).collect()}
     assert found == pytest.approx({None: 69_300, "": 2100}, abs=200)

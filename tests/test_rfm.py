@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from orderloom.rfm import bisecting, evaluation, features, migration, scores, segmentation
+from orderloom.operators.orders import CUSTOMER_ORDERS_SQL
+from orderloom.rfm import bisecting, evaluation, features, migration, outcomes, repurchase, scores, segmentation
 from orderloom.rfm.scaling import SCALED, SCALED_FEATURES_SQL, Scaling
 from orderloom.rfm.segmentation import ASSIGNMENT_COLUMNS, CENTER_COLUMNS, Segmentation
 from orderloom.settings import EVAL_DATES, REPORT_DATES, SNAPSHOT_DATES, TRAIN_DATES
@@ -33,6 +34,16 @@ def backtest(stored):
     return evaluation.backtest(stored).collect()
 
 
+@pytest.fixture(scope="module")
+def followed(small_dir, scaled):
+    """The scaled features of all but the last snapshot, with the orders of the month that begins then."""
+    ordered = f"""SELECT CAST(date_trunc('month', created_at) AS DATE) AS snapshot_date, country, customer_email,
+                         1 AS bought, count(*) AS orders, sum(total_paid) AS paid
+                  FROM ({CUSTOMER_ORDERS_SQL}) GROUP BY ALL"""
+    known = scaled[scaled.snapshot_date < SNAPSHOT_DATES[-1]]
+    return known.merge(pd.DataFrame(fetch(small_dir, ordered)), how="left").fillna(0)
+
+
 def points_on(scaled, dates):
     return scaled[scaled.snapshot_date.isin(dates)][list(SCALED)].to_numpy()
 
@@ -57,7 +68,8 @@ def check_rating(row, points):
 
 
 def test_an_order_at_a_snapshots_midnight_counts_only_later(spark):
-    rows = lines(spark, {"total_paid": 0.104}, {"increment_id": "2", "created_at": at("2022-02-01"), "total_paid": 0.204})
+    at_midnight = {"increment_id": "2", "created_at": at("2022-02-01"), "total_paid": 0.204}
+    rows = lines(spark, {"total_paid": 0.104}, at_midnight)
     found = features.customer_features(rows, [MARCH, JANUARY, FEBRUARY]).drop("country", "customer_email")
     assert_same_rows(found, [(FEBRUARY, 22, 1, 0.1), (MARCH, 28, 2, 0.3)])
 
@@ -103,7 +115,7 @@ def test_fixed_start_equals_twenty_plain_passes(spark, small_dir, scaled):
     expected = []
     for country, rows in scaled.groupby("country"):
         centers, sizes = lloyd(points_on(rows, TRAIN_DATES), segmentation.ESTABLISHED_CENTERS, 20)
-        expected += [(country, n, size, *center) for n, (size, center) in enumerate(zip(sizes.tolist(), centers.tolist()))]
+        expected += [(country, n, size, *centers[n].tolist()) for n, size in enumerate(sizes.tolist())]
     assert_same_rows(segmentation.rfm_kmeans_fixed_start(spark, small_dir), expected)
 
 
@@ -121,7 +133,8 @@ def test_the_model_with_the_best_silhouette_is_saved(spark, small_dir, scaled, t
 
 def test_there_are_no_more_candidates_than_distinct_points(spark, tmp_path):
     few = frame(spark, FEATURE_SCHEMA, [(JANUARY, "CZ", str(n), n % 3, 1, 5.0) for n in range(9)])
-    assert_same_rows(evaluation.choose_segments(few, str(tmp_path / "m")).select("k", "is_best"), [(2, False), (3, True)])
+    candidates = evaluation.choose_segments(few, str(tmp_path / "model"))
+    assert_same_rows(candidates.select("k", "is_best"), [(2, False), (3, True)])
 
 
 def test_backtest_rates_each_model_on_all_later_dates(backtest, scaled):
@@ -141,7 +154,8 @@ def test_stability_pairs_the_backtest_models_optimally(stored, backtest, scaled)
         most = max(sum(shared[pair] for pair in enumerate(order)) for order in permutations(range(5)))
         assert sum(row.n_shared for row in pairs) == most
         for row in pairs:
-            assert row.center == centers[day][row.segment] and row.previous_center == centers[before][row.previous_segment]
+            assert row.center == centers[day][row.segment]
+            assert row.previous_center == centers[before][row.previous_segment]
             assert row.n_shared == shared[row.segment, row.previous_segment]
             assert row.n_points == (labels[0] == row.segment).sum()
 
@@ -200,3 +214,29 @@ def test_estimated_quintile_boundaries_have_a_small_rank_error(spark, rough_dir)
         assert row.n_customers == len(values) and (values == row.boundary).any()
         assert (values < row.boundary).sum() <= len(values) * (row.percent + 0.2) / 100 + 1
         assert (values <= row.boundary).sum() >= len(values) * (row.percent - 0.2) / 100 - 1
+
+
+def test_segment_outcomes_equal_the_next_months_orders(spark, small_dir, stored, followed):
+    rows = followed[followed.snapshot_date.isin(EVAL_DATES)]
+    distances = squared_distances(points_on(rows, EVAL_DATES), segmentation.train_segmentation(stored).centers)
+    expected = []
+    for key, shop in rows.assign(segment=distances.argmin(axis=1)).groupby(["snapshot_date", "country"]):
+        for segment, members in shop.groupby("segment"):
+            lift = float(members.bought.mean() / shop.bought.mean()) if shop.bought.any() else None
+            counts = len(members), int(members.bought.sum()), int(members.orders.sum())
+            expected.append((*key, segment, *counts, float(members.paid.sum()), lift))
+    assert_same_rows(outcomes.rfm_segment_outcomes(spark, small_dir), expected)
+
+
+def test_the_repurchase_model_beats_guessing_on_later_months(spark, small_dir, stored, followed, tmp_path):
+    ratings = repurchase.rfm_repurchase_model(spark, small_dir, model_path=str(tmp_path / "model")).collect()
+    assert sorted(row.snapshot_date for row in ratings) == list(SNAPSHOT_DATES[len(TRAIN_DATES) : -1])
+    assert np.mean([row.auc for row in ratings]) > 0.65
+
+    scored = repurchase.with_chance(PipelineModel.load(str(tmp_path / "model")), stored).toPandas().merge(followed)
+    for row in ratings:
+        month = scored[scored.snapshot_date == row.snapshot_date]
+        buyers, others = (month.chance[month.bought == bought].to_numpy() for bought in (1, 0))
+        assert (row.n_customers, row.n_buyers) == (len(month), len(buyers))
+        assert row.expected_buyers == pytest.approx(month.chance.sum())
+        assert row.auc == pytest.approx(np.sign(buyers[:, None] - others).mean() / 2 + 0.5, abs=0.001)
