@@ -68,7 +68,7 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_mismatches(order_lines(spark, data_dir))
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 ORDER_NUMBER_GAPS_SQL = rf"""
 SELECT country, number + 1 AS first_missing,

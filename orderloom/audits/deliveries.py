@@ -162,7 +162,7 @@ def _blobs_and_shops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return load_table(spark, data_dir, "blob_listing"), load_table(spark, data_dir, "shops")
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 RAW_FILES_SQL = """
 SELECT country, CAST(prefix_no AS INTEGER) AS prefix_no, prefix, path, modified_at, size_bytes

@@ -9,7 +9,7 @@ from orderloom.operators.realign import count_misfits, realign
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
 from orderloom.sources.exports import field_values, split_records
 from orderloom.sources.sinks import replace_table
-from orderloom.sources.tables import load_table
+from orderloom.sources.tables import load_for_parsing, load_table
 from orderloom.sources.workspace import materialize, new_folder
 
 
@@ -103,16 +103,16 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_export_records(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Quarantine the records that a lenient read would pad or cut, and list them."""
-    malformed = malformed_records(load_table(spark, data_dir, "export_files"))
+    malformed = malformed_records(load_for_parsing(spark, data_dir, "export_files"))
     return replace_table(malformed.hint("rebalance"), quarantine or new_folder(spark, "malformed")).drop("record")
 
 
 def repair_shifted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realign the records whose values slipped into the wrong columns."""
-    return repaired_records(load_table(spark, data_dir, "export_files"))
+    return repaired_records(load_for_parsing(spark, data_dir, "export_files"))
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 _HEADERS_SQL = r"""
 SELECT *, CASE WHEN header = '' THEN [] ELSE string_split(header, '~') END AS found

@@ -26,7 +26,7 @@ def stale_files(spark: SparkSession, data_dir: str, now: datetime = EXTRACTED_AT
     return check_freshness(checks, blobs, now).select("check_id", "path", "modified_at", "age_hours", "is_stale")
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 STALE_FILES_SQL = f"""
 SELECT check_id, path, modified_at, epoch(TIMESTAMP '{EXTRACTED_AT}' - modified_at) / 3600 AS age_hours,

@@ -70,7 +70,7 @@ def junk_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return junk_by_file(order_lines(spark, data_dir))
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 HEADER_CONFLICTS_SQL = f"""
 SELECT country, increment_id, count(*) AS n_headers, list_sort(list_distinct([

@@ -118,7 +118,7 @@ def _filled(table: DataFrame) -> Column:
     return F.expr(f"map({', '.join(f'{text_sql(name)}, {count}' for name, count in counts.items())}) AS filled")
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{country}' AS country, '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_null,

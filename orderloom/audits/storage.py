@@ -69,7 +69,7 @@ def folder_removal_list(spark: SparkSession, data_dir: str, folder: str = MASTER
     return blobs_of_folder(load_table(spark, data_dir, "blob_listing"), folder)
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 STORAGE_BY_FOLDER_SQL = f"""
 SELECT left(path, cut - 1) AS folder, count(*) AS n_blobs, CAST(sum(size_bytes) AS BIGINT) AS total_bytes,

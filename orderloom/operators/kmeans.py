@@ -45,8 +45,8 @@ class Clustering:
 
 
 def squared_distance_sql(coordinates: Sequence[str], center: str) -> str:
-    gaps = [f"({name} - {center}[{axis}])" for axis, name in enumerate(coordinates)]
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    """SQL for the squared distance from a row's coordinates to the array ``center``, null if that is null."""
+    return " + ".join(f"pow({name} - get({center}, {axis}), 2)" for axis, name in enumerate(coordinates))
 
 
 def assign(points: DataFrame, coordinates: Sequence[str], models: Sequence[Model]) -> DataFrame:
@@ -60,12 +60,14 @@ def assign(points: DataFrame, coordinates: Sequence[str], models: Sequence[Model
         by_group[group].append({"model": index, "centers": centers})
     table = constant_sql(by_group, "map<string, array<struct<model int, centers array<array<double>>>>>")
     most = max((len(centers) for _, centers in models), default=0) or 1
-    distances = ", ".join(squared_distance_sql(coordinates, f"get(centers, {index})") for index in range(most))
+    distances = {f"_to_{index}": squared_distance_sql(coordinates, f"get(centers, {index})") for index in range(most)}
+    nearest = " ".join(f"WHEN {name} THEN {index}" for index, name in enumerate(distances))
     return (
         points.selectExpr("*", f"inline({table}[group])")
-        .selectExpr("*", f"array({distances}) AS distances")
-        .selectExpr("*", "int(array_position(distances, array_min(distances))) - 1 AS segment")
-        .selectExpr(*points.columns, "model", "segment", "centers[segment] AS center", "distances[segment] AS distance")
+        .selectExpr("*", *[f"{distance} AS {name}" for name, distance in distances.items()])
+        .selectExpr("*", f"least(NULL, {', '.join(distances)}) AS distance")
+        .selectExpr("*", f"CASE distance {nearest} END AS segment")
+        .selectExpr(*points.columns, "model", "segment", "get(centers, segment) AS center", "distance")
     )
 
 

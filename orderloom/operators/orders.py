@@ -30,7 +30,7 @@ def customer_orders(lines: DataFrame, *columns: str) -> DataFrame:
     return distinct_orders(lines, "customer_email", "created_at", *columns).where(is_attributable())
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 DISTINCT_ORDERS_SQL = f"""
 SELECT country, increment_id, min(created_at) AS created_at, min(customer_email) AS customer_email,

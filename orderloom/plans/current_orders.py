@@ -71,7 +71,7 @@ def upsert_current_orders(spark: SparkSession, data_dir: str, folder: str | None
     return merge_records(load_table(spark, data_dir, "raw_orders"), f"{folder}/orders", f"{folder}/quarantine")
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 STAGED_VERSIONS_SQL = f"""
 SELECT country, increment_id, typed_updated_at AS updated_at, state, status, typed_total_paid AS total_paid

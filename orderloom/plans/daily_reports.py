@@ -63,7 +63,7 @@ def refresh_stale_tables(
     return refresh_reports(blobs, order_table_paths(data_dir), store or new_folder(spark, "store"), now, max_age_hours)
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 STALE_DAILY_REPORTS_SQL = f"""
 SELECT country, CAST(created_at AS DATE) AS day, count(DISTINCT increment_id) AS n_orders, count(*) AS n_rows

@@ -122,7 +122,7 @@ def _numbered_and_cleaned(headers: DataFrame, heavy: Column | None) -> DataFrame
     return clean_headers(numbered, "coalesce(earlier, 0) AS n_previous_orders")
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 _JUNK_BLANKED = ", ".join(
     f"CASE WHEN NOT regexp_matches({name}, '(?s)Default Stock|shipping.assignments') THEN {name} END AS {name}"

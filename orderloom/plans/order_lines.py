@@ -12,8 +12,8 @@ from orderloom.operators.columns import pad_columns, tagged_union
 from orderloom.operators.joins import null_safe_join
 from orderloom.schema import ORDER_LINE_TYPES
 from orderloom.session import map_concurrently
-from orderloom.sources.sinks import append_rows, read_table, replace_table
-from orderloom.sources.tables import ORDER_LINES_SQL, load_table, order_lines, order_table_paths, read_shop_tables
+from orderloom.sources.sinks import append_rows, read_table, replace_table, require_apart
+from orderloom.sources.tables import ORDER_LINES_SQL, load_for_parsing, order_lines, order_table_paths, read_shop_tables
 from orderloom.sources.workspace import new_folder, scratch
 
 _ITEM_COLUMNS = ("item_id", "sku", "qty_ordered", "row_total")
@@ -45,10 +45,10 @@ def load_records(records: DataFrame, tables: Mapping[str, str], quarantine: str)
     loadable = is_filled("increment_id") & F.col("country").isin(list(tables)).eqNullSafe(True)
     replace_table(records.where(~loadable), quarantine)
 
-    stored = tagged_union({country: read_table(spark, path).select("filenm") for country, path in tables.items()})
+    sources = map_concurrently(spark, lambda path: read_table(spark, path).select("filenm"), tables.values())
     with scratch(spark) as keep:
-        unloaded = records.where(loadable).join(keep(stored.distinct()), ["country", "filenm"], "left_anti")
-        lines = keep(typed_lines(unloaded))
+        loaded_files = keep(tagged_union(dict(zip(tables, sources))).distinct())
+        lines = keep(typed_lines(records.where(loadable).join(loaded_files, ["country", "filenm"], "left_anti")))
 
         def append(country: str) -> DataFrame:
             return append_rows(lines.where(F.col("country") == country).drop("country"), tables[country])
@@ -61,7 +61,7 @@ def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = read_shop_tables(spark, order_table_paths(data_dir)), new_folder(spark, "order-tables")
     copies = order_table_paths(folder)
     map_concurrently(spark, lambda country: replace_table(tables[country], copies[country]), tables)
-    return load_records(load_table(spark, data_dir, "raw_orders"), copies, f"{folder}/quarantine")
+    return load_records(load_for_parsing(spark, data_dir, "raw_orders"), copies, f"{folder}/quarantine")
 
 
 def compact_lines(lines: DataFrame, target: str) -> DataFrame:
@@ -84,10 +84,12 @@ def compact_lines(lines: DataFrame, target: str) -> DataFrame:
 
 def compact_stored_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a compacted copy of a data folder's orders tables."""
-    return compact_lines(order_lines(spark, data_dir), target or new_folder(spark, "compacted"))
+    target = target or new_folder(spark, "compacted")
+    require_apart(spark, target, order_table_paths(data_dir).values())
+    return compact_lines(order_lines(spark, data_dir), target)
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 COMPACTION_REPORT_SQL = f"""
 SELECT country, CAST(date_trunc('month', created_at) AS DATE) AS month, CAST(sum(copies) AS BIGINT) AS rows_before,

@@ -69,7 +69,7 @@ def _all_shops(sources: Mapping[str, str], columns: str) -> str:
     )
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 SHOP_OVERVIEW_SQL = " UNION ALL ".join(
     f"""SELECT '{country}' AS country, count(*) AS n_rows, count(DISTINCT increment_id) AS n_orders,

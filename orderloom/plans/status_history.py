@@ -78,7 +78,7 @@ def status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog(status_periods(order_lines(spark, data_dir)))
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 STATUS_PERIODS_SQL = f"""
 WITH versions AS (

@@ -61,7 +61,7 @@ def validate_raw_orders(spark: SparkSession, data_dir: str, target: str | None =
     return validate_records(load_table(spark, data_dir, "raw_orders"), target or new_folder(spark, "validated"))
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 # The staged records with the typed reading of each time and number beside its text.
 TYPED_RECORDS_SQL = "SELECT *, {}, {} FROM raw_orders".format(

@@ -51,7 +51,7 @@ def country_calendar(spark: SparkSession, data_dir: str, end: date = EXTRACTED_A
     return shop_calendars(load_table(spark, data_dir, "shops"), end=end)
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 COUNTRY_CALENDAR_SQL = f"""
 WITH days AS (

@@ -113,7 +113,7 @@ def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyer_kinds(master_rows(order_lines(spark, data_dir)))
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 PREVIOUS_ORDERS_SQL = f"""
 WITH known AS (

@@ -60,7 +60,7 @@ def cross_shop_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop_overlap(order_lines(spark, data_dir))
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 NORMAL_ADDRESS_SQL = f"translate(trim(customer_email, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 

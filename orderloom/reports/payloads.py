@@ -19,7 +19,7 @@ from orderloom.functions.payloads import (
 from orderloom.functions.values import filled_or_null, is_filled, names_where
 from orderloom.schema import PAYLOAD_COPIES
 from orderloom.sources.sinks import replace_table
-from orderloom.sources.tables import load_table
+from orderloom.sources.tables import load_for_parsing
 from orderloom.sources.workspace import materialize, new_folder
 
 _ITEM_FIELDS = {
@@ -124,24 +124,25 @@ def gift_rules(records: DataFrame) -> DataFrame:
 
 def normalise_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the nested text of staged records in JSON style and flag what still is not JSON."""
-    return json_style_payloads(load_table(spark, data_dir, "raw_orders"))
+    return json_style_payloads(load_for_parsing(spark, data_dir, "raw_orders"))
 
 
 def parse_order_items(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Unnest the items of staged records, including those that a plain quote swap breaks."""
-    return unnest_items(load_table(spark, data_dir, "raw_orders"), quarantine or new_folder(spark, "unreadable-items"))
+    records = load_for_parsing(spark, data_dir, "raw_orders")
+    return unnest_items(records, quarantine or new_folder(spark, "unreadable-items"))
 
 
 def parse_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract billing, shipping and payment fields from staged records."""
-    return order_details(load_table(spark, data_dir, "raw_orders"))
+    return order_details(load_for_parsing(spark, data_dir, "raw_orders"))
 
 
 def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the keys of the nested text, to derive its schema and spot changes."""
-    return key_census(load_table(spark, data_dir, "raw_orders"))
+    return key_census(load_for_parsing(spark, data_dir, "raw_orders"))
 
 
 def gift_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders and products that each free-gift rule reached."""
-    return gift_rules(load_table(spark, data_dir, "raw_orders"))
+    return gift_rules(load_for_parsing(spark, data_dir, "raw_orders"))

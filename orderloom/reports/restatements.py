@@ -51,7 +51,7 @@ def _monthly_news(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 RESTATEMENTS_SQL = f"""
 WITH dated AS (

@@ -106,7 +106,7 @@ def customer_lifecycle(spark: SparkSession, data_dir: str, last_day: date = LAST
     return lifecycle_flows(order_lines(spark, data_dir), last_day)
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 COHORT_RETENTION_SQL = f"""
 WITH placed AS (

@@ -60,7 +60,7 @@ def _comparison(sample: str, day: date) -> str:
     )"""
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 FEATURE_DRIFT_SQL = f"""
 WITH cells AS (

@@ -130,7 +130,7 @@ def _features_of_spans(spans: DataFrame, snapshots: Sequence[date]) -> DataFrame
     )
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 _SNAPSHOTS_SQL = f"(SELECT unnest([{_dates_sql(SNAPSHOT_DATES)}]) AS snapshot_date)"
 

@@ -34,7 +34,7 @@ def rfm_identity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_features(customer_features(lines, REPORT_DATES), identity_groups(lines))
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 IDENTITY_FEATURES_SQL = f"""
 SELECT snapshot_date, country, group_address, count(*) AS n_addresses, min(recency_days) AS recency_days,

@@ -74,7 +74,7 @@ def rfm_scaled_features(
     return Scaling.load(spark, ranges_path).apply(features).select(*FEATURE_KEY, *SCALED)
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 IS_TRAINING_SQL = f"snapshot_date BETWEEN DATE '{TRAIN_DATES[0]}' AND DATE '{TRAIN_DATES[-1]}'"
 

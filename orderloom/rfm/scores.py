@@ -106,7 +106,7 @@ def rfm_silhouette(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT
     return rule_silhouettes(scaling.apply(features.where(on_dates([snapshot]))))
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 QUINTILE_SCORES_SQL = f"""
 SELECT *, concat(r_score, f_score, m_score) AS rfm_cell FROM (

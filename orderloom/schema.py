@@ -51,6 +51,15 @@ ORDER_LINE_TYPES = {
     "filenm": "string",
 }
 
+# The other input tables with fixed columns. Staged records have whichever columns the exports had.
+TABLE_SCHEMAS = {
+    "shops": """country string, currency_code string, start_date date,
+                raw_prefixes array<string>, export_columns array<string>""",
+    "export_files": "path string, country string, modified_at timestamp_ntz, content string",
+    "blob_listing": "path string, modified_at timestamp_ntz, size_bytes bigint",
+    "freshness_checks": "check_id bigint, path string, max_age_hours int",
+}
+
 # The columns that an export file can be expected to have; all hold text.
 EXPORT_COLUMNS = (
     "increment_id",

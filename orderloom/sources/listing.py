@@ -12,12 +12,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.paths import relative_to
 from orderloom.operators.columns import union_by_name
-from orderloom.operators.joins import shuffle_partitions
 from orderloom.sources.filesystem import outermost, qualified
 from orderloom.sources.tables import constant_rows
 from orderloom.sources.workspace import materialize_counting
@@ -25,6 +24,10 @@ from orderloom.sources.workspace import materialize_counting
 # Hadoop's names for schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 
+# What one task should read, and how many bytes the opening of a file is counted as.
+_TASK_BYTES = 256 << 20
+_OPENING_COST_BYTES = 64 << 10
+
 _ENTRY_SCHEMA = "uri string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 
 
@@ -76,11 +79,17 @@ def fetch_contents(files: DataFrame, first_line_only: bool = False, batch_bytes:
                     yield batch.slice(done - len(texts), len(texts)).append_column("content", pa.array(texts))
                     texts, size = [], 0
 
-    # A listing is tiny beside the files it names, so Spark would give it far too few tasks.
-    spread = files.repartition(shuffle_partitions(files), "uri")
+    spread = files.repartition(_tasks_to_read(files, F.lit(0) if first_line_only else F.col("size_bytes")), "uri")
     return spread.mapInArrow(fetch, f"{files.schema.toDDL()}, content string")
 
 
+def _tasks_to_read(files: DataFrame, read_bytes: Column) -> int:
+    """A listing is tiny beside the files it names, so tasks are sized by the files and not by its rows."""
+    n_files, cost = files.agg(F.count("*"), F.sum(read_bytes + _OPENING_COST_BYTES)).first()
+    busy_cores = min(n_files, files.sparkSession.sparkContext.defaultParallelism)
+    return max(busy_cores, (cost or 0) // _TASK_BYTES + 1)
+
+
 def _common_folder(folders: Sequence[str]) -> str:
     return os.path.commonprefix([f"{folder}/" for folder in folders]).rpartition("/")[0]
 

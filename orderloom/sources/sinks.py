@@ -82,9 +82,11 @@ def append_rows(rows: DataFrame, path: str) -> DataFrame:
     """Add ``rows`` to an unpartitioned table, all or nothing, and return them as read back.
 
     Rows whose columns or types differ from the stored ones are refused before anything is written.
+    Without rows, a table that exists stays exactly as it is.
     """
     spark = rows.sparkSession
-    if table_exists(spark, path):
+    exists = table_exists(spark, path)
+    if exists:
         stored = spark.read.parquet(path).schema
         require_same_columns(rows.schema, stored)
         rows = rows.select(*map(quoted, stored.names))
@@ -92,6 +94,10 @@ def append_rows(rows: DataFrame, path: str) -> DataFrame:
     with target.staging(depth=1) as staged:
         rows.write.parquet(staged)
         files = _entries(target.store, staged, 1)
+        # Spark writes one file even for no rows.
+        if exists and len(files) == 1 and _read_as(spark, rows.schema, staged).isEmpty():
+            target.store.discard(staged)
+            files = []
     return _read_as(spark, rows.schema, *[target.path + name for name in files])
 
 

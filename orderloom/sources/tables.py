@@ -7,18 +7,31 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.values import constant_sql, text_sql
 from orderloom.operators.columns import tagged_union
-from orderloom.schema import ORDER_LINE_TYPES, ddl
+from orderloom.schema import ORDER_LINE_TYPES, TABLE_SCHEMAS, ddl
 from orderloom.session import map_concurrently
 from orderloom.settings import COUNTRIES
 from orderloom.sources.filesystem import Store, outermost
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``: one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table of a data folder. Where its columns are fixed, no job is needed to discover them."""
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
+
+
+def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``load_table`` for text that costs far more to parse than to move.
+
+    Text compresses so well that a small table may be one row group, and so one task, with minutes
+    of work. Such a table is spread over all cores. One that fills them anyway is not shuffled.
+    """
+    table, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores else table
 
 
 def order_table_paths(data_dir: str, countries: Sequence[str] = COUNTRIES) -> dict[str, str]:
@@ -65,7 +78,7 @@ def _in_one_scan(spark: SparkSession, paths: Mapping[str, str], schema: StructTy
     return lines.selectExpr(f"CASE {cases} ELSE raise_error('no shop is known for ' || {file}) END AS country", "*")
 
 
-# Reference SQL in DuckDB's dialect, with which the tests compare the code above.
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 ORDER_LINES_SQL = " UNION ALL ".join(
     f"SELECT '{country}' AS country, * FROM orders_{country.lower()}" for country in COUNTRIES

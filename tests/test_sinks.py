@@ -8,8 +8,8 @@ from orderloom.operators.columns import ColumnMismatch
 from orderloom.sources import sinks
 from orderloom.sources.filesystem import Store, is_within, qualified
 from orderloom.sources.keyed_table import KeyedTable
-from orderloom.sources.workspace import materialize, scratch, shared_root
-from tests.building import data_files, frame
+from orderloom.sources.workspace import clear_workspace, materialize, scratch, shared_root
+from tests.building import data_files, frame, setting, write_files
 from tests.comparing import assert_same_rows
 from tests.failing import Stopped, dying_at_move
 
@@ -82,6 +82,13 @@ def test_appending_checks_columns_but_not_their_order(spark, target):
     assert_same_rows(spark.read.parquet(target), OLD + NEW)
 
 
+def test_appending_no_rows_adds_no_file(spark, target):
+    sinks.append_rows(frame(spark, SCHEMA, OLD), target)
+    before = data_files(target)
+    assert sinks.append_rows(frame(spark, SCHEMA, []), target).isEmpty()
+    assert data_files(target) == before
+
+
 def test_replacing_keys_rewrites_only_their_buckets(spark, target):
     schema, table = "country string, key string, n int", KeyedTable(spark, target, ["country", "key"])
     others = [(country, f"k{n}", n) for country in ("CZ", "SK") for n in range(20)]
@@ -105,6 +112,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert Store(spark, root).exists(kept) and not Store(spark, root).exists(passing)
 
 
+def test_clearing_the_workspace_spares_other_runs(spark, tmp_path):
+    with setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", False):
+        with setting(spark, "spark.checkpoint.dir", write_files(tmp_path, {"orderloom-other/kept": ""})):
+            materialize(spark.range(3), "numbers")
+            assert len(list(tmp_path.iterdir())) == 2
+            clear_workspace(spark)
+    assert [folder.name for folder in tmp_path.iterdir()] == ["orderloom-other"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
