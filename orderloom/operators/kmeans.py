@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.values import constant_sql
 from orderloom.operators.seeding import grid_summaries, starting_centers
+from orderloom.schema import ddl
 
 Centers = list[list[float]]
 Model = tuple[str, Centers]
@@ -44,9 +45,24 @@ class Clustering:
         return max(map(math.dist, self.centers, self.means))
 
 
-def squared_distance_sql(coordinates: Sequence[str], center: str) -> str:
-    """SQL for the squared distance from a row's coordinates to the array ``center``, null if that is null."""
-    return " + ".join(f"pow({name} - get({center}, {axis}), 2)" for axis, name in enumerate(coordinates))
+def as_columns(centers: Centers) -> dict[str, float]:
+    """The centers as one named number per coordinate.
+
+    Arithmetic on plain columns compiles to far shorter code than indexing into arrays, and the JVM
+    only interprets a method that grows too long.
+    """
+    return {f"_at_{index}_{axis}": value for index, center in enumerate(centers) for axis, value in enumerate(center)}
+
+
+def squared_distance_sql(coordinates: Sequence[str], index: int) -> str:
+    """SQL for the squared distance from a row's coordinates to one center in ``as_columns``, null without it."""
+    gaps = [f"({name} - _at_{index}_{axis})" for axis, name in enumerate(coordinates)]
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+
+def center_fields(coordinates: Sequence[str], count: int) -> str:
+    """The schema of ``as_columns`` for ``count`` centers."""
+    return ddl(dict.fromkeys(as_columns([[0.0] * len(coordinates)] * count), "double"))
 
 
 def assign(points: DataFrame, coordinates: Sequence[str], models: Sequence[Model]) -> DataFrame:
@@ -57,16 +73,15 @@ def assign(points: DataFrame, coordinates: Sequence[str], models: Sequence[Model
     """
     by_group = defaultdict(list)
     for index, (group, centers) in enumerate(models):
-        by_group[group].append({"model": index, "centers": centers})
-    table = constant_sql(by_group, "map<string, array<struct<model int, centers array<array<double>>>>>")
+        by_group[group].append({"model": index, "centers": centers, **as_columns(centers)})
     most = max((len(centers) for _, centers in models), default=0) or 1
-    distances = {f"_to_{index}": squared_distance_sql(coordinates, f"get(centers, {index})") for index in range(most)}
+    fields = f"model int, centers array<array<double>>, {center_fields(coordinates, most)}"
+    distances = {f"_to_{index}": squared_distance_sql(coordinates, index) for index in range(most)}
     nearest = " ".join(f"WHEN {name} THEN {index}" for index, name in enumerate(distances))
     return (
-        points.selectExpr("*", f"inline({table}[group])")
+        points.selectExpr("*", f"inline({constant_sql(by_group, f'map<string, array<struct<{fields}>>>')}[group])")
         .selectExpr("*", *[f"{distance} AS {name}" for name, distance in distances.items()])
-        .selectExpr("*", f"least(NULL, {', '.join(distances)}) AS distance")
-        .selectExpr("*", f"CASE distance {nearest} END AS segment")
+        .selectExpr("*", f"least(NULL, {', '.join(distances)}) AS distance", f"CASE distance {nearest} END AS segment")
         .selectExpr(*points.columns, "model", "segment", "get(centers, segment) AS center", "distance")
     )
 

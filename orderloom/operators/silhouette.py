@@ -8,12 +8,12 @@ once, where ``pyspark.ml``'s evaluator gives only the overall mean of one.
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.functions.values import constant_sql
 from orderloom.operators.bounded import collect_at_most
-from orderloom.operators.kmeans import NEGLIGIBLE, squared_distance_sql
+from orderloom.operators.kmeans import NEGLIGIBLE, as_columns, center_fields, squared_distance_sql
 
 _MAX_SEGMENTS = 10_000
 
@@ -23,26 +23,23 @@ def with_silhouette(points: DataFrame, coordinates: Sequence[str], group: str) -
 
     It is 0 for a point alone in its segment and null if the group has only one segment.
     """
-    statistics, types = _segment_statistics(points, coordinates, group), dict(points.dtypes)
-    lists = f"segment array<{types['segment']}>, size array<bigint>, mean array<array<double>>, variance array<double>"
-    by_group = constant_sql(statistics, f"array<struct<key {types[group]}, value struct<{lists}>>>")
-    indexes = range(max((len(entry["value"]["segment"]) for entry in statistics), default=1))
-    distances = ", ".join(
-        f"{squared_distance_sql(coordinates, f'get(segments.mean, {index})')} + get(segments.variance, {index})"
-        for index in indexes
-    )
-    to_others = ", ".join(f"if(own = {index}, NULL, distances[{index}])" for index in indexes)
+    segments, types = _segments_by_group(points, coordinates, group), dict(points.dtypes)
+    most = max(map(len, segments.values()), default=1)
+    fields = f"""labels array<{types["segment"]}>, sizes array<bigint>, variances array<double>,
+                 {center_fields(coordinates, most)}"""
+    entries = [{"key": key, "value": [_side_by_side(rows)]} for key, rows in segments.items()]
+    by_group = constant_sql(entries, f"array<struct<key {types[group]}, value array<struct<{fields}>>>>")
+
+    distances = [f"{squared_distance_sql(coordinates, n)} + get(variances, {n}) AS _to_{n}" for n in range(most)]
+    to_own = " ".join(f"WHEN {n} THEN _to_{n}" for n in range(most))
+    to_others = ", ".join(f"if(own = {n}, NULL, _to_{n})" for n in range(most))
     return (
-        points.selectExpr("*", f"map_from_entries({by_group})[{group}] AS segments")
+        points.selectExpr("*", f"inline(map_from_entries({by_group})[{group}])")
+        .selectExpr("*", *distances, "int(array_position(labels, segment)) - 1 AS own")
         .selectExpr(
             "*",
-            f"array({distances}) AS distances",
-            "int(array_position(segments.segment, segment)) - 1 AS own",
-        )
-        .selectExpr(
-            "*",
-            "distances[own] * try_divide(segments.size[own], segments.size[own] - 1) AS within",
-            f"array_min(array({to_others})) AS outside",
+            f"CASE own {to_own} END * try_divide(sizes[own], sizes[own] - 1) AS within",
+            f"least(NULL, {to_others}) AS outside",
         )
         .selectExpr(
             *points.columns,
@@ -53,15 +50,22 @@ def with_silhouette(points: DataFrame, coordinates: Sequence[str], group: str) -
     )
 
 
-def _segment_statistics(points: DataFrame, coordinates: Sequence[str], group: str) -> list[dict]:
-    """A map entry per group, whose value lists the label, size, mean and variance of its segments."""
+def _segments_by_group(points: DataFrame, coordinates: Sequence[str], group: str) -> dict[object, list[Row]]:
     segments = points.groupBy(group, "segment").agg(
         F.count("*").alias("size"),
         F.array(*map(F.avg, coordinates)).alias("mean"),
         F.expr(" + ".join(f"var_pop({name})" for name in coordinates)).alias("variance"),
     )
-    statistics = defaultdict(lambda: defaultdict(list))
+    by_group = defaultdict(list)
     for row in collect_at_most(segments, _MAX_SEGMENTS, "segments"):
-        for name in ("segment", "size", "mean", "variance"):
-            statistics[row[group]][name].append(row[name])
-    return [{"key": key, "value": value} for key, value in statistics.items()]
+        by_group[row[group]].append(row)
+    return by_group
+
+
+def _side_by_side(segments: Sequence[Row]) -> dict[str, object]:
+    return {
+        "labels": [row.segment for row in segments],
+        "sizes": [row.size for row in segments],
+        "variances": [row.variance for row in segments],
+        **as_columns([row.mean for row in segments]),
+    }
