@@ -15,6 +15,9 @@ from orderloom.sources.tables import ORDER_LINES_SQL, load_table, order_lines
 EXPORT_FOLDERS = ("raw", "archive")
 LAST_FULL_DAY = EXTRACTED_AT.date() - timedelta(days=1)
 
+# Delays can differ by microseconds. This width keeps both a band's values and a year's bands to some millions.
+_DELAY_BAND_SECONDS = 16
+
 
 def blobs_by_prefix(blobs: DataFrame, shops: DataFrame) -> DataFrame:
     """One row per shop, entry of its ``raw_prefixes`` (numbered from 1) and blob below that entry."""
@@ -40,6 +43,7 @@ def shop_files(blobs: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def rows_per_file(lines: DataFrame) -> DataFrame:
+    """The source files that the item rows name, each with its number of rows."""
     return lines.groupBy("country", "filenm").agg(F.count("*").alias("n_rows"))
 
 
@@ -115,7 +119,7 @@ def arrival_delays(lines: DataFrame, blobs: DataFrame, late_hours: float = 24, s
     )
     is_late = F.col("value") > late_hours * SECONDS_PER_HOUR
     return (
-        with_cumulative_counts(histogram, ["country", "month"])
+        with_cumulative_counts(histogram, ["country", "month"], band_width=_DELAY_BAND_SECONDS)
         .groupBy("country", "month")
         .agg(
             F.sum("n").alias("n_versions"),

@@ -14,6 +14,7 @@ _SALT = "_salt"
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks among which the session splits a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

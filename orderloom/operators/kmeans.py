@@ -42,6 +42,7 @@ class Clustering:
 
     @property
     def movement(self) -> float:
+        """How far the next pass would move a center at most."""
         return max(map(math.dist, self.centers, self.means))
 
 

@@ -57,6 +57,7 @@ class OrderedGroups:
         return replace(self, rows=self.rows.where(~heavy).unionByName(slices, allowMissingColumns=True))
 
     def where(self, condition: Column) -> Self:
+        """Keep some rows, in the slices they already have."""
         return replace(self, rows=self.rows.where(condition))
 
     def preceding(self, **values: Mergeable) -> Self:
@@ -75,6 +76,7 @@ class OrderedGroups:
         return self._accumulate(values, backwards.rowsBetween(Window.unboundedPreceding, -1), F.desc(_SLICE))
 
     def result(self) -> DataFrame:
+        """The rows with all columns added so far."""
         return self.rows.drop(_SLICE)
 
     def _is_sliced(self) -> bool:

@@ -13,15 +13,7 @@ from orderloom.operators.realign import realign
 from orderloom.plans.master_data import store_master_data
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
 from orderloom.settings import STORE_URL
-from orderloom.sources.exports import (
-    distinct_names,
-    evenly_packed,
-    fetch_texts,
-    read_texts,
-    split_records,
-    stored_columns,
-    to_columns,
-)
+from orderloom.sources.exports import distinct_names, fetch_texts, read_texts, split_records, stored_columns, to_columns
 from orderloom.sources.filesystem import as_path_list
 from orderloom.sources.listing import fetch_contents
 from orderloom.sources.sinks import append_rows, read_table, replace_table, require_apart, table_exists
@@ -31,15 +23,15 @@ _MAX_CONFIGURED_COLUMNS = 2000
 
 
 def export_records(
-    texts: DataFrame, required: Sequence[str] = REQUIRED_EXPORT_COLUMNS, tags: Sequence[str] = (), repair: bool = False
+    texts: DataFrame, required: Sequence[str] = REQUIRED_EXPORT_COLUMNS, keep: Sequence[str] = (), repair: bool = False
 ) -> DataFrame:
     """The records of all texts merged by column name, with every column that any header has.
 
-    ``tags`` are columns of the texts that pass to their records, ready to become partition folders.
-    With ``repair``, records with surplus fields are realigned instead of losing their last fields.
+    The texts' columns in ``keep`` pass to their records. With ``repair``, records with surplus
+    fields are realigned instead of losing their last fields.
     """
-    records = split_records(evenly_packed(texts, *tags), *tags)
-    return to_columns(realign(records) if repair else records, stored_columns(texts, required), required, *tags)
+    records = split_records(texts, *keep, balance=True)
+    return to_columns(realign(records) if repair else records, stored_columns(texts, required), required, *keep)
 
 
 def ingest_files(
@@ -71,7 +63,7 @@ def ingest_to_master_data(
     require_apart(spark, master_target, [landing])
     no_owner = F.raise_error(F.concat(F.lit("no shop is known for the file "), "path"))
     texts = read_texts(spark, landing, root=landing).join(owners.select("path", "country").distinct(), "path", "left")
-    records = export_records(texts.withColumn("country", F.coalesce("country", no_owner)), tags=["country"])
+    records = export_records(texts.withColumn("country", F.coalesce("country", no_owner)), keep=["country"])
     tables = replace_table(records, records_target, ["country"])
     return store_master_data(tables, master_target)
 
@@ -109,7 +101,7 @@ def load_new_files(
     replace_table(checked.where("outcome = 'held'").select("path", "country", "unknown_columns"), held_target)
 
     accepted = checked.where("outcome = 'loaded'").select("uri", "path", "size_bytes", "export_columns")
-    records = split_records(evenly_packed(fetch_texts(accepted)), "export_columns")
+    records = split_records(fetch_texts(accepted), "export_columns", balance=True)
     append_rows(to_columns(records, configured_columns(shops), F.col("export_columns")), target)
 
     verdicts = seen.where("outcome IS NOT NULL").unionByName(checked, allowMissingColumns=True)

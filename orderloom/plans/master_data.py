@@ -67,6 +67,7 @@ def master_rows(lines: DataFrame) -> DataFrame:
 
 
 def master_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored master data, whose rows are replaced customer by customer."""
     return KeyedTable(spark, path, CUSTOMER_KEY)
 
 

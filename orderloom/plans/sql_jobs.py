@@ -36,6 +36,7 @@ class SqlJob(ABC):
         return replace_table(rows, self.destination)
 
     def run(self, spark: SparkSession) -> DataFrame:
+        """Transform and load, and return the rows as stored."""
         return self.load(self.transform(spark))
 
 
@@ -59,6 +60,7 @@ class EtlJob(SqlJob):
     destination: str
 
     def extract(self, spark: SparkSession) -> DataFrame:
+        """The source's rows."""
         return read_table(spark, self.source)
 
     def transform(self, spark: SparkSession, extracted: DataFrame | None = None) -> DataFrame:
@@ -72,5 +74,6 @@ class EtlJob(SqlJob):
             spark.catalog.dropTempView(view)
 
     def load(self, rows: DataFrame) -> DataFrame:
+        """Replace the destination, unless it overlaps the source."""
         require_apart(rows.sparkSession, self.destination, [self.source])
         return super().load(rows)

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.values import text_sql
 from orderloom.plans.sql_jobs import EtlJob, SqlJob, TransformLoadJob, parquet_at
 from orderloom.settings import COUNTRIES
 from orderloom.sources.tables import order_table_paths
@@ -35,7 +36,7 @@ def shop_overview_job(sources: Mapping[str, str], destination: str) -> Transform
     sql = f"""
     SELECT country, coalesce(n_rows, 0) AS n_rows, coalesce(n_orders, 0) AS n_orders,
            coalesce(n_customers, 0) AS n_customers, coalesce(n_files, 0) AS n_files, first_created, last_created
-    FROM VALUES {", ".join(f"('{country}')" for country in sources)} AS shops (country)
+    FROM VALUES {", ".join(f"({text_sql(country)})" for country in sources)} AS shops (country)
     LEFT JOIN (
         SELECT country, count(*) AS n_rows, count(DISTINCT increment_id) AS n_orders,
                count(DISTINCT customer_email) AS n_customers, count(DISTINCT filenm) AS n_files,
@@ -65,7 +66,7 @@ def transform_load_job(spark: SparkSession, data_dir: str, destination: str | No
 
 def _all_shops(sources: Mapping[str, str], columns: str) -> str:
     return " UNION ALL ".join(
-        f"SELECT '{country}' AS country, {columns} FROM {parquet_at(path)}" for country, path in sources.items()
+        f"SELECT {text_sql(country)} AS country, {columns} FROM {parquet_at(path)}" for country, path in sources.items()
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import kmeans
 from orderloom.operators.silhouette import with_silhouette
-from orderloom.rfm.features import on_dates, stored_features
+from orderloom.rfm.features import on_dates, stored_values
 from orderloom.rfm.scaling import SCALED, Scaling
 from orderloom.rfm.segmentation import ALL_SHOPS, SEED, SEGMENTS, Segmentation, as_points
 from orderloom.settings import SNAPSHOT_DATES, TRAIN_DATES
@@ -116,18 +116,18 @@ def best_pairing(shared: Sequence[Sequence[int]]) -> list[int | None]:
 
 def rfm_choose_k(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Compare models with two to eight segments on a data folder's training snapshots."""
-    features = stored_features(spark, data_dir, TRAIN_DATES)
+    features = stored_values(spark, data_dir, TRAIN_DATES)
     return choose_segments(features, model_path or new_folder(spark, "segmentation"))
 
 
 def rfm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test how well each training date's model fits the later snapshots of a data folder."""
-    return backtest(stored_features(spark, data_dir, SNAPSHOT_DATES))
+    return backtest(stored_values(spark, data_dir, SNAPSHOT_DATES))
 
 
 def rfm_segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much monthly retraining reshuffles a data folder's segments."""
-    return stability(stored_features(spark, data_dir, TRAIN_DATES))
+    return stability(stored_values(spark, data_dir, TRAIN_DATES))
 
 
 def _model_per_date(

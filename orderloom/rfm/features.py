@@ -80,6 +80,11 @@ def stored_features(spark: SparkSession, data_dir: str, snapshots: Sequence[date
     return materialize(customer_features(order_lines(spark, data_dir), snapshots), "features")
 
 
+def stored_values(spark: SparkSession, data_dir: str, snapshots: Sequence[date]) -> DataFrame:
+    """``stored_features`` without the addresses, which are most of its size, for jobs that name no customer."""
+    return materialize(customer_features(order_lines(spark, data_dir), snapshots).drop("customer_email"), "features")
+
+
 def rfm_features(
     spark: SparkSession, data_dir: str, snapshots: Sequence[date] = SNAPSHOT_DATES, target: str | None = None
 ) -> DataFrame:

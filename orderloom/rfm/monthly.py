@@ -22,7 +22,7 @@ from orderloom.rfm.features import FEATURES, FEATURE_KEY, customer_features, on_
 from orderloom.rfm.segmentation import SEED, SEGMENTS, Segmentation, train_segmentation
 from orderloom.schema import EXPORT_COLUMNS
 from orderloom.settings import EXTRACTED_AT, STORE_URL
-from orderloom.sources.exports import evenly_packed, field_values, split_records
+from orderloom.sources.exports import field_values, split_records
 from orderloom.sources.filesystem import Store
 from orderloom.sources.sinks import HISTORY, append_rows, read_table, replace_table
 from orderloom.sources.tables import load_table, order_lines
@@ -88,21 +88,20 @@ class MonthlyRun:
 
     def load_lines(self) -> None:
         """Realign, type and append the admitted files' records; quarantine those without an order number."""
-        admitted = (
-            read_table(self._spark, self._monthly("admissions"))
-            .where("outcome = 'loaded'")
-            .select("path", store_address(self.store_url).alias("filenm"))
-            .join(self._loaded_lines().select("filenm").distinct(), "filenm", "left_anti")
-        )
-        texts = evenly_packed(self._exports_with_settings().join(admitted, "path"))
-        aligned = realign(split_records(texts, "country", "filenm", "export_columns"))
+        admitted = read_table(self._spark, self._monthly("admissions")).where("outcome = 'loaded'")
+        texts = self._exports_with_settings().join(admitted, "path", "left_semi")
+        named = texts.withColumn("filenm", store_address(self.store_url))
+        aligned = realign(split_records(named, "country", "filenm", "export_columns", balance=True))
         with scratch(self._spark) as keep:
             records = keep(field_values(aligned, EXPORT_COLUMNS, F.col("export_columns"), "country", "filenm"))
-            # The quarantine is appended first: a stop in between may repeat its rows but never loses them.
-            append_rows(records.where(~is_filled("increment_id")), self._monthly("quarantine"))
-            append_rows(typed_lines(records.where(is_filled("increment_id"))), self._path("order_lines"))
+            replace_table(records.where(~is_filled("increment_id")), self._monthly("quarantine"))
+            # A run that stopped just after its append finds these files loaded and adds nothing.
+            loaded_files = self._loaded_lines().select("filenm").distinct()
+            due = records.where(is_filled("increment_id")).join(loaded_files, "filenm", "left_anti")
+            append_rows(typed_lines(due), self._path("order_lines"))
 
     def build_master_data(self) -> None:
+        """Rebuild the master data from the earlier and the newly loaded item rows."""
         store_master_data(self._all_lines(), self._path("master_data"))
 
     def build_features(self) -> None:
@@ -123,6 +122,7 @@ class MonthlyRun:
         model.save(self._spark, self._monthly("models"))
 
     def publish(self) -> None:
+        """Store this month's segments beside those of earlier months."""
         model = Segmentation.load(self._spark, self._monthly("models"))
         customers = read_table(self._spark, self._path("features")).where(on_dates([self.month]))
         trained_on = F.lit(max(model.train_dates)).alias("trained_on")

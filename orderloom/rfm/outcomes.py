@@ -41,7 +41,7 @@ def segment_outcomes(assignments: DataFrame) -> DataFrame:
             F.count("*").alias("n_customers"),
             F.count_if(F.col("next_orders") > 0).alias("n_buyers"),
             F.sum("next_orders").alias("n_orders"),
-            F.sum("next_paid").alias("paid"),
+            (F.sum(hundredths("next_paid")) / 100).alias("paid"),
         )
         .withColumn("lift", F.try_divide(F.col("n_buyers") / F.col("n_customers"), shop_share))
     )

@@ -20,7 +20,7 @@ SCALED = ("recency_scaled", "frequency_scaled", "monetary_scaled")
 
 _MAX_SHOPS = 1000
 
-_SCALED_SQL = [
+_SCALED_COLUMNS = [
     f"coalesce(try_divide({name} - ranges.{name}[0], ranges.{name}[1] - ranges.{name}[0]), 0.5D) AS {scaled}"
     for name, scaled in zip(FEATURES, SCALED)
 ]
@@ -34,26 +34,29 @@ class Scaling:
 
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
+        """The ranges of the given feature rows."""
         extremes = [F.expr(f"array(double(min({name})), double(max({name}))) AS {name}") for name in FEATURES]
         shops = collect_at_most(training.groupBy("country").agg(*extremes), _MAX_SHOPS, "shops")
         return cls({shop.country: {name: shop[name] for name in FEATURES} for shop in sorted(shops)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """The scaling saved in the folder."""
         return cls(**read_document(spark, path))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the ranges, so that later snapshots can be scaled without refitting."""
         write_document(spark, path, asdict(self))
 
     def apply(self, features: DataFrame) -> DataFrame:
         """Add the scaled columns, unclipped and 0.5 for a constant feature. Unknown countries are left out."""
         ranged = features.where(self.known_sql()).selectExpr("*", self._ranges_sql())
-        return ranged.selectExpr("* EXCEPT (ranges)", *_SCALED_SQL)
+        return ranged.selectExpr("* EXCEPT (ranges)", *_SCALED_COLUMNS)
 
     def query_sql(self, table: str) -> str:
         """``apply`` as a query over ``table``, for a model that is saved as SQL."""
         ranged = f"SELECT *, {self._ranges_sql()} FROM {table} WHERE {self.known_sql()}"
-        return f"SELECT * EXCEPT (ranges), {', '.join(_SCALED_SQL)} FROM ({ranged})"
+        return f"SELECT * EXCEPT (ranges), {', '.join(_SCALED_COLUMNS)} FROM ({ranged})"
 
     def known_sql(self) -> str:
         """A condition that holds for the rows of countries that have a range."""

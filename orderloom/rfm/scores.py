@@ -15,6 +15,7 @@ from orderloom.rfm.features import (
     customer_features,
     on_dates,
     stored_features,
+    stored_values,
     whole_values,
 )
 from orderloom.rfm.scaling import SCALED, SCALED_FEATURES_SQL, Scaling
@@ -101,7 +102,7 @@ def approx_rfm_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_silhouette(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT_DATES[-1]) -> DataFrame:
     """Rate the rule-based segments, as a yardstick for learned ones."""
-    features = stored_features(spark, data_dir, [*TRAIN_DATES, snapshot])
+    features = stored_values(spark, data_dir, [*TRAIN_DATES, snapshot])
     scaling = Scaling.fit(features.where(on_dates(TRAIN_DATES)))
     return rule_silhouettes(scaling.apply(features.where(on_dates([snapshot]))))
 

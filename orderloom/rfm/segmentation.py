@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.values import hundredths
 from orderloom.operators import kmeans
-from orderloom.rfm.features import FEATURE_KEY, on_dates, store_by_snapshot, stored_features
+from orderloom.rfm.features import FEATURE_KEY, on_dates, store_by_snapshot, stored_features, stored_values
 from orderloom.rfm.scaling import SCALED, Scaling
 from orderloom.settings import EVAL_DATES, REPORT_DATES, TRAIN_DATES
 from orderloom.sources.sinks import read_document, write_document
@@ -38,10 +38,12 @@ class Segmentation:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """The segmentation saved in the folder."""
         saved = read_document(spark, path)
         return cls(Scaling(saved["ranges"]), saved["centers"], tuple(map(date.fromisoformat, saved["train_dates"])))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store scaling and centers as one document, so that they can never be mismatched."""
         dates = [day.isoformat() for day in self.train_dates]
         write_document(spark, path, {"ranges": self.scaling.ranges, "centers": self.centers, "train_dates": dates})
 
@@ -57,6 +59,7 @@ def as_points(features: DataFrame, scaling: Scaling, group: Column | None = None
 
 
 def center_columns_sql(center: str) -> list[str]:
+    """SQL that spreads the array ``center`` over the center columns."""
     return [f"{center}[{axis}] AS {name}" for axis, name in enumerate(CENTER_COLUMNS)]
 
 
@@ -148,7 +151,7 @@ def rfm_score_eval_dates(spark: SparkSession, data_dir: str, folder: str | None
 
 def rfm_kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the established centers on each shop's training snapshots."""
-    return refine_centers(stored_features(spark, data_dir, TRAIN_DATES))
+    return refine_centers(stored_values(spark, data_dir, TRAIN_DATES))
 
 
 def rfm_country_segment_profiles(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -30,8 +30,12 @@ _DEFAULT_MAX_WHOLE_FILE_BYTES = 64 << 20
 _MAX_LARGE_FILES = 2_000_000
 _MAX_COLUMNS = 2000
 
+# Neighbouring records are shuffled together, because together they compress better.
+_RECORDS_PER_BUNDLE = 256
+
 
 def max_whole_file_bytes(spark: SparkSession) -> int:
+    """The size up to which one task reads a whole file."""
     return int(spark.conf.get(MAX_WHOLE_FILE_BYTES, str(_DEFAULT_MAX_WHOLE_FILE_BYTES)))
 
 
@@ -68,23 +72,22 @@ def with_large_files(small_texts: DataFrame, large_files: DataFrame) -> DataFram
     return small_texts.withColumn("records_before", F.lit(0)).unionByName(pieces)
 
 
-def evenly_packed(texts: DataFrame, *together: str) -> DataFrame:
-    """Texts in partitions of even size, gathered by ``together`` as far as that allows.
+def split_records(texts: DataFrame, *keep: str, balance: bool = False) -> DataFrame:
+    """One row per record: ``path``, the header's ``names``, ``record_no`` from 1, ``record`` and ``fields``.
 
-    Exports are tiny and uneven. Without this, parsing tasks and stored files would inherit their sizes.
+    Most exports are tiny and a few are huge. With ``balance``, records are shuffled into partitions
+    of even size before their fields are read, so tasks and stored files don't inherit those sizes.
     """
-    return texts.hint("rebalance", *together)
-
-
-def split_records(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row per record: ``path``, the header's ``names``, ``record_no`` from 1, ``record`` and ``fields``."""
     before = "records_before" if "records_before" in texts.columns else "0"
-    return (
+    records = (
         texts.withColumns({"names": column_names(), "first_no": F.expr(f"{before} + 1L")})
         .select("path", *keep, "names", "first_no", F.posexplode(record_texts()).alias("offset", "record"))
         .selectExpr("path", *keep, "names", "first_no + offset AS record_no", "record")
-        .withColumn("fields", split_fields())
     )
+    if balance:
+        bundles = records.withColumn("_bundle", F.expr(f"record_no DIV {_RECORDS_PER_BUNDLE}"))
+        records = bundles.hint("rebalance", "path", "_bundle").drop("_bundle")
+    return records.withColumn("fields", split_fields())
 
 
 def stored_columns(texts: DataFrame, required: Sequence[str]) -> list[str]:

@@ -21,6 +21,7 @@ class Store:
         return self._path(self.qualified(path)).toUri().toString()
 
     def exists(self, path: str) -> bool:
+        """True for a file or folder that is there."""
         return self._fs.exists(self._path(path))
 
     def is_unpartitioned(self, table: str) -> bool:
@@ -34,6 +35,7 @@ class Store:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
     def make_folder(self, folder: str) -> None:
+        """Create the folder and any missing parents."""
         self._fs.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:

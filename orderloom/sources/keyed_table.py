@@ -32,6 +32,7 @@ class KeyedTable:
         return replace_table(rows, self.path, folders).drop(*folders[1:])
 
     def read(self, schema: StructType) -> DataFrame:
+        """The stored rows, in the columns of ``schema``."""
         if not table_exists(self.spark, self.path):
             raise FileNotFoundError(f"no table at {self.path}; build it before updating it")
         return read_table(self.spark, self.path, schema)

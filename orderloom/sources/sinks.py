@@ -5,8 +5,8 @@ written beside the target, under ``_history``, and moved in only when it is comp
 it displaces is kept in ``_history`` as an earlier version; the sinks never delete it.
 
 One rename marks a write as complete. If a run dies while moving that write in, the next read or
-write through this module finishes the move. A table may have one writer at a time, and its file
-system must rename folders atomically (HDFS, ADLS Gen2, a POSIX mount).
+write through this module finishes the move. So while one job writes a table, no other may open it
+through this module, and its file system must rename folders atomically (HDFS, ADLS Gen2, a mount).
 """
 
 import json

@@ -11,6 +11,7 @@ from orderloom.operators.columns import union_by_name
 from orderloom.plans.master_data import clean_headers, collapse_headers
 from orderloom.schema import CUSTOMER_KEY, HEADER_COLUMNS
 from orderloom.sources.workspace import scratch
+from orderloom.streaming.copies import first_sightings
 from orderloom.streaming.runner import StreamSettings
 from orderloom.streaming.tables import UpsertTable
 
@@ -19,14 +20,17 @@ _CUSTOMER_ORDER_KEY = (*CUSTOMER_KEY, "increment_id")
 
 
 def header_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table that ``start_order_headers`` keeps."""
     return UpsertTable(spark, path, ["header_id"])
 
 
 def daily_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table that ``start_daily_orders`` keeps."""
     return UpsertTable(spark, path, _DAY_KEY)
 
 
 def customer_table(spark: SparkSession, folder: str) -> UpsertTable:
+    """The table that ``start_customer_totals`` keeps below its folder."""
     return UpsertTable(spark, f"{folder}/customers", CUSTOMER_KEY)
 
 
@@ -51,7 +55,7 @@ def start_daily_orders(lines: DataFrame, target: str, settings: StreamSettings)
     )
     # A stream has no distinct count, so an order's first sighting is counted beside all of its rows.
     counts = (
-        union_by_name([rows.dropDuplicates().withColumn("new_order", F.lit(1)), rows.withColumn("new_row", F.lit(1))])
+        union_by_name([first_sightings(rows).withColumn("new_order", F.lit(1)), rows.withColumn("new_row", F.lit(1))])
         .groupBy(*_DAY_KEY)
         .agg(F.count("new_order").alias("n_orders"), F.count("new_row").alias("n_rows"))
     )

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
 from orderloom.sources.exports import (
     distinct_names,
-    evenly_packed,
     locate,
     max_whole_file_bytes,
     split_records,
@@ -48,7 +47,7 @@ def start_file_ingest(
         try:
             large = batch.where("content IS NULL").select("uri")
             texts = locate(with_large_files(batch.where("content IS NOT NULL"), large), landing)
-            records = split_records(evenly_packed(texts)).withColumn("other_columns", _other_columns(columns))
+            records = split_records(texts, balance=True).withColumn("other_columns", _other_columns(columns))
             table.write(to_columns(records, columns, required, "other_columns"), batch_id)
         finally:
             batch.unpersist()

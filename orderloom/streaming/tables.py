@@ -55,9 +55,11 @@ class BatchTable:
         return read_table(self.spark, folder, rows.schema)
 
     def read(self) -> DataFrame:
+        """The rows of all batches."""
         return read_table(self.spark, self.path).drop(BATCH)
 
     def batches(self) -> list[int]:
+        """The numbers of the stored batches, ascending."""
         names = Store(self.spark, self.path).children(self.path) if table_exists(self.spark, self.path) else []
         return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(f"{BATCH}="))
 
@@ -74,6 +76,7 @@ class UpsertTable(BatchTable):
     compact_after: int = 32
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's changed rows, at most one per key, and return them as stored."""
         stored = self.batches()
         # Only batches before the present one are sure never to be repeated.
         if len(stored) >= self.compact_after and stored[-1] < batch_id:
@@ -82,6 +85,7 @@ class UpsertTable(BatchTable):
         return super().write(rows, batch_id)
 
     def read(self) -> DataFrame:
+        """The latest row of each key."""
         return self._latest(read_table(self.spark, self.path))
 
     def lookup(self, rows: DataFrame, before: int) -> DataFrame:
@@ -89,7 +93,7 @@ class UpsertTable(BatchTable):
         if not any(batch < before for batch in self.batches()):
             return rows.limit(0)
         earlier = self.spark.read.schema(rows.schema).parquet(self.path).where(F.col(BATCH) < before)
-        return self._latest(null_safe_join(earlier, rows.select(*self.key), self.key, "left_semi"))
+        return self._latest(null_safe_join(earlier, rows.select(*self.key).distinct(), self.key, "left_semi"))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*reversed(self.key)).orderBy(F.desc(BATCH)))

@@ -7,6 +7,7 @@ from orderloom.operators.joins import null_safe_join
 from orderloom.plans.current_orders import best_versions, is_version, typed_versions
 from orderloom.schema import ORDER_KEY
 from orderloom.sources.workspace import scratch
+from orderloom.streaming.copies import first_sightings
 from orderloom.streaming.runner import StreamSettings
 from orderloom.streaming.tables import BatchTable, UpsertTable
 
@@ -14,6 +15,7 @@ _VERSION_KEY = (*ORDER_KEY, "updated_at", "status")
 
 
 def current_order_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table that ``start_current_orders`` keeps."""
     return UpsertTable(spark, path, ORDER_KEY)
 
 
@@ -46,4 +48,4 @@ def start_new_versions(
             loaded = null_safe_join(lines.select(*_VERSION_KEY), unseen, _VERSION_KEY, "left_semi").distinct()
             table.write(null_safe_join(unseen, loaded, _VERSION_KEY, "left_anti"), batch_id)
 
-    return settings.start(typed_versions(records).select(*_VERSION_KEY).dropDuplicates(), "append", write)
+    return settings.start(first_sightings(typed_versions(records).select(*_VERSION_KEY)), "append", write)

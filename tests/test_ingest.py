@@ -49,6 +49,13 @@ def test_a_large_file_is_split_over_tasks_without_changing_its_records(spark, tm
     assert_same_rows(found, enumerate(brute_force.split_export(content)[1], start=1))
 
 
+def test_balancing_spreads_one_files_records_over_tasks(spark):
+    one_file = texts(spark, {"huge.csv": "increment_id\n" + "1\n" * 20_000})
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        sizes = split_records(one_file, balance=True).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 20_000 and max(size for _, size in sizes) < 20_000 / 4
+
+
 def test_real_exports_are_read_like_the_csv_module_reads_them(spark, data_dir, tmp_path):
     files = fetch(data_dir, "FROM export_files")
     landing = write_files(tmp_path / "landing", {file["path"]: file["content"] for file in files})

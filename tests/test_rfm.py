@@ -111,6 +111,13 @@ def test_bisecting_segments_are_sound_and_load_again(spark, small_dir, scaled, s
     assert_same_rows(again.select(*ASSIGNMENT_COLUMNS), assigned)
 
 
+def test_bisecting_splits_customers_who_are_almost_alike(spark):
+    amounts = [0.0, 0.0, 0.1, 0.3, 0.7, 1000.0]
+    crowded = frame(spark, FEATURE_SCHEMA, [(JANUARY, "CZ", str(n), 1, 1, paid) for n, paid in enumerate(amounts)])
+    leaves = bisecting.train_hierarchy(crowded).transform(crowded).select("segment", "monetary").distinct().collect()
+    assert sorted(leaf.segment for leaf in leaves) == list(range(5))
+
+
 def test_fixed_start_equals_twenty_plain_passes(spark, small_dir, scaled):
     expected = []
     for country, rows in scaled.groupby("country"):
