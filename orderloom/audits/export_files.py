@@ -10,7 +10,7 @@ from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
 from orderloom.sources.exports import field_values, split_records
 from orderloom.sources.sinks import replace_table
 from orderloom.sources.tables import load_for_parsing, load_table
-from orderloom.sources.workspace import materialize, new_folder
+from orderloom.sources.workspace import materialize_counting, new_folder
 
 
 def compare_columns(files: DataFrame, shops: DataFrame) -> DataFrame:
@@ -55,9 +55,10 @@ def copies(files: DataFrame) -> DataFrame:
         F.sha2("content", 256).alias("digest"),
         F.octet_length("content").cast("bigint").alias("size_bytes"),
     )
+    digests, n_files = materialize_counting(digests, "digests")
     earliest = {"original": (F.min, F.struct("modified_at", "path"))}
     return (
-        with_group_values(materialize(digests, "digests"), ["digest", "country"], ["path"], earliest)
+        with_group_values(digests, ["digest", "country"], ["path"], earliest, n_files)
         .where("path != original.path")
         .selectExpr("path", "country", "original.path AS original_path", "size_bytes")
     )

@@ -17,26 +17,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes may be of any orderable type. Roots themselves are not listed.
     """
     edges = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    edges, changes = materialize_counting(edges.distinct(), "edges", F.lit(True))
-    while changes:
-        edges, changes = materialize_counting(_small_star(_large_star(edges)), "edges", F.col("moved"))
+    edges, n_edges = materialize_counting(edges.distinct(), "edges")
+    n_moved = n_edges
+    while n_moved:
+        stars = _small_star(_large_star(edges, n_edges), n_edges)
+        edges, n_moved = materialize_counting(stars, "edges", F.col("moved"))
     return edges.selectExpr("node", "other AS root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     return (
-        _with_least_neighbour(both_ways)
+        _with_least_neighbour(both_ways, n_edges)
         .where("other > node")
         .selectExpr("other AS node", "least(node, nearest) AS other", "nearest < node AS moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of these."""
     return (
-        _with_least_neighbour(edges)
+        _with_least_neighbour(edges, n_edges)
         .selectExpr(
             "if(other = nearest, node, other) AS node",
             "nearest AS other",
@@ -47,5 +49,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return with_group_values(edges, ["node"], ["other"], {"nearest": (F.min, "other")})
+def _with_least_neighbour(edges: DataFrame, n_edges: int) -> DataFrame:
+    return with_group_values(edges, ["node"], ["other"], {"nearest": (F.min, "other")}, largest_group=n_edges)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.schema import quoted
+from orderloom.session import min_heavy_rows, shuffle_partitions
 
 # An aggregate that can be applied again to its own partial results (F.sum, F.min or F.max), and its input.
 Mergeable = tuple[Callable[[Column | str], Column], Column | str]
@@ -13,11 +14,6 @@ Mergeable = tuple[Callable[[Column | str], Column], Column | str]
 _SALT = "_salt"
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks among which the session splits a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join (also semi or anti) on ``keys`` in which null matches null."""
     twins = {key: f"_right_{key}" for key in keys}
@@ -26,15 +22,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def with_group_values(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], values: Mapping[str, Mergeable]
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    values: Mapping[str, Mergeable],
+    largest_group: int | None = None,
 ) -> DataFrame:
-    """Give each row aggregates of its whole group, without gathering the group in one task.
+    """Give each row aggregates of its whole group, without gathering a large group in one task.
 
     Groups are salted by a hash of ``spread_by``. Each salt is aggregated, the few partial results
-    of a group are merged, and rows meet them again under their own salt. ``rows`` is read twice.
+    of a group are merged, and rows meet them again under their own salt. That reads ``rows`` twice,
+    so a plain window is used if the caller knows a bound on the ``largest_group`` and it is small.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_partitions(rows))))
+    spark, group = rows.sparkSession, Window.partitionBy(*keys)
+    if largest_group is not None and largest_group <= min_heavy_rows(spark):
+        return rows.withColumns({name: merge(value).over(group) for name, (merge, value) in values.items()})
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_partitions(spark))))
     partial = salted.groupBy(*keys, _SALT).agg(*[merge(value).alias(name) for name, (merge, value) in values.items()])
-    group = Window.partitionBy(*keys)
     merged = partial.withColumns({name: merge(name).over(group) for name, (merge, _) in values.items()})
     return null_safe_join(salted, merged, [*keys, _SALT]).drop(_SALT)

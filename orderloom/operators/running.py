@@ -13,13 +13,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import Mergeable, null_safe_join, shuffle_partitions
+from orderloom.operators.joins import Mergeable, null_safe_join
+from orderloom.session import min_heavy_rows, shuffle_partitions
 from orderloom.sources.workspace import materialize
 
-# Session setting: groups up to this many rows are never worth slicing.
-MIN_HEAVY_ROWS = "spark.orderloom.minHeavyGroupRows"
-_DEFAULT_MIN_HEAVY_ROWS = 50_000
-
 _SLICE = "_slice"
 _COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
@@ -30,8 +27,7 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     This counts the key columns once. With P shuffle partitions at most 2P groups can be that
     large, which bounds what is collected. A hash collision only slices a group needlessly.
     """
-    most = 2 * shuffle_partitions(rows)
-    floor = int(rows.sparkSession.conf.get(MIN_HEAVY_ROWS, str(_DEFAULT_MIN_HEAVY_ROWS)))
+    most, floor = 2 * shuffle_partitions(rows.sparkSession), min_heavy_rows(rows.sparkSession)
     group = F.xxhash64(*keys)
     largest = rows.groupBy(group).count().where(F.col("count") > floor).orderBy(F.desc("count")).take(most)
     all_rows = rows.count() if largest else 0
@@ -41,7 +37,7 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys``, from coarse to fine, and ordered by ``order`` (ascending, nulls first)."""
+    """Rows grouped by ``keys``, from coarse to fine, and ordered by ``order``: ascending, nulls first, no ties."""
 
     rows: DataFrame
     keys: Sequence[str]
@@ -51,7 +47,8 @@ class OrderedGroups:
         """Cut the groups for which ``heavy`` holds into ranges of about equal size."""
         if heavy is None:
             return self
-        ranges = self.rows.where(heavy).repartitionByRange(shuffle_partitions(self.rows), *self.keys, *self.order)
+        tasks = shuffle_partitions(self.rows.sparkSession)
+        ranges = self.rows.where(heavy).repartitionByRange(tasks, *self.keys, *self.order)
         # Range bounds differ from one evaluation to the next, so the slices are fixed by storing them.
         slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
         return replace(self, rows=self.rows.where(~heavy).unionByName(slices, allowMissingColumns=True))
@@ -65,11 +62,6 @@ class OrderedGroups:
         frame = self._within_slice().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
         return self._accumulate(values, frame, F.asc(_SLICE))
 
-    def strictly_preceding(self, **values: Mergeable) -> Self:
-        """Like ``preceding``, but ties don't count each other. The order must be one whole number."""
-        frame = self._within_slice().orderBy(*self.order).rangeBetween(Window.unboundedPreceding, -1)
-        return self._accumulate(values, frame, F.asc(_SLICE))
-
     def following(self, **values: Mergeable) -> Self:
         """Add aggregates over the rows after each row, null for a group's last row."""
         backwards = self._within_slice().orderBy(*map(F.desc, self.order))

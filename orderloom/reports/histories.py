@@ -20,28 +20,29 @@ def order_histories(lines: DataFrame, *columns: str) -> DataFrame:
     An order without a time or an address has null history columns and precedes nothing.
     """
     known = is_attributable()
-    orders = distinct_orders(lines, "customer_email", "created_at", "total_paid", *columns).withColumns(
-        {
-            "instant": F.expr("bigint(cast(created_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)) * 1000000)"),
-            "alone": F.when(~known, F.col("increment_id")),
-        }
-    )
+    orders = distinct_orders(lines, "customer_email", "created_at", "total_paid", *columns)
     heavy = heavy_groups(lines.where(is_filled("customer_email")), CUSTOMER_KEY)
     if heavy is not None:
         # Slicing reads heavy and ordinary customers separately, and each read would derive all orders anew.
         orders = materialize(orders, "orders")
-    history = (
-        OrderedGroups(orders, ["country", "alone", "customer_email"], ["instant"])
+    grouped = orders.withColumn("alone", F.when(~known, F.col("increment_id")))
+
+    # Simultaneous orders don't count each other: they all take the totals that precede the first of them.
+    totals_if_first = F.when(~F.col("latest").eqNullSafe(F.col("created_at")), F.struct("n", "paid", "latest"))
+    return (
+        OrderedGroups(grouped, ["country", "alone", "customer_email"], ["created_at", "increment_id"])
         .sliced(heavy)
-        .strictly_preceding(
-            n_previous_orders=(F.sum, F.lit(1)),
-            previous_paid=(F.sum, "total_paid"),
-            previous_created_at=(F.max, "created_at"),
-        )
+        .preceding(n=(F.sum, F.lit(1)), paid=(F.sum, "total_paid"), latest=(F.max, "created_at"))
+        .preceding(earlier_totals=(F.max, totals_if_first))
         .result()
+        .withColumn("totals", F.coalesce(totals_if_first, "earlier_totals"))
+        .select(
+            *orders.columns,
+            F.when(known, F.coalesce("totals.n", F.lit(0))).alias("n_previous_orders"),
+            F.when(known, F.coalesce("totals.paid", F.lit(0))).alias("previous_paid"),
+            F.col("totals.latest").alias("previous_created_at"),
+        )
     )
-    from_zero = {name: F.when(known, F.coalesce(name, F.lit(0))) for name in ("n_previous_orders", "previous_paid")}
-    return history.withColumns(from_zero).drop("instant", "alone")
 
 
 def conversions(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import with_group_values
 from orderloom.sources.tables import ORDER_LINES_SQL, order_lines
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize_counting
 
 
 def normal_address(name: str = "customer_email") -> Column:
@@ -19,12 +19,12 @@ def normal_address(name: str = "customer_email") -> Column:
 def identity_groups(lines: DataFrame) -> DataFrame:
     """Each shop's addresses with the least address, and the size, of the group they are linked into."""
     typed = lines.select("country", "customer_email", "customer_id").distinct()
-    uses = materialize(
+    uses, n_uses = materialize_counting(
         typed.select("country", normal_address().alias("address"), "customer_id").where("address != ''"), "addresses"
     )
     # An account's addresses are linked to its least one: a star connects them as well as all pairs would.
     accounts = uses.where("customer_id IS NOT NULL")
-    linked = with_group_values(accounts, ["customer_id", "country"], ["address"], {"hub": (F.min, "address")})
+    linked = with_group_values(accounts, ["customer_id", "country"], ["address"], {"hub": (F.min, "address")}, n_uses)
     edges = linked.selectExpr("struct(country, address) AS node", "struct(country, hub AS address) AS other")
     roots = connected_components(edges).selectExpr("node.*", "root.address AS root")
 
@@ -34,7 +34,8 @@ def identity_groups(lines: DataFrame) -> DataFrame:
         .join(roots, ["country", "address"], "left")
         .selectExpr("country", "address", "coalesce(root, address) AS group_address")
     )
-    return with_group_values(members, ["group_address", "country"], ["address"], {"group_size": (F.sum, F.lit(1))})
+    size = {"group_size": (F.sum, F.lit(1))}
+    return with_group_values(members, ["group_address", "country"], ["address"], size, n_uses)
 
 
 def shop_overlap(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Helpers around the caller's Spark session."""
+"""The caller's Spark session: the settings read from it, and running work in it."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -7,9 +7,30 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Groups up to this many rows are never worth splitting.
+MIN_HEAVY_ROWS = "spark.orderloom.minHeavyGroupRows"
+
+# Larger export files are read line by line by many tasks instead of whole by one.
+MAX_WHOLE_FILE_BYTES = "spark.orderloom.maxWholeFileBytes"
+
 _MAX_JOBS = 8
 
 
+def min_heavy_rows(spark: SparkSession) -> int:
+    """The number of rows up to which one task may handle a whole group."""
+    return int(spark.conf.get(MIN_HEAVY_ROWS, "50000"))
+
+
+def max_whole_file_bytes(spark: SparkSession) -> int:
+    """The size up to which one task may read a whole file."""
+    return int(spark.conf.get(MAX_WHOLE_FILE_BYTES, str(64 << 20)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """The results of ``job`` for all items, in order, so that small shops don't wait for large ones.
 

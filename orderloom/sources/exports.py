@@ -18,14 +18,11 @@ from orderloom.functions.values import constant_sql
 from orderloom.operators.bounded import collect_at_most
 from orderloom.operators.running import OrderedGroups
 from orderloom.schema import EXPORT_COLUMNS, quoted
+from orderloom.session import max_whole_file_bytes
 from orderloom.sources.filesystem import outermost, qualified
 from orderloom.sources.listing import fetch_contents
 from orderloom.sources.workspace import materialize
 
-# Session setting: larger files are read line by line by many tasks instead of whole by one.
-MAX_WHOLE_FILE_BYTES = "spark.orderloom.maxWholeFileBytes"
-_DEFAULT_MAX_WHOLE_FILE_BYTES = 64 << 20
-
 # A file source needs its paths as a list. This many large files make over 130 TB.
 _MAX_LARGE_FILES = 2_000_000
 _MAX_COLUMNS = 2000
@@ -34,11 +31,6 @@ _MAX_COLUMNS = 2000
 _RECORDS_PER_BUNDLE = 256
 
 
-def max_whole_file_bytes(spark: SparkSession) -> int:
-    """The size up to which one task reads a whole file."""
-    return int(spark.conf.get(MAX_WHOLE_FILE_BYTES, str(_DEFAULT_MAX_WHOLE_FILE_BYTES)))
-
-
 def read_texts(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
     """The texts of the given files and of all files below the given folders.
 

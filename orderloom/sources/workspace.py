@@ -46,11 +46,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, label))
 
 
-def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
-    """``materialize``, also counting on the way the rows that meet ``condition``."""
+def materialize_counting(rows: DataFrame, label: str, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, also counting on the way all rows or those that meet ``condition``."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(condition).alias("n")), label)
-    return stored, seen.get["n"]
+    count = F.count("*") if condition is None else F.count_if(condition)
+    return materialize(rows.observe(seen, count.alias("n")), label), seen.get["n"]
 
 
 @contextmanager

@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
-from orderloom.sources.exports import (
-    distinct_names,
-    locate,
-    max_whole_file_bytes,
-    split_records,
-    to_columns,
-    with_large_files,
-)
+from orderloom.session import max_whole_file_bytes
+from orderloom.sources.exports import distinct_names, locate, split_records, to_columns, with_large_files
 from orderloom.streaming.runner import StreamSettings
 from orderloom.streaming.tables import BatchTable, watch_files
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from orderloom.operators.running import MIN_HEAVY_ROWS
+from orderloom.session import MIN_HEAVY_ROWS
 from tests.building import roughen, setting
 
 

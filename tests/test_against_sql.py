@@ -70,11 +70,13 @@ SQL = {
     products.product_reorder_cycles: products.REORDER_CYCLES_SQL,
 }
 
-WITH_RUNNING_TOTALS = [
+WITH_HEAVY_GROUPS = [
     master_data.master_data,
     histories.distinct_previous_orders,
     completeness.order_number_gaps,
     products.product_revenue_classes,
+    identities.customer_identity_groups,
+    export_files.redelivered_files,
 ]
 
 
@@ -83,6 +85,6 @@ def test_job_matches_sql(spark, rough_dir, job):
     assert_matches_sql(job(spark, rough_dir), SQL[job], rough_dir)
 
 
-@pytest.mark.parametrize("job", WITH_RUNNING_TOTALS)
-def test_slicing_heavy_groups_changes_nothing(spark, rough_dir, slicing, job):
+@pytest.mark.parametrize("job", WITH_HEAVY_GROUPS)
+def test_splitting_heavy_groups_changes_nothing(spark, rough_dir, slicing, job):
     assert_matches_sql(job(spark, rough_dir), SQL[job], rough_dir)

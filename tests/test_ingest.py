@@ -10,8 +10,9 @@ from orderloom.audits import export_files
 from orderloom.audits.storage import take_inventory
 from orderloom.operators.realign import realign
 from orderloom.plans.ingest import ingest_files, ingest_to_master_data, load_new_files
+from orderloom.session import MAX_WHOLE_FILE_BYTES
 from orderloom.settings import STORE_URL
-from orderloom.sources.exports import MAX_WHOLE_FILE_BYTES, read_texts, split_records
+from orderloom.sources.exports import read_texts, split_records
 from orderloom.sources.listing import list_files
 from tests import brute_force
 from tests.building import at, frame, lines, setting, shops, texts, write_files

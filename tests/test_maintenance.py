@@ -6,11 +6,11 @@ from datetime import timedelta
 import pytest
 
 from orderloom.operators.columns import ColumnMismatch
-from orderloom.operators.running import MIN_HEAVY_ROWS
 from orderloom.plans import current_orders, order_lines, reload
 from orderloom.plans.status_history import status_periods
 from orderloom.plans.validation import validate_records
 from orderloom.schema import ORDER_LINE_TYPES
+from orderloom.session import MIN_HEAVY_ROWS
 from orderloom.settings import STORE_URL
 from orderloom.sources.tables import ORDER_LINES_SQL
 from tests import brute_force

@@ -14,8 +14,10 @@ from orderloom.operators.distributions import percentile, with_cumulative_counts
 from orderloom.operators.joins import with_group_values
 from orderloom.operators.running import OrderedGroups, heavy_groups
 from orderloom.operators.silhouette import with_silhouette
+from orderloom.reports.histories import order_histories
+from orderloom.session import MIN_HEAVY_ROWS
 from tests import brute_force
-from tests.building import frame
+from tests.building import frame, setting
 from tests.comparing import assert_same_rows
 
 XY = ("x", "y")
@@ -78,9 +80,18 @@ def test_sliced_running_totals_equal_a_plain_window(skewed, slicing):
 
 def test_ties_do_not_count_each_other_across_slices(skewed, slicing):
     earlier = Window.partitionBy("key").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
-    groups = OrderedGroups(skewed, ["key"], ["time"]).sliced(heavy_groups(skewed, ["key"]))
-    found = groups.strictly_preceding(total=(F.sum, "amount")).result()
-    assert_same_rows(found, skewed.select("*", F.sum("amount").over(earlier)))
+    orders = skewed.selectExpr(
+        "'CZ' AS country",
+        "id AS increment_id",
+        "key AS customer_email",
+        "make_timestamp_ntz(2022, 1, 1, 0, 0, time) AS created_at",
+        "amount AS total_paid",
+    )
+    paid = F.coalesce(F.sum("amount").over(earlier), F.lit(0))
+    history = F.count("*").over(earlier), paid, F.max("time").over(earlier)
+    expected = skewed.select("id", *[F.when(F.col("key").isNotNull(), value) for value in history])
+    columns = "increment_id", "n_previous_orders", "previous_paid", F.second("previous_created_at")
+    assert_same_rows(order_histories(orders).select(*columns), expected)
 
 
 def test_salted_group_values_equal_a_plain_window(skewed):
@@ -98,12 +109,14 @@ def test_percentiles_are_exact_across_bands(spark):
     assert list(found) == [sorted(values)[rank - 1] for rank in (10, 500, 990, 1000)]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
+@pytest.mark.parametrize("heavy_rows", [1, 1000])
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, heavy_rows):
     chain = random.Random(4).sample(range(100), 100)
     hub, cycle = [(250, n) for n in range(200, 300)], [(500, 501), (501, 502), (502, 500)]
     edges = [*pairwise(chain), *hub, *cycle, (9, 9), (900, 900)]
     expected = [*((n, 0) for n in range(1, 100)), *((n, 200) for n in range(201, 300)), (501, 500), (502, 500)]
-    assert_same_rows(connected_components(frame(spark, "node int, other int", edges * 2)), expected)
+    with setting(spark, MIN_HEAVY_ROWS, heavy_rows):
+        assert_same_rows(connected_components(frame(spark, "node int, other int", edges * 2)), expected)
 
 
 def test_components_without_edges(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.plans.master_data import master_rows
-from orderloom.sources.exports import MAX_WHOLE_FILE_BYTES
+from orderloom.session import MAX_WHOLE_FILE_BYTES
 from orderloom.streaming import item_rows, versions
 from orderloom.streaming.landing import start_file_ingest
 from orderloom.streaming.runner import StreamSettings
