@@ -14,8 +14,8 @@ from orderloom.plans.master_data import store_master_data
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
 from orderloom.settings import STORE_URL
 from orderloom.sources.exports import distinct_names, fetch_texts, read_texts, split_records, stored_columns, to_columns
+from orderloom.sources.fetching import fetch_headers
 from orderloom.sources.filesystem import as_path_list
-from orderloom.sources.listing import fetch_contents
 from orderloom.sources.sinks import append_rows, read_table, replace_table, require_apart, table_exists
 from orderloom.sources.workspace import materialize
 
@@ -31,7 +31,8 @@ def export_records(
     fields are realigned instead of losing their last fields.
     """
     records = split_records(texts, *keep, balance=True)
-    return to_columns(realign(records) if repair else records, stored_columns(texts, required), required, *keep)
+    columns = [name for name in stored_columns(texts, required) if name not in keep]
+    return to_columns(realign(records) if repair else records, columns, required, *keep)
 
 
 def ingest_files(
@@ -96,8 +97,7 @@ def load_new_files(
     listed = files.select("uri", "path", "country", "size_bytes")
     seen = materialize(listed.join(_earlier_outcomes(lines, target, store_url), "path", "left"), "files")
 
-    file_starts = fetch_contents(seen.where("outcome IS NULL"), first_line_only=True)
-    checked = materialize(_check_headers(file_starts, shops), "checked-files")
+    checked = materialize(_check_headers(seen.where("outcome IS NULL"), shops), "checked-files")
     replace_table(checked.where("outcome = 'held'").select("path", "country", "unknown_columns"), held_target)
 
     accepted = checked.where("outcome = 'loaded'").select("uri", "path", "size_bytes", "export_columns")
@@ -118,10 +118,11 @@ def _earlier_outcomes(lines: DataFrame, target: str, store_url: str) -> DataFram
     return known.groupBy("path").agg(F.expr("if(bool_or(in_lines), 'stored', 'loaded') AS outcome"))
 
 
-def _check_headers(file_starts: DataFrame, shops: DataFrame) -> DataFrame:
+def _check_headers(files: DataFrame, shops: DataFrame) -> DataFrame:
     """A file of a shop without settings has only unknown columns."""
     return (
-        file_starts.join(shops.select("country", "export_columns"), "country", "left")
+        fetch_headers(files)
+        .join(shops.select("country", "export_columns"), "country", "left")
         .withColumn("export_columns", F.coalesce("export_columns", F.array()))
         .withColumn("unknown_columns", unknown_columns())
         .withColumn("outcome", F.when(F.size("unknown_columns") > 0, "held").otherwise("loaded"))

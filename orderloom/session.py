@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 # Groups up to this many rows are never worth splitting.
 MIN_HEAVY_ROWS = "spark.orderloom.minHeavyGroupRows"
 
-# Larger export files are read line by line by many tasks instead of whole by one.
+# Larger export files are read in pieces by many tasks instead of whole by one.
 MAX_WHOLE_FILE_BYTES = "spark.orderloom.maxWholeFileBytes"
 
 _MAX_JOBS = 8

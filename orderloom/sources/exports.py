@@ -5,7 +5,6 @@ table that already holds file contents can enter at that point. Texts are split
 each record's fields are matched to columns by the names in its own file's header.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +15,12 @@ from orderloom.functions.paths import relative_to
 from orderloom.functions.payloads import json_style_copies
 from orderloom.functions.values import constant_sql
 from orderloom.operators.bounded import collect_at_most
-from orderloom.operators.running import OrderedGroups
 from orderloom.schema import EXPORT_COLUMNS, quoted
 from orderloom.session import max_whole_file_bytes
+from orderloom.sources.fetching import fetch_contents
 from orderloom.sources.filesystem import outermost, qualified
-from orderloom.sources.listing import fetch_contents
-from orderloom.sources.workspace import materialize
+from orderloom.sources.large_files import fetch_pieces
 
-# A file source needs its paths as a list. This many large files make over 130 TB.
-_MAX_LARGE_FILES = 2_000_000
 _MAX_COLUMNS = 2000
 
 # Neighbouring records are shuffled together, because together they compress better.
@@ -40,7 +36,8 @@ def read_texts(spark: SparkSession, paths: str | Sequence[str], root: str | None
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(outermost(spark, paths))
     is_large = F.col("_metadata.file_size") > max_whole_file_bytes(spark)
     small = files.where(~is_large).selectExpr("path AS uri", "cast(content AS string) AS content")
-    return locate(with_large_files(small, files.where(is_large).selectExpr("path AS uri")), root)
+    large = files.where(is_large).selectExpr("path AS uri", "length AS size_bytes")
+    return locate(with_large_files(small, large), root)
 
 
 def fetch_texts(files: DataFrame) -> DataFrame:
@@ -56,12 +53,12 @@ def locate(texts: DataFrame, root: str | None) -> DataFrame:
 
 
 def with_large_files(small_texts: DataFrame, large_files: DataFrame) -> DataFrame:
-    """Add texts for the files at ``large_files.uri``: one per record, each with its file's header."""
-    uris = [row.uri for row in collect_at_most(large_files.select("uri"), _MAX_LARGE_FILES, "large files in one load")]
-    if not uris:
+    """Add several texts for each of ``large_files`` (``uri``, ``size_bytes``), each with its file's header."""
+    if large_files.isEmpty():
         return small_texts
-    pieces = _texts_by_line(small_texts.sparkSession, uris).join(large_files, "uri")
-    return small_texts.withColumn("records_before", F.lit(0)).unionByName(pieces)
+    whole = small_texts.withColumn("records_before", F.lit(0))
+    pieces = fetch_pieces(large_files, block_bytes=max_whole_file_bytes(whole.sparkSession) // 4 + 1)
+    return whole.unionByName(pieces.select(*whole.columns))
 
 
 def split_records(texts: DataFrame, *keep: str, balance: bool = False) -> DataFrame:
@@ -124,43 +121,3 @@ def to_columns(records: DataFrame, columns: Sequence[str], required: Sequence[st
     """``field_values`` followed by the source file as ``filenm`` and the JSON-style copies of the nested text."""
     values = field_values(records, columns, required, "path AS _source_file", *keep)
     return values.withColumns({"filenm": F.col("_source_file"), **json_style_copies()}).drop("_source_file")
-
-
-def _texts_by_line(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """One text per record of the files, with the number of ``records_before`` it in its file."""
-    records = materialize(_join_lines(materialize(_read_lines(spark, uris), "lines")), "records")
-    headers = records.where("position = 0").selectExpr("uri", "text AS header")
-    return (
-        records.where("position > 0")
-        .join(headers, "uri")
-        .selectExpr("uri", r"concat(header, '\n', text, '\n') AS content", "position - 1 AS records_before")
-    )
-
-
-def _read_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """The files' lines, read in blocks by many tasks; ``block`` and ``line_id`` give their order."""
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", uri) for uri in uris]
-    return spark.read.text(literal_paths, lineSep="\n").select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Each record's ``text`` and ``position``. A line starts a record if an even number of quotes precedes it."""
-    line = F.col("line")
-    starts = F.coalesce("quotes_before", F.lit(0)) % 2 == 0
-    position = F.coalesce("starts_before", F.lit(0)) + starts.cast("int") - 1
-    in_file_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"]
-    return (
-        OrderedGroups(lines, ["uri"], ["block", "line_id"])
-        .sliced(F.lit(True))
-        .preceding(quotes_before=(F.sum, F.regexp_count(line, F.lit('"'))))
-        .where(~(starts & line.isin("", "\r")))
-        .preceding(starts_before=(F.sum, starts.cast("int")))
-        .result()
-        .groupBy("uri", position.alias("position"))
-        .agg(F.array_join(in_file_order, "\n").alias("text"))
-    )

@@ -1,9 +1,7 @@
-"""Listing and fetching files in tasks, so that no list of files is ever held in one place.
+"""Listing files in tasks, so that no list of files is ever held in one place.
 
-Spark's file sources index all files centrally, hide empty ones, and cannot take their input from a
-DataFrame. The tasks here reach storage through ``pyarrow.fs``: shared mounts, HDFS, S3, GCS and
-Azure, with the credentials of the executors' environment. Task functions are nested so that they
-travel by value and the executors need not have this package.
+Spark's file sources index all files centrally and hide empty ones. The tasks here reach storage as
+those in ``orderloom.sources.fetching`` do.
 """
 
 import os
@@ -12,22 +10,16 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.paths import relative_to
 from orderloom.operators.columns import union_by_name
+from orderloom.sources.fetching import new_resolver
 from orderloom.sources.filesystem import outermost, qualified
 from orderloom.sources.tables import constant_rows
 from orderloom.sources.workspace import materialize_counting
 
-# Hadoop's names for schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
-
-# What one task should read, and how many bytes the opening of a file is counted as.
-_TASK_BYTES = 256 << 20
-_OPENING_COST_BYTES = 64 << 10
-
 _ENTRY_SCHEMA = "uri string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 
 
@@ -54,48 +46,12 @@ def list_files(
     return union_by_name(found).select("uri", path, "size_bytes", "modified_at")
 
 
-def fetch_contents(files: DataFrame, first_line_only: bool = False, batch_bytes: int = 32 << 20) -> DataFrame:
-    """Add ``content``, the text of the file at each row's ``uri`` or just its start up to a line break."""
-    new_resolver = _resolver_factory()
-
-    def read(stream: pa.NativeFile) -> bytes:
-        if not first_line_only:
-            return stream.read()
-        data = b""
-        while b"\n" not in data.lstrip(b"\r\n") and (more := stream.read(4096)):
-            data += more
-        return data
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        resolve = new_resolver()
-        for batch in batches:
-            texts, size = [], 0
-            for done, uri in enumerate(batch["uri"].to_pylist(), start=1):
-                store, path = resolve(uri)
-                with store.open_input_stream(path, compression=None) as stream:
-                    texts.append(read(stream).decode(errors="replace"))
-                size += len(texts[-1])
-                if size >= batch_bytes or done == len(batch):
-                    yield batch.slice(done - len(texts), len(texts)).append_column("content", pa.array(texts))
-                    texts, size = [], 0
-
-    spread = files.repartition(_tasks_to_read(files, F.lit(0) if first_line_only else F.col("size_bytes")), "uri")
-    return spread.mapInArrow(fetch, f"{files.schema.toDDL()}, content string")
-
-
-def _tasks_to_read(files: DataFrame, read_bytes: Column) -> int:
-    """A listing is tiny beside the files it names, so tasks are sized by the files and not by its rows."""
-    n_files, cost = files.agg(F.count("*"), F.sum(read_bytes + _OPENING_COST_BYTES)).first()
-    busy_cores = min(n_files, files.sparkSession.sparkContext.defaultParallelism)
-    return max(busy_cores, (cost or 0) // _TASK_BYTES + 1)
-
-
 def _common_folder(folders: Sequence[str]) -> str:
     return os.path.commonprefix([f"{folder}/" for folder in folders]).rpartition("/")[0]
 
 
 def _walker(folders_per_task: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    new_resolver = _resolver_factory()
+    resolve = new_resolver()
     schema = pa.schema(
         {"uri": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
     )
@@ -104,7 +60,6 @@ def _walker(folders_per_task: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
         return pa.RecordBatch.from_pylist([dict(zip(schema.names, entry)) for entry in entries], schema)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        resolve = new_resolver()
         for batch in batches:
             queue = deque(batch["uri"].to_pylist())
             for _ in range(max(len(batch), folders_per_task)):
@@ -125,23 +80,3 @@ def _walker(folders_per_task: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 yield as_batch([(folder, True, None, None) for folder in queue])
 
     return walk
-
-
-def _resolver_factory() -> Callable[[], Callable[[str], tuple[fs.FileSystem, str]]]:
-    schemes = dict(_ARROW_SCHEMES)
-
-    def new_resolver() -> Callable[[str], tuple[fs.FileSystem, str]]:
-        """Map a Hadoop path to an Arrow file system and a path in it, connecting once per store."""
-        stores = {}
-
-        def resolve(uri: str) -> tuple[fs.FileSystem, str]:
-            scheme, _, rest = uri.partition(":")
-            authority, _, path = rest.removeprefix("//").partition("/")
-            if (scheme, authority) not in stores:
-                stores[scheme, authority] = fs.FileSystem.from_uri(f"{schemes.get(scheme, scheme)}://{authority}/")
-            store, base = stores[scheme, authority]
-            return store, f"{base.rstrip('/')}/{path}"
-
-        return resolve
-
-    return new_resolver

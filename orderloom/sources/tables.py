@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderloom.functions.values import constant_sql, text_sql
+from orderloom.functions.values import constant_sql, parse_as, text_sql
 from orderloom.operators.columns import tagged_union
 from orderloom.schema import ORDER_LINE_TYPES, TABLE_SCHEMAS, ddl
 from orderloom.session import map_concurrently
@@ -45,13 +45,22 @@ def read_shop_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str,
 
 
 def read_order_lines(spark: SparkSession, paths: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
-    """``country`` and ``columns`` of each shop's table; a filter on the country skips whole tables."""
+    """``country`` and ``columns`` of each shop's table; a filter on the country skips whole tables.
+
+    A column that is typed in one table and still text in another is read strictly there.
+    """
     tables = read_shop_tables(spark, paths)
     schemas = {table.schema for table in tables.values()}
-    are_separate = len(outermost(spark, list(paths.values()))) == len(paths)
-    if len(schemas) == 1 and are_separate and all(Store(spark, path).is_unpartitioned(path) for path in paths.values()):
+    if len(schemas) == 1 and _are_plain_and_separate(spark, list(paths.values())):
         return _in_one_scan(spark, paths, schemas.pop()).selectExpr("country", *columns)
-    return tagged_union({country: table.selectExpr(*columns) for country, table in tables.items()})
+
+    typed = {name for table in tables.values() for name, kind in table.dtypes if kind != "string" and name in columns}
+
+    def aligned(table: DataFrame) -> DataFrame:
+        untyped = [name for name, kind in table.dtypes if kind == "string" and name in typed]
+        return table.withColumns({name: parse_as(name, ORDER_LINE_TYPES[name]) for name in untyped}).select(*columns)
+
+    return tagged_union({country: aligned(table) for country, table in tables.items()})
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +75,12 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     return spark.sql(f"SELECT inline({constant_sql(records, f'array<{struct.simpleString()}>')})")
 
 
+def _are_plain_and_separate(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """True if one scan can read all these tables and tell from a file's path which of them it is in."""
+    are_separate = len(outermost(spark, paths)) == len(paths)
+    return are_separate and all(Store(spark, path).is_unpartitioned(path) for path in paths)
+
+
 def _in_one_scan(spark: SparkSession, paths: Mapping[str, str], schema: StructType | str) -> DataFrame:
     """Unlike a union, one scan is compiled together with the aggregation after it, so no row is copied between."""
     file = "_metadata.file_path"

@@ -33,20 +33,20 @@ def start_file_ingest(
     files = watch_files(spark, _BINARY_FILES, files_per_batch).format("binaryFile").load(landing)
     is_large = F.col("length") > max_whole_file_bytes(spark)
     small = files.where(~is_large).selectExpr("path AS uri", "cast(content AS string) AS content")
-    arrivals = small.unionByName(files.where(is_large).selectExpr("path AS uri"), allowMissingColumns=True)
+    large = files.where(is_large).selectExpr("path AS uri", "length AS size_bytes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch is used twice, and without the cache its files would be read twice.
         batch.persist(StorageLevel.DISK_ONLY)
         try:
-            large = batch.where("content IS NULL").select("uri")
-            texts = locate(with_large_files(batch.where("content IS NOT NULL"), large), landing)
+            unread = batch.where("content IS NULL").drop("content")
+            texts = locate(with_large_files(batch.where("content IS NOT NULL"), unread), landing)
             records = split_records(texts, balance=True).withColumn("other_columns", _other_columns(columns))
             table.write(to_columns(records, columns, required, "other_columns"), batch_id)
         finally:
             batch.unpersist()
 
-    return settings.start(arrivals, "append", write)
+    return settings.start(small.unionByName(large, allowMissingColumns=True), "append", write)
 
 
 def _other_columns(columns: Sequence[str]) -> Column:

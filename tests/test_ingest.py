@@ -42,11 +42,14 @@ def test_files_are_merged_by_column_name(spark, tmp_path, whole_file_bytes):
     assert_same_rows(stored.select("increment_id", "`gift.wrap`").where("`gift.wrap` IS NOT NULL"), [("5", "yes")])
 
 
-def test_a_large_file_is_split_over_tasks_without_changing_its_records(spark, tmp_path):
-    content = "increment_id~customer_note\r\n" + "".join(f'{n}~"a\n\n""b""~{n}\nc"\r\n\r\n' for n in range(1, 301))
+@pytest.mark.parametrize("whole_file_bytes", [1, 7, 100])
+def test_a_large_file_is_split_over_tasks_without_changing_its_records(spark, tmp_path, whole_file_bytes):
+    content = "increment_id~customer_note\r\n" + "".join(f'{n}~"a\n\n""b""~{n}\nž"\r\n\r\n' for n in range(1, 301))
     landing = write_files(tmp_path, {"large.csv": content})
-    with setting(spark, MAX_WHOLE_FILE_BYTES, 100), setting(spark, "spark.sql.files.maxPartitionBytes", 700):
-        found = split_records(read_texts(spark, landing)).select("record_no", "fields")
+    with setting(spark, MAX_WHOLE_FILE_BYTES, whole_file_bytes):
+        pieces = read_texts(spark, landing)
+    assert pieces.select(F.spark_partition_id()).distinct().count() > 1
+    found = split_records(pieces).select("record_no", "fields")
     assert_same_rows(found, enumerate(brute_force.split_export(content)[1], start=1))
 
 
@@ -77,7 +80,7 @@ def test_an_empty_file_list_is_refused(spark, tmp_path):
 
 
 def test_landing_folder_to_master_data(spark, tmp_path):
-    contents = {"a.csv": "increment_id~total_paid\n1~10\n1~n/a\n1~20\n", "b.csv": "total_paid~increment_id\n5~1\n"}
+    contents = {"a.csv": "increment_id~total_paid\n1~10\n1~n/a\n1~20\n", "b.csv": "total_paid~country\n5~Mars\n"}
     landing = write_files(tmp_path / "landing", contents)
     owners = frame(spark, "path string, country string", [("a.csv", "CZ"), ("b.csv", "SK")])
     targets = str(tmp_path / "records"), str(tmp_path / "master")
@@ -88,7 +91,8 @@ def test_landing_folder_to_master_data(spark, tmp_path):
         ingest_to_master_data(spark, landing, owners.where("country = 'CZ'"), *targets)
 
 
-def test_new_files_are_loaded_once_even_after_a_stop(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 15])
+def test_new_files_are_loaded_once_even_after_a_stop(spark, tmp_path, whole_file_bytes):
     contents = {
         "old.csv": "increment_id\n1\n",
         "new.csv": "INCREMENT_ID\n2\n2\n3\n",
@@ -101,7 +105,8 @@ def test_new_files_are_loaded_once_even_after_a_stop(spark, tmp_path):
     def load():
         files = list_files(spark, str(landing)).withColumn("country", F.lit("CZ"))
         loaded = lines(spark, {"filenm": f"{STORE_URL}old.csv"}, {"filenm": "new.csv"})
-        return load_new_files(files, shops(spark, {}), loaded, target, held).drop("country")
+        with setting(spark, MAX_WHOLE_FILE_BYTES, whole_file_bytes):
+            return load_new_files(files, shops(spark, {}), loaded, target, held).drop("country")
 
     report = [("old.csv", "stored", 0, 0), ("new.csv", "loaded", 3, 2), ("held.csv", "held", 0, 0)]
     report.append(("empty.csv", "loaded", 0, 0))

@@ -60,6 +60,14 @@ def test_sources_may_differ_in_columns_and_layout(spark, tmp_path):
         assert_same_rows(stored.select("country", "status"), [("CZ", "paid"), ("SK", "paid")])
 
 
+def test_one_shops_table_may_still_be_text(spark, tmp_path):
+    sources = stored_sources(tmp_path / "typed", lines(spark, {"customer_id": 7, "total_paid": 1.5}))
+    text = records(spark, {"country": "SK", "customer_id": "", "total_paid": "2"})
+    sources |= stored_sources(tmp_path / "text", text)
+    stored = master.build_master_data(spark, sources, str(tmp_path / "master"))
+    assert_same_rows(stored.select("country", "customer_id", "total_paid"), [("CZ", 7, 1.5), ("SK", None, 2.0)])
+
+
 def test_a_source_cannot_be_the_target(spark, tmp_path):
     sources = stored_sources(tmp_path / "in", lines(spark, {}))
     with pytest.raises(ValueError, match="overlaps"):
