@@ -1,12 +1,13 @@
 """Whether blobs have been refreshed recently enough."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import SECONDS_PER_HOUR, moment, seconds_between
 from orderloom.settings import EXTRACTED_AT
+from orderloom.sources.listing import describe_files
 from orderloom.sources.tables import load_table
 
 
@@ -20,6 +21,11 @@ def check_freshness(checks: DataFrame, blobs: DataFrame, now: datetime) -> DataF
     )
 
 
+def check_store(checks: DataFrame, store: str, now: datetime | None = None) -> DataFrame:
+    """``check_freshness`` against the real files below the folder ``store``, by default at the present time in UTC."""
+    return check_freshness(checks, describe_files(checks, store), now or datetime.now(UTC).replace(tzinfo=None))
+
+
 def stale_files(spark: SparkSession, data_dir: str, now: datetime = EXTRACTED_AT) -> DataFrame:
     """Answer a data folder's freshness checks."""
     checks, blobs = (load_table(spark, data_dir, name) for name in ("freshness_checks", "blob_listing"))

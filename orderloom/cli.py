@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.audits.deliveries import shop_files
+from orderloom.audits.freshness import check_store
 from orderloom.audits.storage import take_inventory
 from orderloom.catalog import JOBS
 from orderloom.plans.ingest import ingest_files, load_new_files
@@ -18,7 +19,7 @@ from orderloom.plans.sql_jobs import EtlJob, TransformLoadJob
 from orderloom.schema import REQUIRED_EXPORT_COLUMNS
 from orderloom.sources.listing import list_files
 from orderloom.sources.sinks import read_table, replace_table, require_apart
-from orderloom.sources.tables import load_table, order_lines
+from orderloom.sources.tables import constant_rows, load_table, order_lines
 from orderloom.sources.workspace import clear_workspace
 from orderloom.streaming import item_rows
 from orderloom.streaming.landing import start_file_ingest
@@ -68,7 +69,7 @@ def _ingest(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _load_new(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Append the files in the shops' raw folders that are not stored yet."""
     shops, lines = load_table(spark, arguments.data_dir, "shops"), order_lines(spark, arguments.data_dir)
-    files = shop_files(list_files(spark, arguments.landing), shops)
+    files = shop_files(list_files(spark, arguments.landing), shops).dropDuplicates(["path"])
     return load_new_files(files, shops, lines, arguments.target, arguments.held)
 
 
@@ -77,6 +78,12 @@ def _inventory(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return take_inventory(spark, arguments.folders, arguments.target, arguments.root)
 
 
+def _stale(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Tell whether files are missing or older than allowed."""
+    checks = [(path, arguments.max_age_hours) for path in arguments.paths]
+    return check_store(constant_rows(spark, checks, "path string, max_age_hours double"), arguments.store)
+
+
 def _master_data(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Build the order master data, or rebuild some of its countries."""
     sources = dict(arguments.sources)
@@ -152,6 +159,11 @@ def _parser() -> ArgumentParser:
     inventory.add_argument("folders", nargs="+")
     inventory.add_argument("--root", help="folder to which the listed paths are relative")
 
+    stale = add("stale", _stale, writes=False)
+    stale.add_argument("store", help="folder to which the paths are relative")
+    stale.add_argument("paths", nargs="+")
+    stale.add_argument("--max-age-hours", type=float, default=24.0)
+
     master = add("master-data", _master_data)
     master.add_argument("sources", nargs="+", type=_country_and_path, metavar="COUNTRY=PATH")
     master.add_argument("--only", nargs="+", metavar="COUNTRY", help="rebuild these and keep the others")

@@ -1,26 +1,47 @@
 """Each shop's calendar from its first day of trade."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.values import text_sql
 from orderloom.settings import EXTRACTED_AT
 from orderloom.sources.tables import load_table
 
-# Which days belong to a calendar of each frequency.
+_WEEKDAYS = ("MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN")
+
+# For each frequency, SQL that picks its dates from the array ``days``.
 FREQUENCIES = {
-    "day": "true",
-    "business_day": "weekday(day) < 5",
-    "week": "weekday(day) = 6",
-    "month_start": "dayofmonth(day) = 1",
-    "month_end": "day = last_day(day)",
-    "quarter_start": "day = trunc(day, 'quarter')",
-    "quarter_end": "day + 1 = trunc(day + 1, 'quarter')",
-    "year_start": "dayofyear(day) = 1",
-    "year_end": "dayofyear(day + 1) = 1",
+    "hour": "sequence(array_min(days)::timestamp_ntz, array_max(days)::timestamp_ntz, INTERVAL 1 HOUR)",
+    "day": "days",
+    "business_day": "filter(days, day -> weekday(day) < 5)",
+    "week": "filter(days, day -> weekday(day) = 6)",
+    **{f"W-{name}": f"filter(days, day -> weekday(day) = {number})" for number, name in enumerate(_WEEKDAYS)},
+    "month_start": "filter(days, day -> dayofmonth(day) = 1)",
+    "month_end": "filter(days, day -> day = last_day(day))",
+    "quarter_start": "filter(days, day -> day = trunc(day, 'quarter'))",
+    "quarter_end": "filter(days, day -> day + 1 = trunc(day + 1, 'quarter'))",
+    "year_start": "filter(days, day -> dayofyear(day) = 1)",
+    "year_end": "filter(days, day -> dayofyear(day + 1) = 1)",
+}
+
+# The names that pandas has, or used to have, for these.
+_ALIASES = {
+    **dict.fromkeys(("h", "H"), "hour"),
+    "D": "day",
+    "B": "business_day",
+    "W": "week",
+    "MS": "month_start",
+    **dict.fromkeys(("ME", "M"), "month_end"),
+    "QS": "quarter_start",
+    **dict.fromkeys(("QE", "Q"), "quarter_end"),
+    **dict.fromkeys(("YS", "AS"), "year_start"),
+    **dict.fromkeys(("YE", "Y", "A"), "year_end"),
 }
+
 USUAL_FREQUENCIES = ("day", "week", "month_start", "month_end")
 
 
@@ -33,16 +54,17 @@ def trading_days(end: date | None = None) -> Column:
 def shop_calendars(
     shops: DataFrame, frequencies: Sequence[str] = USUAL_FREQUENCIES, end: date | None = None, ascending: bool = False
 ) -> DataFrame:
-    """One row per shop, frequency and date up to ``end``; ``position`` counts from the latest unless ``ascending``."""
-    unknown = sorted(set(frequencies) - set(FREQUENCIES))
-    if unknown:
-        raise ValueError(f"unknown frequencies {unknown}; choose from {list(FREQUENCIES)}")
-    chosen = ", ".join(f"'{name}', filter(days, day -> {FREQUENCIES[name]})" for name in dict.fromkeys(frequencies))
+    """One row per shop, frequency and date up to ``end``; ``position`` counts from the latest unless ``ascending``.
+
+    A frequency is one of ``FREQUENCIES`` or its pandas alias. A number before it, as in '2W', takes
+    every n-th date from the first.
+    """
+    chosen = ", ".join(f"{text_sql(name)}, {_dates_sql(name)}" for name in dict.fromkeys(frequencies))
     return (
-        shops.select("country", F.sort_array(trading_days(end), asc=ascending).alias("days"))
+        shops.select("country", trading_days(end).alias("days"))
         .selectExpr("country", f"explode(map({chosen})) AS (freq, dates)")
-        .selectExpr("country", "freq", "posexplode(dates) AS (position, day)")
-        .selectExpr("country", "freq", "cast(day AS timestamp_ntz) AS created_dt", "position")
+        .select("country", "freq", F.posexplode(F.sort_array("dates", ascending)).alias("position", "created_dt"))
+        .select("country", "freq", "created_dt", "position")
     )
 
 
@@ -51,6 +73,15 @@ def country_calendar(spark: SparkSession, data_dir: str, end: date = EXTRACTED_A
     return shop_calendars(load_table(spark, data_dir, "shops"), end=end)
 
 
+def _dates_sql(frequency: str) -> str:
+    step, unit = re.match(r"([1-9]\d*)?(.*)", frequency).groups()
+    name = _ALIASES.get(unit, unit)
+    if name not in FREQUENCIES:
+        raise ValueError(f"unknown frequency {frequency}; choose from {list(FREQUENCIES)}")
+    dates = f"cast({FREQUENCIES[name]} AS array<timestamp_ntz>)"
+    return f"filter({dates}, (moment, index) -> index % {step} = 0)" if step else dates
+
+
 # The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 COUNTRY_CALENDAR_SQL = f"""

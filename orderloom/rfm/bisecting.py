@@ -27,7 +27,7 @@ def train_hierarchy(training: DataFrame, segments: int = SEGMENTS, seed: int = S
     and from the points themselves only if the cells are too few. The model consists of stock stages
     only, so ``PipelineModel.load`` restores it without this package.
     """
-    scaling = Scaling.fit(training)
+    scaling = Scaling.fit(training).require_ranges()
     scale = SQLTransformer(statement=scaling.query_sql("__THIS__"))
     assemble = VectorAssembler(inputCols=list(SCALED), outputCol="point")
     splitter = BisectingKMeans(

@@ -5,6 +5,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.audits.deliveries import unloaded_files
 from orderloom.audits.export_files import copies
@@ -18,7 +19,7 @@ from orderloom.plans.order_lines import typed_lines
 from orderloom.plans.resumable import Step, run_steps
 from orderloom.rfm.drift import feature_drift
 from orderloom.rfm.evaluation import best_pairing
-from orderloom.rfm.features import FEATURES, FEATURE_KEY, customer_features, on_dates, store_by_snapshot
+from orderloom.rfm.features import FEATURES, FEATURE_KEY, FEATURE_SCHEMA, customer_features, on_dates, store_by_snapshot
 from orderloom.rfm.segmentation import SEED, SEGMENTS, Segmentation, train_segmentation
 from orderloom.schema import EXPORT_COLUMNS
 from orderloom.settings import EXTRACTED_AT, STORE_URL
@@ -68,8 +69,8 @@ class MonthlyRun:
 
     def published(self) -> DataFrame:
         """This month's customers with their features and segment."""
-        segments = read_table(self._spark, self._path("segments")).where(on_dates([self.month]))
-        return segments.select(*FEATURE_KEY, *FEATURES, "segment", "trained_on")
+        schema = StructType.fromDDL(f"{FEATURE_SCHEMA}, segment int, trained_on date")
+        return read_table(self._spark, self._path("segments"), schema).where(on_dates([self.month]))
 
     def admit_files(self) -> None:
         """Record the verdict on each unloaded file that arrived before the month: 'copy', 'held' or 'loaded'."""
@@ -111,7 +112,7 @@ class MonthlyRun:
 
     def choose_model(self) -> None:
         """Keep the latest model while it fits; else retrain, keeping segment numbers where possible."""
-        features = read_table(self._spark, self._path("features"))
+        features = self._features()
         earlier = self._latest_model()
         if earlier and self._still_fits(earlier, features):
             model = earlier
@@ -124,7 +125,7 @@ class MonthlyRun:
     def publish(self) -> None:
         """Store this month's segments beside those of earlier months."""
         model = Segmentation.load(self._spark, self._monthly("models"))
-        customers = read_table(self._spark, self._path("features")).where(on_dates([self.month]))
+        customers = self._features().where(on_dates([self.month]))
         trained_on = F.lit(max(model.train_dates)).alias("trained_on")
         segments = model.assign(customers).select(*FEATURE_KEY, *FEATURES, "segment", trained_on)
         store_by_snapshot(segments, self._path("segments"), [self.month])
@@ -153,6 +154,9 @@ class MonthlyRun:
     def _all_lines(self) -> DataFrame:
         return self.lines.unionByName(self._loaded_lines())
 
+    def _features(self) -> DataFrame:
+        return read_table(self._spark, self._path("features"), StructType.fromDDL(FEATURE_SCHEMA))
+
     def _latest_model(self) -> Segmentation | None:
         folder = self._path("models")
         months = [name for name in Store(self._spark, folder).children(folder) if name != HISTORY]

@@ -31,7 +31,7 @@ def train_repurchase_model(outcomes: DataFrame, path: str) -> PipelineModel:
     The loaded model has no training summary, which would drag the whole session into every scoring task.
     """
     stages = [
-        SQLTransformer(statement=Scaling.fit(outcomes).query_sql(f"({_PREDICTORS})")),
+        SQLTransformer(statement=Scaling.fit(outcomes).require_ranges().query_sql(f"({_PREDICTORS})")),
         VectorAssembler(inputCols=["log_recency", "log_frequency", "monetary_scaled"], outputCol="predictors"),
         LogisticRegression(featuresCol="predictors", labelCol="bought", regParam=0.001),
     ]

@@ -48,6 +48,12 @@ class Scaling:
         """Store the ranges, so that later snapshots can be scaled without refitting."""
         write_document(spark, path, asdict(self))
 
+    def require_ranges(self) -> Self:
+        """The scaling itself, or a clear error for a model that cannot be trained on nothing."""
+        if not self.ranges:
+            raise ValueError("there are no customers at the training dates")
+        return self
+
     def apply(self, features: DataFrame) -> DataFrame:
         """Add the scaled columns, unclipped and 0.5 for a constant feature. Unknown countries are left out."""
         ranged = features.where(self.known_sql()).selectExpr("*", self._ranges_sql())

@@ -6,7 +6,7 @@ those in ``orderloom.sources.fetching`` do.
 
 import os
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,7 +20,9 @@ from orderloom.sources.filesystem import outermost, qualified
 from orderloom.sources.tables import constant_rows
 from orderloom.sources.workspace import materialize_counting
 
-_ENTRY_SCHEMA = "uri string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
+# What tasks report: files, and with no size, folders that are still to be visited.
+_ENTRY_SCHEMA = "uri string, size_bytes bigint, modified_at timestamp_ntz"
+_ENTRIES = pa.schema({"uri": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")})
 
 
 def list_files(
@@ -35,29 +37,45 @@ def list_files(
     starts = outermost(spark, folders)
     root = qualified(spark, root) if root else _common_folder(starts)
     pending = constant_rows(spark, [(start,) for start in starts], "uri string")
-    waiting, found = len(starts), []
+    waiting, found, is_folder = len(starts), [], F.col("size_bytes").isNull()
     while waiting:
         tasks = min(waiting, 4 * spark.sparkContext.defaultParallelism)
-        walked = pending.repartition(tasks, "uri").mapInArrow(_walker(folders_per_task), _ENTRY_SCHEMA)
-        entries, waiting = materialize_counting(walked, "listing", F.col("is_folder"))
-        found.append(entries.where("NOT is_folder"))
-        pending = entries.where("is_folder").select("uri")
-    path = relative_to(F.col("uri"), root).alias("path")
-    return union_by_name(found).select("uri", path, "size_bytes", "modified_at")
+        walked = _walk(pending.repartition(tasks, "uri"), folders_per_task)
+        entries, waiting = materialize_counting(walked, "listing", is_folder)
+        found.append(entries.where(~is_folder))
+        pending = entries.where(is_folder).select("uri")
+    return _as_listing(union_by_name(found), root)
+
+
+def describe_files(paths: DataFrame, root: str) -> DataFrame:
+    """``list_files`` for only those files below ``root`` that ``paths.path`` names. No folder is listed."""
+    spark, resolve = paths.sparkSession, new_resolver()
+    root = qualified(spark, root)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = []
+            for uri in batch["uri"].to_pylist():
+                store, path = resolve(uri)
+                if (info := store.get_file_info(path)).is_file:
+                    files.append({"uri": uri, "size_bytes": info.size, "modified_at": info.mtime_ns // 1000})
+            yield pa.RecordBatch.from_pylist(files, _ENTRIES)
+
+    uris = paths.select(F.concat(F.lit(f"{root}/"), "path").alias("uri")).distinct()
+    spread = uris.repartition(spark.sparkContext.defaultParallelism, "uri")
+    return _as_listing(spread.mapInArrow(describe, _ENTRY_SCHEMA), root)
+
+
+def _as_listing(entries: DataFrame, root: str) -> DataFrame:
+    return entries.select("uri", relative_to(F.col("uri"), root).alias("path"), "size_bytes", "modified_at")
 
 
 def _common_folder(folders: Sequence[str]) -> str:
     return os.path.commonprefix([f"{folder}/" for folder in folders]).rpartition("/")[0]
 
 
-def _walker(folders_per_task: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _walk(folders: DataFrame, folders_per_task: int) -> DataFrame:
     resolve = new_resolver()
-    schema = pa.schema(
-        {"uri": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
-    )
-
-    def as_batch(entries: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([dict(zip(schema.names, entry)) for entry in entries], schema)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,18 +83,15 @@ def _walker(folders_per_task: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
             for _ in range(max(len(batch), folders_per_task)):
                 if not queue:
                     break
-                folder = queue.popleft()
+                folder, files = queue.popleft(), []
                 store, path = resolve(folder)
-                files = []
                 for info in store.get_file_info(fs.FileSelector(path)):
-                    name = info.base_name
+                    uri = f"{folder}/{info.base_name}"
                     if info.type == fs.FileType.Directory:
-                        queue.append(f"{folder}/{name}")
-                    elif not (name.startswith(".") and name.endswith(".crc")):
-                        files.append((f"{folder}/{name}", False, info.size, info.mtime_ns // 1000))
-                if files:
-                    yield as_batch(files)
-            if queue:
-                yield as_batch([(folder, True, None, None) for folder in queue])
-
-    return walk
+                        queue.append(uri)
+                    elif not (info.base_name.startswith(".") and info.extension == "crc"):
+                        files.append({"uri": uri, "size_bytes": info.size, "modified_at": info.mtime_ns // 1000})
+                yield pa.RecordBatch.from_pylist(files, _ENTRIES)
+            yield pa.RecordBatch.from_pylist([{"uri": folder} for folder in queue], _ENTRIES)
+
+    return folders.mapInArrow(walk, _ENTRY_SCHEMA)

@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderloom.schema import EXPORT_COLUMNS, ORDER_LINE_TYPES, ddl
+from orderloom.schema import EXPORT_COLUMNS, ORDER_LINE_TYPES, TABLE_SCHEMAS, ddl
 from orderloom.settings import COUNTRIES
 from tests.comparing import connect
 
 LINE_SCHEMA = f"country string, {ddl(ORDER_LINE_TYPES)}"
 RECORD_SCHEMA = ddl(dict.fromkeys([*EXPORT_COLUMNS, "country", "filenm"], "string"))
-BLOB_SCHEMA = "path string, modified_at timestamp_ntz, size_bytes bigint"
-FEATURE_SCHEMA = """snapshot_date date, country string, customer_email string,
-                    recency_days int, frequency bigint, monetary double"""
+BLOB_SCHEMA = TABLE_SCHEMAS["blob_listing"]
 
 at = datetime.fromisoformat
 
@@ -67,7 +65,7 @@ def shops(spark: SparkSession, *rows: Mapping) -> DataFrame:
 
 def texts(spark: SparkSession, contents: Mapping[str, str]) -> DataFrame:
     rows = [(path, "CZ", at("2023-01-01"), content) for path, content in contents.items()]
-    return frame(spark, "path string, country string, modified_at timestamp_ntz, content string", rows)
+    return frame(spark, TABLE_SCHEMAS["export_files"], rows)
 
 
 def write_files(folder: Path, contents: Mapping[str, str]) -> str:

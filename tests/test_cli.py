@@ -41,6 +41,11 @@ def test_a_landing_folder_can_be_listed_loaded_and_watched(spark, small_dir, tmp
     assert_same_rows(spark.read.parquet(f"{tmp_path}/watched").select("increment_id"), [("1",), ("2",)])
 
 
+def test_a_file_just_written_is_not_stale(spark, tmp_path, capsys):
+    main(["stale", write_files(tmp_path, {"report/_SUCCESS": ""}), "report/_SUCCESS"])
+    assert "false|" in capsys.readouterr().out
+
+
 def test_a_table_can_follow_the_item_rows(spark, tmp_path):
     lines(spark, {}, {}).drop("country").write.parquet(f"{tmp_path}/sk")
     folders = ["--target", f"{tmp_path}/daily", "--checkpoint", f"{tmp_path}/progress"]

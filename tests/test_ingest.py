@@ -1,12 +1,14 @@
 """Reading export files. The files written here, broken ones included, are made up for the tests."""
 
 import os
+import random
 from datetime import UTC
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.audits import export_files
+from orderloom.audits.freshness import check_store
 from orderloom.audits.storage import take_inventory
 from orderloom.operators.realign import realign
 from orderloom.plans.ingest import ingest_files, ingest_to_master_data, load_new_files
@@ -53,6 +55,25 @@ def test_a_large_file_is_split_over_tasks_without_changing_its_records(spark, tm
     assert_same_rows(found, enumerate(brute_force.split_export(content)[1], start=1))
 
 
+def test_random_files_survive_being_cut_anywhere(spark, tmp_path):
+    choose = random.Random(9)
+
+    def field():
+        value = "".join(choose.choices('a~"\nž', k=choose.randrange(6)))
+        return value if value.isalpha() else '"' + value.replace('"', '""') + '"'
+
+    def content():
+        rows = ["a~b", *(f"{field()}~{field()}" for _ in range(choose.randrange(6)))]
+        return "".join(row + choose.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]) for row in rows)
+
+    contents = {str(n): choose.choice(["", "\n"]) + content() + choose.choice(["", "x~y"]) for n in range(30)}
+    with setting(spark, MAX_WHOLE_FILE_BYTES, 9):
+        found = split_records(read_texts(spark, write_files(tmp_path, contents), str(tmp_path)))
+    rows = {path: brute_force.split_export(text)[1] for path, text in contents.items()}
+    expected = [(path, number, row) for path in rows for number, row in enumerate(rows[path], start=1)]
+    assert_same_rows(found.select("path", "record_no", "fields"), expected)
+
+
 def test_balancing_spreads_one_files_records_over_tasks(spark):
     one_file = texts(spark, {"huge.csv": "increment_id\n" + "1\n" * 20_000})
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
@@ -137,6 +158,14 @@ def test_inventory_cuts_times_to_seconds_before_choosing_the_newest(spark, tmp_p
     assert spark.read.parquet(str(tmp_path / "inventory")).count() == 3
 
 
+def test_freshness_is_read_from_the_files_themselves(spark, tmp_path):
+    store = write_files(tmp_path, {"a/new (1)": "", "a/old": "x"})
+    os.utime(f"{store}/a/old", (0, 0))
+    asked = {"a/new (1)": False, "a/old": True, "a/missing": True, "a": True, "a/old/below": True}
+    checks = frame(spark, "path string, max_age_hours int", [(path, 1) for path in asked] * 2)
+    assert_same_rows(check_store(checks, store).select("path", "is_stale"), [*asked.items()] * 2)
+
+
 def test_malformed_records_are_found_and_quarantined(spark, data_dir, tmp_path):
     files = {file["path"]: file["content"] for file in fetch(data_dir, "FROM export_files")}
     expected = []

@@ -29,6 +29,7 @@ PANDAS_FREQUENCIES = {
     "quarter_end": "QE",
     "year_start": "YS",
     "year_end": "YE",
+    **{alias: alias for alias in ("5h", "10D", "3B", "2W", "W-WED", "2MS", "ME", "QE")},
 }
 
 

@@ -9,11 +9,12 @@ from pyspark.ml import PipelineModel
 
 from orderloom.operators.orders import CUSTOMER_ORDERS_SQL
 from orderloom.rfm import bisecting, evaluation, features, migration, outcomes, repurchase, scores, segmentation
+from orderloom.rfm.features import FEATURE_SCHEMA
 from orderloom.rfm.scaling import SCALED, SCALED_FEATURES_SQL, Scaling
 from orderloom.rfm.segmentation import ASSIGNMENT_COLUMNS, CENTER_COLUMNS, Segmentation
 from orderloom.settings import EVAL_DATES, REPORT_DATES, SNAPSHOT_DATES, TRAIN_DATES
 from tests.brute_force import band_cost, lloyd, silhouettes, squared_distances
-from tests.building import FEATURE_SCHEMA, at, data_files, frame, lines
+from tests.building import at, data_files, frame, lines
 from tests.comparing import assert_same_rows, fetch
 
 JANUARY, FEBRUARY, MARCH, APRIL = TRAIN_DATES
