@@ -17,6 +17,7 @@ from orderloom.plans.ingest import ingest_files, load_new_files
 from orderloom.plans.master_data import build_master_data, refresh_countries
 from orderloom.plans.sql_jobs import EtlJob, TransformLoadJob
 from orderloom.schema import REQUIRED_EXPORT_COLUMNS
+from orderloom.session import tuned_for_small_files
 from orderloom.sources.listing import list_files
 from orderloom.sources.sinks import read_table, replace_table, require_apart
 from orderloom.sources.tables import constant_rows, load_table, order_lines
@@ -104,7 +105,8 @@ def _watch(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Stream the export files that arrive in a landing folder into a table."""
     table = BatchTable(spark, arguments.target)
     settings = StreamSettings(arguments.checkpoint, arguments.every)
-    start_file_ingest(arguments.landing, table, settings).awaitTermination()
+    with tuned_for_small_files(spark):
+        start_file_ingest(arguments.landing, table, settings).awaitTermination()
     return table.read() if table.batches() else None
 
 

@@ -12,6 +12,7 @@ from orderloom.operators.bounded import collect_at_most
 from orderloom.operators.realign import realign
 from orderloom.plans.master_data import store_master_data
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
+from orderloom.session import tuned_for_small_files
 from orderloom.settings import STORE_URL
 from orderloom.sources.exports import distinct_names, fetch_texts, read_texts, split_records, stored_columns, to_columns
 from orderloom.sources.fetching import fetch_headers
@@ -48,7 +49,8 @@ def ingest_files(
     ``filenm`` is each file's path below ``root``, or its full address without one.
     """
     require_apart(spark, target, as_path_list(paths))
-    return replace_table(export_records(read_texts(spark, paths, root), required, repair=repair), target)
+    with tuned_for_small_files(spark):
+        return replace_table(export_records(read_texts(spark, paths, root), required, repair=repair), target)
 
 
 def ingest_to_master_data(
@@ -63,9 +65,11 @@ def ingest_to_master_data(
     require_apart(spark, records_target, [landing, master_target])
     require_apart(spark, master_target, [landing])
     no_owner = F.raise_error(F.concat(F.lit("no shop is known for the file "), "path"))
-    texts = read_texts(spark, landing, root=landing).join(owners.select("path", "country").distinct(), "path", "left")
-    records = export_records(texts.withColumn("country", F.coalesce("country", no_owner)), keep=["country"])
-    tables = replace_table(records, records_target, ["country"])
+    countries = owners.select("path", "country").distinct()
+    with tuned_for_small_files(spark):
+        texts = read_texts(spark, landing, root=landing).join(countries, "path", "left")
+        records = export_records(texts.withColumn("country", F.coalesce("country", no_owner)), keep=["country"])
+        tables = replace_table(records, records_target, ["country"])
     return store_master_data(tables, master_target)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -55,3 +55,20 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of the block, let Spark's file sources give each task thousands of small files.
+
+    By default a task reads at most 32 files, and a stream looks up each new file in a task of its own.
+    """
+    defaults = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, spark.sparkContext.defaultParallelism)),
+    }
+    return configured(spark, unless_set(spark, defaults))

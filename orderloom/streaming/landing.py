@@ -26,7 +26,8 @@ def start_file_ingest(
     """Append the records of each file that arrives below ``landing`` exactly once.
 
     The table's columns are the standard and the ``required`` ones. They can't change from batch to
-    batch, so values of any other column are kept as name and value in ``other_columns``.
+    batch, so values of any other column are kept as name and value in ``other_columns``. Small
+    files load faster if the stream is awaited inside ``tuned_for_small_files``.
     """
     settings.require_own(table)
     spark, columns = table.spark, distinct_names([*EXPORT_COLUMNS, *required])

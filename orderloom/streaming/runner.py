@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.session import configured
+from orderloom.session import configured, unless_set
 from orderloom.sources.filesystem import Store
 from orderloom.streaming.tables import BatchTable
 
@@ -35,11 +35,10 @@ class StreamSettings:
     def start(self, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Start ``rows`` in the output ``mode``, handing each batch and its number to ``write``."""
         spark = rows.sparkSession
-        defaults = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
         # A stream copies the session's settings as it starts, so they are restored straight away.
-        with configured(spark, {**defaults, **self.conf}):
+        with configured(spark, {**unless_set(spark, _STATE_DEFAULTS), **self.conf}):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def require_own(self, table: BatchTable) -> None:
