@@ -7,10 +7,10 @@ from orderloom.functions.delimited import has_records, header_line, header_names
 from orderloom.operators.joins import with_group_values
 from orderloom.operators.realign import count_misfits, realign
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
-from orderloom.sources.exports import field_values, split_records
+from orderloom.sources.exports import field_positions, field_values, split_records
 from orderloom.sources.sinks import replace_table
 from orderloom.sources.tables import load_for_parsing, load_table
-from orderloom.sources.workspace import materialize_counting, new_folder
+from orderloom.sources.workspace import materialize, new_folder
 
 
 def compare_columns(files: DataFrame, shops: DataFrame) -> DataFrame:
@@ -55,10 +55,10 @@ def copies(files: DataFrame) -> DataFrame:
         F.sha2("content", 256).alias("digest"),
         F.octet_length("content").cast("bigint").alias("size_bytes"),
     )
-    digests, n_files = materialize_counting(digests, "digests")
+    digests = materialize(digests, "digests")
     earliest = {"original": (F.min, F.struct("modified_at", "path"))}
     return (
-        with_group_values(digests, ["digest", "country"], ["path"], earliest, n_files)
+        with_group_values(digests, ["digest", "country"], ["path"], earliest, digests.count())
         .where("path != original.path")
         .selectExpr("path", "country", "original.path AS original_path", "size_bytes")
     )
@@ -79,12 +79,13 @@ def repaired_records(files: DataFrame) -> DataFrame:
     ``misfits_before`` and ``misfits_after`` count the values that don't look like their column's, so
     a doubtful repair can be told from a sure one. ``record`` is the original text.
     """
-    shifted = split_records(files).withColumn("n_surplus", F.size("fields") - F.size("names")).where("n_surplus > 0")
+    records = split_records(files, field_positions(EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS))
+    shifted = records.withColumn("n_surplus", F.size("fields") - F.size("names")).where("n_surplus > 0")
     # One broken export can hold most of them, so they are spread out before the costly part.
     measured = shifted.hint("rebalance").withColumn("misfits_before", count_misfits())
     repaired = realign(measured).withColumn("misfits_after", count_misfits())
     kept = ("path", "record_no", "n_surplus", "misfits_before", "misfits_after", "record")
-    return field_values(repaired, EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS, *kept)
+    return field_values(repaired, EXPORT_COLUMNS, *kept)
 
 
 def check_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:

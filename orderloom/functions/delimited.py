@@ -32,8 +32,8 @@ def header_names(header: Column) -> Column:
 
 def column_names(content: str = "content") -> Column:
     """The names by which a file's fields are matched: lower case, leading blank lines and marks skipped."""
-    header = F.regexp_extract(content, r"^\uFEFF?+[\r\n]*+([^\r\n]*+)", 1)
-    return header_names(F.lower(header))
+    line = F.substring_index(F.ltrim(content, F.lit("\N{BYTE ORDER MARK}\r\n")), "\n", 1)
+    return header_names(F.lower(F.rtrim(line, F.lit("\r"))))
 
 
 def record_texts(content: str = "content") -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import with_group_values
-from orderloom.sources.workspace import materialize_counting
+from orderloom.sources.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,11 +17,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes may be of any orderable type. Roots themselves are not listed.
     """
     edges = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    edges, n_edges = materialize_counting(edges.distinct(), "edges")
-    n_moved = n_edges
-    while n_moved:
-        stars = _small_star(_large_star(edges, n_edges), n_edges)
-        edges, n_moved = materialize_counting(stars, "edges", F.col("moved"))
+    edges = materialize(edges.distinct(), "edges")
+    n_edges = edges.count()
+    is_moving = n_edges > 0
+    while is_moving:
+        edges = materialize(_small_star(_large_star(edges, n_edges), n_edges), "edges")
+        is_moving = not edges.where("moved").isEmpty()
     return edges.selectExpr("node", "other AS root")
 
 

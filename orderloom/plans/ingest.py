@@ -14,7 +14,15 @@ from orderloom.plans.master_data import store_master_data
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
 from orderloom.session import tuned_for_small_files
 from orderloom.settings import STORE_URL
-from orderloom.sources.exports import distinct_names, fetch_texts, read_texts, split_records, stored_columns, to_columns
+from orderloom.sources.exports import (
+    distinct_names,
+    fetch_texts,
+    field_positions,
+    read_texts,
+    split_records,
+    stored_columns,
+    to_columns,
+)
 from orderloom.sources.fetching import fetch_headers
 from orderloom.sources.filesystem import as_path_list
 from orderloom.sources.sinks import append_rows, read_table, replace_table, require_apart, table_exists
@@ -31,9 +39,9 @@ def export_records(
     The texts' columns in ``keep`` pass to their records. With ``repair``, records with surplus
     fields are realigned instead of losing their last fields.
     """
-    records = split_records(texts, *keep, balance=True)
     columns = [name for name in stored_columns(texts, required) if name not in keep]
-    return to_columns(realign(records) if repair else records, columns, required, *keep)
+    records = split_records(texts, field_positions(columns, required), *keep, balance=True)
+    return to_columns(realign(records) if repair else records, columns, *keep)
 
 
 def ingest_files(
@@ -105,8 +113,9 @@ def load_new_files(
     replace_table(checked.where("outcome = 'held'").select("path", "country", "unknown_columns"), held_target)
 
     accepted = checked.where("outcome = 'loaded'").select("uri", "path", "size_bytes", "export_columns")
-    records = split_records(fetch_texts(accepted), "export_columns", balance=True)
-    append_rows(to_columns(records, configured_columns(shops), F.col("export_columns")), target)
+    columns = configured_columns(shops)
+    records = split_records(fetch_texts(accepted), field_positions(columns, F.col("export_columns")), balance=True)
+    append_rows(to_columns(records, columns), target)
 
     verdicts = seen.where("outcome IS NOT NULL").unionByName(checked, allowMissingColumns=True)
     return _with_stored_counts(verdicts.select("path", "country", "outcome"), read_table(files.sparkSession, target))

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from orderloom.functions.paths import store_address
 from orderloom.schema import REQUIRED_EXPORT_COLUMNS
 from orderloom.settings import STORE_URL
-from orderloom.sources.exports import field_values, split_records
+from orderloom.sources.exports import field_positions, field_values, split_records
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.tables import load_table, order_lines
 from orderloom.sources.workspace import new_folder, scratch
@@ -34,8 +34,9 @@ def reload_files(texts: DataFrame, target: str, store_url: str = STORE_URL) -> D
     stored_files = table.read(StructType.fromDDL("country string, filenm string")).distinct()
     with scratch(spark) as keep:
         rewritten = keep(stored_files.join(delivered, _FILE_KEY, "left_semi"))
-        records = split_records(delivered.join(rewritten, _FILE_KEY, "left_semi"), *_FILE_KEY)
-        contents = field_values(records, _VALUES, REQUIRED_EXPORT_COLUMNS, *_FILE_KEY).distinct()
+        due = delivered.join(rewritten, _FILE_KEY, "left_semi")
+        records = split_records(due, field_positions(_VALUES, REQUIRED_EXPORT_COLUMNS), *_FILE_KEY)
+        contents = field_values(records, _VALUES, *_FILE_KEY).distinct()
         return table.replace_keys(rewritten, contents.withColumn("reloaded", F.lit(True)))
 
 

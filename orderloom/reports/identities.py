@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import with_group_values
 from orderloom.sources.tables import ORDER_LINES_SQL, order_lines
-from orderloom.sources.workspace import materialize_counting
+from orderloom.sources.workspace import materialize
 
 
 def normal_address(name: str = "customer_email") -> Column:
@@ -19,9 +19,10 @@ def normal_address(name: str = "customer_email") -> Column:
 def identity_groups(lines: DataFrame) -> DataFrame:
     """Each shop's addresses with the least address, and the size, of the group they are linked into."""
     typed = lines.select("country", "customer_email", "customer_id").distinct()
-    uses, n_uses = materialize_counting(
+    uses = materialize(
         typed.select("country", normal_address().alias("address"), "customer_id").where("address != ''"), "addresses"
     )
+    n_uses = uses.count()
     # An account's addresses are linked to its least one: a star connects them as well as all pairs would.
     accounts = uses.where("customer_id IS NOT NULL")
     linked = with_group_values(accounts, ["customer_id", "country"], ["address"], {"hub": (F.min, "address")}, n_uses)

@@ -23,7 +23,7 @@ from orderloom.rfm.features import FEATURES, FEATURE_KEY, FEATURE_SCHEMA, custom
 from orderloom.rfm.segmentation import SEED, SEGMENTS, Segmentation, train_segmentation
 from orderloom.schema import EXPORT_COLUMNS
 from orderloom.settings import EXTRACTED_AT, STORE_URL
-from orderloom.sources.exports import field_values, split_records
+from orderloom.sources.exports import field_positions, field_values, split_records
 from orderloom.sources.filesystem import Store
 from orderloom.sources.sinks import HISTORY, append_rows, read_table, replace_table
 from orderloom.sources.tables import load_table, order_lines
@@ -92,9 +92,10 @@ class MonthlyRun:
         admitted = read_table(self._spark, self._monthly("admissions")).where("outcome = 'loaded'")
         texts = self._exports_with_settings().join(admitted, "path", "left_semi")
         named = texts.withColumn("filenm", store_address(self.store_url))
-        aligned = realign(split_records(named, "country", "filenm", "export_columns", balance=True))
+        positions = field_positions(EXPORT_COLUMNS, F.col("export_columns"))
+        aligned = realign(split_records(named, positions, "country", "filenm", balance=True))
         with scratch(self._spark) as keep:
-            records = keep(field_values(aligned, EXPORT_COLUMNS, F.col("export_columns"), "country", "filenm"))
+            records = keep(field_values(aligned, EXPORT_COLUMNS, "country", "filenm"))
             replace_table(records.where(~is_filled("increment_id")), self._monthly("quarantine"))
             # A run that stopped just after its append finds these files loaded and adds nothing.
             loaded_files = self._loaded_lines().select("filenm").distinct()

@@ -61,17 +61,21 @@ def with_large_files(small_texts: DataFrame, large_files: DataFrame) -> DataFram
     return whole.unionByName(pieces.select(*whole.columns))
 
 
-def split_records(texts: DataFrame, *keep: str, balance: bool = False) -> DataFrame:
+def split_records(texts: DataFrame, *keep: str | Column, balance: bool = False) -> DataFrame:
     """One row per record: ``path``, the header's ``names``, ``record_no`` from 1, ``record`` and ``fields``.
 
+    The columns in ``keep`` are worked out once per text, may use ``names``, and pass to its records.
+
     Most exports are tiny and a few are huge. With ``balance``, records are shuffled into partitions
     of even size before their fields are read, so tasks and stored files don't inherit those sizes.
     """
-    before = "records_before" if "records_before" in texts.columns else "0"
+    before = F.col("records_before") if "records_before" in texts.columns else F.lit(0)
     records = (
-        texts.withColumns({"names": column_names(), "first_no": F.expr(f"{before} + 1L")})
-        .select("path", *keep, "names", "first_no", F.posexplode(record_texts()).alias("offset", "record"))
-        .selectExpr("path", *keep, "names", "first_no + offset AS record_no", "record")
+        texts.withColumn("names", column_names())
+        .select("path", *keep, "names", "content", before.alias("before"))
+        .select("*", F.posexplode(record_texts()).alias("offset", "record"))
+        .withColumn("record_no", F.expr("1L + before + offset"))
+        .drop("content", "before", "offset")
     )
     if balance:
         bundles = records.withColumn("_bundle", F.expr(f"record_no DIV {_RECORDS_PER_BUNDLE}"))
@@ -94,30 +98,42 @@ def distinct_names(names: Sequence[str]) -> list[str]:
     return list(first_spelling.values())
 
 
-def field_values(records: DataFrame, columns: Sequence[str], required: Sequence[str] | Column, *keep: str) -> DataFrame:
-    """Spread the records' fields over ``columns`` by name, after the columns in ``keep``.
+def field_positions(columns: Sequence[str], required: Sequence[str] | Column) -> Column:
+    """``positions``: where a header has each of ``columns``, from 1. A missing one is 0 if ``required``, else null.
+
+    Pass this to ``split_records``. ``required`` may be an array column if it differs from file to file.
+    """
+
+    def lower_case(names: Sequence[str] | Column) -> Column:
+        if isinstance(names, Column):
+            return F.transform(names, F.lower)
+        return F.expr(constant_sql([name.lower() for name in names], "array<string>"))
+
+    def position(name: Column) -> Column:
+        found = F.when(F.array_contains("names", name), F.array_position("names", name).cast("int"))
+        return found.when(F.array_contains(lower_case(required), name), 0)
+
+    return F.transform(lower_case(columns), position).alias("positions")
+
+
+def field_values(records: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """The columns in ``keep``, and then the fields spread over the ``columns`` of the records' ``positions``.
 
     Empty fields and those a short record lacks are null, and surplus fields are dropped. A column
-    that the file lacks is '' if it is ``required``, else null. ``required`` may be an array column
-    when it differs from file to file.
+    that the file lacks is '' if it is required, else null.
     """
-    wanted = F.expr(constant_sql([name.lower() for name in columns], "array<string>"))
-    if isinstance(required, Column):
-        padded = F.transform(required, F.lower)
-    else:
-        padded = F.expr(constant_sql([name.lower() for name in required], "array<string>"))
 
-    def value(name: Column, position: Column) -> Column:
+    def value(position: Column) -> Column:
         field = F.get("fields", position - 1)
-        return F.when(position > 0, F.when(field != "", field)).when(F.array_contains(padded, name), "")
+        return F.when(position == 0, "").when(field != "", field)
 
-    # A lookup per column would generate one method too long for the JVM to compile, at five times the cost.
-    positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int"))
+    # A loop, because an expression per column would generate one method too long for the JVM to compile.
+    values = F.transform("positions", value)
     spread = [f"_values[{index}] AS {quoted(name)}" for index, name in enumerate(columns)]
-    return records.withColumn("_values", F.zip_with(wanted, positions, value)).selectExpr(*keep, *spread)
+    return records.withColumn("_values", values).selectExpr(*keep, *spread)
 
 
-def to_columns(records: DataFrame, columns: Sequence[str], required: Sequence[str] | Column, *keep: str) -> DataFrame:
+def to_columns(records: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """``field_values`` followed by the source file as ``filenm`` and the JSON-style copies of the nested text."""
-    values = field_values(records, columns, required, "path AS _source_file", *keep)
+    values = field_values(records, columns, "path AS _source_file", *keep)
     return values.withColumns({"filenm": F.col("_source_file"), **json_style_copies()}).drop("_source_file")

@@ -18,7 +18,7 @@ from orderloom.operators.columns import union_by_name
 from orderloom.sources.fetching import new_resolver
 from orderloom.sources.filesystem import outermost, qualified
 from orderloom.sources.tables import constant_rows
-from orderloom.sources.workspace import materialize_counting
+from orderloom.sources.workspace import materialize
 
 # What tasks report: files, and with no size, folders that are still to be visited.
 _ENTRY_SCHEMA = "uri string, size_bytes bigint, modified_at timestamp_ntz"
@@ -40,10 +40,10 @@ def list_files(
     waiting, found, is_folder = len(starts), [], F.col("size_bytes").isNull()
     while waiting:
         tasks = min(waiting, 4 * spark.sparkContext.defaultParallelism)
-        walked = _walk(pending.repartition(tasks, "uri"), folders_per_task)
-        entries, waiting = materialize_counting(walked, "listing", is_folder)
+        entries = materialize(_walk(pending.repartition(tasks, "uri"), folders_per_task), "listing")
         found.append(entries.where(~is_folder))
         pending = entries.where(is_folder).select("uri")
+        waiting = pending.count()
     return _as_listing(union_by_name(found), root)
 
 

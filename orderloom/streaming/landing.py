@@ -9,7 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
 from orderloom.session import max_whole_file_bytes
-from orderloom.sources.exports import distinct_names, locate, split_records, to_columns, with_large_files
+from orderloom.sources.exports import (
+    distinct_names,
+    field_positions,
+    locate,
+    split_records,
+    to_columns,
+    with_large_files,
+)
 from orderloom.streaming.runner import StreamSettings
 from orderloom.streaming.tables import BatchTable, watch_files
 
@@ -42,8 +49,9 @@ def start_file_ingest(
         try:
             unread = batch.where("content IS NULL").drop("content")
             texts = locate(with_large_files(batch.where("content IS NOT NULL"), unread), landing)
-            records = split_records(texts, balance=True).withColumn("other_columns", _other_columns(columns))
-            table.write(to_columns(records, columns, required, "other_columns"), batch_id)
+            records = split_records(texts, field_positions(columns, required), balance=True)
+            with_others = records.withColumn("other_columns", _other_columns(columns))
+            table.write(to_columns(with_others, columns, "other_columns"), batch_id)
         finally:
             batch.unpersist()
 
