@@ -26,6 +26,9 @@ _RAGGED = rf"^[ {SEPARATOR}]|[ {SEPARATOR}]\z"
 # A misfit outweighs any number of ragged values.
 _MISFIT_COST = 1000
 
+# More stray separators than this are one decorated value, such as a note with a line of them.
+_MOST_SCATTERED = 32
+
 
 def misfits(name: Column, value: Column) -> Column:
     """True if a non-empty value doesn't look like the values of the column called ``name``."""
@@ -44,30 +47,34 @@ def realign(records: DataFrame) -> DataFrame:
     """Rejoin the ``fields`` of each record that has more of them than its header has ``names``.
 
     Of all ways to give every column one or more consecutive fields, the one with the fewest
-    misfits is chosen, however many separators strayed and into whichever columns. No text is lost.
-    Other records pass unchanged.
+    misfits is chosen. The work for that grows with the square of the surplus, so a very large
+    surplus goes as a whole to the column that it fits best. No text is lost, and other records
+    pass unchanged.
     """
-    surplus = F.size("fields") - F.size("names")
+    surplus, zero = F.size("fields") - F.size("names"), F.lit(0)
+    amounts = F.when(surplus <= _MOST_SCATTERED, F.sequence(zero, surplus)).otherwise(F.array(zero, surplus))
 
     def next_column(best: Column, name: Column) -> Column:
-        """``best[n]`` is the cheapest way to fill the columns so far using up n surplus fields."""
-
-        def extended(way: Column, used: Column, now_used: Column) -> Column:
-            parts = F.slice("fields", F.size(way["values"]) + used + 1, now_used - used + 1)
-            value = F.array_join(parts, SEPARATOR)
-            cost = way["cost"] + misfits(name, value).cast("int") * _MISFIT_COST + value.rlike(_RAGGED).cast("int")
-            return _way(cost, F.array_append(way["values"], value))
+        """``best`` holds, for each amount of surplus fields used, the cheapest way to fill the columns so far."""
 
-        def cheapest(now_used: Column) -> Column:
-            ways = F.slice(best, 1, now_used + 1)
-            return F.array_min(F.transform(ways, lambda way, used: extended(way, used, now_used)))
+        def cheapest(used: Column) -> Column:
+            ways = F.filter(best, lambda way: way["used"] <= used)
+            return F.array_min(F.transform(ways, lambda way: _extended(way, name, used)))
 
-        return F.transform(F.sequence(F.lit(0), surplus), cheapest)
+        return F.transform(amounts, cheapest)
 
-    nothing_filled = F.array(_way(F.lit(0), F.array().cast("array<string>")))
+    nothing_filled = F.array(_way(zero, F.array().cast("array<string>"), zero))
     rejoined = F.element_at(F.aggregate("names", nothing_filled, next_column), -1)["values"]
     return records.withColumn("fields", F.when(surplus > 0, rejoined).otherwise(F.col("fields")))
 
 
-def _way(cost: Column, values: Column) -> Column:
-    return F.struct(cost.alias("cost"), values.alias("values"))
+def _extended(way: Column, name: Column, used: Column) -> Column:
+    """``way`` with a value for the column ``name`` that brings its surplus fields up to ``used``."""
+    parts = F.slice("fields", F.size(way["values"]) + way["used"] + 1, used - way["used"] + 1)
+    value = F.array_join(parts, SEPARATOR)
+    cost = way["cost"] + misfits(name, value).cast("int") * _MISFIT_COST + value.rlike(_RAGGED).cast("int")
+    return _way(cost, F.array_append(way["values"], value), used)
+
+
+def _way(cost: Column, values: Column, used: Column) -> Column:
+    return F.struct(cost.alias("cost"), values.alias("values"), used.alias("used"))

@@ -185,6 +185,7 @@ def test_stray_separators_in_several_columns_are_rejoined(spark):
         ["3", "", "", "{'city': 'A~B'}", "", "new", "[]", "2"],
         ["4", "", "", "", "", "new", "", "2"],
         ["5", ""],
+        ["6", "", "Thanks " + "~" * 5000 + " bye", "{'city': 'A'}", "", "new", "[]", "2"],
     ]
     records = split_records(texts(spark, {"a.csv": "\n".join([header, *map("~".join, meant)])}))
     assert_same_rows(realign(records).select("record_no", "fields"), enumerate(meant, start=1))
