@@ -27,7 +27,7 @@ def check_store(checks: DataFrame, store: str, now: datetime | None = None) -> D
 
 
 def stale_files(spark: SparkSession, data_dir: str, now: datetime = EXTRACTED_AT) -> DataFrame:
-    """Answer a data folder's freshness checks."""
+    """Tell for each requested blob whether it is missing or older than allowed."""
     checks, blobs = (load_table(spark, data_dir, name) for name in ("freshness_checks", "blob_listing"))
     return check_freshness(checks, blobs, now).select("check_id", "path", "modified_at", "age_hours", "is_stale")
 

@@ -3,7 +3,7 @@
 A window sends each group to a single task, and adaptive execution cannot split it. A shared
 counter address or the null address can hold a large part of all orders, so such groups are cut
 into consecutive slices. Each slice is windowed alone and then receives the totals of the slices
-before it. Ordinary groups get a plain window and pay nothing extra.
+before it. Ordinary groups get a plain window.
 """
 
 from collections.abc import Mapping, Sequence

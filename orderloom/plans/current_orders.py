@@ -65,7 +65,7 @@ def merge_records(records: DataFrame, target: str, quarantine: str) -> DataFrame
 
 
 def upsert_current_orders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Start the table from a data folder's orders tables and merge its staged records."""
+    """Store each order's current version and merge the staged records in, never letting an older export win."""
     folder = folder or new_folder(spark, "current-orders")
     create_current_orders(order_lines(spark, data_dir), f"{folder}/orders")
     return merge_records(load_table(spark, data_dir, "raw_orders"), f"{folder}/orders", f"{folder}/quarantine")

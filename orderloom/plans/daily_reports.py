@@ -58,7 +58,7 @@ def refresh_stale_tables(
     max_age_hours: float = 24,
     store: str | None = None,
 ) -> DataFrame:
-    """Rebuild the reports that a data folder's blob listing shows to be stale."""
+    """Rebuild only those daily shop reports whose last complete write is missing or too old."""
     blobs = load_table(spark, data_dir, "blob_listing")
     return refresh_reports(blobs, order_table_paths(data_dir), store or new_folder(spark, "store"), now, max_age_hours)
 

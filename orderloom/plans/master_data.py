@@ -113,7 +113,7 @@ def update_customers(lines: DataFrame, arrivals: DataFrame, target: str) -> Data
 
 
 def master_data(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build and store the master data of all shops in a data folder."""
+    """Build and store the master data: one cleaned row per order header, numbered within its customer's history."""
     return build_master_data(spark, order_table_paths(data_dir), target or new_folder(spark, "master-data"))
 
 

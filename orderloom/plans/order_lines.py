@@ -57,7 +57,7 @@ def load_records(records: DataFrame, tables: Mapping[str, str], quarantine: str)
 
 
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a data folder's staged records into working copies of its orders tables."""
+    """Turn staged records into typed item rows and append them to working copies of the shops' tables."""
     tables, folder = read_shop_tables(spark, order_table_paths(data_dir)), new_folder(spark, "order-tables")
     copies = order_table_paths(folder)
     map_concurrently(spark, lambda country: replace_table(tables[country], copies[country]), tables)
@@ -83,7 +83,7 @@ def compact_lines(lines: DataFrame, target: str) -> DataFrame:
 
 
 def compact_stored_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write a compacted copy of a data folder's orders tables."""
+    """Rewrite the item rows without repeated deliveries, by country and month, so that later scans read less."""
     target = target or new_folder(spark, "compacted")
     require_apart(spark, target, order_table_paths(data_dir).values())
     return compact_lines(order_lines(spark, data_dir), target)

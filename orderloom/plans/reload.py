@@ -41,7 +41,7 @@ def reload_files(texts: DataFrame, target: str, store_url: str = STORE_URL) -> D
 
 
 def reload_rewritten_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the file contents of a data folder's orders tables and reload its rewritten exports."""
+    """Store which orders each loaded file held, and replace those of files delivered again with corrections."""
     target = target or new_folder(spark, "file-contents")
     create_file_contents(order_lines(spark, data_dir), target)
     return reload_files(load_table(spark, data_dir, "export_files"), target)

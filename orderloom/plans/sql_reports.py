@@ -60,7 +60,7 @@ def order_count_chain(sources: Mapping[str, str], folder: str) -> dict[str, SqlJ
 
 
 def transform_load_job(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Store the overview of a data folder's orders tables."""
+    """Store an overview of the size and time span of each shop's table, by SQL that names the tables by path."""
     return shop_overview_job(order_table_paths(data_dir), destination or new_folder(spark, "shop-overview")).run(spark)
 
 

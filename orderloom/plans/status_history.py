@@ -63,7 +63,7 @@ def backlog(periods: DataFrame) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the status history of a data folder's orders."""
+    """Turn an order's repeated exports into a stored history of the periods it spent in each status."""
     periods = status_periods(order_lines(spark, data_dir)).drop("next_status")
     return replace_table(periods, target or new_folder(spark, "status-history"))
 

@@ -57,7 +57,7 @@ def validate_records(records: DataFrame, target: str) -> DataFrame:
 
 
 def validate_raw_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Validate the staged records of a data folder."""
+    """Type the staged records, store the sound ones and quarantine the others with their faulty columns."""
     return validate_records(load_table(spark, data_dir, "raw_orders"), target or new_folder(spark, "validated"))
 
 

@@ -53,7 +53,7 @@ def rfm_bisecting_segments(
     seed: int = SEED,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Learn and save a hierarchy of a data folder's customers; return the training rows' leaves."""
+    """Learn and save a hierarchy of segments by splitting groups in two, and return each training row's leaf."""
     features = stored_features(spark, data_dir, train_dates)
     model = train_hierarchy(features, segments, seed)
     write_model(spark, model_path or new_folder(spark, "hierarchy"), model)

@@ -43,7 +43,7 @@ def feature_drift(features: DataFrame, train_dates: Sequence[date], eval_dates:
 
 
 def rfm_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each evaluation snapshot of a data folder with the training snapshots."""
+    """Measure how far each evaluation snapshot has moved from the training snapshots, to decide when to retrain."""
     return feature_drift(customer_features(order_lines(spark, data_dir)), TRAIN_DATES, EVAL_DATES)
 
 

@@ -115,18 +115,18 @@ def best_pairing(shared: Sequence[Sequence[int]]) -> list[int | None]:
 
 
 def rfm_choose_k(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Compare models with two to eight segments on a data folder's training snapshots."""
+    """Compare models with two to eight segments by silhouette and save the best."""
     features = stored_values(spark, data_dir, TRAIN_DATES)
     return choose_segments(features, model_path or new_folder(spark, "segmentation"))
 
 
 def rfm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test how well each training date's model fits the later snapshots of a data folder."""
+    """Test how well each training date's model fits the later snapshots, to see how fast models age."""
     return backtest(stored_values(spark, data_dir, SNAPSHOT_DATES))
 
 
 def rfm_segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much monthly retraining reshuffles a data folder's segments."""
+    """Match each month's retrained segments to those before, to show how much retraining reshuffles customers."""
     return stability(stored_values(spark, data_dir, TRAIN_DATES))
 
 

@@ -90,13 +90,13 @@ def stored_values(spark: SparkSession, data_dir: str, snapshots: Sequence[date])
 def rfm_features(
     spark: SparkSession, data_dir: str, snapshots: Sequence[date] = SNAPSHOT_DATES, target: str | None = None
 ) -> DataFrame:
-    """Compute the features of a data folder and store them with a folder per snapshot."""
+    """Store each customer's recency, frequency and monetary value as of every snapshot, in a folder each."""
     features = customer_features(order_lines(spark, data_dir), snapshots)
     return store_by_snapshot(features, target or new_folder(spark, "features"), snapshots)
 
 
 def rfm_point_in_time(spark: SparkSession, data_dir: str, snapshots: Sequence[date] = SNAPSHOT_DATES) -> DataFrame:
-    """Compute the features of a data folder as they were known at each snapshot."""
+    """Compute the features from only what was known at each snapshot, so that later payments can't leak in."""
     return point_in_time_features(order_lines(spark, data_dir), snapshots)
 
 

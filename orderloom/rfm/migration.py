@@ -35,6 +35,6 @@ def segment_moves(assignments: DataFrame, snapshots: Sequence[date]) -> DataFram
 
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the moves between learned segments over a data folder's evaluation snapshots."""
+    """Count how customers move between learned segments from one evaluation date to the next."""
     features = stored_features(spark, data_dir, [*TRAIN_DATES, *EVAL_DATES])
     return segment_moves(train_segmentation(features).assign(features), EVAL_DATES)

@@ -184,7 +184,7 @@ def _numbered_like(earlier: Segmentation, model: Segmentation, customers: DataFr
 def rfm_monthly_run(
     spark: SparkSession, data_dir: str, month: date = EXTRACTED_AT.date(), folder: str | None = None
 ) -> DataFrame:
-    """Run, or resume, a month over a data folder and return its published segments."""
+    """Run or resume a month: load new files, rebuild master data and features, retrain if needed, and publish."""
     inputs = [load_table(spark, data_dir, name) for name in ("export_files", "blob_listing", "shops")]
     monthly = MonthlyRun(month, order_lines(spark, data_dir), *inputs, folder or new_folder(spark, "monthly"))
     monthly.run()

@@ -91,7 +91,7 @@ def rule_silhouettes(scaled: DataFrame) -> DataFrame:
 
 
 def rfm_quintile_scores(spark: SparkSession, data_dir: str, snapshots: Sequence[date] = REPORT_DATES) -> DataFrame:
-    """Score the customers of the reporting snapshots within their shop."""
+    """Score customers from 1 to 5 on recency, frequency and monetary value within their shop."""
     return quintile_scores(stored_features(spark, data_dir, snapshots))
 
 

@@ -134,7 +134,7 @@ def rfm_kmeans_segments(
     seed: int = SEED,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Learn and save a segmentation of a data folder's customers; return the training rows' segments."""
+    """Learn and save customer segments by k-means, and return each training row's segment."""
     features = stored_features(spark, data_dir, train_dates)
     model = train_segmentation(features, train_dates, segments, seed)
     model.save(spark, model_path or new_folder(spark, "segmentation"))
@@ -150,7 +150,7 @@ def rfm_score_eval_dates(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def rfm_kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refine the established centers on each shop's training snapshots."""
+    """Refine the established centers within each shop, so that retrained segments keep their numbers."""
     return refine_centers(stored_values(spark, data_dir, TRAIN_DATES))
 
 
