@@ -21,6 +21,29 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    heavy: Column | None,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """An inner or left join (also semi or anti) in which no ``heavy`` key sends all its rows to one task.
+
+    The rows of such keys are spread by a hash of ``spread_by``, and their ``values`` are repeated
+    for every salt. ``heavy`` is a condition on the keys alone.
+    """
+    join = null_safe_join if nulls_match else type(rows).join
+    if heavy is None:
+        return join(rows, values, list(keys), how)
+    n_salts = F.when(heavy, shuffle_partitions(rows.sparkSession)).otherwise(1).cast("bigint")
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), n_salts))
+    repeated = values.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join(salted, repeated, [*keys, _SALT], how).drop(_SALT)
+
+
 def with_group_values(
     rows: DataFrame,
     keys: Sequence[str],
