@@ -1,8 +1,8 @@
 """Building test input. All names, addresses and orders made here are invented."""
 
 import shutil
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.schema import EXPORT_COLUMNS, ORDER_LINE_TYPES, TABLE_SCHEMAS, ddl
+from orderloom.session import configured
 from orderloom.settings import COUNTRIES
 from tests.comparing import connect
 
@@ -79,13 +80,8 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
+def setting(spark: SparkSession, name: str, value: object) -> AbstractContextManager[None]:
+    return configured(spark, {name: str(value)})
 
 
 def roughen(data_dir: str, folder: Path) -> str:
