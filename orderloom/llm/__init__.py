@@ -1,5 +1,8 @@
 """Preparing text and embeddings for model training: filtering, deduplication, search, mixing and tokenizing.
 
+Operators that add columns let the others pass through. Names that start with an underscore are
+theirs to work with, so an input column named like one of those is dropped.
+
 Nothing else in the library depends on this package.
 """
 

@@ -68,6 +68,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def set_fingerprints(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Sixteen bytes that stand for each set of 64-bit hashes; null for an empty set."""
+    halves = np.column_stack([sums(hashes, bounds), sums(scramble(hashes), bounds)])
+    return pa.array([both.tobytes() if size else None for both, size in zip(halves, np.diff(bounds))], pa.binary())
+
+
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Given each node's least connected node in ``roots``, the same after adding the links from left to right."""
     roots = roots.copy()

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,7 @@ from orderloom.llm.arrays import bounds_of
 
 # From an Arrow array per input column, the texts first, to the values of each output column by name.
 Kernel = Callable[..., Mapping[str, object]]
+Inputs = Sequence[str | Column]
 
 # Working arrays are many times the size of their text, so a kernel sees this much at once, or one longer text.
 _PIECE_BYTES = 1 << 20
@@ -26,7 +27,7 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def with_text_columns(rows: DataFrame, kernel: Kernel, schema: str, inputs: Sequence[str] = ("text",)) -> DataFrame:
+def with_text_columns(rows: DataFrame, kernel: Kernel, schema: str, inputs: Inputs = ("text",)) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same name. ``kernel`` returns one value per text."""
     output = arrow_schema(schema)
 
@@ -40,7 +41,7 @@ def with_text_columns(rows: DataFrame, kernel: Kernel, schema: str, inputs: Sequ
     return computed.withColumns({name: F.col(_COMPUTED)[name] for name in output.names}).drop(_COMPUTED)
 
 
-def map_texts(rows: DataFrame, kernel: Kernel, schema: str, inputs: Sequence[str] = ("text",)) -> DataFrame:
+def map_texts(rows: DataFrame, kernel: Kernel, schema: str, inputs: Inputs = ("text",)) -> DataFrame:
     """The rows that ``kernel`` makes of the texts, any number of them."""
     output = arrow_schema(schema)
 

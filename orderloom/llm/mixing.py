@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.offsets import ShuffledGroups, content_hash
+from orderloom.llm.offsets import ShuffledGroups
 from orderloom.operators.bounded import collect_at_most
 from orderloom.operators.joins import null_safe_join
 from orderloom.sources.tables import constant_rows
@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     totals.sort(key=lambda row: (not row[0], row[0]))
     block_size, plan = _plan({marked[1:] if marked else None: total for marked, total in totals}, recipe)
 
-    placed = streams.with_offset("_offset", cells, ties=[content_hash(docs)])
+    placed = streams.with_offset("_offset", cells)
     planned = null_safe_join(placed, F.broadcast(constant_rows(docs.sparkSession, plan, _PLAN)), ["source"])
     taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda total, piece: total + piece["n_tokens"])
     return planned.withColumn("pieces", _pieces(size, block_size)).withColumn("taken", taken).drop("_offset", "_seats")

@@ -1,9 +1,8 @@
 """Running totals in a pseudo-random order, within groups of any size."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.schema import quoted
@@ -29,19 +28,23 @@ class ShuffledGroups:
         """The sum of ``amount`` as ``_total`` for each ``_group`` and ``_cell``."""
         return self._in_cells().groupBy(*_CELL).agg(F.sum(self.amount).alias("_total"))
 
-    def with_offset(self, name: str, cell_totals: DataFrame, ties: Sequence[Column]) -> DataFrame:
-        """Add the sum of ``amount`` over the group's earlier rows. ``ties`` order the rows of one position."""
-        cells_so_far = Window.partitionBy("_group").orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
+    def with_offset(self, name: str, cell_totals: DataFrame) -> DataFrame:
+        """Add the sum of ``amount`` over the group's earlier rows. Rows of one position are ordered by content."""
+        rows = self._in_cells().drop("_start")
+        cells_so_far = _so_far(Window.partitionBy("_group").orderBy("_cell"))
+        rows_so_far = _so_far(Window.partitionBy(*_CELL).orderBy(self.position, _content_hash(rows.drop(*_CELL))))
         starts = cell_totals.select(*_CELL, (F.sum("_total").over(cells_so_far) - F.col("_total")).alias("_start"))
-        rows_so_far = Window.partitionBy(*_CELL).orderBy(self.position, *ties).rowsBetween(Window.unboundedPreceding, 0)
         offset = F.col("_start") + F.sum(self.amount).over(rows_so_far) - self.amount
-        return self._in_cells().drop("_start").join(starts, _CELL).withColumn(name, offset).drop(*_CELL, "_start")
+        return rows.join(starts, _CELL).withColumn(name, offset).drop(*_CELL, "_start")
 
     def _in_cells(self) -> DataFrame:
         cell_bits = (4 * shuffle_partitions(self.rows.sparkSession)).bit_length()
         return self.rows.withColumns({"_group": self.group, "_cell": F.shiftright(self.position, 64 - cell_bits)})
 
 
-def content_hash(rows: DataFrame) -> Column:
-    """A hash of every column that Spark can hash, to order rows that nothing else tells apart."""
+def _so_far(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _content_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*[quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind])

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.offsets import ShuffledGroups, content_hash
+from orderloom.llm.offsets import ShuffledGroups
 
 # The multiplier of the 64-bit linear congruential generator that the published algorithm uses.
 _MULTIPLIER = 2862933555777941757
@@ -56,8 +56,9 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", row_id: s
     columns named ``shard`` or ``slot`` are replaced, and an empty table gives an empty one.
     """
     rows = rows.withColumn("shard", shard_of(key, n_shards))
+    # A shard is never null, but unless Spark knows that, it computes each one twice to filter out nulls.
     shards = ShuffledGroups(rows, F.coalesce("shard", F.lit(0)), F.xxhash64(F.lit("slot"), row_id), F.lit(1))
-    return shards.with_offset("slot", shards.cell_totals(), ties=[content_hash(rows)])
+    return shards.with_offset("slot", shards.cell_totals())
 
 
 def rows_to_move(rows: DataFrame, n_shards: int, new_n_shards: int, key: str = "doc_id") -> DataFrame:

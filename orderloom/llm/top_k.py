@@ -11,7 +11,7 @@ sides may therefore be of any size, and neither is broadcast.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import starts_run, to_matrix
@@ -61,11 +61,11 @@ def search_top_k(
     n_segments, n_batches = rows.count() // segment_rows + 1, queries.count() // batch_queries + 1
     schema = arrow_schema(_HITS)
 
-    def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
-        return side.select("vec_id", "weights", slice_of("vec_id", F.lit(n_own)).alias(own), every_other).groupBy(
-            "segment", "batch"
-        )
+    def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        # Aliases give each side columns of its own, even if both come from one table.
+        vectors = side.selectExpr("vec_id AS vec_id", "weights AS weights")
+        placed = vectors.withColumn(own, slice_of("vec_id", F.lit(n_own)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).groupBy("segment", "batch")
 
     def search(batch: pa.Table, segment: pa.Table) -> pa.Table:
         if not len(batch) or not len(segment):
