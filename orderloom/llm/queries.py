@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.bpe import read_ranks, round_trip
 from orderloom.llm.embedding_dedup import near_duplicate_vectors
+from orderloom.llm.jaccard_join import JaccardJoin
 from orderloom.llm.language_id import identify_languages, train_language_models
 from orderloom.llm.licenses import scan_licenses
 from orderloom.llm.mixing import Recipe, Source, mix_sources, word_count
+from orderloom.llm.quality import CoTraining
 from orderloom.llm.sharding import assign_shards, shard_of
+from orderloom.llm.substring_dedup import SubstringDedup
 from orderloom.llm.top_k import quantize, search_top_k
 from orderloom.sources.tables import load_table
 from orderloom.sources.workspace import materialize
@@ -36,6 +39,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels that are not held out and from all unlabelled documents, and score each one."""
+    labels = load_table(spark, data_dir, "labels").where(~is_held_out())
+    return CoTraining().classify(load_table(spark, data_dir, "documents"), labels).withColumn("held_out", is_held_out())
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of one label that a cosine of 0.93 links, and keep the first of each group."""
     return near_duplicate_vectors(load_table(spark, data_dir, "embeddings"), threshold=0.93)
@@ -69,6 +78,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_top_k(rows.where("vec_id % 50 = 0"), rows, k=5)
 
 
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that a Jaccard similarity of 0.9 on three-word shingles links."""
+    return JaccardJoin(shingle_words=3, threshold=0.9).components(load_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of each document go into a mix as large as the corpus, with rotating source weights."""
     docs = load_table(spark, data_dir, "documents")
@@ -81,3 +95,78 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trip(load_table(spark, data_dir, "documents"), read_ranks(VOCABULARY)).selectExpr(
         "doc_id", "bigint(size(token_ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text without the passages of 50 words or more that an earlier one has, and list those."""
+    rest = SubstringDedup().remove(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return rest.selectExpr("doc_id", "size(passages) AS n_passages", "n_removed_words", "passages", "text")
+
+
+# The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
+
+_LOWER_CASE_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_IS_FINITE = "len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)"
+
+EMBEDDING_DUPLICATES_SQL = f"""
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE {_IS_FINITE} AND len(list_filter(embedding, lambda x: x != 0)) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id != b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.93
+), reached AS (
+    SELECT vec_id, vec_id AS root FROM embeddings
+    UNION SELECT other, root FROM reached JOIN links USING (vec_id) WHERE root < other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(root) AS component_id, min(root) = vec_id AS kept
+FROM reached GROUP BY vec_id
+"""
+
+LICENSE_PHRASES_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_CASE_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
+), phrases(label, phrase) AS (
+    VALUES ('mit', ['mit', 'license']), ('apache', ['apache', 'license']), ('gpl', ['general', 'public', 'license'])
+), places AS (
+    SELECT doc_id, label, unnest(list_filter(range(len(words)), lambda i: words[i + 1 : i + len(phrase)] = phrase)) AS i
+    FROM texts, phrases
+)
+SELECT doc_id, len(words) AS n_words, count(i) AS n_base, min(i) AS first_word, max(i) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id) GROUP BY ALL
+"""
+
+NEAREST_EMBEDDINGS_SQL = f"""
+WITH quantized AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v FROM embeddings WHERE {_IS_FINITE}
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM quantized q JOIN quantized c ON q.vec_id != c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+DOCUMENT_DUPLICATES_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_CASE_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(words) - 2, 1)), lambda i: array_to_string(words[i + 1 : i + 3], ' ')
+    )) AS shingle
+    FROM texts WHERE len(words) > 0
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), pairs AS (
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS shared FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT p.doc_id, other FROM pairs p JOIN sizes a ON a.doc_id = p.doc_id JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 90 * (a.n + b.n - shared)
+), reached AS (
+    SELECT doc_id, doc_id AS root FROM documents
+    UNION SELECT other, root FROM reached JOIN links USING (doc_id) WHERE root < other
+)
+SELECT doc_id, n AS n_shingles, min(root) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+"""
