@@ -21,6 +21,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for groups with over half a task's fair share of ``rows``, if any.
+
+    This counts the key columns once. With P shuffle partitions at most 2P groups can be that
+    large, which bounds what is collected. A hash collision only splits a group needlessly.
+    """
+    most, floor = 2 * shuffle_partitions(rows.sparkSession), min_heavy_rows(rows.sparkSession)
+    group = F.xxhash64(*keys)
+    largest = rows.groupBy(group).count().where(F.col("count") > floor).orderBy(F.desc("count")).take(most)
+    all_rows = rows.count() if largest else 0
+    heavy = [key for key, size in largest if size * most > all_rows]
+    return group.isin(heavy) if heavy else None
+
+
 def salted_join(
     rows: DataFrame,
     values: DataFrame,
@@ -44,6 +58,19 @@ def salted_join(
     return join(salted, repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def skew_safe_join(
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
+    """``null_safe_join`` that salts the keys that are heavy in ``rows``, or in a cheaper frame with the same keys."""
+    heavy = heavy_groups(rows if counted_in is None else counted_in, keys)
+    return salted_join(rows, values, keys, heavy, spread_by, how, nulls_match=True)
+
+
 def with_group_values(
     rows: DataFrame,
     keys: Sequence[str],

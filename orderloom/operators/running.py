@@ -13,28 +13,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import Mergeable, null_safe_join
-from orderloom.session import min_heavy_rows, shuffle_partitions
+from orderloom.operators.joins import Mergeable, heavy_groups, null_safe_join
+from orderloom.session import shuffle_partitions
 from orderloom.sources.workspace import materialize
 
 _SLICE = "_slice"
 _COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
 
-def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for groups with over half a task's fair share of ``rows``, if any.
-
-    This counts the key columns once. With P shuffle partitions at most 2P groups can be that
-    large, which bounds what is collected. A hash collision only slices a group needlessly.
-    """
-    most, floor = 2 * shuffle_partitions(rows.sparkSession), min_heavy_rows(rows.sparkSession)
-    group = F.xxhash64(*keys)
-    largest = rows.groupBy(group).count().where(F.col("count") > floor).orderBy(F.desc("count")).take(most)
-    all_rows = rows.count() if largest else 0
-    heavy = [key for key, size in largest if size * most > all_rows]
-    return group.isin(heavy) if heavy else None
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys``, from coarse to fine, and ordered by ``order``: ascending, nulls first, no ties."""
@@ -43,6 +29,11 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
 
+    def stored_and_sliced(self) -> Self:
+        """Compute the rows once, and find and cut the heavy groups in that copy."""
+        rows = materialize(self.rows, "ordered-rows")
+        return replace(self, rows=rows).sliced(heavy_groups(rows, self.keys))
+
     def sliced(self, heavy: Column | None) -> Self:
         """Cut the groups for which ``heavy`` holds into ranges of about equal size."""
         if heavy is None:

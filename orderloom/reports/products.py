@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of
 from orderloom.functions.values import hundredths, is_filled
+from orderloom.operators.joins import heavy_groups
 from orderloom.operators.orders import is_attributable
-from orderloom.operators.running import OrderedGroups, heavy_groups
+from orderloom.operators.running import OrderedGroups
 from orderloom.sources.tables import ORDER_LINES_SQL, order_lines
 from orderloom.sources.workspace import materialize
 

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.sources.filesystem import Store
+from orderloom.sources.filesystem import Store, is_within, qualified
+
+# Stores a frame and returns it as read back.
+Keep = Callable[[DataFrame], DataFrame]
 
 # Tells this process's scratch folders from those of every other run.
 _RUN = uuid.uuid4().hex
@@ -36,6 +39,17 @@ def clear_workspace(spark: SparkSession) -> None:
     Store(spark, folder).discard(folder)
 
 
+def discard_own(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Remove those folders that this run made in its part of the shared folder, and return all others."""
+    own, others = qualified(spark, _run_folder(spark)), []
+    for folder in folders:
+        if is_within(qualified(spark, folder), own):
+            Store(spark, folder).discard(folder)
+        else:
+            others.append(folder)
+    return others
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
@@ -46,7 +60,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function like ``materialize`` whose tables are removed when the block ends."""
     folder = new_folder(spark, "scratch")
     try:

@@ -11,11 +11,11 @@ from orderloom.operators.bounded import collect_at_most
 from orderloom.operators.columns import pad_columns, tagged_union, union_by_name
 from orderloom.operators.components import connected_components
 from orderloom.operators.distributions import percentile, with_cumulative_counts
-from orderloom.operators.joins import with_group_values
-from orderloom.operators.running import OrderedGroups, heavy_groups
+from orderloom.operators.joins import heavy_groups, null_safe_join, skew_safe_join, with_group_values
+from orderloom.operators.running import OrderedGroups
 from orderloom.operators.silhouette import with_silhouette
 from orderloom.reports.histories import order_histories
-from orderloom.session import MIN_HEAVY_ROWS
+from orderloom.session import MIN_HEAVY_ROWS, configured
 from tests import brute_force
 from tests.building import frame, setting
 from tests.comparing import assert_same_rows
@@ -100,6 +100,19 @@ def test_salted_group_values_equal_a_plain_window(skewed):
     assert_same_rows(found, skewed.select("*", F.min("id").over(group), F.sum("amount").over(group)))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_salted_joins_equal_plain_ones(spark, skewed, slicing, how):
+    values = frame(spark, "key string, value int", [(None, 1), ("k1", 2), ("unused", 3)])
+    assert_same_rows(skew_safe_join(skewed, values, ["key"], ["id"], how), null_safe_join(skewed, values, ["key"], how))
+
+
+def test_heavy_keys_of_a_join_are_spread_without_adaptive_execution(spark, skewed, slicing):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = skew_safe_join(skewed, skewed.select("key").distinct(), ["key"], ["id"])
+        tasks = joined.select("key", F.spark_partition_id()).distinct().collect()
+    assert min(sum(key == heavy for key, _ in tasks) for heavy in ("hot", None)) >= 4
+
+
 def test_percentiles_are_exact_across_bands(spark):
     values = np.random.default_rng(3).integers(-50, 400, 1000)
     rows = frame(spark, "key string, value bigint", [(None, int(value)) for value in values])
@@ -143,6 +156,14 @@ def test_fit_does_not_depend_on_partitioning(spark):
     assert one.centers == many.centers and one.sizes == many.sizes
 
 
+def test_one_more_pass_over_all_points_moves_no_fitted_center(spark):
+    values = np.random.default_rng(8).random((3000, 2)) ** 3
+    centers = kmeans.fit(points_of(spark, a=values), XY, [6], seed=1)["a", 6].centers
+    assert np.linalg.norm(brute_force.lloyd(values, centers, 1)[0] - centers, axis=1).max() <= 1e-4
+    with pytest.warns(UserWarning, match="not settled after 1 passes"):
+        kmeans.fit(points_of(spark, a=values), XY, [6], seed=1, max_passes=1)
+
+
 def test_fit_finds_as_many_segments_as_distinct_points_allow(spark):
     groups = {"crowded": [(0, 0), (0.001, 0), (0.002, 0), (0.003, 0), (1, 1)], "few": [(0.1, 0.3)] * 3 + [(1, 0)]}
     fits = kmeans.fit(points_of(spark, **groups), XY, [4], seed=1)
