@@ -12,13 +12,12 @@ from orderloom.operators.bounded import collect_at_most
 from orderloom.operators.realign import realign
 from orderloom.plans.master_data import store_master_data
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
-from orderloom.session import tuned_for_small_files
 from orderloom.settings import STORE_URL
 from orderloom.sources.exports import (
     distinct_names,
     fetch_texts,
     field_positions,
-    read_texts,
+    find_exports,
     split_records,
     stored_columns,
     to_columns,
@@ -32,15 +31,15 @@ _MAX_CONFIGURED_COLUMNS = 2000
 
 
 def export_records(
-    texts: DataFrame, required: Sequence[str] = REQUIRED_EXPORT_COLUMNS, keep: Sequence[str] = (), repair: bool = False
+    files: DataFrame, required: Sequence[str] = REQUIRED_EXPORT_COLUMNS, keep: Sequence[str] = (), repair: bool = False
 ) -> DataFrame:
-    """The records of all texts merged by column name, with every column that any header has.
+    """The records of a listing's files merged by column name, with every column that any header has.
 
-    The texts' columns in ``keep`` pass to their records. With ``repair``, records with surplus
-    fields are realigned instead of losing their last fields.
+    The listing's columns in ``keep`` pass to the records. With ``repair``, records with surplus
+    fields are realigned instead of losing their last fields. Only the header lines are read twice.
     """
-    columns = [name for name in stored_columns(texts, required) if name not in keep]
-    records = split_records(texts, field_positions(columns, required), *keep, balance=True)
+    columns = [name for name in stored_columns(fetch_headers(files), required) if name not in keep]
+    records = split_records(fetch_texts(files), field_positions(columns, required), *keep, balance=True)
     return to_columns(realign(records) if repair else records, columns, *keep)
 
 
@@ -57,8 +56,7 @@ def ingest_files(
     ``filenm`` is each file's path below ``root``, or its full address without one.
     """
     require_apart(spark, target, as_path_list(paths))
-    with tuned_for_small_files(spark):
-        return replace_table(export_records(read_texts(spark, paths, root), required, repair=repair), target)
+    return replace_table(export_records(find_exports(spark, paths, root), required, repair=repair), target)
 
 
 def ingest_to_master_data(
@@ -73,17 +71,15 @@ def ingest_to_master_data(
     require_apart(spark, records_target, [landing, master_target])
     require_apart(spark, master_target, [landing])
     no_owner = F.raise_error(F.concat(F.lit("no shop is known for the file "), "path"))
-    countries = owners.select("path", "country").distinct()
-    with tuned_for_small_files(spark):
-        texts = read_texts(spark, landing, root=landing).join(countries, "path", "left")
-        records = export_records(texts.withColumn("country", F.coalesce("country", no_owner)), keep=["country"])
-        tables = replace_table(records, records_target, ["country"])
+    files = find_exports(spark, landing, root=landing).join(owners.select("path", "country").distinct(), "path", "left")
+    files = materialize(files.withColumn("country", F.coalesce("country", no_owner)), "files")
+    tables = replace_table(export_records(files, keep=["country"]), records_target, ["country"])
     return store_master_data(tables, master_target)
 
 
-def unknown_columns() -> Column:
-    """The names in the header of ``content`` that ``export_columns`` lacks, ignoring case."""
-    return F.sort_array(F.array_except(column_names(), F.transform("export_columns", F.lower)))
+def unknown_columns(names: Column) -> Column:
+    """Those of a header's ``names`` that ``export_columns`` lacks, ignoring case; all for a shop without settings."""
+    return F.sort_array(F.array_except(names, F.coalesce(F.transform("export_columns", F.lower), F.array())))
 
 
 def configured_columns(shops: DataFrame) -> list[str]:
@@ -132,12 +128,10 @@ def _earlier_outcomes(lines: DataFrame, target: str, store_url: str) -> DataFram
 
 
 def _check_headers(files: DataFrame, shops: DataFrame) -> DataFrame:
-    """A file of a shop without settings has only unknown columns."""
     return (
         fetch_headers(files)
         .join(shops.select("country", "export_columns"), "country", "left")
-        .withColumn("export_columns", F.coalesce("export_columns", F.array()))
-        .withColumn("unknown_columns", unknown_columns())
+        .withColumn("unknown_columns", unknown_columns(column_names()))
         .withColumn("outcome", F.when(F.size("unknown_columns") > 0, "held").otherwise("loaded"))
         .drop("content")
     )

@@ -11,15 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.delimited import column_names, record_texts, split_fields
-from orderloom.functions.paths import relative_to
 from orderloom.functions.payloads import json_style_copies
 from orderloom.functions.values import constant_sql
 from orderloom.operators.bounded import collect_at_most
 from orderloom.schema import EXPORT_COLUMNS, quoted
 from orderloom.session import max_whole_file_bytes
 from orderloom.sources.fetching import fetch_contents
-from orderloom.sources.filesystem import outermost, qualified
 from orderloom.sources.large_files import fetch_pieces
+from orderloom.sources.listing import list_files
 
 _MAX_COLUMNS = 2000
 
@@ -27,38 +26,25 @@ _MAX_COLUMNS = 2000
 _RECORDS_PER_BUNDLE = 256
 
 
-def read_texts(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
-    """The texts of the given files and of all files below the given folders.
+def find_exports(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
+    """A listing of the given files and of all files below the given folders, whatever their names.
 
-    ``path`` is relative to ``root`` if that is given, else the file's full address. As in all of
-    Spark's file sources, names that start with '.' or '_' are not data.
+    ``path`` is relative to ``root`` if that is given, else the file's full address.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(outermost(spark, paths))
-    is_large = F.col("_metadata.file_size") > max_whole_file_bytes(spark)
-    small = files.where(~is_large).selectExpr("path AS uri", "cast(content AS string) AS content")
-    large = files.where(is_large).selectExpr("path AS uri", "length AS size_bytes")
-    return locate(with_large_files(small, large), root)
+    files = list_files(spark, paths, root)
+    return files if root else files.withColumn("path", F.col("uri"))
 
 
 def fetch_texts(files: DataFrame) -> DataFrame:
-    """The texts of the rows of a listing, which keep their columns. Only these files are opened."""
-    is_large = F.col("size_bytes") > max_whole_file_bytes(files.sparkSession)
-    return with_large_files(fetch_contents(files.where(~is_large)), files.where(is_large))
+    """The texts of the rows of a listing, which keep their columns. Only these files are opened.
 
-
-def locate(texts: DataFrame, root: str | None) -> DataFrame:
-    """Replace ``uri`` by ``path``, which is relative to ``root`` if that is given."""
-    uri = F.col("uri")
-    return texts.withColumn("path", relative_to(uri, qualified(texts.sparkSession, root)) if root else uri).drop("uri")
-
-
-def with_large_files(small_texts: DataFrame, large_files: DataFrame) -> DataFrame:
-    """Add several texts for each of ``large_files`` (``uri``, ``size_bytes``), each with its file's header."""
-    if large_files.isEmpty():
-        return small_texts
-    whole = small_texts.withColumn("records_before", F.lit(0))
-    pieces = fetch_pieces(large_files, block_bytes=max_whole_file_bytes(whole.sparkSession) // 4 + 1)
-    return whole.unionByName(pieces.select(*whole.columns))
+    A large file gives several texts, each with the file's header and the number of ``records_before`` it.
+    """
+    most = max_whole_file_bytes(files.sparkSession)
+    whole, large = fetch_contents(files.where(F.col("size_bytes") <= most)), files.where(F.col("size_bytes") > most)
+    if large.isEmpty():
+        return whole
+    return whole.withColumn("records_before", F.lit(0)).unionByName(fetch_pieces(large, block_bytes=most // 4 + 1))
 
 
 def split_records(texts: DataFrame, *keep: str | Column, balance: bool = False) -> DataFrame:

@@ -1,24 +1,20 @@
 """Reading, in tasks, the files that the rows of a DataFrame name.
 
 Spark's file sources take their paths as one list and index them centrally. Here the paths stay
-distributed, and tasks reach storage through ``pyarrow.fs``: shared mounts, HDFS, S3, GCS and Azure,
-with the credentials of the executors' environment. Task functions are nested so that they travel
-by value and the executors need not have this package.
+distributed. Task functions are nested so that they travel by value and the executors need not have
+this package.
 """
 
+import codecs
 from collections.abc import Callable, Iterator, Sequence, Sized
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Resolver = Callable[[str], tuple[fs.FileSystem, str]]
-
-# Hadoop's names for schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+from orderloom.sources.stores import new_resolver
 
 # What one task should read, and how many bytes the opening of a file is counted as.
 _TASK_BYTES = 256 << 20
@@ -38,7 +34,7 @@ def fetch_headers(files: DataFrame) -> DataFrame:
 
     def read_header(file: pa.NativeFile) -> str:
         data = b""
-        while b"\n" not in data.lstrip(b"\r\n") and (more := file.read(4096)):
+        while b"\n" not in data.lstrip(codecs.BOM_UTF8 + b"\r\n") and (more := file.read(512)):
             data += more
         return data.decode(errors="replace")
 
@@ -53,7 +49,7 @@ def read_each(
     ``read`` gets the open file and the row's values of ``arguments``. Rows are tiny beside the files
     they name, so tasks are sized by ``read_bytes``; ``rows`` is read once more to add those up.
     """
-    resolve, added = new_resolver(), to_arrow_schema(StructType.fromDDL(column)).field(0)
+    resolve, added = new_resolver(rows.sparkSession), to_arrow_schema(StructType.fromDDL(column)).field(0)
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,18 +68,3 @@ def read_each(
     busy_cores = min(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
     spread = rows.repartition(max(busy_cores, (cost or 0) // _TASK_BYTES + 1), "uri", *arguments)
     return spread.mapInArrow(read_all, f"{rows.schema.toDDL()}, {column}")
-
-
-def new_resolver() -> Resolver:
-    """A function from a qualified Hadoop path to an Arrow file system and a path in it; it connects once per store."""
-    stores = {}
-
-    def resolve(uri: str) -> tuple[fs.FileSystem, str]:
-        scheme, _, rest = uri.partition(":")
-        authority, _, path = rest.removeprefix("//").partition("/")
-        if (scheme, authority) not in stores:
-            stores[scheme, authority] = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-        store, base = stores[scheme, authority]
-        return store, f"{base.rstrip('/')}/{path}"
-
-    return resolve

@@ -1,8 +1,11 @@
 """Cutting an export that is too large for one task into pieces of whole records.
 
-A line break ends a record only if an even number of quotes precedes it, which a task that starts
-in mid-file cannot know. So each block is first searched under both assumptions. The blocks' quote
-counts then settle which one holds, and the pieces are read. Only a few numbers per block are shuffled.
+A line break ends a record only outside quotes, which a task that starts in mid-file cannot know. So
+each block is first searched under both assumptions. How each block ends then settles which one
+holds for the next, and the pieces are read. Only a few numbers per block are shuffled.
+
+Quotes follow the rule of ``functions.delimited``. An even number of them in a row changes nothing.
+An odd number closes a quoted field, or else opens one if it stands at the start of a field.
 """
 
 import numpy as np
@@ -10,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.delimited import SEPARATOR
 from orderloom.sources.fetching import read_each
 from orderloom.sources.workspace import materialize
 
-# Both lists have an entry for an even and for an odd number of quotes before the block.
-_FINDINGS = "found struct<quotes bigint, n_ends array<bigint>, first_end array<bigint>>"
+# Each list has an entry for a block that begins outside quotes and one for a block that begins inside.
+_FINDINGS = "found struct<ends_inside array<int>, n_ends array<bigint>, first_end array<bigint>>"
 
 
 def fetch_pieces(files: DataFrame, block_bytes: int) -> DataFrame:
@@ -28,11 +32,15 @@ def fetch_pieces(files: DataFrame, block_bytes: int) -> DataFrame:
 
     in_file = Window.partitionBy("uri").orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    # A block keeps or flips the state, or ends in one that doesn't depend on the blocks before it.
+    flips = F.zeroifnull(F.sum(F.expr("found.ends_inside[0]")).over(earlier))
+    forgotten = F.max(F.expr("if(found.ends_inside[0] = found.ends_inside[1], flips, 0)")).over(earlier)
     # A piece begins after its block's first record end. The first of a file is that of its header.
     pieces = (
         _search_blocks(files, block_bytes)
-        .withColumn("parity", F.coalesce(F.sum("found.quotes").over(earlier) % 2, F.lit(0)))
-        .selectExpr("*", "found.n_ends[parity] AS n_ends", "found.first_end[parity] + 1 AS begin")
+        .withColumn("flips", flips)
+        .withColumn("inside", (F.col("flips") - F.zeroifnull(forgotten)) % 2)
+        .selectExpr("*", "found.n_ends[inside] AS n_ends", "found.first_end[inside] + 1 AS begin")
         .where("n_ends > 0")
         .select(
             *files.columns,
@@ -50,18 +58,30 @@ def fetch_pieces(files: DataFrame, block_bytes: int) -> DataFrame:
 def _search_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     """One row per ``block``, named by its offset, with what was ``found`` in it."""
 
+    def odd_quote_runs(file: pa.NativeFile, block: int, data: bytes) -> np.ndarray:
+        """Where the runs of an odd number of quotes begin, of those that begin in the block."""
+        size = len(data)
+        while data.endswith(b'"') and (more := file.read_at(64, block + len(data) - 2)):
+            data += more
+        edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) == ord('"'), prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2]
+        return starts[(lengths % 2 == 1) & (starts >= 2) & (starts < size)]
+
     def search(file: pa.NativeFile, block: int) -> dict[str, object]:
-        # The two bytes before the block tell whether its first line break ends a blank line.
-        before = file.read_at(min(block, 2), max(block - 2, 0)).rjust(2, b"\n")
-        data = np.frombuffer(before + file.read_at(block_bytes, block), np.uint8)
+        # The two bytes before the block tell whether it begins with a field, or with the end of a blank line.
+        text = file.read_at(min(block, 2), max(block - 2, 0)).rjust(2, b"\n") + file.read_at(block_bytes, block)
+        data, runs = np.frombuffer(text, np.uint8), odd_quote_runs(file, block, text)
         is_break, is_return = data == ord("\n"), data == ord("\r")
         is_blank = is_break[1:-1] | (is_return[1:-1] & is_break[:-2])
         line_ends = np.flatnonzero(is_break[2:] & ~is_blank)
-        quotes = np.flatnonzero(data[2:] == ord('"'))
-        parities = np.searchsorted(quotes, line_ends) % 2
-        record_ends = [line_ends[parities == parity] for parity in (0, 1)]
+
+        # After a run that can't open a field the state is outside, and each run that can flips it.
+        can_open, n_runs = is_break[runs - 1] | (data[runs - 1] == ord(SEPARATOR)), np.arange(len(runs) + 1)
+        last_closing = np.maximum.accumulate(np.where(np.append(True, can_open), 0, n_runs))
+        states = [(n_runs - last_closing + np.where(last_closing, 0, begins_inside)) % 2 for begins_inside in (0, 1)]
+        record_ends = [line_ends[inside[np.searchsorted(runs, line_ends + 2)] == 0] for inside in states]
         return {
-            "quotes": len(quotes),
+            "ends_inside": [int(inside[-1]) for inside in states],
             "n_ends": [len(ends) for ends in record_ends],
             "first_end": [block + int(ends.min(initial=block_bytes)) for ends in record_ends],
         }

@@ -1,9 +1,10 @@
-"""Listing files in tasks, so that no list of files is ever held in one place.
+"""Listing files in tasks, so that no list of all files is ever held in one place.
 
-Spark's file sources index all files centrally and hide empty ones. The tasks here reach storage as
-those in ``orderloom.sources.fetching`` do.
+Spark's file sources index all files centrally, read paths as patterns, and hide files that are empty
+or whose name starts with '.' or '_'. Here paths are literal and every file counts.
 """
 
+import itertools
 import os
 from collections import deque
 from collections.abc import Iterator, Sequence
@@ -15,42 +16,52 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.paths import relative_to
 from orderloom.operators.columns import union_by_name
-from orderloom.sources.fetching import new_resolver
 from orderloom.sources.filesystem import outermost, qualified
-from orderloom.sources.tables import constant_rows
+from orderloom.sources.stores import new_resolver
 from orderloom.sources.workspace import materialize
 
-# What tasks report: files, and with no size, folders that are still to be visited.
+# What tasks report: files, and with no size, paths that are still to be visited.
 _ENTRY_SCHEMA = "uri string, size_bytes bigint, modified_at timestamp_ntz"
 _ENTRIES = pa.schema({"uri": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")})
+_ENTRIES_PER_BATCH = 10_000
+
+_FOLDERS_PER_TASK = 256
 
 
 def list_files(
-    spark: SparkSession, folders: str | Sequence[str], root: str | None = None, folders_per_task: int = 256
+    spark: SparkSession, paths: str | Sequence[str], root: str | None = None, folders_per_task: int = _FOLDERS_PER_TASK
 ) -> DataFrame:
-    """Every file below ``folders``: its ``uri``, ``path`` below ``root``, ``size_bytes`` and UTC ``modified_at``.
+    """Every file at or below ``paths``: its ``uri``, ``path`` below ``root``, ``size_bytes`` and UTC ``modified_at``.
 
-    ``root`` defaults to the deepest folder that holds them all. Empty files are listed; Hadoop's
-    checksum files are not. A task visits ``folders_per_task`` folders and hands the subfolders it
+    ``root`` defaults to the deepest folder that holds them all. Only the checksum that Hadoop keeps
+    beside a file is not listed. A task visits ``folders_per_task`` folders and hands the subfolders it
     has not reached to the next pass, so a large tree spreads over the cluster however lopsided it is.
     """
-    starts = outermost(spark, folders)
+    starts = outermost(spark, paths)
     root = qualified(spark, root) if root else _common_folder(starts)
-    pending = constant_rows(spark, [(start,) for start in starts], "uri string")
+    pending = _unvisited(spark.range(1, numPartitions=1), starts)
     waiting, found, is_folder = len(starts), [], F.col("size_bytes").isNull()
     while waiting:
         tasks = min(waiting, 4 * spark.sparkContext.defaultParallelism)
         entries = materialize(_walk(pending.repartition(tasks, "uri"), folders_per_task), "listing")
         found.append(entries.where(~is_folder))
-        pending = entries.where(is_folder).select("uri")
+        pending = entries.where(is_folder)
         waiting = pending.count()
     return _as_listing(union_by_name(found), root)
 
 
+def stream_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream whose every micro-batch is ``list_files`` of the folder at that moment."""
+    root, tasks = qualified(spark, folder), spark.sparkContext.defaultParallelism
+    triggers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    top = _walk(_unvisited(triggers, [root]), _FOLDERS_PER_TASK)
+    return _as_listing(_walk(top.repartition(tasks, "uri"), None), root)
+
+
 def describe_files(paths: DataFrame, root: str) -> DataFrame:
     """``list_files`` for only those files below ``root`` that ``paths.path`` names. No folder is listed."""
-    spark, resolve = paths.sparkSession, new_resolver()
-    root = qualified(spark, root)
+    spark = paths.sparkSession
+    root, resolve = qualified(spark, root), new_resolver(spark)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,24 +85,49 @@ def _common_folder(folders: Sequence[str]) -> str:
     return os.path.commonprefix([f"{folder}/" for folder in folders]).rpartition("/")[0]
 
 
-def _walk(folders: DataFrame, folders_per_task: int) -> DataFrame:
-    resolve = new_resolver()
+def _unvisited(one_row: DataFrame, uris: list[str]) -> DataFrame:
+    paths = one_row.select(F.explode(F.lit(uris)).alias("uri"))
+    return paths.selectExpr("uri", "bigint(NULL) AS size_bytes", "NULL::timestamp_ntz AS modified_at")
+
+
+def _walk(entries: DataFrame, folders_per_task: int | None) -> DataFrame:
+    """Replace each path still to be visited by what lies there, and go on into subfolders up to the limit."""
+    resolve = new_resolver(entries.sparkSession)
+
+    def children(store: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+        # Arrow returns a folder's listing in one piece, but a mount can be read entry by entry.
+        if store.type_name != "local":
+            yield from store.get_file_info(fs.FileSelector(folder))
+            return
+        with os.scandir(folder) as found:
+            yield from (store.get_file_info(child.path) for child in found)
+
+    def is_checksum(store: fs.FileSystem, path: str) -> bool:
+        folder, _, name = path.rpartition("/")
+        return name.startswith(".") and name.endswith(".crc") and store.get_file_info(f"{folder}/{name[1:-4]}").is_file
+
+    def visit(uri: str, subfolders: deque) -> Iterator[dict]:
+        store, path = resolve(uri)
+        itself = store.get_file_info(path)
+        for info in [itself] if itself.is_file else children(store, path):
+            found = uri if itself.is_file else f"{uri}/{info.base_name}"
+            if info.type == fs.FileType.Directory:
+                subfolders.append(found)
+            elif info.is_file and not is_checksum(store, info.path):
+                yield {"uri": found, "size_bytes": info.size, "modified_at": info.mtime_ns // 1000}
+
+    def explore(queue: deque) -> Iterator[dict]:
+        for _ in range(max(len(queue), folders_per_task)) if folders_per_task else itertools.count():
+            if not queue:
+                break
+            yield from visit(queue.popleft(), queue)
+        yield from ({"uri": folder} for folder in queue)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            queue = deque(batch["uri"].to_pylist())
-            for _ in range(max(len(batch), folders_per_task)):
-                if not queue:
-                    break
-                folder, files = queue.popleft(), []
-                store, path = resolve(folder)
-                for info in store.get_file_info(fs.FileSelector(path)):
-                    uri = f"{folder}/{info.base_name}"
-                    if info.type == fs.FileType.Directory:
-                        queue.append(uri)
-                    elif not (info.base_name.startswith(".") and info.extension == "crc"):
-                        files.append({"uri": uri, "size_bytes": info.size, "modified_at": info.mtime_ns // 1000})
-                yield pa.RecordBatch.from_pylist(files, _ENTRIES)
-            yield pa.RecordBatch.from_pylist([{"uri": folder} for folder in queue], _ENTRIES)
-
-    return folders.mapInArrow(walk, _ENTRY_SCHEMA)
+            yield batch.filter(batch["size_bytes"].is_valid()).cast(_ENTRIES)
+            unvisited = deque(batch["uri"].filter(batch["size_bytes"].is_null()).to_pylist())
+            for found in itertools.batched(explore(unvisited), _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(found, _ENTRIES)
+
+    return entries.mapInArrow(walk, _ENTRY_SCHEMA)

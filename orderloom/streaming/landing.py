@@ -2,60 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
-from orderloom.session import max_whole_file_bytes
-from orderloom.sources.exports import (
-    distinct_names,
-    field_positions,
-    locate,
-    split_records,
-    to_columns,
-    with_large_files,
-)
+from orderloom.sources.exports import distinct_names, fetch_texts, field_positions, split_records, to_columns
+from orderloom.sources.listing import stream_listing
+from orderloom.sources.workspace import scratch
 from orderloom.streaming.runner import StreamSettings
-from orderloom.streaming.tables import BatchTable, watch_files
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+from orderloom.streaming.tables import BatchTable
 
 
 def start_file_ingest(
-    landing: str,
-    table: BatchTable,
-    settings: StreamSettings,
-    required: Sequence[str] = REQUIRED_EXPORT_COLUMNS,
-    files_per_batch: int | None = None,
+    landing: str, table: BatchTable, settings: StreamSettings, required: Sequence[str] = REQUIRED_EXPORT_COLUMNS
 ) -> StreamingQuery:
-    """Append the records of each file that arrives below ``landing`` exactly once.
+    """Append the records of each file that arrives below ``landing`` exactly once, whatever its name or age.
+
+    The stream carries only paths and sizes. A batch first claims the files that no earlier one has,
+    beside the stream's checkpoint, and then reads those, so a repeated batch reads the same files.
 
     The table's columns are the standard and the ``required`` ones. They can't change from batch to
-    batch, so values of any other column are kept as name and value in ``other_columns``. Small
-    files load faster if the stream is awaited inside ``tuned_for_small_files``.
+    batch, so values of any other column are kept as name and value in ``other_columns``.
     """
     settings.require_own(table)
     spark, columns = table.spark, distinct_names([*EXPORT_COLUMNS, *required])
-    files = watch_files(spark, _BINARY_FILES, files_per_batch).format("binaryFile").load(landing)
-    is_large = F.col("length") > max_whole_file_bytes(spark)
-    small = files.where(~is_large).selectExpr("path AS uri", "cast(content AS string) AS content")
-    large = files.where(is_large).selectExpr("path AS uri", "length AS size_bytes")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch is used twice, and without the cache its files would be read twice.
-        batch.persist(StorageLevel.DISK_ONLY)
-        try:
-            unread = batch.where("content IS NULL").drop("content")
-            texts = locate(with_large_files(batch.where("content IS NOT NULL"), unread), landing)
-            records = split_records(texts, field_positions(columns, required), balance=True)
-            with_others = records.withColumn("other_columns", _other_columns(columns))
-            table.write(to_columns(with_others, columns, "other_columns"), batch_id)
-        finally:
-            batch.unpersist()
-
-    return settings.start(small.unionByName(large, allowMissingColumns=True), "append", write)
+    claims = BatchTable(spark, f"{settings.checkpoint}/claimed-files")
+
+    def write(listing: DataFrame, batch_id: int) -> None:
+        claimed = claims.batches()
+        with scratch(spark) as keep:
+            arrived = keep(listing.join(claims.read(), "path", "left_anti") if claimed else listing)
+            if claimed and batch_id not in claimed and arrived.isEmpty():
+                return
+            files = claims.write(arrived, batch_id)
+        records = split_records(fetch_texts(files), field_positions(columns, required), balance=True)
+        with_others = records.withColumn("other_columns", _other_columns(columns))
+        table.write(to_columns(with_others, columns, "other_columns"), batch_id)
+
+    return settings.start(stream_listing(spark, landing), "append", write)
 
 
 def _other_columns(columns: Sequence[str]) -> Column:

@@ -1,6 +1,7 @@
 """Reading export files. The files written here, broken ones included, are made up for the tests."""
 
 import os
+import pickle
 import random
 from datetime import UTC
 
@@ -12,10 +13,11 @@ from orderloom.audits.freshness import check_store
 from orderloom.audits.storage import take_inventory
 from orderloom.operators.realign import realign
 from orderloom.plans.ingest import ingest_files, ingest_to_master_data, load_new_files
-from orderloom.session import MAX_WHOLE_FILE_BYTES
+from orderloom.session import MAX_WHOLE_FILE_BYTES, configured
 from orderloom.settings import STORE_URL
-from orderloom.sources.exports import read_texts, split_records
+from orderloom.sources.exports import fetch_texts, find_exports, split_records
 from orderloom.sources.listing import list_files
+from orderloom.sources.stores import new_resolver
 from tests import brute_force
 from tests.building import at, frame, lines, setting, shops, texts, write_files
 from tests.comparing import assert_same_rows, fetch
@@ -26,6 +28,10 @@ ODD_FILES = {
     "a/b/other order (copy).csv": 'ITEMS~increment_id\r\n"two\n\nlines~ ""q"""~2\r\n\r\n back\\~""\r\n',
     "a/100% [odd]+name.csv": "increment_id~customer_note~status\n3\n4~at ~6~new\n~~\n \n",
     "a=1/extra.csv": "increment_id~Gift.Wrap\n5~yes\n",
+    "_b.csv": "increment_id\n6\n",
+    ".c.csv": "increment_id\n7\n",
+    "_late/.d.crc": "increment_id\n8\n",
+    "stray quote.csv": 'increment_id~customer_note\n9~5" nail\n' + '9~"two\nlines"\n' * 4,
     "empty.csv": "",
     "header only.csv": "increment_id~status",
 }
@@ -49,7 +55,7 @@ def test_a_large_file_is_split_over_tasks_without_changing_its_records(spark, tm
     content = "increment_id~customer_note\r\n" + "".join(f'{n}~"a\n\n""b""~{n}\nž"\r\n\r\n' for n in range(1, 301))
     landing = write_files(tmp_path, {"large.csv": content})
     with setting(spark, MAX_WHOLE_FILE_BYTES, whole_file_bytes):
-        pieces = read_texts(spark, landing)
+        pieces = fetch_texts(find_exports(spark, landing))
     assert pieces.select(F.spark_partition_id()).distinct().count() > 1
     found = split_records(pieces).select("record_no", "fields")
     assert_same_rows(found, enumerate(brute_force.split_export(content)[1], start=1))
@@ -60,6 +66,8 @@ def test_random_files_survive_being_cut_anywhere(spark, tmp_path):
 
     def field():
         value = "".join(choose.choices('a~"\nž', k=choose.randrange(6)))
+        if choose.random() < 0.3:
+            return "5" + '"' * choose.choice([1, 2, 3, 71])
         return value if value.isalpha() else '"' + value.replace('"', '""') + '"'
 
     def content():
@@ -68,7 +76,7 @@ def test_random_files_survive_being_cut_anywhere(spark, tmp_path):
 
     contents = {str(n): choose.choice(["", "\n"]) + content() + choose.choice(["", "x~y"]) for n in range(30)}
     with setting(spark, MAX_WHOLE_FILE_BYTES, 9):
-        found = split_records(read_texts(spark, write_files(tmp_path, contents), str(tmp_path)))
+        found = split_records(fetch_texts(find_exports(spark, write_files(tmp_path, contents), str(tmp_path))))
     rows = {path: brute_force.split_export(text)[1] for path, text in contents.items()}
     expected = [(path, number, row) for path in rows for number, row in enumerate(rows[path], start=1)]
     assert_same_rows(found.select("path", "record_no", "fields"), expected)
@@ -95,6 +103,31 @@ def test_files_and_overlapping_folders_are_each_read_once(spark, tmp_path):
     assert stored.where("increment_id = '6'").first().filenm == f"file:{landing}/marked.csv"
 
 
+def test_a_named_file_is_no_pattern_and_must_exist(spark, tmp_path):
+    landing = write_files(tmp_path / "landing", {"o[1].csv": "increment_id\nmeant", "o1.csv": "increment_id\nother"})
+    assert ingest_files(spark, f"{landing}/o[1].csv", str(tmp_path / "records")).first().increment_id == "meant"
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        ingest_files(spark, f"{landing}/o*.csv", str(tmp_path / "records"))
+
+
+def test_files_are_reached_through_the_sessions_mount_table(spark, tmp_path):
+    landing = write_files(tmp_path / "landing", ODD_FILES)
+    with setting(spark, "fs.viewfs.mounttable.shops.link./store/raw", f"file://{landing}"):
+        stored = ingest_files(spark, "viewfs://shops/store/raw", f"{tmp_path}/out", root="viewfs://shops/store/raw")
+    assert_same_rows(stored.drop("gift.wrap"), expected_records(ODD_FILES))
+
+
+def test_the_sessions_keys_reach_the_storage_clients(spark):
+    # These keys and addresses are made up for the test, and nothing is contacted.
+    s3 = {"access.key": "general", "bucket.lake.access.key": "own", "secret.key": "x", "endpoint.region": "eu-west-1"}
+    settings = {f"fs.s3a.{name}": value for name, value in s3.items()}
+    with configured(spark, {**settings, "fs.azure.account.key.shop.blob.example": "a2V5"}):
+        resolve = new_resolver(spark)
+    bucket, blobs = resolve("s3a://lake/raw/a b.csv"), resolve("wasbs://raw@shop.blob.example/a.csv")
+    assert (bucket[1], blobs[1]) == ("lake/raw/a b.csv", "raw/a.csv")
+    assert b"own" in pickle.dumps(bucket[0]) and b"a2V5" in pickle.dumps(blobs[0])
+
+
 def test_an_empty_file_list_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="list of files and folders is empty"):
         ingest_files(spark, [], str(tmp_path))
@@ -186,6 +219,8 @@ def test_stray_separators_in_several_columns_are_rejoined(spark):
         ["4", "", "", "", "", "new", "", "2"],
         ["5", ""],
         ["6", "", "Thanks " + "~" * 5000 + " bye", "{'city': 'A'}", "", "new", "[]", "2"],
+        ["7", "", "Thanks " + "~" * 32 + " bye", "{'city': 'A'}", "Up " + "~" * 8 + " to", "new", "[]", "2"],
+        ["8", "", "~".join(["so so", "a", "5"] * 700), "{'city': 'A'}", "10% ~ off", "new", "[]", "2"],
     ]
     records = split_records(texts(spark, {"a.csv": "\n".join([header, *map("~".join, meant)])}))
     assert_same_rows(realign(records).select("record_no", "fields"), enumerate(meant, start=1))

@@ -1,27 +1,19 @@
 import pytest
 
-from orderloom.session import map_concurrently, tuned_for_small_files
-from orderloom.sources.exports import read_texts
-from tests.building import setting, write_files
+from orderloom.session import configured, map_concurrently, unless_set
 from tests.failing import Stopped
 
 OPENING_COST = "spark.sql.files.openCostInBytes"
 
 
-def test_small_files_share_tasks(spark, tmp_path):
-    landing = write_files(tmp_path, {f"{n}.csv": "increment_id\n1\n" for n in range(200)})
-    with setting(spark, "spark.sql.files.minPartitionNum", 1), tuned_for_small_files(spark):
-        assert read_texts(spark, landing).rdd.getNumPartitions() == 1
-
-
-def test_tuning_is_undone_even_after_a_failure(spark):
-    with pytest.raises(Stopped), tuned_for_small_files(spark):
+def test_settings_are_undone_even_after_a_failure(spark):
+    with pytest.raises(Stopped), configured(spark, {OPENING_COST: "64k"}):
         raise Stopped
     assert spark.conf.get(OPENING_COST, None) is None
 
 
-def test_tuning_respects_the_callers_setting(spark):
-    with setting(spark, OPENING_COST, "1m"), tuned_for_small_files(spark):
+def test_defaults_respect_the_callers_setting(spark):
+    with configured(spark, {OPENING_COST: "1m"}), configured(spark, unless_set(spark, {OPENING_COST: "64k"})):
         assert spark.conf.get(OPENING_COST) == "1m"
 
 
