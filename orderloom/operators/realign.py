@@ -15,7 +15,7 @@ _SHAPES = {
     r"-?\d+([.,]\d+)?": ("customer_id", "customer_is_guest", *AMOUNTS),
     r"\w+": ("loyalty_card",),
     r"[a-z][a-z_]*": ("state", "status", "payment_method", "shipping_method", "order_type"),
-    r"\{(?!.*\}~\{).*\}": ("billing_address", "extension_attributes", "payment"),
+    r"\{(?!.*~\{['}]).*\}": ("billing_address", "extension_attributes", "payment"),
     r"\[.*\]": ("items",),
 }
 _FREE_TEXT = r"(?!(.*~)?\[?\{').*"
@@ -26,8 +26,12 @@ _RAGGED = rf"^[ {SEPARATOR}]|[ {SEPARATOR}]\z"
 # A misfit outweighs any number of ragged values.
 _MISFIT_COST = 1000
 
-# More stray separators than this are one decorated value, such as a note with a line of them.
-_MOST_SCATTERED = 32
+# How a value begins and ends, for the columns that may hold a separator but aren't free text.
+_FRAMES = {
+    ("{", "}"): ("billing_address", "extension_attributes", "payment"),
+    ("[", "]"): ("items",),
+    ("x", "x@x"): ("customer_email",),
+}
 
 
 def misfits(name: Column, value: Column) -> Column:
@@ -47,34 +51,51 @@ def realign(records: DataFrame) -> DataFrame:
     """Rejoin the ``fields`` of each record that has more of them than its header has ``names``.
 
     Of all ways to give every column one or more consecutive fields, the one with the fewest
-    misfits is chosen. The work for that grows with the square of the surplus, so a very large
-    surplus goes as a whole to the column that it fits best. No text is lost, and other records
-    pass unchanged.
+    misfitting fields is chosen. One pass over the fields keeps the cheapest way to each state, so the
+    work grows only in proportion to their number. No text is lost, and other records pass unchanged.
     """
-    surplus, zero = F.size("fields") - F.size("names"), F.lit(0)
-    amounts = F.when(surplus <= _MOST_SCATTERED, F.sequence(zero, surplus)).otherwise(F.array(zero, surplus))
+    n_fields, n_columns = F.size("fields"), F.size("names")
+
+    def next_field(ways: Column, number: Column) -> Column:
+        def can_finish(way: Column) -> Column:
+            columns_left, fields_left = n_columns - F.size(way["ends"]), n_fields - number
+            return columns_left.between(F.least(fields_left, F.lit(1)), fields_left)
 
-    def next_column(best: Column, name: Column) -> Column:
-        """``best`` holds, for each amount of surplus fields used, the cheapest way to fill the columns so far."""
+        both = F.transform(ways, lambda way: F.array(_extended(way, number, True), _extended(way, number, False)))
+        ranked = F.sort_array(F.filter(F.flatten(both), can_finish))
+        return F.transform(F.array(ranked), _first_of_each_state)[0]
 
-        def cheapest(used: Column) -> Column:
-            ways = F.filter(best, lambda way: way["used"] <= used)
-            return F.array_min(F.transform(ways, lambda way: _extended(way, name, used)))
+    def values(ways: Column) -> Column:
+        ends = ways[0]["ends"]
+        starts = F.array_prepend(F.slice(ends, 1, n_columns - 1), 0)
+        return F.zip_with(starts, ends, lambda a, b: F.array_join(F.slice("fields", a + 1, b - a), SEPARATOR))
 
-        return F.transform(amounts, cheapest)
+    nothing_filled = F.array(_way(F.lit(0), F.lit(0).cast("bigint"), F.array().cast("array<int>")))
+    rejoined = F.aggregate(F.sequence(F.lit(1), n_fields), nothing_filled, next_field, values)
+    return records.withColumn("fields", F.when(n_fields > n_columns, rejoined).otherwise(F.col("fields")))
 
-    nothing_filled = F.array(_way(zero, F.array().cast("array<string>"), zero))
-    rejoined = F.element_at(F.aggregate("names", nothing_filled, next_column), -1)["values"]
-    return records.withColumn("fields", F.when(surplus > 0, rejoined).otherwise(F.col("fields")))
 
+def _extended(way: Column, number: Column, is_last: bool) -> Column:
+    """``way`` with the field of that number in its next unfinished column, as the last there or not.
 
-def _extended(way: Column, name: Column, used: Column) -> Column:
-    """``way`` with a value for the column ``name`` that brings its surplus fields up to ``used``."""
-    parts = F.slice("fields", F.size(way["values"]) + way["used"] + 1, used - way["used"] + 1)
-    value = F.array_join(parts, SEPARATOR)
+    A field that is only part of a value is judged with stand-ins for the parts before and after it.
+    """
+    name, is_begun = F.get("names", F.size(way["ends"])), way["state"] % 2 == 1
+    before = F.when(is_begun, _stand_in(name, 0))
+    value = F.concat_ws(SEPARATOR, before, F.element_at("fields", number), *([] if is_last else [_stand_in(name, 1)]))
     cost = way["cost"] + misfits(name, value).cast("int") * _MISFIT_COST + value.rlike(_RAGGED).cast("int")
-    return _way(cost, F.array_append(way["values"], value), used)
+    state = 2 * F.size(way["ends"]) + (2 if is_last else 1)
+    return _way(state, cost, F.array_append(way["ends"], number) if is_last else way["ends"])
+
+
+def _stand_in(name: Column, side: int) -> Column:
+    return F.coalesce(*[F.when(name.isin(*columns), frame[side]) for frame, columns in _FRAMES.items()], F.lit("x"))
+
+
+def _first_of_each_state(ways: Column) -> Column:
+    return F.filter(ways, lambda way, index: ~way["state"].eqNullSafe(F.get(ways, index - 1)["state"]))
 
 
-def _way(cost: Column, values: Column, used: Column) -> Column:
-    return F.struct(cost.alias("cost"), values.alias("values"), used.alias("used"))
+def _way(state: Column, cost: Column, ends: Column) -> Column:
+    """``ends`` has the last field of each finished column. ``state`` counts two for each, and one for a begun one."""
+    return F.struct(state.alias("state"), cost.alias("cost"), ends.alias("ends"))
