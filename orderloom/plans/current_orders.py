@@ -35,10 +35,10 @@ def best_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def create_current_orders(lines: DataFrame, target: str, buckets: int = 1) -> DataFrame:
-    """Start the table from loaded item rows; ``buckets`` is as in ``KeyedTable``."""
+def create_current_orders(lines: DataFrame, target: str) -> DataFrame:
+    """Start the table from loaded item rows."""
     current = best_versions(lines).drop("n_records").withColumn("action", F.lit("kept"))
-    return KeyedTable(lines.sparkSession, target, ORDER_KEY).create(current, buckets)
+    return KeyedTable(lines.sparkSession, target, ORDER_KEY).create(current)
 
 
 def merge_records(records: DataFrame, target: str, quarantine: str) -> DataFrame:

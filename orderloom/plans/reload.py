@@ -16,17 +16,17 @@ _FILE_KEY = ["country", "filenm"]
 _VALUES = ["increment_id", "status"]
 
 
-def create_file_contents(lines: DataFrame, target: str, buckets: int = 1) -> DataFrame:
-    """Store which orders, in which status, each loaded file held; ``buckets`` is as in ``KeyedTable``."""
+def create_file_contents(lines: DataFrame, target: str) -> DataFrame:
+    """Store which orders, in which status, each loaded file held."""
     contents = lines.select(*_FILE_KEY, *_VALUES).distinct().withColumn("reloaded", F.lit(False))
-    return KeyedTable(lines.sparkSession, target, _FILE_KEY).create(contents, buckets)
+    return KeyedTable(lines.sparkSession, target, _FILE_KEY).create(contents)
 
 
 def reload_files(texts: DataFrame, target: str, store_url: str = STORE_URL) -> DataFrame:
     """Replace the stored rows of those ``texts`` (path, country, content) that the target knows.
 
-    A file's rows all lie in one folder of the table, so each file is replaced whole or not at all.
-    A file that no longer has records leaves nothing. Returns the table as stored.
+    All files are replaced in one step, and one that no longer has records leaves nothing.
+    Returns the table as stored.
     """
     spark = texts.sparkSession
     table = KeyedTable(spark, target, _FILE_KEY)

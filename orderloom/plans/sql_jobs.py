@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schema import quoted
-from orderloom.sources.sinks import read_table, replace_table, require_apart
+from orderloom.sources.sinks import is_plain_parquet, read_table, replace_table, require_apart
 
 # Quoted text and comments are matched first, so that braces inside them are never taken for a placeholder.
 _QUOTED_OR_PLACEHOLDER = re.compile(
     r"""\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|(?P<source>\{(?:source|0)?\})""",
     re.DOTALL,
 )
+_TABLE_BY_PATH = re.compile(r"\bparquet\.`((?:[^`]|``)+)`", re.IGNORECASE)
 
 
 def parquet_at(path: str) -> str:
@@ -48,7 +49,7 @@ class TransformLoadJob(SqlJob):
     destination: str
 
     def transform(self, spark: SparkSession) -> DataFrame:
-        return spark.sql(self.sql)
+        return _run_sql(spark, self.sql)
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,9 @@ class EtlJob(SqlJob):
         # A view of its own lets jobs share a session.
         view = f"source_{uuid.uuid4().hex}"
         (self.extract(spark) if extracted is None else extracted).createTempView(view)
+        sql = _QUOTED_OR_PLACEHOLDER.sub(lambda found: view if found["source"] else found[0], self.sql)
         try:
-            return spark.sql(_QUOTED_OR_PLACEHOLDER.sub(lambda found: view if found["source"] else found[0], self.sql))
+            return _run_sql(spark, sql)
         finally:
             spark.catalog.dropTempView(view)
 
@@ -77,3 +79,11 @@ class EtlJob(SqlJob):
         """Replace the destination, unless it overlaps the source."""
         require_apart(rows.sparkSession, self.destination, [self.source])
         return super().load(rows)
+
+
+def _run_sql(spark: SparkSession, sql: str) -> DataFrame:
+    """SQL reads a path as plain Parquet, so a table of which it would see only a part is refused."""
+    for path in _TABLE_BY_PATH.findall(sql):
+        if not is_plain_parquet(spark, path.replace("``", "`")):
+            raise ValueError(f"{path} has an unfinished write or updates; rerun its job or compact it first")
+    return spark.sql(sql)

@@ -1,87 +1,71 @@
-"""A plain Parquet table in which the rows of some countries or some keys can be replaced."""
+"""A Parquet table in which the rows of some countries or some keys can be replaced."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.joins import null_safe_join
-from orderloom.sources.filesystem import Store
-from orderloom.sources.sinks import read_table, replace_partitions, replace_table, table_exists
-
-_BUCKET_PREFIX = "bucket_of_"
+from orderloom.sources.sinks import (
+    read_table,
+    replace_partitions,
+    replace_table,
+    stored_updates,
+    table_exists,
+    write_update,
+)
+from orderloom.sources.workspace import scratch
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with a folder per country whose rows belong to a ``key``; many rows may share one.
 
-    A large table is also split into hash buckets of the key (``country=CZ/bucket_of_64=17``), so
-    that an update rewrites only the buckets it touches. The folder names record how many there are.
+    Replacing keys writes only those keys and their new rows, which ``read_table`` lays over the
+    country folders. Other Parquet readers see such updates once they are folded into those folders,
+    which happens after ``compact_after`` of them or by ``compact``.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
+    compact_after: int = 16
 
-    def create(self, rows: DataFrame, buckets: int = 1) -> DataFrame:
+    def create(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
-        rows, folders = self._laid_out(rows, buckets)
-        return replace_table(rows, self.path, folders).drop(*folders[1:])
+        return replace_table(rows, self.path, ["country"])
 
     def read(self, schema: StructType) -> DataFrame:
         """The stored rows, in the columns of ``schema``."""
-        if not table_exists(self.spark, self.path):
-            raise FileNotFoundError(f"no table at {self.path}; build it before updating it")
+        self._require_stored()
         return read_table(self.spark, self.path, schema)
 
-    def replace_countries(self, countries: Iterable[str], rows: DataFrame) -> DataFrame:
+    def replace_countries(self, countries: Sequence[str], rows: DataFrame) -> DataFrame:
         """Make ``rows`` all that is stored for ``countries`` and return the whole table."""
-        rows, folders = self._laid_out(rows, self._stored_buckets())
-        table = replace_partitions(rows, self.path, folders, [[country] for country in countries])
-        return table.drop(*folders[1:])
+        if not stored_updates(self.spark, self.path):
+            return replace_partitions(rows, self.path, ["country"], [[country] for country in countries])
+        # Earlier updates would override new folders, so this becomes an update of every key concerned.
+        with scratch(self.spark) as keep:
+            rows = keep(rows)
+            outdated = self.read(rows.schema).where(F.col("country").isin(*countries))
+            return self.replace_keys(keep(outdated.unionByName(rows).select(*self.key).distinct()), rows)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Make ``rows`` all that is stored for ``keys`` and return the whole table.
 
         A key without rows vanishes. ``keys`` is read twice, so pass a stored frame.
         """
-        stored, buckets = self.read(rows.schema), self._stored_buckets()
-        keys = keys.select(*self.key)
-        placed_keys, folders = self._with_folders(keys, buckets)
-        # At most one row per folder of the table.
-        touched = placed_keys.select(*folders).distinct().collect()
-        if not touched:
-            return stored
-        kept = null_safe_join(self._rows_in(folders, touched, rows.schema), keys, self.key, "left_anti")
-        merged, _ = self._laid_out(rows.unionByName(kept), buckets)
-        return replace_partitions(merged, self.path, folders, touched).drop(*folders[1:])
-
-    def _rows_in(self, folders: list[str], touched: list[Sequence[object]], schema: StructType) -> DataFrame:
-        labels = ["/".join(map(str, values)) for values in touched]
-        stored = self.spark.read.schema(schema).parquet(self.path)
-        return stored.where(F.concat_ws("/", *folders).isin(labels)).select(*schema.names)
+        self._require_stored()
+        if not keys.isEmpty():
+            write_update(keys.select(*self.key), rows, self.path)
+        is_due = len(stored_updates(self.spark, self.path)) >= self.compact_after
+        return self.compact(rows.schema) if is_due else self.read(rows.schema)
 
-    def _with_folders(self, rows: DataFrame, buckets: int) -> tuple[DataFrame, list[str]]:
-        if buckets == 1:
-            return rows, ["country"]
-        bucket = f"{_BUCKET_PREFIX}{buckets}"
-        return rows.withColumn(bucket, F.pmod(F.xxhash64(*self.key), F.lit(buckets))), ["country", bucket]
+    def compact(self, schema: StructType | None = None) -> DataFrame:
+        """Fold all updates into the country folders and return the table."""
+        return self.create(read_table(self.spark, self.path, schema))
 
-    def _laid_out(self, rows: DataFrame, buckets: int) -> tuple[DataFrame, list[str]]:
-        rows, folders = self._with_folders(rows, buckets)
-        # Without the shuffle every task would write a file into every bucket. Large buckets are split.
-        return (rows if buckets == 1 else rows.hint("rebalance", *folders)), folders
-
-    def _stored_buckets(self) -> int:
-        if table_exists(self.spark, self.path):
-            store = Store(self.spark, self.path)
-            for country in store.children(self.path):
-                for name in store.children(f"{self.path}/{country}"):
-                    if name.startswith(_BUCKET_PREFIX) and store.children(f"{self.path}/{country}/{name}"):
-                        return int(name.removeprefix(_BUCKET_PREFIX).partition("=")[0])
-                    if name.endswith(".parquet"):
-                        return 1
-        return 1
+    def _require_stored(self) -> None:
+        if not table_exists(self.spark, self.path):
+            raise FileNotFoundError(f"no table at {self.path}; build it before updating it")

@@ -4,9 +4,10 @@ Spark's overwrite mode empties the target before it computes the first row. Here
 written beside the target, under ``_history``, and moved in only when it is complete. Content that
 it displaces is kept in ``_history`` as an earlier version; the sinks never delete it.
 
-One rename marks a write as complete. If a run dies while moving that write in, the next read or
-write through this module finishes the move. So while one job writes a table, no other may open it
-through this module, and its file system must rename folders atomically (HDFS, ADLS Gen2, a mount).
+One rename marks a write as complete. Until all of it is moved in, ``read_table`` takes the missing
+parts from where they wait, and if the run has died, the next write finishes the move. Reading never
+changes a file. A table may have one writer at a time, and its file system must rename folders
+atomically (HDFS, ADLS Gen2, a mount).
 """
 
 import json
@@ -19,34 +20,53 @@ from urllib.parse import unquote
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.columns import require_same_columns
+from orderloom.operators.columns import require_same_columns, union_by_name
+from orderloom.operators.joins import skew_safe_join
 from orderloom.schema import quoted
 from orderloom.sources.filesystem import Store, is_within, qualified
 
 log = logging.getLogger(__name__)
 
 HISTORY = "_history"
+_UPDATES = "_updates"
 _DOCUMENT = "content.json"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a table written by these sinks.
+    """Read a table as its last complete write left it.
 
     With ``schema``, columns come in its order and types, and a table not written yet has no rows.
     """
-    exists = table_exists(spark, path)
-    if schema is None:
-        return spark.read.parquet(path)
-    return _read_as(spark, schema, *([path] if exists else []))
+    target = _Target(spark, path)
+    if schema is not None and not target.exists():
+        return _read_as(spark, schema)
+    if updates := target.updates():
+        return _with_updates(spark, target, updates, schema)
+    return _read_parts(spark, target, schema)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True once a write to ``path`` has been completed."""
+    return _Target(spark, path).exists()
+
+
+def is_plain_parquet(spark: SparkSession, path: str) -> bool:
+    """True if any Parquet reader sees what ``read_table`` does: no write is half moved in and no update waits."""
     target = _Target(spark, path)
-    target.finish_pending()
-    return target.store.exists(target.path)
+    return not target.is_pending() and not target.updates()
+
+
+def finish_write(spark: SparkSession, path: str) -> None:
+    """Move in the rest of a complete write whose run has died. Only the table's writer may do this."""
+    _Target(spark, path).finish_pending()
+
+
+def earlier_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders that keep content which writes to ``path`` have displaced."""
+    return _Target(spark, path).earlier_versions()
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -71,6 +91,7 @@ def replace_partitions(
     wanted = {tuple(map(str, values)) for values in partitions}
     with target.staging(depth=len(partition_by)) as staged:
         rows.write.parquet(staged, partitionBy=list(partition_by))
+        target.finish_pending()
         for folder in _entries(target.store, target.path, len(partition_by)):
             values = tuple(unquote(part.partition("=")[2]) for part in folder.split("/")[1:])
             if any(values[: length + 1] in wanted for length in range(len(values))):
@@ -78,29 +99,63 @@ def replace_partitions(
     return _read_as(rows.sparkSession, rows.schema, path)
 
 
-def append_rows(rows: DataFrame, path: str) -> DataFrame:
+def append_rows(rows: DataFrame, path: str, instead_of: Sequence[str] = ()) -> DataFrame:
     """Add ``rows`` to an unpartitioned table, all or nothing, and return them as read back.
 
-    Rows whose columns or types differ from the stored ones are refused before anything is written.
-    Without rows, a table that exists stays exactly as it is.
+    The data files named in ``instead_of`` leave the table in the same step. Rows whose columns or
+    types differ from the stored ones are refused before anything is written. Without rows to add or
+    files to take out, a table that exists stays exactly as it is.
     """
     spark = rows.sparkSession
-    exists = table_exists(spark, path)
-    if exists:
-        stored = spark.read.parquet(path).schema
+    target = _Target(spark, path)
+    if exists := target.exists():
+        stored = read_table(spark, path).schema
         require_same_columns(rows.schema, stored)
         rows = rows.select(*map(quoted, stored.names))
-    target = _Target(spark, path)
-    with target.staging(depth=1) as staged:
+    with target.staging(depth=1, retired=instead_of) as staged:
         rows.write.parquet(staged)
         files = _entries(target.store, staged, 1)
         # Spark writes one file even for no rows.
-        if exists and len(files) == 1 and _read_as(spark, rows.schema, staged).isEmpty():
+        if exists and not instead_of and len(files) == 1 and _read_as(spark, rows.schema, staged).isEmpty():
             target.store.discard(staged)
             files = []
     return _read_as(spark, rows.schema, *[target.path + name for name in files])
 
 
+def replace_matching(keys: DataFrame, rows: DataFrame, path: str) -> None:
+    """Make ``rows`` all that an unpartitioned table holds for ``keys``, all or nothing.
+
+    Only the data files that hold one of the keys are rewritten, and the table stays plain Parquet.
+    """
+    spark = rows.sparkSession
+    finish_write(spark, path)
+    files = []
+    if table_exists(spark, path):
+        stored = spark.read.parquet(path)
+        require_same_columns(rows.schema, stored.schema)
+        held = stored.select(*keys.columns, "_metadata.file_name").distinct().join(keys, keys.columns, "left_semi")
+        # At most one row per data file, all of which Spark has listed anyway.
+        files = [unquote(row.file_name) for row in held.select("file_name").distinct().collect()]
+    if files:
+        touched = _read_as(spark, rows.schema, *[f"{path}/{name}" for name in files])
+        rows = rows.unionByName(skew_safe_join(touched, keys, keys.columns, rows.columns, "left_anti"))
+    append_rows(rows, path, instead_of=files)
+
+
+def write_update(keys: DataFrame, rows: DataFrame, path: str) -> None:
+    """Record that ``rows`` are from now on all that a table holds for ``keys``, without rewriting any file."""
+    spark = rows.sparkSession
+    target = _Target(spark, path)
+    with replacing(spark, f"{target.folder()}/{_UPDATES}/{len(target.updates()) + 1:06}") as staged:
+        keys.write.parquet(f"{staged}/keys")
+        rows.write.parquet(f"{staged}/rows")
+
+
+def stored_updates(spark: SparkSession, path: str) -> list[str]:
+    """The folders that ``write_update`` has added since the table was last replaced, oldest first."""
+    return _Target(spark, path).updates()
+
+
 def write_document(spark: SparkSession, path: str, document: object) -> None:
     """Replace the folder with one small JSON document, such as a model or a progress marker."""
     with replacing(spark, path) as staged:
@@ -109,9 +164,10 @@ def write_document(spark: SparkSession, path: str, document: object) -> None:
 
 def read_document(spark: SparkSession, path: str) -> object:
     """The document that ``write_document`` stored in the folder."""
-    if not table_exists(spark, path):
+    target = _Target(spark, path)
+    if not target.exists():
         raise FileNotFoundError(path)
-    return json.loads(Store(spark, path).read_text(f"{path}/{_DOCUMENT}"))
+    return json.loads(target.store.read_text(f"{target.folder()}/{_DOCUMENT}"))
 
 
 def write_model(spark: SparkSession, path: str, model: MLWritable) -> None:
@@ -155,32 +211,72 @@ class _Target:
         self._versions = f"{parent}/{HISTORY}/{name}"
         self._pending = f"{self._versions}.pending"
 
+    def is_pending(self) -> bool:
+        return self.store.exists(self._pending)
+
+    def exists(self) -> bool:
+        return self.is_pending() or self.store.exists(self.path)
+
+    def folder(self) -> str:
+        """The table's folder, or the complete one that is about to replace it."""
+        return whole if self.store.exists(whole := f"{self._pending}/new-0") else self.path
+
+    def parts(self) -> dict[str, list[str]]:
+        """Where the last complete write lies: folders, each with the entries to take from it, '' for all."""
+        for staged, depth in self._staged():
+            if depth:
+                # Entries only move from the first folder to the second, so listing in this order misses none.
+                waiting = _entries(self.store, staged, depth)
+                outdated = {*waiting, *self._retired()}
+                current = [entry for entry in _entries(self.store, self.path, depth) if entry not in outdated]
+                return {staged: waiting, self.path: current}
+        return {self.folder(): [""]}
+
+    def updates(self) -> list[str]:
+        folder = f"{self.folder()}/{_UPDATES}"
+        return [folder + entry for entry in _entries(self.store, folder, 1)]
+
+    def earlier_versions(self) -> list[str]:
+        history, _, name = self._versions.rpartition("/")
+        return [f"{history}/{found}" for found in self.store.children(history) if found.rpartition(".")[0] == name]
+
     @contextmanager
-    def staging(self, depth: int) -> Iterator[str]:
-        """Yield a path whose entries ``depth`` levels down will replace their namesakes."""
-        self.finish_pending()
-        is_new = not self.store.exists(self.path)
+    def staging(self, depth: int, retired: Sequence[str] = ()) -> Iterator[str]:
+        """Yield a path whose entries ``depth`` levels down will replace their namesakes and the ``retired`` ones."""
         version = self._new_version()
         try:
-            yield f"{version}/new-{0 if is_new else depth}"
+            yield f"{version}/new-{depth if self.exists() else 0}"
+            if retired:
+                self.store.write_text(f"{version}/retired", json.dumps([f"/{name}" for name in retired]))
         except BaseException:
             self.store.discard(version)
             raise
+        # Not earlier, because the new rows may have been read from where that write was waiting.
+        self.finish_pending()
         self.store.move(version, self._pending)
         self._move_in(version)
         if not self.store.exists(f"{version}/old"):
             self.store.discard(version)
 
     def finish_pending(self) -> None:
-        if self.store.exists(self._pending):
+        if self.is_pending():
             self._move_in(self._new_version())
 
+    def _staged(self) -> list[tuple[str, int]]:
+        names = [name for name in self.store.children(self._pending) if name.startswith("new-")]
+        return [(f"{self._pending}/{name}", int(name.removeprefix("new-"))) for name in names]
+
+    def _retired(self) -> list[str]:
+        listed = f"{self._pending}/retired"
+        return json.loads(self.store.read_text(listed)) if self.store.exists(listed) else []
+
     def _move_in(self, version: str) -> None:
-        for name in self.store.children(self._pending):
-            if name.startswith("new-"):
-                staged = f"{self._pending}/{name}"
-                for entry in _entries(self.store, staged, int(name.removeprefix("new-"))):
-                    self._swap(staged + entry, self.path + entry, f"{self._pending}/old{entry}")
+        for staged, depth in self._staged():
+            for entry in _entries(self.store, staged, depth):
+                self._swap(staged + entry, self.path + entry, f"{self._pending}/old{entry}")
+        for entry in self._retired():
+            if self.store.exists(self.path + entry):
+                self.store.move(self.path + entry, f"{self._pending}/old{entry}")
         self.store.move(self._pending, version)
 
     def _swap(self, new: str, current: str, old: str) -> None:
@@ -212,3 +308,28 @@ def _entries(store: Store, folder: str, depth: int) -> list[str]:
 
 def _read_as(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
+
+
+def _read_parts(spark: SparkSession, target: _Target, schema: StructType | None) -> DataFrame:
+    def read(folder: str, entries: list[str]) -> DataFrame:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        reader = reader if entries == [""] else reader.option("basePath", folder)
+        return reader.parquet(*[folder + entry for entry in entries])
+
+    rows = union_by_name(read(folder, entries) for folder, entries in target.parts().items() if entries)
+    return rows if schema is None else rows.selectExpr(*map(quoted, schema.names))
+
+
+def _with_updates(spark: SparkSession, target: _Target, updates: list[str], schema: StructType | None) -> DataFrame:
+    """The table's rows and those of its updates, each unless a later update names its key."""
+
+    def numbered(part: str) -> list[DataFrame]:
+        tables = (spark.read.parquet(f"{update}/{part}") for update in updates)
+        return [table.withColumn("_update", F.lit(number)) for number, table in enumerate(tables, start=1)]
+
+    keys, changes = union_by_name(numbered("keys")), union_by_name(numbered("rows"))
+    key, stored = keys.columns[:-1], changes.drop("_update").schema
+    rows = _read_parts(spark, target, stored).withColumn("_update", F.lit(0)).unionByName(changes)
+    columns = list(map(quoted, (schema or stored).names))
+    latest = keys.groupBy(*key).agg(F.max("_update").alias("_latest"))
+    return skew_safe_join(rows, latest, key, columns, "left").where("_update >= coalesce(_latest, 0)").select(*columns)

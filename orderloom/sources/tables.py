@@ -11,6 +11,7 @@ from orderloom.schema import ORDER_LINE_TYPES, TABLE_SCHEMAS, ddl
 from orderloom.session import map_concurrently
 from orderloom.settings import COUNTRIES
 from orderloom.sources.filesystem import Store, outermost
+from orderloom.sources.sinks import is_plain_parquet, read_table, table_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,8 +21,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder. Where its columns are fixed, no job is needed to discover them."""
-    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    has_fixed_columns = name in TABLE_SCHEMAS and table_exists(spark, path)
+    return read_table(spark, path, StructType.fromDDL(TABLE_SCHEMAS[name]) if has_fixed_columns else None)
 
 
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,7 +43,7 @@ def order_table_paths(data_dir: str, countries: Sequence[str] = COUNTRIES) -> di
 
 def read_shop_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Each shop's table by country, with whatever columns and partition folders it has."""
-    return dict(zip(paths, map_concurrently(spark, lambda path: spark.read.parquet(path), paths.values())))
+    return dict(zip(paths, map_concurrently(spark, lambda path: read_table(spark, path), paths.values())))
 
 
 def read_order_lines(spark: SparkSession, paths: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
@@ -63,9 +65,9 @@ def read_order_lines(spark: SparkSession, paths: Mapping[str, str], columns: Seq
     return tagged_union({country: aligned(table) for country, table in tables.items()})
 
 
-def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lines(spark: SparkSession, data_dir: str, countries: Sequence[str] = COUNTRIES) -> DataFrame:
     """``read_order_lines`` for a data folder, whose orders tables have known columns."""
-    return _in_one_scan(spark, order_table_paths(data_dir), ddl(ORDER_LINE_TYPES))
+    return _in_one_scan(spark, order_table_paths(data_dir, countries), StructType.fromDDL(ddl(ORDER_LINE_TYPES)))
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -81,8 +83,10 @@ def _are_plain_and_separate(spark: SparkSession, paths: Sequence[str]) -> bool:
     return are_separate and all(Store(spark, path).is_unpartitioned(path) for path in paths)
 
 
-def _in_one_scan(spark: SparkSession, paths: Mapping[str, str], schema: StructType | str) -> DataFrame:
+def _in_one_scan(spark: SparkSession, paths: Mapping[str, str], schema: StructType) -> DataFrame:
     """Unlike a union, one scan is compiled together with the aggregation after it, so no row is copied between."""
+    if not all(is_plain_parquet(spark, path) for path in paths.values()):
+        return tagged_union({country: read_table(spark, path, schema) for country, path in paths.items()})
     file = "_metadata.file_path"
     urls = {country: Store(spark, path).url(path) for country, path in paths.items()}
     cases = " ".join(

@@ -80,7 +80,7 @@ def test_only_strictly_later_versions_are_merged_and_only_once(spark, tmp_path):
     target, quarantine = str(tmp_path / "current"), str(tmp_path / "bad")
     loaded = [{"increment_id": number, "status": "old"} for number in "123"]
     loaded.append({"increment_id": "4", "updated_at": None})
-    current_orders.create_current_orders(lines(spark, *loaded), target, buckets=2)
+    current_orders.create_current_orders(lines(spark, *loaded), target)
     staged = records(
         spark,
         {"increment_id": "1", "status": None},

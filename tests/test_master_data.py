@@ -74,11 +74,10 @@ def test_a_source_cannot_be_the_target(spark, tmp_path):
         master.build_master_data(spark, sources, str(tmp_path / "in"))
 
 
-@pytest.mark.parametrize("buckets", [1, 3])
-def test_refreshing_a_country_touches_nothing_else(spark, tmp_path, buckets):
+def test_refreshing_a_country_touches_nothing_else(spark, tmp_path):
     target = str(tmp_path / "master")
     first = lines(spark, {}, {"country": "PL"}, {"country": "PL", "increment_id": "2", "customer_email": "b"})
-    master.build_master_data(spark, stored_sources(tmp_path / "first", first), target, buckets)
+    master.build_master_data(spark, stored_sources(tmp_path / "first", first), target)
     untouched = data_files(f"{target}/country=CZ")
     sources = stored_sources(tmp_path / "second", lines(spark, {"country": "PL", "increment_id": "3"}))
     stored = master.refresh_countries(spark, sources | {"CZ": str(tmp_path / "absent")}, target, ["PL"])
@@ -86,8 +85,7 @@ def test_refreshing_a_country_touches_nothing_else(spark, tmp_path, buckets):
     assert untouched == data_files(f"{target}/country=CZ")
 
 
-@pytest.mark.parametrize("buckets", [1, 3])
-def test_updating_customers_equals_a_full_build_and_can_be_repeated(spark, tmp_path, buckets):
+def test_updating_customers_equals_a_full_build_and_can_be_repeated(spark, tmp_path, slicing):
     target = str(tmp_path / "master")
     earlier = lines(
         spark,
@@ -99,7 +97,7 @@ def test_updating_customers_equals_a_full_build_and_can_be_repeated(spark, tmp_p
     late_header = {"increment_id": "5", "customer_email": None, "created_at": at("2021-01-01")}
     arrivals = lines(spark, {"total_paid": 20.0}, late_header)
     everything = earlier.unionByName(arrivals)
-    master.store_master_data(earlier, target, buckets)
+    master.store_master_data(earlier, target)
     untouched = data_files(f"{target}/country=SK")
     for _ in range(2):
         updated = master.update_customers(everything, arrivals, target)

@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators.columns import ColumnMismatch
+from orderloom.plans.sql_jobs import TransformLoadJob, parquet_at
 from orderloom.sources import sinks
 from orderloom.sources.filesystem import Store, is_within, qualified
 from orderloom.sources.keyed_table import KeyedTable
+from orderloom.sources.tables import load_table, read_shop_tables
 from orderloom.sources.workspace import clear_workspace, materialize, scratch, shared_root
 from tests.building import data_files, frame, setting, write_files
 from tests.comparing import assert_same_rows
@@ -19,7 +21,7 @@ OLD, NEW = [("CZ", 1), ("SK", 2), ("PL", 3)], [("CZ", 4), ("SK", 5)]
 
 @pytest.fixture
 def target(tmp_path):
-    return str(tmp_path / "table")
+    return str(tmp_path / "table.parquet")
 
 
 def test_replacing_leaves_no_old_file_but_keeps_an_earlier_version(spark, tmp_path, target):
@@ -47,6 +49,7 @@ def test_a_failed_write_leaves_the_table_and_no_litter(spark, tmp_path, target):
 WRITES = {
     "replace": ([], sinks.replace_table, NEW),
     "append": ([], sinks.append_rows, OLD + NEW),
+    "matching": ([], lambda rows, path: sinks.replace_matching(rows.select("country"), rows, path), [*NEW, ("PL", 3)]),
     "partitions": (
         ["country"],
         lambda rows, path: sinks.replace_partitions(rows, path, ["country"], [["CZ"], ["SK"]]),
@@ -57,13 +60,31 @@ WRITES = {
 
 @pytest.mark.parametrize("kind", WRITES)
 @pytest.mark.parametrize("moves_done", range(4))
-def test_a_write_killed_at_any_rename_is_all_or_nothing(spark, target, kind, moves_done):
+def test_a_write_killed_at_any_rename_is_all_or_nothing(spark, tmp_path, target, kind, moves_done):
     folders, write, outcome = WRITES[kind]
     schema = sinks.replace_table(frame(spark, SCHEMA, OLD), target, folders).schema
     moves = count()
     with pytest.raises(Stopped), dying_at_move(lambda *_: next(moves) == moves_done):
         write(frame(spark, SCHEMA, NEW), target)
-    assert_same_rows(sinks.read_table(spark, target, schema), outcome if moves_done else OLD)
+    left = set(tmp_path.rglob("*"))
+    shop = read_shop_tables(spark, {"CZ": target})["CZ"]
+    for found in (sinks.read_table(spark, target, schema), load_table(spark, str(tmp_path), "table"), shop):
+        assert_same_rows(found.select(*schema.names), outcome if moves_done else OLD)
+    by_path = TransformLoadJob(f"SELECT country, id FROM {parquet_at(target)}", "")
+    if moves_done:
+        with pytest.raises(ValueError, match="unfinished write"):
+            by_path.transform(spark)
+    assert set(tmp_path.rglob("*")) == left
+
+    sinks.finish_write(spark, target)
+    assert_same_rows(by_path.transform(spark), outcome if moves_done else OLD)
+
+
+def test_a_write_may_read_the_one_that_it_has_to_finish(spark, target):
+    sinks.replace_table(frame(spark, SCHEMA, OLD), target)
+    with pytest.raises(Stopped), dying_at_move(lambda _, to: to.endswith(target)):
+        sinks.replace_table(frame(spark, SCHEMA, NEW), target)
+    assert_same_rows(sinks.replace_table(sinks.read_table(spark, target).where("id = 5"), target), NEW[1:])
 
 
 def test_a_named_partition_without_new_rows_is_emptied(spark, target):
@@ -89,18 +110,34 @@ def test_appending_no_rows_adds_no_file(spark, target):
     assert data_files(target) == before
 
 
-def test_replacing_keys_rewrites_only_their_buckets(spark, target):
-    schema, table = "country string, key string, n int", KeyedTable(spark, target, ["country", "key"])
+def test_replacing_keys_writes_only_their_rows_until_the_table_is_compacted(spark, target):
+    schema, table = "country string, key string, n int", KeyedTable(spark, target, ["country", "key"], compact_after=3)
     others = [(country, f"k{n}", n) for country in ("CZ", "SK") for n in range(20)]
-    table.create(frame(spark, schema, [*others, ("CZ", None, 1), ("CZ", None, 2), ("CZ", "gone", 3)]), buckets=4)
+    table.create(frame(spark, schema, [*others, ("CZ", None, 1), ("CZ", None, 2), ("CZ", "gone", 3)]))
     before = data_files(target)
     keys = frame(spark, "country string, key string", [("CZ", None), ("CZ", "gone"), ("IT", "new")])
     changes = [("CZ", None, 7), ("IT", "new", 8)]
     assert_same_rows(table.replace_keys(keys, frame(spark, schema, changes)), others + changes)
-    assert len(before) == 8 and len(before & data_files(target)) >= 6
+    assert_same_rows(sinks.read_table(spark, target), others + changes)
+    written = spark.read.schema("n int").parquet(*map(str, data_files(target) - before))
+    assert before <= data_files(target) and written.count() == keys.count() + len(changes)
+
+    refreshed = table.replace_countries(["CZ"], frame(spark, schema, [("CZ", "k1", 9)]))
+    assert_same_rows(refreshed, [*others[20:], ("CZ", "k1", 9), changes[1]])
 
-    refreshed = table.replace_countries(["CZ"], frame(spark, schema, changes[:1]))
-    assert_same_rows(refreshed, others[20:] + changes)
+    table.replace_keys(keys, frame(spark, schema, []))
+    assert sinks.is_plain_parquet(spark, target)
+    assert_same_rows(spark.read.parquet(target).select("country", "key", "n"), [*others[20:], ("CZ", "k1", 9)])
+
+
+@pytest.mark.parametrize("moves_done", range(2))
+def test_a_stopped_update_leaves_the_earlier_rows_and_can_be_repeated(spark, target, moves_done):
+    table, changes, moves = KeyedTable(spark, target, ["country"]), frame(spark, SCHEMA, NEW), count()
+    table.create(frame(spark, SCHEMA, OLD))
+    with pytest.raises(Stopped), dying_at_move(lambda *_: next(moves) == moves_done):
+        table.replace_keys(changes, changes)
+    assert_same_rows(table.read(changes.schema), OLD)
+    assert_same_rows(table.replace_keys(changes, changes), [*NEW, ("PL", 3)])
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
