@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.cleaning import JUNK_PRONE_COLUMNS, registration, without_junk
 from orderloom.functions.values import parse_as, parse_whole
-from orderloom.operators.joins import null_safe_join
-from orderloom.operators.running import OrderedGroups, heavy_groups
+from orderloom.operators.joins import heavy_groups, salted_join
+from orderloom.operators.running import OrderedGroups
 from orderloom.schema import AMOUNTS, CUSTOMER_KEY, HEADER_COLUMNS, ORDER_LINE_TYPES
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.sinks import log_row_count, require_apart
 from orderloom.sources.tables import ORDER_LINES_SQL, order_table_paths, read_order_lines
-from orderloom.sources.workspace import materialize, new_folder, scratch
+from orderloom.sources.workspace import materialize, new_folder
 
 CLEAN_HEADER_COLUMNS = (
     "created_at",
@@ -36,17 +36,17 @@ CLEAN_HEADER_COLUMNS = (
 _SOURCE_COLUMNS = (*HEADER_COLUMNS, *AMOUNTS)
 
 # Within a customer no two headers agree in all of these, so the numbering is the same in every run.
-_HISTORY_ORDER = ("created_at", *(name for name in HEADER_COLUMNS if name not in ("created_at", "customer_email")))
+HISTORY_ORDER = ("created_at", *(name for name in HEADER_COLUMNS if name not in ("created_at", "customer_email")))
 
 
-def collapse_headers(lines: DataFrame) -> DataFrame:
-    """One row per country and raw header, with the mean of each amount. Also works on a stream.
+def collapse_headers(lines: DataFrame, *extra: Column) -> DataFrame:
+    """One row per country and raw header, with each amount's mean and ``extra`` aggregates. Also works on a stream.
 
     A creation time or amount that is still text is read strictly first; bad text becomes null.
     """
     untyped = [name for name, kind in lines.dtypes if kind == "string" and name in ("created_at", *AMOUNTS)]
     typed = lines.withColumns({name: parse_as(name, ORDER_LINE_TYPES[name]) for name in untyped})
-    return typed.groupBy(*HEADER_COLUMNS, "country").agg(*[F.avg(name).alias(name) for name in AMOUNTS])
+    return typed.groupBy(*HEADER_COLUMNS, "country").agg(*[F.avg(name).alias(name) for name in AMOUNTS], *extra)
 
 
 def clean_headers(headers: DataFrame, *extra: str) -> DataFrame:
@@ -57,13 +57,18 @@ def clean_headers(headers: DataFrame, *extra: str) -> DataFrame:
     return headers.withColumns(cleaned).selectExpr(*CLEAN_HEADER_COLUMNS, *extra)
 
 
-def master_rows(lines: DataFrame) -> DataFrame:
-    """The master data of item rows that carry a ``country``.
+def master_rows(lines: DataFrame, count_items: bool = False) -> DataFrame:
+    """The master data of item rows that carry a ``country``, which are read once.
 
     ``n_previous_orders`` counts the customer's earlier headers, not distinct order numbers, and all
-    rows of a shop without an address count as one customer.
+    rows of a shop without an address count as one customer. With ``count_items``, ``n_item_rows``
+    tells how many rows each header stands for.
     """
-    return _numbered_and_cleaned(collapse_headers(lines), heavy_groups(lines, CUSTOMER_KEY))
+    counts = ["n_item_rows"] if count_items else []
+    headers = collapse_headers(lines, *[F.count("*").alias(name) for name in counts])
+    history = OrderedGroups(headers, CUSTOMER_KEY, HISTORY_ORDER).stored_and_sliced()
+    numbered = history.preceding(earlier=(F.sum, F.lit(1))).result()
+    return clean_headers(numbered, "coalesce(earlier, 0) AS n_previous_orders", *counts)
 
 
 def master_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -71,17 +76,17 @@ def master_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, CUSTOMER_KEY)
 
 
-def store_master_data(lines: DataFrame, target: str, buckets: int = 1) -> DataFrame:
+def store_master_data(lines: DataFrame, target: str, count_items: bool = False) -> DataFrame:
     """Replace ``target`` with the master data of ``lines``, log its size and return it as stored."""
-    stored = master_table(lines.sparkSession, target).create(master_rows(lines), buckets)
+    stored = master_table(lines.sparkSession, target).create(master_rows(lines, count_items))
     log_row_count(stored, target)
     return stored
 
 
-def build_master_data(spark: SparkSession, sources: Mapping[str, str], target: str, buckets: int = 1) -> DataFrame:
-    """Build the master data from each country's table path; ``buckets`` is as in ``KeyedTable``."""
+def build_master_data(spark: SparkSession, sources: Mapping[str, str], target: str) -> DataFrame:
+    """Build the master data from each country's table path."""
     require_apart(spark, target, sources.values())
-    return store_master_data(read_order_lines(spark, sources, _SOURCE_COLUMNS), target, buckets)
+    return store_master_data(read_order_lines(spark, sources, _SOURCE_COLUMNS), target)
 
 
 def refresh_countries(
@@ -104,12 +109,15 @@ def update_customers(lines: DataFrame, arrivals: DataFrame, target: str) -> Data
     repeated update harmless. Returns the stored table, with ``refreshed`` true for those customers.
     """
     touched = materialize(arrivals.select(*CUSTOMER_KEY).distinct(), "touched-customers")
-    with scratch(lines.sparkSession) as keep:
-        headers = keep(collapse_headers(null_safe_join(lines, touched, CUSTOMER_KEY, "left_semi")))
-        rebuilt = _numbered_and_cleaned(headers, heavy_groups(headers, CUSTOMER_KEY))
-        stored = master_table(lines.sparkSession, target).replace_keys(touched, rebuilt)
-    marked = null_safe_join(stored, touched.withColumn("refreshed", F.lit(True)), CUSTOMER_KEY, "left")
-    return marked.fillna({"refreshed": False})
+    heavy = heavy_groups(lines, CUSTOMER_KEY)
+
+    def with_touched(rows: DataFrame, how: str) -> DataFrame:
+        marks = touched.withColumn("refreshed", F.lit(True))
+        return salted_join(rows, marks, CUSTOMER_KEY, heavy, ["increment_id"], how, nulls_match=True)
+
+    rebuilt = master_rows(with_touched(lines, "left_semi"))
+    stored = master_table(lines.sparkSession, target).replace_keys(touched, rebuilt)
+    return with_touched(stored, "left").fillna({"refreshed": False})
 
 
 def master_data(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -117,12 +125,6 @@ def master_data(spark: SparkSession, data_dir: str, target: str | None = None) -
     return build_master_data(spark, order_table_paths(data_dir), target or new_folder(spark, "master-data"))
 
 
-def _numbered_and_cleaned(headers: DataFrame, heavy: Column | None) -> DataFrame:
-    history = OrderedGroups(headers, CUSTOMER_KEY, _HISTORY_ORDER).sliced(heavy)
-    numbered = history.preceding(earlier=(F.sum, F.lit(1))).result()
-    return clean_headers(numbered, "coalesce(earlier, 0) AS n_previous_orders")
-
-
 # The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
 
 _JUNK_BLANKED = ", ".join(
@@ -139,7 +141,7 @@ SELECT {", ".join(CLEAN_HEADER_COLUMNS)}, n_previous_orders FROM (
         SELECT country, {", ".join(HEADER_COLUMNS)}, {", ".join(f"avg({name}) AS {name}" for name in AMOUNTS)},
                row_number() OVER (
                    PARTITION BY country, customer_email
-                   ORDER BY {", ".join(f"{name} NULLS FIRST" for name in _HISTORY_ORDER)}
+                   ORDER BY {", ".join(f"{name} NULLS FIRST" for name in HISTORY_ORDER)}
                ) - 1 AS n_previous_orders
         FROM lines GROUP BY country, {", ".join(HEADER_COLUMNS)}
     )

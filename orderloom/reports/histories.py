@@ -1,26 +1,33 @@
 """Each order's place in its customer's history, and the reports that follow from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.cleaning import is_registered, without_junk
 from orderloom.functions.dates import day_of, month_of
 from orderloom.functions.values import filled_or_null, is_filled, total
-from orderloom.operators.orders import CUSTOMER_ORDERS_SQL, DISTINCT_ORDERS_SQL, distinct_orders, is_attributable
-from orderloom.operators.running import OrderedGroups, heavy_groups
-from orderloom.plans.master_data import MASTER_DATA_SQL, master_rows
+from orderloom.operators.joins import heavy_groups, with_group_values
+from orderloom.operators.orders import (
+    CUSTOMER_ORDERS_SQL,
+    DISTINCT_ORDERS_SQL,
+    customer_orders,
+    distinct_orders,
+    is_attributable,
+)
+from orderloom.operators.running import OrderedGroups
+from orderloom.plans.master_data import HISTORY_ORDER, MASTER_DATA_SQL, clean_headers, collapse_headers
 from orderloom.schema import CUSTOMER_KEY
 from orderloom.sources.tables import ORDER_LINES_SQL, order_lines
 from orderloom.sources.workspace import materialize
 
 
-def order_histories(lines: DataFrame, *columns: str) -> DataFrame:
-    """Each distinct order with ``columns`` and what its customer ordered strictly before it.
+def order_histories(lines: DataFrame) -> DataFrame:
+    """Each distinct order with what its customer ordered strictly before it.
 
     An order without a time or an address has null history columns and precedes nothing.
     """
     known = is_attributable()
-    orders = distinct_orders(lines, "customer_email", "created_at", "total_paid", *columns)
+    orders = distinct_orders(lines, "customer_email", "created_at", "total_paid")
     heavy = heavy_groups(lines.where(is_filled("customer_email")), CUSTOMER_KEY)
     if heavy is not None:
         # Slicing reads heavy and ordinary customers separately, and each read would derive all orders anew.
@@ -47,15 +54,14 @@ def order_histories(lines: DataFrame, *columns: str) -> DataFrame:
 
 def conversions(lines: DataFrame) -> DataFrame:
     """The customers who began as guests, and when they first ordered with an account."""
-    registered = is_registered()
+    registered_at = F.when(is_registered(), F.col("created_at"))
     customers = (
-        order_histories(lines, "customer_is_guest")
-        .where(is_attributable())
+        _with_customers_least(customer_orders(lines, "customer_is_guest"), "registered_at", registered_at)
         .groupBy(*CUSTOMER_KEY)
         .agg(
             F.min("created_at").alias("first_order_at"),
-            F.min(F.when(registered, F.col("created_at"))).alias("first_registered_at"),
-            F.coalesce(F.min(F.when(registered, F.col("n_previous_orders"))), F.count("*")).alias("n_guest_orders"),
+            F.min("registered_at").alias("first_registered_at"),
+            F.expr("count_if(registered_at IS NULL OR created_at < registered_at) AS n_guest_orders"),
         )
     )
     waited = F.datediff(day_of("first_registered_at"), day_of("first_order_at"))
@@ -65,28 +71,28 @@ def conversions(lines: DataFrame) -> DataFrame:
 def coupon_results(lines: DataFrame) -> DataFrame:
     """Orders, customers, first orders and money per coupon; junk and empty codes are no coupons."""
     cleaned = lines.withColumn("coupon_code", F.when(is_filled("coupon_code"), without_junk("coupon_code")))
+    orders = distinct_orders(cleaned, "customer_email", "created_at", "total_paid", "coupon_code", "discount_amount")
     return (
-        order_histories(cleaned, "coupon_code", "discount_amount")
+        _with_customers_least(orders, "first_order_at", F.col("created_at"))
         .where("coupon_code IS NOT NULL")
         .groupBy("country", "coupon_code")
         .agg(
             F.count("*").alias("n_orders"),
             F.count_distinct(filled_or_null("customer_email")).alias("n_customers"),
-            F.count_if(F.col("n_previous_orders") == 0).alias("n_first_orders"),
+            F.count_if(is_attributable() & F.expr("created_at = first_order_at")).alias("n_first_orders"),
             total("discount_amount").alias("discount"),
             total("total_paid").alias("paid"),
         )
     )
 
 
-def buyer_kinds(master: DataFrame) -> DataFrame:
+def buyer_kinds(lines: DataFrame) -> DataFrame:
     """Master data rows per month, registration and kind of buyer: new, returning or unknown."""
-    kind = (
-        F.when(~is_filled("customer_email"), "unknown")
-        .when(F.col("n_previous_orders") == 0, "new")
-        .otherwise("returning")
-        .alias("buyer_kind")
-    )
+    place = F.struct(*HISTORY_ORDER)
+    headers = _with_customers_least(collapse_headers(lines), "first_place", place)
+    master = clean_headers(headers.withColumn("is_first", place == F.col("first_place")), "is_first")
+    kind = F.when(~is_filled("customer_email"), "unknown").when(F.col("is_first"), "new").otherwise("returning")
+    kind = kind.alias("buyer_kind")
     return master.groupBy("country", month_of("created_at").alias("month"), "is_registered_order", kind).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("increment_id").alias("n_orders"),
@@ -111,7 +117,13 @@ def coupon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each month's master data into first and repeat purchases."""
-    return buyer_kinds(master_rows(order_lines(spark, data_dir)))
+    return buyer_kinds(order_lines(spark, data_dir))
+
+
+def _with_customers_least(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Give each row its customer's least ``value``, without putting anyone's history in order."""
+    stored = materialize(rows, "customer-rows")
+    return with_group_values(stored, CUSTOMER_KEY, ["increment_id"], {name: (F.min, value)}, stored.count())
 
 
 # The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.

@@ -5,12 +5,12 @@ import shutil
 
 import pytest
 
-from orderloom.audits import deliveries, storage
+from orderloom.audits import completeness, deliveries, storage
 from orderloom.plans.master_data import master_rows
-from orderloom.reports import payloads, retention, sales
+from orderloom.reports import histories, payloads, retention, sales
 from orderloom.rfm import drift, features
 from orderloom.settings import COUNTRIES
-from orderloom.sources.exports import read_texts, split_records
+from orderloom.sources.exports import fetch_texts, find_exports, split_records
 from orderloom.sources.tables import order_lines
 from tests.building import write_files
 
@@ -28,9 +28,22 @@ def nodes(text, name):
     return len(re.findall(rf"^\(\d+\) {name}", text, re.MULTILINE))
 
 
-def test_master_data_needs_two_shuffles_and_no_item_columns(spark, small_dir, plan):
+@pytest.mark.parametrize("job", [master_rows, completeness.number_gaps, histories.buyer_kinds, histories.conversions])
+def test_item_rows_are_read_once_even_if_groups_are_split(spark, small_dir, slicing, job):
+    source, n_read = order_lines(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    job(source.mapInArrow(counted, source.schema)).collect()
+    assert n_read.value == source.count()
+
+
+def test_numbering_the_stored_headers_needs_one_shuffle_and_no_item_columns(spark, small_dir, plan):
     text = plan(master_rows(order_lines(spark, small_dir)))
-    assert nodes(text, "Scan parquet") == 1 and nodes(text, "Exchange") == 2
+    assert nodes(text, "Scan parquet") == 1 and nodes(text, "Exchange") == 1
     assert "sku" not in text and "filenm" not in text
 
 
@@ -56,10 +69,10 @@ def test_a_folder_filter_reaches_the_scan(spark, small_dir, plan):
     assert re.search(r"PushedFilters: .*StringStartsWith\(path", plan(storage.folder_removal_list(spark, small_dir)))
 
 
-def test_files_with_many_layouts_are_read_in_one_scan(spark, tmp_path, plan):
+def test_files_with_many_layouts_are_read_in_one_pass_and_only_paths_are_shuffled(spark, tmp_path, plan):
     landing = write_files(tmp_path, {f"{n}.csv": f"column_{n}\n1\n" for n in range(40)})
-    text = plan(split_records(read_texts(spark, landing)))
-    assert nodes(text, "Scan") == 1 and nodes(text, "Exchange") == 0
+    text = plan(split_records(fetch_texts(find_exports(spark, landing))))
+    assert nodes(text, "MapInArrow") == 1 and not re.search(r"\) Exchange\nInput.*content", text)
 
 
 @pytest.mark.parametrize(
