@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.values import hundredths
-from orderloom.operators.running import OrderedGroups, heavy_groups
+from orderloom.operators.running import OrderedGroups
 from orderloom.schema import ORDER_KEY
 from orderloom.sources.tables import ORDER_LINES_SQL, order_lines
 
@@ -22,7 +22,7 @@ def number_gaps(lines: DataFrame) -> DataFrame:
         .distinct()
         .where("number IS NOT NULL")
     )
-    in_order = OrderedGroups(numbers, ["country"], ["number"]).sliced(heavy_groups(lines, ["country"]))
+    in_order = OrderedGroups(numbers, ["country"], ["number"]).stored_and_sliced()
     return (
         in_order.preceding(previous=(F.max, "number"))
         .result()
@@ -36,7 +36,8 @@ def total_mismatches(lines: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Orders whose latest version charges a different sum than it shows as paid, due or canceled.
 
     The charge is the items' value plus shipping and the (negative) discount. Each item counts once
-    however often it was delivered, and where rows disagree the greatest value counts.
+    however often it was delivered, and where rows disagree the greatest value counts. A version that
+    has none of the three totals says nothing that could be wrong, and is left out.
     """
     header = (*_CHARGES, *_SETTLEMENTS)
     greatest = [F.max(name).alias(name) for name in header]
@@ -47,7 +48,7 @@ def total_mismatches(lines: DataFrame, tolerance: float = 0.01) -> DataFrame:
         .agg(F.sum(hundredths("row_total")).alias("item_hundredths"), *greatest)
     )
     charged = sum(map(hundredths, _CHARGES), F.col("item_hundredths")).alias("charged")
-    settled = sum(map(hundredths, _SETTLEMENTS)).alias("settled")
+    settled = F.when(F.coalesce(*_SETTLEMENTS).isNotNull(), sum(map(hundredths, _SETTLEMENTS))).alias("settled")
     return (
         versions.groupBy("increment_id", "country")
         .agg(F.max(F.struct("updated_at", charged, settled)).alias("latest"))
@@ -92,7 +93,8 @@ WITH latest AS (
     SELECT country, increment_id, updated_at,
            min(cents) + {" + ".join(f"coalesce(round(max({name}) * 100), 0)" for name in _CHARGES)} AS owed,
            {" + ".join(f"coalesce(round(max({name}) * 100), 0)" for name in _SETTLEMENTS)} AS shown
-    FROM latest JOIN item_values USING (country, increment_id) GROUP BY ALL
+    FROM latest JOIN item_values USING (country, increment_id)
+    GROUP BY ALL HAVING count(coalesce({", ".join(_SETTLEMENTS)})) > 0
 )
 SELECT country, increment_id, updated_at, owed / 100 AS charged, shown / 100 AS settled,
        (shown - owed) / 100 AS difference

@@ -13,8 +13,9 @@ _MAY_DIFFER = sorted(set(HEADER_COLUMNS) - set(ORDER_KEY))
 
 def split_orders(lines: DataFrame) -> DataFrame:
     """Orders with several distinct headers, and the columns in which those differ."""
-    # Within an order, values are compared by 64-bit hash: that covers nulls, and spares the aggregation a sort.
-    differs = {name: F.expr(f"min(xxhash64({name})) != max(xxhash64({name}))") for name in _MAY_DIFFER}
+    differs = {
+        name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))") for name in _MAY_DIFFER
+    }
     return (
         lines.selectExpr("country", *HEADER_COLUMNS)
         .distinct()

@@ -1,11 +1,15 @@
 """The periods that each order spent in each status."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import SECONDS_PER_HOUR, day_of, seconds_between
-from orderloom.operators.running import OrderedGroups, heavy_groups
+from orderloom.operators.calendar_fill import fill_quiet_periods
+from orderloom.operators.running import OrderedGroups
 from orderloom.schema import ORDER_KEY
+from orderloom.settings import LAST_LOADED_DAY
 from orderloom.sources.sinks import replace_table
 from orderloom.sources.tables import ORDER_LINES_SQL, order_lines
 from orderloom.sources.workspace import new_folder
@@ -23,7 +27,7 @@ def status_periods(lines: DataFrame) -> DataFrame:
     )
     return (
         OrderedGroups(versions, ORDER_KEY, ["updated_at"])
-        .sliced(heavy_groups(lines, ORDER_KEY))
+        .stored_and_sliced()
         .preceding(previous=(F.max, F.struct("updated_at", "status")))
         .where(~F.col("previous.status").eqNullSafe(F.col("status")))
         .preceding(earlier_periods=(F.sum, F.lit(1)))
@@ -50,16 +54,20 @@ def transitions(periods: DataFrame) -> DataFrame:
     )
 
 
-def backlog(periods: DataFrame) -> DataFrame:
-    """For each day on which orders entered or left a status: how many did, and how many held it at the day's end."""
-    so_far = Window.partitionBy("country", "status").orderBy("day")
-    return (
+def backlog(periods: DataFrame, last_day: date) -> DataFrame:
+    """For every day: how many orders entered and left a status, and how many held it at the day's end.
+
+    Days run from a status's first use to ``last_day``, or to the shop's last change if that is later.
+    """
+    moves = (
         periods.selectExpr("country", "status", "stack(2, valid_from, true, valid_to, false) AS (moment, enters)")
         .where("moment IS NOT NULL")
         .groupBy("country", "status", day_of("moment").alias("day"))
         .agg(F.expr("count_if(enters) AS n_entered"), F.expr("count_if(NOT enters) AS n_left"))
-        .withColumn("n_orders", F.sum(F.expr("n_entered - n_left")).over(so_far))
     )
+    last = F.greatest(F.max("day").over(Window.partitionBy("country")), F.lit(last_day))
+    held = F.sum(F.expr("n_entered - n_left")).over(Window.partitionBy("country", "status").orderBy("day"))
+    return fill_quiet_periods(moves, ["country", "status"], "day", last).withColumn("n_orders", held)
 
 
 def order_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -73,9 +81,9 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions(status_periods(order_lines(spark, data_dir)))
 
 
-def status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_backlog(spark: SparkSession, data_dir: str, last_day: date = LAST_LOADED_DAY) -> DataFrame:
     """Count day by day the orders in each status, to see where they pile up."""
-    return backlog(status_periods(order_lines(spark, data_dir)))
+    return backlog(status_periods(order_lines(spark, data_dir)), last_day)
 
 
 # The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.
@@ -107,10 +115,14 @@ STATUS_BACKLOG_SQL = f"""
 WITH periods AS (
     SELECT country, status, CAST(valid_from AS DATE) AS entered, CAST(valid_to AS DATE) AS ended
     FROM ({STATUS_PERIODS_SQL})
+), spans AS (
+    SELECT country, status, min(entered) AS first_day,
+           greatest(max(max(entered)) OVER (PARTITION BY country), DATE '{LAST_LOADED_DAY}') AS last_day
+    FROM periods GROUP BY country, status
 ), days AS (
-    SELECT DISTINCT country, status, unnest([entered, ended]) AS day FROM periods
+    SELECT country, status, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM spans
 )
 SELECT country, status, day, count(*) FILTER (entered = day) AS n_entered, count(*) FILTER (ended = day) AS n_left,
        count(*) FILTER (entered <= day AND (ended IS NULL OR ended > day)) AS n_orders
-FROM days JOIN periods USING (country, status) WHERE day IS NOT NULL GROUP BY ALL
+FROM days JOIN periods USING (country, status) GROUP BY ALL
 """

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of, month_of
 from orderloom.functions.values import total
+from orderloom.operators.calendar_fill import fill_quiet_periods
 from orderloom.operators.orders import CUSTOMER_ORDERS_SQL, customer_orders
 from orderloom.schema import CUSTOMER_KEY
 from orderloom.settings import LAST_LOADED_DAY
@@ -81,14 +82,14 @@ def lifecycle_flows(lines: DataFrame, last_day: date, active_months: int = ACTIV
         )
     )
     events = "stack(2, month, flow, if(next_month <= due, NULL, due), 'lapsed') AS (month, flow)"
-    so_far = Window.partitionBy("country").orderBy("month")
-    return (
+    flows = (
         purchases.selectExpr("country", events)
         .where(F.col("month") <= last_day)
         .groupBy("country", "month")
         .agg(*[F.count_if(F.col("flow") == flow).alias(f"n_{flow}") for flow in _FLOWS])
-        .withColumn("n_active", F.sum(F.expr("n_new + n_reactivated - n_lapsed")).over(so_far))
     )
+    active = F.sum(F.expr("n_new + n_reactivated - n_lapsed")).over(Window.partitionBy("country").orderBy("month"))
+    return fill_quiet_periods(flows, ["country"], "month", F.lit(last_day)).withColumn("n_active", active)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +137,8 @@ WITH purchases AS (
     SELECT DISTINCT country, customer_email, CAST(date_trunc('month', created_at) AS DATE) AS bought
     FROM ({CUSTOMER_ORDERS_SQL})
 ), months AS (
-    SELECT DISTINCT country, CAST(unnest([bought, bought + INTERVAL {ACTIVE_MONTHS} MONTH]) AS DATE) AS month
-    FROM purchases
+    SELECT country, unnest(generate_series(min(bought), DATE '{LAST_LOADED_DAY}', INTERVAL 1 MONTH))::DATE AS month
+    FROM purchases GROUP BY country
 ), states AS (
     SELECT country, month, customer_email, bool_or(bought = month) AS buys,
            date_diff('month', max(bought) FILTER (bought < month), month) AS pause
@@ -149,5 +150,5 @@ SELECT country, month, count(*) FILTER (pause IS NULL) AS n_new,
        count(*) FILTER (buys AND pause > {ACTIVE_MONTHS}) AS n_reactivated,
        count(*) FILTER (NOT buys AND pause = {ACTIVE_MONTHS}) AS n_lapsed,
        count(*) FILTER (buys OR pause < {ACTIVE_MONTHS}) AS n_active
-FROM states GROUP BY ALL HAVING n_new + n_retained + n_reactivated + n_lapsed > 0
+FROM states GROUP BY ALL
 """

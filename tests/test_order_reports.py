@@ -53,6 +53,7 @@ def test_a_customer_is_won_kept_lost_and_won_back(spark):
     rows = orders(spark, *[{"created_at": at(f"2022-{month:02}-20")} for month in (1, 1, 3, 6)], {"created_at": None})
     flows = retention.lifecycle_flows(rows, date(2022, 7, 31), active_months=2).collect()
     expected = {1: (1, 0, 0, 0, 1), 3: (0, 1, 0, 0, 1), 5: (0, 0, 0, 1, 0), 6: (0, 0, 1, 0, 1)}
+    expected |= dict.fromkeys((2, 4, 7), (0, 0, 0, 0, 1))
     assert {row.month.month: row[2:] for row in flows} == expected
 
 
@@ -77,8 +78,10 @@ def test_an_address_is_recognised_across_shops_however_it_is_typed(spark):
 def test_an_order_that_passes_a_status_within_a_day_leaves_no_backlog(spark):
     versions = {"2022-01-11 08:00": "new", "2022-01-11 09:00": "paid", "2022-01-13": "sent"}
     rows = lines(spark, *[{"updated_at": at(time), "status": status} for time, status in versions.items()])
-    found = status_history.backlog(status_history.status_periods(rows)).selectExpr("status", "day(day)", "n_orders")
-    assert_same_rows(found, [("new", 11, 0), ("paid", 11, 1), ("paid", 13, 0), ("sent", 13, 1)])
+    found = status_history.backlog(status_history.status_periods(rows), date(2022, 1, 14))
+    held = {"new": {11: 0, 12: 0, 13: 0, 14: 0}, "paid": {11: 1, 12: 1, 13: 0, 14: 0}, "sent": {13: 1, 14: 1}}
+    expected = [(status, day, n) for status, days in held.items() for day, n in days.items()]
+    assert_same_rows(found.selectExpr("status", "day(day)", "n_orders"), expected)
 
 
 def test_an_edited_order_fills_its_number(spark):
@@ -89,5 +92,6 @@ def test_an_edited_order_fills_its_number(spark):
 def test_only_the_latest_version_has_to_add_up(spark):
     item = {"item_id": 1, "row_total": 10.0, "shipping_amount": 2.0}
     settled = item | {"total_paid": 12.0, "updated_at": at("2022-02-01")}
-    rows = lines(spark, item, settled, settled, item | {"increment_id": "2", "total_due": 20.0})
+    without_totals = item | {"increment_id": "3"}
+    rows = lines(spark, item, settled, settled, item | {"increment_id": "2", "total_due": 20.0}, without_totals)
     assert_same_rows(completeness.total_mismatches(rows).select("increment_id", "difference"), [("2", 8.0)])
