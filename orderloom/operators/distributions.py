@@ -9,7 +9,7 @@ from orderloom.operators.joins import null_safe_join
 
 
 def with_cumulative_counts(
-    histogram: DataFrame, keys: Sequence[str], counts: Sequence[str] = ("n",), band_width: int = 4096
+    histogram: DataFrame, keys: Sequence[str], counts: Sequence[str] = ("n",), band_width: float = 4096
 ) -> DataFrame:
     """Add ``<count>_below`` and ``<count>_total`` to a histogram with one row per keys and ``value``.
 

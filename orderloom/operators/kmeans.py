@@ -10,6 +10,7 @@ belongs to one group, and a group can have several models.
 """
 
 import math
+import warnings
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -126,13 +127,14 @@ def fit(
     coordinates: Sequence[str],
     ks: Iterable[int],
     seed: int,
-    tolerance: float = 0.005,
-    max_passes: int = 50,
+    tolerance: float = 1e-4,
+    max_passes: int = 300,
 ) -> dict[tuple[str, int], Clustering]:
     """A model for every group and k, with centers in ascending order and no segment empty.
 
-    A model has fewer than k centers only if its group has fewer distinct points. Passes over all
-    points continue until no center is further than ``tolerance`` from its members' mean.
+    A model has fewer than k centers only if its group has fewer distinct points. Its centers are
+    means over all points, and one more pass would move none by more than ``tolerance``. A model that
+    has not got there after ``max_passes`` is returned as it is, with a warning.
     """
     ks = list(ks)
     if min(ks) < 1:
@@ -140,7 +142,7 @@ def fit(
     summaries = grid_summaries(points, coordinates)
     moving = {(group, k): starting_centers(summary, k, seed) for group, summary in summaries.items() for k in ks}
     results = {}
-    for _ in range(max_passes):
+    for passes_done in range(max_passes):
         if not moving:
             break
         models = [(group, _canonical(centers)) for (group, _), centers in moving.items()]
@@ -151,8 +153,10 @@ def fit(
         moving = {
             key: centers + added.get(key, [])
             for key, centers in occupied.items()
-            if key in added or 0 in results[key].sizes or results[key].movement > tolerance
+            if not passes_done or key in added or 0 in results[key].sizes or results[key].movement > tolerance
         }
+    if moving:
+        warnings.warn(f"k-means has not settled after {max_passes} passes for {sorted(moving)}", stacklevel=2)
     return results
 
 

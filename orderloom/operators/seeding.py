@@ -1,8 +1,8 @@
 """Starting centers for k-means, chosen on a summary of fixed size.
 
 Like k-means|| (Bahmani et al., VLDB 2012), this reduces all points to a few weighted ones and runs
-k-means++ on those. The summary is a grid, which doesn't depend on how points are partitioned. A
-start this good leaves only a few passes over the real points.
+k-means++ on those. The summary is a grid, which doesn't depend on how points are partitioned. It
+only says where the passes over the real points begin.
 """
 
 from collections import defaultdict

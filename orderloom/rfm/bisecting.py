@@ -17,15 +17,13 @@ from orderloom.settings import TRAIN_DATES
 from orderloom.sources.sinks import write_model
 from orderloom.sources.workspace import new_folder, scratch
 
-_CELLS_PER_AXIS = 1000
-
 
 def train_hierarchy(training: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> PipelineModel:
     """One model that scales raw features, follows the splits and adds ``segment`` and its center.
 
-    The splits take dozens of passes, so they are learned from weighted cells of nearly equal points,
-    and from the points themselves only if the cells are too few. The model consists of stock stages
-    only, so ``PipelineModel.load`` restores it without this package.
+    The splits are learned from all points, equal ones being merged into one with their number as its
+    weight. The model consists of stock stages only, so ``PipelineModel.load`` restores it without
+    this package.
     """
     scaling = Scaling.fit(training).require_ranges()
     scale = SQLTransformer(statement=scaling.query_sql("__THIS__"))
@@ -33,11 +31,9 @@ def train_hierarchy(training: DataFrame, segments: int = SEGMENTS, seed: int = S
     splitter = BisectingKMeans(
         k=segments, seed=seed, featuresCol="point", weightCol="n", predictionCol="segment", minDivisibleClusterSize=2
     )
-    points = scaling.apply(training)
+    points = scaling.apply(training).groupBy(*SCALED).agg(F.count("*").alias("n"))
     with scratch(training.sparkSession) as keep:
-        splits = splitter.fit(assemble.transform(keep(_merged_in_cells(points))))
-        if len(splits.clusterCenters()) < segments:
-            splits = splitter.fit(assemble.transform(points.groupBy(*SCALED).agg(F.count("*").alias("n"))))
+        splits = splitter.fit(assemble.transform(keep(points)))
 
     centers = constant_sql([center.tolist() for center in splits.clusterCenters()], "array<array<double>>")
     center_columns = ", ".join(center_columns_sql(f"{centers}[segment]"))
@@ -58,10 +54,3 @@ def rfm_bisecting_segments(
     model = train_hierarchy(features, segments, seed)
     write_model(spark, model_path or new_folder(spark, "hierarchy"), model)
     return model.transform(features).select(*ASSIGNMENT_COLUMNS)
-
-
-def _merged_in_cells(points: DataFrame) -> DataFrame:
-    """The number ``n`` and the mean of the points in each occupied cell of a fine grid."""
-    cell = [F.floor(F.col(name) * _CELLS_PER_AXIS) for name in SCALED]
-    means = [F.avg(name).alias(name) for name in SCALED]
-    return points.groupBy(*cell).agg(F.count("*").alias("n"), *means).select("n", *SCALED)

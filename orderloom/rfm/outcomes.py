@@ -6,28 +6,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import day_of
 from orderloom.functions.values import hundredths
-from orderloom.rfm.features import on_dates, stored_features
+from orderloom.operators.orders import customer_orders
+from orderloom.rfm.features import FEATURE_KEY, on_dates, stored_features
 from orderloom.rfm.segmentation import train_segmentation
 from orderloom.settings import EVAL_DATES, TRAIN_DATES
+from orderloom.sources.tables import order_lines
+
+
+def with_outcomes(features: DataFrame, lines: DataFrame, snapshots: Sequence[date]) -> DataFrame:
+    """The features of ``snapshots`` with ``next_orders`` and ``next_paid``, the orders of the month from each."""
+    day = day_of("created_at")
+    followed = F.filter(F.lit(sorted(set(snapshots))), lambda start: (start <= day) & (day < F.add_months(start, 1)))
+    ordered = (
+        customer_orders(lines, "total_paid")
+        .withColumn("snapshot_date", F.explode(followed))
+        .groupBy(*FEATURE_KEY)
+        .agg(F.count("*").alias("next_orders"), (F.sum(hundredths("total_paid")) / 100).alias("next_paid"))
+    )
+    known = features.where(on_dates(snapshots))
+    return known.join(ordered, list(FEATURE_KEY), "left").fillna(0, ["next_orders", "next_paid"])
 
 
-def with_outcomes(features: DataFrame) -> DataFrame:
-    """Add ``next_orders`` and ``next_paid``, what each customer ordered up to the next snapshot.
-
-    Features only accumulate, so these are differences between snapshots and no order is read again.
-    The last snapshot has no outcome yet and is left out.
-    """
-    history = Window.partitionBy("customer_email", "country").orderBy("snapshot_date")
-    paid = hundredths("monetary")
-    outcomes = {
-        "next_orders": F.lead("frequency").over(history) - F.col("frequency"),
-        "next_paid": (F.lead(paid).over(history) - paid) / 100,
-    }
-    return features.withColumns(outcomes).where("next_orders IS NOT NULL")
-
-
-def segment_outcomes(assignments: DataFrame) -> DataFrame:
+def segment_outcomes(outcomes: DataFrame) -> DataFrame:
     """Buyers, orders and payments that followed, per snapshot, shop and segment.
 
     ``lift`` is a segment's share of buyers relative to that of the whole shop, null if nobody bought.
@@ -35,8 +37,7 @@ def segment_outcomes(assignments: DataFrame) -> DataFrame:
     shop = Window.partitionBy("snapshot_date", "country")
     shop_share = F.sum("n_buyers").over(shop) / F.sum("n_customers").over(shop)
     return (
-        with_outcomes(assignments)
-        .groupBy("snapshot_date", "country", "segment")
+        outcomes.groupBy("snapshot_date", "country", "segment")
         .agg(
             F.count("*").alias("n_customers"),
             F.count_if(F.col("next_orders") > 0).alias("n_buyers"),
@@ -50,4 +51,5 @@ def segment_outcomes(assignments: DataFrame) -> DataFrame:
 def rfm_segment_outcomes(spark: SparkSession, data_dir: str, snapshots: Sequence[date] = EVAL_DATES) -> DataFrame:
     """Show what each learned segment went on to buy in the month after each evaluation date."""
     features = stored_features(spark, data_dir, [*TRAIN_DATES, *snapshots])
-    return segment_outcomes(train_segmentation(features).assign(features.where(on_dates(snapshots))))
+    assigned = train_segmentation(features).assign(features)
+    return segment_outcomes(with_outcomes(assigned, order_lines(spark, data_dir), snapshots))

@@ -1,4 +1,4 @@
-"""Predicting from recency, frequency and monetary value who will order before the next snapshot."""
+"""Predicting from recency, frequency and monetary value who will order within a month."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,10 +7,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.rfm.features import customer_features, on_dates
+from orderloom.operators.distributions import with_cumulative_counts
+from orderloom.rfm.features import on_dates, point_in_time_features
 from orderloom.rfm.outcomes import with_outcomes
 from orderloom.rfm.scaling import Scaling
 from orderloom.settings import SNAPSHOT_DATES, TRAIN_DATES
@@ -21,9 +22,6 @@ from orderloom.sources.workspace import materialize, new_folder
 # Days and orders count by their logarithm, so that a shared address with a million orders doesn't set the scale.
 _PREDICTORS = "SELECT *, log1p(recency_days) AS log_recency, log(frequency) AS log_frequency FROM __THIS__"
 
-# Chances are ranked to four decimals, which bounds the rows that the ranking sorts per snapshot.
-_CHANCE_STEPS = 10_000
-
 
 def train_repurchase_model(outcomes: DataFrame, path: str) -> PipelineModel:
     """Save a logistic regression from raw features to whether an order followed, and return it as loaded.
@@ -41,7 +39,7 @@ def train_repurchase_model(outcomes: DataFrame, path: str) -> PipelineModel:
 
 
 def with_chance(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Add each customer's ``chance`` of ordering before the next snapshot. Shops new to the model are left out."""
+    """Add each customer's ``chance`` of ordering within a month. Shops new to the model are left out."""
     return model.transform(features).select(*features.columns, (1 - vector_to_array("probability")[0]).alias("chance"))
 
 
@@ -50,20 +48,17 @@ def rate_chances(scored: DataFrame) -> DataFrame:
 
     Guessing gives an ``auc`` of 0.5. It is null unless there are both buyers and non-buyers.
     """
-    up_to_here = Window.partitionBy("snapshot_date").orderBy("step")
+    histogram = scored.groupBy("snapshot_date", F.col("chance").alias("value")).agg(
+        F.expr("count_if(next_orders > 0) AS buyers"), F.expr("count_if(next_orders = 0) AS others")
+    )
     return (
-        scored.groupBy("snapshot_date", F.floor(F.col("chance") * _CHANCE_STEPS).alias("step"))
-        .agg(
-            F.expr("count_if(next_orders > 0) AS buyers"),
-            F.expr("count_if(next_orders = 0) AS others"),
-            F.expr("sum(chance) AS expected"),
-        )
-        .withColumn("others_beaten", F.sum("others").over(up_to_here) - F.col("others") / 2)
+        with_cumulative_counts(materialize(histogram, "chances"), ["snapshot_date"], ["others"], band_width=2**-16)
+        .withColumn("others_beaten", F.expr("others_below + others / 2"))
         .groupBy("snapshot_date")
         .agg(
             F.expr("sum(buyers + others) AS n_customers"),
             F.expr("sum(buyers) AS n_buyers"),
-            F.expr("sum(expected) AS expected_buyers"),
+            F.expr("sum(value * (buyers + others)) AS expected_buyers"),
             F.expr("try_divide(sum(buyers * others_beaten), double(sum(buyers)) * sum(others)) AS auc"),
         )
     )
@@ -73,7 +68,9 @@ def rfm_repurchase_model(
     spark: SparkSession, data_dir: str, train_dates: Sequence[date] = TRAIN_DATES, model_path: str | None = None
 ) -> DataFrame:
     """Learn and save who orders again within a month, and rate the model on the snapshots after its training."""
-    features = customer_features(order_lines(spark, data_dir), [*SNAPSHOT_DATES, *train_dates])
-    outcomes = materialize(with_outcomes(features).drop("customer_email"), "outcomes")
+    lines, snapshots = order_lines(spark, data_dir), [*SNAPSHOT_DATES, *train_dates]
+    # The predictors must not know of payments that were made after their snapshot.
+    outcomes = with_outcomes(point_in_time_features(lines, snapshots), lines, snapshots)
+    outcomes = materialize(outcomes.drop("customer_email"), "outcomes")
     model = train_repurchase_model(outcomes.where(on_dates(train_dates)), model_path or new_folder(spark, "repurchase"))
     return rate_chances(with_chance(model, outcomes.where(F.col("snapshot_date") > max(train_dates))))

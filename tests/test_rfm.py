@@ -36,13 +36,12 @@ def backtest(stored):
 
 
 @pytest.fixture(scope="module")
-def followed(small_dir, scaled):
-    """The scaled features of all but the last snapshot, with the orders of the month that begins then."""
+def monthly_orders(small_dir):
+    """Each customer's orders in the month that begins at a snapshot."""
     ordered = f"""SELECT CAST(date_trunc('month', created_at) AS DATE) AS snapshot_date, country, customer_email,
                          1 AS bought, count(*) AS orders, sum(total_paid) AS paid
                   FROM ({CUSTOMER_ORDERS_SQL}) GROUP BY ALL"""
-    known = scaled[scaled.snapshot_date < SNAPSHOT_DATES[-1]]
-    return known.merge(pd.DataFrame(fetch(small_dir, ordered)), how="left").fillna(0)
+    return pd.DataFrame(fetch(small_dir, ordered))
 
 
 def points_on(scaled, dates):
@@ -112,6 +111,12 @@ def test_bisecting_segments_are_sound_and_load_again(spark, small_dir, scaled, s
     assert_same_rows(again.select(*ASSIGNMENT_COLUMNS), assigned)
 
 
+def test_bisecting_repeats_with_its_seed_however_the_points_are_partitioned(stored):
+    training = stored.where(features.on_dates(TRAIN_DATES))
+    one, many = (bisecting.train_hierarchy(training.repartition(parts)).transform(training) for parts in (1, 5))
+    assert_same_rows(one, many)
+
+
 def test_bisecting_splits_customers_who_are_almost_alike(spark):
     amounts = [0.0, 0.0, 0.1, 0.3, 0.7, 1000.0]
     crowded = frame(spark, FEATURE_SCHEMA, [(JANUARY, "CZ", str(n), 1, 1, paid) for n, paid in enumerate(amounts)])
@@ -224,8 +229,8 @@ def test_estimated_quintile_boundaries_have_a_small_rank_error(spark, rough_dir)
         assert (values <= row.boundary).sum() >= len(values) * (row.percent - 0.2) / 100 - 1
 
 
-def test_segment_outcomes_equal_the_next_months_orders(spark, small_dir, stored, followed):
-    rows = followed[followed.snapshot_date.isin(EVAL_DATES)]
+def test_segment_outcomes_equal_the_next_months_orders(spark, small_dir, stored, scaled, monthly_orders):
+    rows = scaled[scaled.snapshot_date.isin(EVAL_DATES)].merge(monthly_orders, how="left").fillna(0)
     distances = squared_distances(points_on(rows, EVAL_DATES), segmentation.train_segmentation(stored).centers)
     expected = []
     for key, shop in rows.assign(segment=distances.argmin(axis=1)).groupby(["snapshot_date", "country"]):
@@ -236,15 +241,17 @@ def test_segment_outcomes_equal_the_next_months_orders(spark, small_dir, stored,
     assert_same_rows(outcomes.rfm_segment_outcomes(spark, small_dir), expected)
 
 
-def test_the_repurchase_model_beats_guessing_on_later_months(spark, small_dir, stored, followed, tmp_path):
+def test_the_repurchase_model_beats_guessing_on_later_months(spark, small_dir, monthly_orders, tmp_path):
     ratings = repurchase.rfm_repurchase_model(spark, small_dir, model_path=str(tmp_path / "model")).collect()
-    assert sorted(row.snapshot_date for row in ratings) == list(SNAPSHOT_DATES[len(TRAIN_DATES) : -1])
+    assert sorted(row.snapshot_date for row in ratings) == list(SNAPSHOT_DATES[len(TRAIN_DATES) :])
     assert np.mean([row.auc for row in ratings]) > 0.65
 
-    scored = repurchase.with_chance(PipelineModel.load(str(tmp_path / "model")), stored).toPandas().merge(followed)
+    known_then = features.rfm_point_in_time(spark, small_dir)
+    scored = repurchase.with_chance(PipelineModel.load(str(tmp_path / "model")), known_then).toPandas()
+    scored = scored.merge(monthly_orders, how="left").fillna(0)
     for row in ratings:
         month = scored[scored.snapshot_date == row.snapshot_date]
         buyers, others = (month.chance[month.bought == bought].to_numpy() for bought in (1, 0))
         assert (row.n_customers, row.n_buyers) == (len(month), len(buyers))
         assert row.expected_buyers == pytest.approx(month.chance.sum())
-        assert row.auc == pytest.approx(np.sign(buyers[:, None] - others).mean() / 2 + 0.5, abs=0.001)
+        assert row.auc == pytest.approx(np.sign(buyers[:, None] - others).mean() / 2 + 0.5, abs=1e-12)
