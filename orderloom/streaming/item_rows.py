@@ -1,6 +1,6 @@
 """Tables kept current while item rows stream in from the shops."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,13 +10,12 @@ from orderloom.functions.values import is_filled
 from orderloom.operators.columns import union_by_name
 from orderloom.plans.master_data import clean_headers, collapse_headers
 from orderloom.schema import CUSTOMER_KEY, HEADER_COLUMNS
-from orderloom.sources.workspace import scratch
 from orderloom.streaming.copies import first_sightings
 from orderloom.streaming.runner import StreamSettings
 from orderloom.streaming.tables import UpsertTable
 
 _DAY_KEY = ("country", "day", "is_registered_order")
-_CUSTOMER_ORDER_KEY = (*CUSTOMER_KEY, "increment_id")
+_CUSTOMER_TOTALS = {"n_orders": F.sum, "first_order_at": F.min, "last_order_at": F.max, "paid": F.sum}
 
 
 def header_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -29,9 +28,9 @@ def daily_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, _DAY_KEY)
 
 
-def customer_table(spark: SparkSession, folder: str) -> UpsertTable:
-    """The table that ``start_customer_totals`` keeps below its folder."""
-    return UpsertTable(spark, f"{folder}/customers", CUSTOMER_KEY)
+def customer_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table that ``start_customer_totals`` keeps."""
+    return UpsertTable(spark, path, CUSTOMER_KEY, merge=_CUSTOMER_TOTALS)
 
 
 def start_order_headers(lines: DataFrame, target: str, settings: StreamSettings) -> StreamingQuery:
@@ -62,50 +61,34 @@ def start_daily_orders(lines: DataFrame, target: str, settings: StreamSettings)
     return settings.start(counts, "update", table.write)
 
 
-def start_customer_totals(lines: DataFrame, folder: str, settings: StreamSettings) -> StreamingQuery:
-    """Keep each customer's orders, first and last order time and spending in ``customer_table(folder)``.
+def start_customer_totals(lines: DataFrame, target: str, settings: StreamSettings) -> StreamingQuery:
+    """Keep each customer's orders, first and last order time and spending in ``customer_table(target)``.
 
-    An order counts with its greatest ``total_paid``, which a later row can raise. A second table
-    remembers that amount per order, and a batch adds only the difference to the customer's total.
-    So no state grows with a customer's number of orders.
+    An order counts with its greatest ``total_paid``, which a later row can raise. The stream's state
+    has each order's amounts with the batch that brought them, so a batch knows what it adds to a
+    customer without reading any table, and no state grows with a customer's number of orders.
     """
-    spark = lines.sparkSession
-    orders, customers = UpsertTable(spark, f"{folder}/orders", _CUSTOMER_ORDER_KEY), customer_table(spark, folder)
-    settings.require_own(orders)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with scratch(spark) as keep:
-            arrived = keep(batch.groupBy(*_CUSTOMER_ORDER_KEY).agg(*_first_and_last(), F.max("paid").alias("paid")))
-            changed = orders.write(_merge_orders(arrived, orders.lookup(arrived, before=batch_id)), batch_id)
-        changes = changed.selectExpr(
-            *CUSTOMER_KEY, "added_orders AS n_orders", "first_order_at", "last_order_at", "added_paid AS paid"
-        )
-        totals = (
-            changes.unionByName(customers.lookup(changes, before=batch_id))
-            .groupBy(*CUSTOMER_KEY)
-            .agg(F.sum("n_orders").alias("n_orders"), *_first_and_last(), F.sum("paid").alias("paid"))
-        )
-        customers.write(totals, batch_id)
-
-    rows = lines.where(is_filled("customer_email")).selectExpr(
-        *_CUSTOMER_ORDER_KEY, "created_at AS first_order_at", "created_at AS last_order_at", "total_paid AS paid"
-    )
-    return settings.start(rows, "append", write)
+    table = customer_table(lines.sparkSession, target)
+    settings.require_own(table)
 
+    def write(changes: DataFrame, batch_id: int) -> None:
+        totals = [merge(name).alias(name) for name, merge in _CUSTOMER_TOTALS.items()]
+        table.write(changes.groupBy(*CUSTOMER_KEY).agg(*totals), batch_id)
 
-def _merge_orders(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived orders merged with their stored rows, and what each adds to its customer's totals."""
-    return (
-        union_by_name([arrived, stored.withColumn("stored_paid", F.coalesce("paid", F.lit(0.0)))])
-        .groupBy(*_CUSTOMER_ORDER_KEY)
+    # In a stream the current time is that of the batch, and a repeated batch has the same.
+    orders = (
+        lines.where(is_filled("customer_email"))
+        .withColumn("sighting", F.struct(F.current_timestamp().alias("batch_time"), "total_paid"))
+        .groupBy(*CUSTOMER_KEY, "increment_id")
         .agg(
-            *_first_and_last(),
-            F.max("paid").alias("paid"),
-            F.expr("1 - count(stored_paid) AS added_orders"),
-            F.expr("coalesce(max(paid), 0D) - coalesce(max(stored_paid), 0D) AS added_paid"),
+            F.min("created_at").alias("first_order_at"),
+            F.max("created_at").alias("last_order_at"),
+            F.collect_set("sighting").alias("seen"),
         )
+        .withColumn("earlier", F.filter("seen", lambda sighting: sighting["batch_time"] != F.current_timestamp()))
     )
-
-
-def _first_and_last() -> list[Column]:
-    return [F.min("first_order_at").alias("first_order_at"), F.max("last_order_at").alias("last_order_at")]
+    added = {
+        "n_orders": F.expr("if(size(earlier) = 0, 1L, 0L)"),
+        "paid": F.expr("coalesce(array_max(seen.total_paid), 0D) - coalesce(array_max(earlier.total_paid), 0D)"),
+    }
+    return settings.start(orders.withColumns(added).drop("seen", "earlier"), "update", write)

@@ -4,19 +4,18 @@ A batch is stored as its own folder, ``batch=<id>``, which appears by one rename
 a batch after a stop, the folder is either complete, and left alone, or absent.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orderloom.operators.columns import tagged_union
-from orderloom.operators.joins import null_safe_join
 from orderloom.schema import ORDER_LINE_TYPES, ddl
 from orderloom.sources.filesystem import Store
-from orderloom.sources.sinks import read_table, replace_table, replacing, table_exists
+from orderloom.sources.sinks import finish_write, read_table, replace_table, replacing, table_exists
 
 BATCH = "batch"
 
@@ -48,6 +47,7 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
         folder = f"{self.path}/{BATCH}={batch_id}"
+        finish_write(self.spark, folder)
         if not table_exists(self.spark, folder):
             return replace_table(rows, folder)
         # A repeated batch must still be computed, because that is what advances the stream's state.
@@ -60,7 +60,7 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
-        names = Store(self.spark, self.path).children(self.path) if table_exists(self.spark, self.path) else []
+        names = Store(self.spark, self.path).children(self.path)
         return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(f"{BATCH}="))
 
 
@@ -69,14 +69,17 @@ class UpsertTable(BatchTable):
     """A table with one row per ``key``, into which each batch upserts its changed rows.
 
     A batch writes only those rows, so its cost follows the batch and not the table; ``read`` lets
-    the latest row of each key win. Once ``compact_after`` folders have gathered they are folded into one.
+    the latest row of each key win, or with ``merge``, combines each column's values by its aggregate.
+    Once ``compact_after`` folders have gathered they are folded into one.
     """
 
     key: Sequence[str]
     compact_after: int = 32
+    merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's changed rows, at most one per key, and return them as stored."""
+        finish_write(self.spark, self.path)
         stored = self.batches()
         # Only batches before the present one are sure never to be repeated.
         if len(stored) >= self.compact_after and stored[-1] < batch_id:
@@ -85,16 +88,9 @@ class UpsertTable(BatchTable):
         return super().write(rows, batch_id)
 
     def read(self) -> DataFrame:
-        """The latest row of each key."""
-        return self._latest(read_table(self.spark, self.path))
-
-    def lookup(self, rows: DataFrame, before: int) -> DataFrame:
-        """What was stored before a batch for the keys of ``rows``, in the columns that ``rows`` has."""
-        if not any(batch < before for batch in self.batches()):
-            return rows.limit(0)
-        earlier = self.spark.read.schema(rows.schema).parquet(self.path).where(F.col(BATCH) < before)
-        return self._latest(null_safe_join(earlier, rows.select(*self.key).distinct(), self.key, "left_semi"))
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The present row of each key."""
+        rows = read_table(self.spark, self.path)
+        if self.merge:
+            return rows.groupBy(*self.key).agg(*[merge(name).alias(name) for name, merge in self.merge.items()])
         age = F.row_number().over(Window.partitionBy(*reversed(self.key)).orderBy(F.desc(BATCH)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", BATCH)

@@ -1,15 +1,14 @@
 """Following order versions in a stream of text records that arrive out of order and more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.joins import null_safe_join
 from orderloom.plans.current_orders import best_versions, is_version, typed_versions
 from orderloom.schema import ORDER_KEY
-from orderloom.sources.workspace import scratch
-from orderloom.streaming.copies import first_sightings
+from orderloom.sources.sinks import finish_write, replace_table, table_exists
 from orderloom.streaming.runner import StreamSettings
-from orderloom.streaming.tables import BatchTable, UpsertTable
+from orderloom.streaming.tables import BatchTable, UpsertTable, watch_files
 
 _VERSION_KEY = (*ORDER_KEY, "updated_at", "status")
 
@@ -38,14 +37,23 @@ def start_quarantine(records: DataFrame, table: BatchTable, settings: StreamSett
 def start_new_versions(
     records: DataFrame, lines: DataFrame, table: BatchTable, settings: StreamSettings
 ) -> StreamingQuery:
-    """Append each version once, unless the loaded ``lines`` have it already."""
-    settings.require_own(table)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with scratch(table.spark) as keep:
-            unseen = keep(batch)
-            # Probing the large table with the batch, rather than the reverse, spares it a shuffle.
-            loaded = null_safe_join(lines.select(*_VERSION_KEY), unseen, _VERSION_KEY, "left_semi").distinct()
-            table.write(null_safe_join(unseen, loaded, _VERSION_KEY, "left_anti"), batch_id)
+    """Append each version once, unless the loaded ``lines`` had it when the stream was first started.
 
-    return settings.start(first_sightings(typed_versions(records).select(*_VERSION_KEY)), "append", write)
+    Those versions enter the stream's state with its first batch, so no later batch reads ``lines``.
+    """
+    settings.require_own(table)
+    spark, loaded, seed = table.spark, lines.select(*_VERSION_KEY), f"{settings.checkpoint}/loaded-versions"
+    finish_write(spark, seed)
+    if not table_exists(spark, seed):
+        replace_table(loaded.distinct(), seed)
+
+    known = watch_files(spark, loaded.schema).parquet(seed).withColumn("is_loaded", F.lit(True))
+    arriving = typed_versions(records).select(*_VERSION_KEY, F.lit(False).alias("is_loaded"))
+    # In a stream the current time is that of the batch, and a repeated batch has the same.
+    versions = (
+        known.unionByName(arriving)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_VERSION_KEY)
+        .agg(F.bool_or("is_loaded").alias("is_loaded"), F.expr("min(batch_time) = max(batch_time) AS is_first"))
+    )
+    return settings.start(versions.where("is_first AND NOT is_loaded").select(*_VERSION_KEY), "update", table.write)

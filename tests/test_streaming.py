@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from orderloom.plans.master_data import master_rows
 from orderloom.session import MAX_WHOLE_FILE_BYTES
@@ -60,7 +61,7 @@ def feed(spark, tmp_path):
 
 
 def test_files_of_any_age_size_and_layout_are_appended_once(spark, tmp_path, target):
-    first = {"a/new (1).csv": "increment_id~status\n1~new\n1~new\n", "empty.csv": ""}
+    first = {"a/new (1).csv": "increment_id~status\n1~new\n1~new\n", "empty.csv": "", "_b.csv": "increment_id\n3"}
     second = {"old.csv": "STATUS~wrap\npaid~yes", "large.csv": 'increment_id~customer_note\n2~"' + "x\n" * 50 + '"\n'}
     landing, checkpoint, table = tmp_path / "landing", str(tmp_path / "checkpoint"), BatchTable(spark, target)
     start_file_ingest(write_files(landing, first), table, StreamSettings(checkpoint)).awaitTermination()
@@ -68,11 +69,24 @@ def test_files_of_any_age_size_and_layout_are_appended_once(spark, tmp_path, tar
     os.utime(landing / "old.csv", (1, 1))
     with setting(spark, MAX_WHOLE_FILE_BYTES, 100):
         run_with_stop(lambda settings: start_file_ingest(str(landing), table, settings), checkpoint)
-    files = [{"path": path, "content": content} for path, content in (first | second).items()]
+    hidden = {".c.csv": "increment_id\n4", "_late/d.csv": "increment_id\n5"}
+    for _ in range(2):
+        start_file_ingest(write_files(landing, hidden), table, StreamSettings(checkpoint)).awaitTermination()
+    assert len(table.batches()) == 3
+    files = [{"path": path, "content": content} for path, content in (first | second | hidden).items()]
     assert_same_rows(table.read().drop("other_columns"), brute_force.read_exports(files))
     assert_same_rows(table.read().selectExpr("inline(other_columns)"), [("wrap", "yes")])
 
 
+def test_files_that_arrive_during_a_stop_are_taken_by_the_restart(spark, tmp_path, target):
+    landing, checkpoint, table = tmp_path / "landing", str(tmp_path / "checkpoint"), BatchTable(spark, target)
+    write_files(landing, {"a": "status\n1"})
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        start_file_ingest(str(landing), table, DyingAfterWrite(checkpoint)).awaitTermination()
+    start_file_ingest(write_files(landing, {"b": "status\n2"}), table, StreamSettings(checkpoint)).awaitTermination()
+    assert_same_rows(table.read().select("filenm", "status"), [("a", "1"), ("b", "2")])
+
+
 def test_headers_equal_the_batch_result(spark, feed, target):
     first = [{"total_paid": 10.0}, {"coupon_code": "Default Stock 1"}]
     second = [{"total_paid": 10.0}, {"coupon_code": "Default Stock 2"}, {"coupon_code": "null"}]
@@ -158,7 +172,13 @@ def test_compaction_keeps_the_latest_rows_and_what_a_repeated_batch_needs(spark,
         table.write(rows, batch_id)
     assert table.batches() == [1, 2]
     assert_same_rows(table.read(), [(None, 2), ("k0", 0), ("k1", 1), ("k2", 2)])
-    assert_same_rows(table.lookup(rows, before=2), [(None, 1)])
+
+
+def test_compaction_counts_no_change_twice(spark, target):
+    table = UpsertTable(spark, target, ["key"], compact_after=2, merge={"n": F.sum})
+    for batch_id in (0, 1, 2, 2, 3):
+        table.write(frame(spark, "key string, n bigint", [(None, 10**batch_id)]), batch_id)
+    assert_same_rows(table.read(), [(None, 1111)])
 
 
 def test_a_stream_restores_the_session_and_refuses_another_streams_table(spark, tmp_path, target):
