@@ -56,11 +56,17 @@ def load_records(records: DataFrame, tables: Mapping[str, str], quarantine: str)
         return tagged_union(dict(zip(tables, map_concurrently(spark, append, tables))))
 
 
+def working_copies(spark: SparkSession, data_dir: str, folder: str) -> dict[str, str]:
+    """Copy a data folder's orders tables into ``folder`` to try a job on them, and return their paths by country."""
+    tables, copies = read_shop_tables(spark, order_table_paths(data_dir)), order_table_paths(folder)
+    map_concurrently(spark, lambda country: replace_table(tables[country], copies[country]), tables)
+    return copies
+
+
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn staged records into typed item rows and append them to working copies of the shops' tables."""
-    tables, folder = read_shop_tables(spark, order_table_paths(data_dir)), new_folder(spark, "order-tables")
-    copies = order_table_paths(folder)
-    map_concurrently(spark, lambda country: replace_table(tables[country], copies[country]), tables)
+    folder = new_folder(spark, "order-tables")
+    copies = working_copies(spark, data_dir, folder)
     return load_records(load_for_parsing(spark, data_dir, "raw_orders"), copies, f"{folder}/quarantine")
 
 

@@ -7,27 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.audits.deliveries import unloaded_files
-from orderloom.audits.export_files import copies
-from orderloom.functions.dates import moment
+from orderloom.audits.deliveries import shop_files
+from orderloom.functions.dates import moment, present_time
 from orderloom.functions.paths import store_address
-from orderloom.functions.values import is_filled
-from orderloom.operators.realign import realign
-from orderloom.plans.ingest import unknown_columns
+from orderloom.operators.joins import skew_safe_join
+from orderloom.plans.admission import FILE_KEY, IS_TAKEN, admit, describe_contents, item_rows_of, read_ledger, settled
 from orderloom.plans.master_data import store_master_data
-from orderloom.plans.order_lines import typed_lines
 from orderloom.plans.resumable import Step, run_steps
 from orderloom.rfm.drift import feature_drift
 from orderloom.rfm.evaluation import best_pairing
 from orderloom.rfm.features import FEATURES, FEATURE_KEY, FEATURE_SCHEMA, customer_features, on_dates, store_by_snapshot
 from orderloom.rfm.segmentation import SEED, SEGMENTS, Segmentation, train_segmentation
-from orderloom.schema import EXPORT_COLUMNS
-from orderloom.settings import EXTRACTED_AT, STORE_URL
-from orderloom.sources.exports import field_positions, field_values, split_records
+from orderloom.settings import STORE_URL
 from orderloom.sources.filesystem import Store
-from orderloom.sources.sinks import HISTORY, append_rows, read_table, replace_table
+from orderloom.sources.sinks import HISTORY, read_table, replace_matching, replace_table
 from orderloom.sources.tables import load_table, order_lines
-from orderloom.sources.workspace import new_folder, scratch
+from orderloom.sources.workspace import new_folder
+
+_STORED_FILE = ["country", "filenm"]
 
 
 @dataclass(frozen=True)
@@ -73,34 +70,29 @@ class MonthlyRun:
         return read_table(self._spark, self._path("segments"), schema).where(on_dates([self.month]))
 
     def admit_files(self) -> None:
-        """Record the verdict on each unloaded file that arrived before the month: 'copy', 'held' or 'loaded'."""
-        arrived = self.blobs.where(F.col("modified_at") < moment(datetime.combine(self.month, time())))
-        due = unloaded_files(arrived, self.shops, self._all_lines(), self.store_url)
-        outcome = """CASE WHEN original_path IS NOT NULL THEN 'copy'
-                          WHEN size(unknown_columns) > 0 THEN 'held' ELSE 'loaded' END"""
-        verdicts = (
-            self._exports_with_settings()
-            .select("path", "country", unknown_columns().alias("unknown_columns"))
-            .join(due, ["path", "country"], "left_semi")
-            .join(copies(self.exports).select("path", "original_path"), "path", "left")
-            .withColumn("outcome", F.expr(outcome))
-        )
-        replace_table(verdicts, self._monthly("admissions"))
+        """Record the verdict of ``admit`` on each file from before the month that is in a raw folder or stored.
+
+        Any other file is never loaded, so it can't be the original of a copy either.
+        """
+        in_time = F.col("modified_at") < moment(datetime.combine(self.month, time()))
+        filenm, lines = store_address(self.store_url), self.lines.unionByName(self._loaded_lines())
+        raw = shop_files(self.blobs.where(in_time), self.shops).select("country", filenm.alias("filenm"))
+        wanted = raw.unionByName(lines.select(*_STORED_FILE)).distinct()
+        exports = self.exports.where(in_time)
+        files = exports.select(*FILE_KEY, "modified_at", F.octet_length("content").cast("bigint").alias("size_bytes"))
+        files = files.withColumn("filenm", filenm).join(wanted, _STORED_FILE, "left_semi")
+        files = files.join(describe_contents(exports), FILE_KEY)
+        replace_table(admit(files, self.shops, lines, self._ledger(), self.store_url), self._monthly("admissions"))
 
     def load_lines(self) -> None:
-        """Realign, type and append the admitted files' records; quarantine those without an order number."""
-        admitted = read_table(self._spark, self._monthly("admissions")).where("outcome = 'loaded'")
-        texts = self._exports_with_settings().join(admitted, "path", "left_semi")
-        named = texts.withColumn("filenm", store_address(self.store_url))
-        positions = field_positions(EXPORT_COLUMNS, F.col("export_columns"))
-        aligned = realign(split_records(named, positions, "country", "filenm", balance=True))
-        with scratch(self._spark) as keep:
-            records = keep(field_values(aligned, EXPORT_COLUMNS, "country", "filenm"))
-            replace_table(records.where(~is_filled("increment_id")), self._monthly("quarantine"))
-            # A run that stopped just after its append finds these files loaded and adds nothing.
-            loaded_files = self._loaded_lines().select("filenm").distinct()
-            due = records.where(is_filled("increment_id")).join(loaded_files, "filenm", "left_anti")
-            append_rows(typed_lines(due), self._path("order_lines"))
+        """Store the due files' item rows in place of any earlier ones, and quarantine records without a number."""
+        verdicts = read_table(self._spark, self._monthly("admissions"))
+        due = verdicts.where("is_due")
+        lines = item_rows_of(self.exports, due, self._monthly("quarantine"))
+        replace_matching(due.select(*_STORED_FILE), lines, self._path("order_lines"))
+        # A correction that is held leaves the file's earlier rows and verdict standing.
+        ledger = settled(due).unionByName(self._ledger().join(due, FILE_KEY, "left_anti"))
+        replace_table(ledger, self._path("files"))
 
     def build_master_data(self) -> None:
         """Rebuild the master data from the earlier and the newly loaded item rows."""
@@ -146,14 +138,16 @@ class MonthlyRun:
     def _monthly(self, name: str) -> str:
         return f"{self.folder}/{name}/{self.month}"
 
-    def _exports_with_settings(self) -> DataFrame:
-        return self.exports.join(self.shops.select("country", "export_columns"), "country")
+    def _ledger(self) -> DataFrame:
+        return read_ledger(self._spark, self._path("files"))
 
     def _loaded_lines(self) -> DataFrame:
         return read_table(self._spark, self._path("order_lines"), self.lines.schema)
 
     def _all_lines(self) -> DataFrame:
-        return self.lines.unionByName(self._loaded_lines())
+        taken = self._ledger().where(IS_TAKEN).select(*_STORED_FILE)
+        standing = skew_safe_join(self.lines, taken, _STORED_FILE, ["increment_id"], "left_anti")
+        return standing.unionByName(self._loaded_lines())
 
     def _features(self) -> DataFrame:
         return read_table(self._spark, self._path("features"), StructType.fromDDL(FEATURE_SCHEMA))
@@ -182,9 +176,10 @@ def _numbered_like(earlier: Segmentation, model: Segmentation, customers: DataFr
 
 
 def rfm_monthly_run(
-    spark: SparkSession, data_dir: str, month: date = EXTRACTED_AT.date(), folder: str | None = None
+    spark: SparkSession, data_dir: str, month: date | None = None, folder: str | None = None
 ) -> DataFrame:
     """Run or resume a month: load new files, rebuild master data and features, retrain if needed, and publish."""
+    month = month or present_time().date().replace(day=1)
     inputs = [load_table(spark, data_dir, name) for name in ("export_files", "blob_listing", "shops")]
     monthly = MonthlyRun(month, order_lines(spark, data_dir), *inputs, folder or new_folder(spark, "monthly"))
     monthly.run()

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from orderloom.rfm.monthly import MonthlyRun
+from orderloom.settings import STORE_URL
 from tests.building import at, lines, shops, texts
 from tests.comparing import assert_same_rows
 from tests.failing import Stopped, dying_at_move
@@ -13,6 +14,8 @@ from tests.failing import Stopped, dying_at_move
 COLUMNS = ["increment_id", "created_at", "customer_email", "customer_note", "total_paid"]
 SHIFTED = "~".join(COLUMNS) + "\n90~2022-12-31 10:00:00~new@mail.example~at ~6~900\n~~~no number~\n"
 EXPORTS = {"raw/cz/a": SHIFTED, "raw/cz/b": SHIFTED, "raw/cz/c": "surprise\n1\n", "elsewhere/d": "increment_id\n91\n"}
+# The first is in no raw folder, so its copies are the ones to load. The second corrects a stored file.
+EXPORTS |= {"archive/cz/a": SHIFTED, "raw/cz/old": "increment_id~created_at~customer_email\n13~2022-09-01 00:00:00~c3"}
 FEBRUARY, MARCH, APRIL = (date(2023, month, 1) for month in (2, 3, 4))
 
 
@@ -20,6 +23,7 @@ FEBRUARY, MARCH, APRIL = (date(2023, month, 1) for month in (2, 3, 4))
 def february(spark, tmp_path):
     spenders = [{"increment_id": f"{n}", "customer_email": f"big{n}", "total_paid": 1000.0 + n} for n in range(4)]
     recent = [{"increment_id": f"1{n}", "customer_email": f"c{n}", "created_at": at("2022-09-01")} for n in range(4)]
+    recent[3] |= {"customer_email": "mistyped", "filenm": f"{STORE_URL}raw/cz/old"}
     exports = texts(spark, EXPORTS)
     blobs = exports.selectExpr("path", "modified_at", "1L AS size_bytes")
     shop = shops(spark, {"export_columns": COLUMNS})
@@ -32,10 +36,12 @@ def test_months_resume_load_once_and_retrain_only_on_drift(spark, february, tmp_
     assert february.run() == ["features", "model", "publish"]
     assert february.run() == []
     verdicts = spark.read.parquet(f"{tmp_path}/admissions/{FEBRUARY}").select("path", "outcome")
-    assert_same_rows(verdicts, [("raw/cz/a", "loaded"), ("raw/cz/b", "copy"), ("raw/cz/c", "held")])
+    expected = {"raw/cz/a": "loaded", "raw/cz/b": "skipped", "raw/cz/c": "held", "raw/cz/old": "reloaded"}
+    assert_same_rows(verdicts, expected.items())
     assert spark.read.parquet(f"{tmp_path}/quarantine/{FEBRUARY}").first().customer_note == "no number"
     published = {row.customer_email: row for row in february.published().collect()}
     assert len(published) == 9 and published["new@mail.example"][3:6] == (32, 1, 900.0)
+    assert "c3" in published and "mistyped" not in published
 
     march = replace(february, month=MARCH, max_drift=1.0)
     march.run()
@@ -46,7 +52,7 @@ def test_months_resume_load_once_and_retrain_only_on_drift(spark, february, tmp_
     retrained = april.published().collect()
     assert {row.trained_on for row in retrained} == {APRIL}
     assert all(row.segment == published[row.customer_email].segment for row in retrained)
-    assert spark.read.parquet(f"{tmp_path}/order_lines").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/order_lines").count() == 2
     assert spark.read.parquet(f"{tmp_path}/master_data").count() == 9
     assert_same_rows(february.published(), published.values())
 
