@@ -4,6 +4,7 @@ from orderloom.audits import completeness, deliveries, export_files, freshness,
 from orderloom.plans import (
     current_orders,
     daily_reports,
+    erasure,
     master_data,
     order_lines,
     reload,
@@ -44,6 +45,7 @@ TABLES = (
     order_lines.compact_stored_orders,
     current_orders.upsert_current_orders,
     reload.reload_rewritten_files,
+    erasure.erase_expired_customers,
     status_history.order_status_history,
     daily_reports.refresh_stale_tables,
     sql_reports.transform_load_job,

@@ -1,4 +1,4 @@
-"""Defaults of the shop group. Jobs take each of them as a parameter."""
+"""Defaults of the shop group. Jobs take the dates as parameters; a data folder has these shops."""
 
 from datetime import date, datetime
 
@@ -7,9 +7,12 @@ COUNTRIES = ("CZ", "SK", "PL", "RO", "IT")
 # Stored rows name their source file by this address followed by the file's path.
 STORE_URL = "blob://shop.example/"
 
-# The moment at which a data folder was extracted; ages and calendars are measured up to it.
+# The moment at which a data folder was extracted; see ``orderloom.as_extracted``.
 EXTRACTED_AT = datetime(2023, 5, 1)
 
+# Customers without an order or a change to one since this moment are erased.
+RETAINED_SINCE = datetime(2022, 1, 1)
+
 # The last day covered by the loaded orders tables.
 LAST_LOADED_DAY = date(2022, 12, 31)
 
