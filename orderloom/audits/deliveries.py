@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import SECONDS_PER_HOUR, day_of, month_of, seconds_between
+from orderloom.functions.dates import SECONDS_PER_HOUR, day_of, month_of, present_time, seconds_between
 from orderloom.functions.paths import enclosing_folders, store_address
 from orderloom.operators.columns import union_by_name
 from orderloom.operators.distributions import percentile, with_cumulative_counts
@@ -13,7 +13,6 @@ from orderloom.settings import EXTRACTED_AT, STORE_URL
 from orderloom.sources.tables import ORDER_LINES_SQL, load_table, order_lines
 
 EXPORT_FOLDERS = ("raw", "archive")
-LAST_FULL_DAY = EXTRACTED_AT.date() - timedelta(days=1)
 
 # Delays can differ by microseconds. This width keeps both a band's values and a year's bands to some millions.
 _DELAY_BAND_SECONDS = 16
@@ -152,8 +151,9 @@ def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_files(blobs, order_lines(spark, data_dir), records)
 
 
-def missing_export_days(spark: SparkSession, data_dir: str, last_day: date = LAST_FULL_DAY) -> DataFrame:
+def missing_export_days(spark: SparkSession, data_dir: str, last_day: date | None = None) -> DataFrame:
     """Find the stretches of days on which a shop delivered nothing."""
+    last_day = last_day or present_time().date() - timedelta(days=1)
     return silent_stretches(*_blobs_and_shops(spark, data_dir), last_day)
 
 
@@ -199,7 +199,7 @@ FROM known LEFT JOIN loaded USING (filenm) LEFT JOIN staged USING (filenm) LEFT
 
 MISSING_EXPORT_DAYS_SQL = f"""
 WITH missing AS (
-    SELECT country, CAST(unnest(generate_series(start_date, DATE '{LAST_FULL_DAY}', INTERVAL 1 DAY)) AS DATE) AS day
+    SELECT country, unnest(generate_series(start_date, DATE '{EXTRACTED_AT.date()}' - 1, INTERVAL 1 DAY))::DATE AS day
     FROM shops
     EXCEPT SELECT country, CAST(modified_at AS DATE) FROM ({SHOP_FILES_SQL})
 )

@@ -1,11 +1,11 @@
 """Whether blobs have been refreshed recently enough."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import SECONDS_PER_HOUR, moment, seconds_between
+from orderloom.functions.dates import SECONDS_PER_HOUR, moment, present_time, seconds_between
 from orderloom.settings import EXTRACTED_AT
 from orderloom.sources.listing import describe_files
 from orderloom.sources.tables import load_table
@@ -23,13 +23,14 @@ def check_freshness(checks: DataFrame, blobs: DataFrame, now: datetime) -> DataF
 
 def check_store(checks: DataFrame, store: str, now: datetime | None = None) -> DataFrame:
     """``check_freshness`` against the real files below the folder ``store``, by default at the present time in UTC."""
-    return check_freshness(checks, describe_files(checks, store), now or datetime.now(UTC).replace(tzinfo=None))
+    return check_freshness(checks, describe_files(checks, store), now or present_time())
 
 
-def stale_files(spark: SparkSession, data_dir: str, now: datetime = EXTRACTED_AT) -> DataFrame:
+def stale_files(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Tell for each requested blob whether it is missing or older than allowed."""
     checks, blobs = (load_table(spark, data_dir, name) for name in ("freshness_checks", "blob_listing"))
-    return check_freshness(checks, blobs, now).select("check_id", "path", "modified_at", "age_hours", "is_stale")
+    verdicts = check_freshness(checks, blobs, now or present_time())
+    return verdicts.select("check_id", "path", "modified_at", "age_hours", "is_stale")
 
 
 # The expected results in DuckDB's SQL. Only tests run these, to compare the code above with them.

@@ -13,11 +13,14 @@ from orderloom.audits.deliveries import shop_files
 from orderloom.audits.freshness import check_store
 from orderloom.audits.storage import take_inventory
 from orderloom.catalog import JOBS
+from orderloom.plans.daily_load import DailyLoad
+from orderloom.plans.erasure import erase_expired
 from orderloom.plans.ingest import ingest_files, load_new_files
 from orderloom.plans.master_data import build_master_data, refresh_countries
+from orderloom.plans.order_lines import load_records
 from orderloom.plans.sql_jobs import EtlJob, TransformLoadJob
 from orderloom.schema import REQUIRED_EXPORT_COLUMNS
-from orderloom.session import tuned_for_small_files
+from orderloom.settings import STORE_URL
 from orderloom.sources.listing import list_files
 from orderloom.sources.sinks import read_table, replace_table, require_apart
 from orderloom.sources.tables import constant_rows, load_table, order_lines
@@ -39,11 +42,15 @@ _FOLLOWERS = {
 # How the command line spells each type of parameter that the jobs in the catalog have.
 _OPTION_TYPES = {
     str: {},
-    str | None: {"metavar": "PATH"},
+    str | None: {"metavar": "PATH", "help": "where to store the output; by default scratch space, cleared at the end"},
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "DATE"},
+    date | None: {"type": date.fromisoformat, "metavar": "DATE", "help": "by default it follows today's date"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
+    datetime | None: {"type": datetime.fromisoformat, "metavar": "TIME", "help": "default: the present time in UTC"},
+    Sequence[str]: {"nargs": "+"},
     Sequence[date]: {"type": date.fromisoformat, "metavar": "DATE", "nargs": "+"},
 }
 
@@ -74,6 +81,25 @@ def _load_new(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return load_new_files(files, shops, lines, arguments.target, arguments.held)
 
 
+def _daily_load(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Bring the shops' tables up to date from their landing folders and rebuild the master data."""
+    folders = dict(arguments.landing), dict(arguments.tables), arguments.target, arguments.log
+    return DailyLoad(*folders, arguments.root, arguments.store_url).run(read_table(spark, arguments.shops))
+
+
+def _load_staged(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Append a table of staged text records to the shops' tables as item rows."""
+    return load_records(read_table(spark, arguments.records), dict(arguments.tables), arguments.quarantine)
+
+
+def _erase(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Erase long inactive customers from the shops' tables and rebuild the master data."""
+    erasure = erase_expired(spark, dict(arguments.tables), arguments.target, arguments.cutoff)
+    for folder in erasure.leftovers:
+        print(f"delete this earlier version to complete the erasure: {folder}")
+    return erasure.report.groupBy("country").sum("n_rows", "n_erased")
+
+
 def _inventory(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Store a listing of all files below some folders and sum it up."""
     return take_inventory(spark, arguments.folders, arguments.target, arguments.root)
@@ -90,7 +116,7 @@ def _master_data(spark: SparkSession, arguments: Namespace) -> DataFrame:
     sources = dict(arguments.sources)
     if arguments.only:
         return refresh_countries(spark, sources, arguments.target, arguments.only)
-    return build_master_data(spark, sources, arguments.target, arguments.buckets)
+    return build_master_data(spark, sources, arguments.target)
 
 
 def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -105,8 +131,7 @@ def _watch(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Stream the export files that arrive in a landing folder into a table."""
     table = BatchTable(spark, arguments.target)
     settings = StreamSettings(arguments.checkpoint, arguments.every)
-    with tuned_for_small_files(spark):
-        start_file_ingest(arguments.landing, table, settings).awaitTermination()
+    start_file_ingest(arguments.landing, table, settings).awaitTermination()
     return table.read() if table.batches() else None
 
 
@@ -157,6 +182,19 @@ def _parser() -> ArgumentParser:
     load_new.add_argument("data_dir", help="folder with the shop settings and the orders tables")
     load_new.add_argument("--held", required=True, help="table that lists the files with unknown columns")
 
+    daily, staged = add("daily-load", _daily_load), add("load-staged", _load_staged, writes=False)
+    erase = add("erase", _erase)
+    for command in (daily, staged, erase):
+        command.add_argument("tables", nargs="+", type=_country_and_path, metavar="COUNTRY=TABLE")
+    daily.add_argument("--landing", required=True, nargs="+", type=_country_and_path, metavar="COUNTRY=FOLDER")
+    daily.add_argument("--shops", required=True, help="table with each shop's expected columns")
+    daily.add_argument("--log", required=True, help="folder for the verdict on each file and the quarantine")
+    daily.add_argument("--root", help="folder to which stored file names are relative; default: the landing folder")
+    daily.add_argument("--store-url", default=STORE_URL, help="what stored file names begin with")
+    staged.add_argument("--records", required=True, help="table of text records with their country and source file")
+    staged.add_argument("--quarantine", required=True, help="table for the records that can't be loaded")
+    erase.add_argument("--cutoff", required=True, type=datetime.fromisoformat, help="keep those active since then")
+
     inventory = add("inventory", _inventory)
     inventory.add_argument("folders", nargs="+")
     inventory.add_argument("--root", help="folder to which the listed paths are relative")
@@ -169,7 +207,6 @@ def _parser() -> ArgumentParser:
     master = add("master-data", _master_data)
     master.add_argument("sources", nargs="+", type=_country_and_path, metavar="COUNTRY=PATH")
     master.add_argument("--only", nargs="+", metavar="COUNTRY", help="rebuild these and keep the others")
-    master.add_argument("--buckets", type=int, default=1, help="customer buckets per country in a full build")
 
     sql = add("sql", _sql)
     sql.add_argument("file", type=Path)
@@ -202,8 +239,9 @@ def _add_job_options(parser: ArgumentParser, job: Callable[..., DataFrame]) -> N
     parser.add_argument("data_dir", help="folder that holds the input tables")
     parser.add_argument("--save", metavar="PATH", help="store the returned rows as a Parquet table")
     for option in _options_of(job):
-        flag = "--" + option.name.replace("_", "-")
-        parser.add_argument(flag, default=option.default, help=_describe(option), **_OPTION_TYPES[option.annotation])
+        values = option.default if isinstance(option.default, tuple) else [option.default]
+        flag, usual = "--" + option.name.replace("_", "-"), f"default: {' '.join(map(str, values))}"
+        parser.add_argument(flag, **{"default": option.default, "help": usual, **_OPTION_TYPES[option.annotation]})
 
 
 def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
@@ -211,13 +249,6 @@ def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _describe(option: inspect.Parameter) -> str:
-    if option.default is None:
-        return "where the job stores its output; by default scratch space that is cleared at the end"
-    values = option.default if isinstance(option.default, tuple) else [option.default]
-    return f"default: {' '.join(map(str, values))}"
-
-
 def _country_and_path(text: str) -> tuple[str, str]:
     country, _, path = text.partition("=")
     if not country or not path:

@@ -1,6 +1,6 @@
 """Arithmetic on timestamps without a zone. None of it depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_HOUR = 3600
 
 
+def present_time() -> datetime:
+    """The time in UTC, without a zone like all stored times."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment(value: datetime) -> Column:
     """A constant timestamp without a zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.audits.freshness import check_freshness
-from orderloom.functions.dates import day_of
+from orderloom.functions.dates import day_of, present_time
 from orderloom.operators.columns import union_by_name
 from orderloom.session import map_concurrently
 from orderloom.settings import EXTRACTED_AT
-from orderloom.sources.sinks import replace_table
+from orderloom.sources.sinks import read_table, replace_table
 from orderloom.sources.tables import ORDER_LINES_SQL, constant_rows, load_table, order_table_paths
 from orderloom.sources.workspace import new_folder
 
@@ -45,7 +45,7 @@ def refresh_reports(
     stale = [markers[row.path] for row in verdicts.where("is_stale").collect()]
 
     def rebuild(country: str) -> DataFrame:
-        report = daily_report(spark.read.parquet(sources[country]), country)
+        report = daily_report(read_table(spark, sources[country]), country)
         return replace_table(report, f"{store}/{report_folder(country)}")
 
     return union_by_name(map_concurrently(spark, rebuild, stale)) if stale else constant_rows(spark, [], _REPORT_SCHEMA)
@@ -54,12 +54,12 @@ def refresh_reports(
 def refresh_stale_tables(
     spark: SparkSession,
     data_dir: str,
-    now: datetime = EXTRACTED_AT,
+    now: datetime | None = None,
     max_age_hours: float = 24,
     store: str | None = None,
 ) -> DataFrame:
     """Rebuild only those daily shop reports whose last complete write is missing or too old."""
-    blobs = load_table(spark, data_dir, "blob_listing")
+    blobs, now = load_table(spark, data_dir, "blob_listing"), now or present_time()
     return refresh_reports(blobs, order_table_paths(data_dir), store or new_folder(spark, "store"), now, max_age_hours)
 
 

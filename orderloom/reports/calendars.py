@@ -68,9 +68,15 @@ def shop_calendars(
     )
 
 
-def country_calendar(spark: SparkSession, data_dir: str, end: date = EXTRACTED_AT.date()) -> DataFrame:
+def country_calendar(
+    spark: SparkSession,
+    data_dir: str,
+    end: date | None = None,
+    frequencies: Sequence[str] = USUAL_FREQUENCIES,
+    ascending: bool = False,
+) -> DataFrame:
     """Make each shop's daily, weekly and monthly calendars, latest date first."""
-    return shop_calendars(load_table(spark, data_dir, "shops"), end=end)
+    return shop_calendars(load_table(spark, data_dir, "shops"), frequencies, end, ascending)
 
 
 def _dates_sql(frequency: str) -> str:

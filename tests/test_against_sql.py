@@ -2,10 +2,12 @@
 
 import pytest
 
+from orderloom import as_extracted
 from orderloom.audits import completeness, deliveries, export_files, freshness, headers, profiles, storage
 from orderloom.plans import (
     current_orders,
     daily_reports,
+    erasure,
     master_data,
     order_lines,
     sql_reports,
@@ -19,23 +21,24 @@ from tests.comparing import assert_matches_sql
 SQL = {
     master_data.master_data: master_data.MASTER_DATA_SQL,
     sql_reports.transform_load_job: sql_reports.SHOP_OVERVIEW_SQL,
-    daily_reports.refresh_stale_tables: daily_reports.STALE_DAILY_REPORTS_SQL,
+    as_extracted.refresh_stale_tables: daily_reports.STALE_DAILY_REPORTS_SQL,
     deliveries.stored_file_counts: deliveries.STORED_FILE_COUNTS_SQL,
     deliveries.list_raw_files: deliveries.RAW_FILES_SQL,
     deliveries.new_files: deliveries.NEW_FILES_SQL,
     storage.folder_removal_list: storage.FOLDER_REMOVAL_LIST_SQL,
-    freshness.stale_files: freshness.STALE_FILES_SQL,
+    as_extracted.stale_files: freshness.STALE_FILES_SQL,
     export_files.check_file_columns: export_files.FILE_COLUMN_CHECK_SQL,
     profiles.schema_drift: profiles.SCHEMA_DRIFT_SQL,
-    calendars.country_calendar: calendars.COUNTRY_CALENDAR_SQL,
+    as_extracted.country_calendar: calendars.COUNTRY_CALENDAR_SQL,
     validation.validate_raw_orders: validation.RECORD_VERDICTS_SQL,
     current_orders.upsert_current_orders: current_orders.MERGED_CURRENT_ORDERS_SQL,
+    erasure.erase_expired_customers: erasure.ERASURE_REPORT_SQL,
     order_lines.compact_stored_orders: order_lines.COMPACTION_REPORT_SQL,
     status_history.order_status_history: status_history.STATUS_PERIODS_SQL,
     export_files.export_header_versions: export_files.HEADER_VERSIONS_SQL,
     export_files.redelivered_files: export_files.REDELIVERED_FILES_SQL,
     deliveries.file_reconciliation: deliveries.FILE_RECONCILIATION_SQL,
-    deliveries.missing_export_days: deliveries.MISSING_EXPORT_DAYS_SQL,
+    as_extracted.missing_export_days: deliveries.MISSING_EXPORT_DAYS_SQL,
     storage.storage_by_folder: storage.STORAGE_BY_FOLDER_SQL,
     deliveries.export_delay: deliveries.EXPORT_DELAY_SQL,
     headers.order_header_conflicts: headers.HEADER_CONFLICTS_SQL,
@@ -72,7 +75,11 @@ SQL = {
 
 WITH_HEAVY_GROUPS = [
     master_data.master_data,
+    erasure.erase_expired_customers,
     histories.distinct_previous_orders,
+    histories.new_vs_returning,
+    histories.guest_conversion,
+    histories.coupon_usage,
     completeness.order_number_gaps,
     products.product_revenue_classes,
     identities.customer_identity_groups,

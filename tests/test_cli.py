@@ -3,7 +3,7 @@ import pytest
 from orderloom.catalog import JOBS
 from orderloom.cli import main
 from orderloom.sources.tables import order_table_paths
-from tests.building import lines, write_files
+from tests.building import lines, records, write_files
 from tests.comparing import assert_same_rows
 
 
@@ -46,6 +46,20 @@ def test_a_file_just_written_is_not_stale(spark, tmp_path, capsys):
     assert "false|" in capsys.readouterr().out
 
 
+def test_jobs_go_by_the_present_time(spark, small_dir, tmp_path):
+    main(["run", "country_calendar", small_dir, "--frequencies", "D", "--ascending", "--save", f"{tmp_path}/days"])
+    main(["run", "stale_files", small_dir, "--save", f"{tmp_path}/stale"])
+    assert spark.read.parquet(f"{tmp_path}/days").selectExpr("max_by(created_dt, position) = current_date").first()[0]
+    assert spark.read.parquet(f"{tmp_path}/stale").selectExpr("min(age_hours)").first()[0] > 365 * 24
+
+
+def test_staged_records_go_to_the_shops_own_table(spark, tmp_path):
+    records(spark, {}).write.parquet(f"{tmp_path}/staged")
+    lines(spark, {}).drop("country").write.parquet(f"{tmp_path}/cz")
+    main(["load-staged", f"CZ={tmp_path}/cz", "--records", f"{tmp_path}/staged", "--quarantine", f"{tmp_path}/bad"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/cz").select("filenm"), [("first.csv",), ("new.csv",)])
+
+
 def test_a_table_can_follow_the_item_rows(spark, tmp_path):
     lines(spark, {}, {}).drop("country").write.parquet(f"{tmp_path}/sk")
     folders = ["--target", f"{tmp_path}/daily", "--checkpoint", f"{tmp_path}/progress"]
