@@ -3,7 +3,8 @@
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -58,13 +59,20 @@ _OPTION_TYPES = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and preview its result."""
     arguments = _parser().parse_args(argv)
+    with command_session() as spark:
+        result = arguments.command(spark, arguments)
+        if result is not None and arguments.preview:
+            result.show(arguments.preview)
+
+
+@contextmanager
+def command_session() -> Iterator[SparkSession]:
+    """The caller's session if there is one, else a new one whose scratch space is cleared after the block."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
     callers_session = SparkSession.getActiveSession()
     spark = callers_session or SparkSession.builder.appName("orderloom").config("spark.ui.enabled", False).getOrCreate()
-    result = arguments.command(spark, arguments)
-    if result is not None and arguments.preview:
-        result.show(arguments.preview)
+    yield spark
     if not callers_session:
         clear_workspace(spark)
 
