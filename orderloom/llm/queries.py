@@ -52,9 +52,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
     """List each document's shard and slot with its size and checksum, and its shard once one more is added."""
-    manifest = load_table(spark, data_dir, "documents").selectExpr(
-        "doc_id", "coalesce(octet_length(text), 0) + 1L AS size", "crc32(text) AS text_crc32", "'key' AS law"
-    )
+    docs = load_table(spark, data_dir, "documents").fillna("", ["text"])
+    manifest = docs.selectExpr("doc_id", "octet_length(text) + 1L AS size", "crc32(text) AS text_crc32", "'key' AS law")
     return assign_shards(manifest, n_shards).withColumn("grown_shard", shard_of("doc_id", n_shards + 1))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.offsets import ShuffledGroups
+from orderloom.sources.sinks import replace_table
 
 # The multiplier of the 64-bit linear congruential generator that the published algorithm uses.
 _MULTIPLIER = 2862933555777941757
@@ -61,6 +62,11 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", row_id: s
     return shards.with_offset("slot", shards.cell_totals())
 
 
+def write_shards(rows: DataFrame, target: str, n_shards: int, key: str = "doc_id") -> DataFrame:
+    """Replace ``target`` with a folder per shard of ``assign_shards``, and return the rows as stored."""
+    return replace_table(assign_shards(rows, n_shards, key).sortWithinPartitions("shard", "slot"), target, ["shard"])
+
+
 def rows_to_move(rows: DataFrame, n_shards: int, new_n_shards: int, key: str = "doc_id") -> DataFrame:
     """The rows whose shard changes with the number of shards, with ``shard`` and ``new_shard``."""
     shards = {"shard": shard_of(key, n_shards), "new_shard": shard_of(key, new_n_shards)}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.queries import document_shards
-from orderloom.llm.sharding import assign_shards, jump_hash, rows_to_move
+from orderloom.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
 from tests.building import frame, setting
 from tests.comparing import fetch
 from tests.llm.building import ODD_TEXTS, by_id, documents, with_clashes
@@ -56,6 +56,18 @@ def test_odd_rows_keep_their_slots_under_any_partitioning(spark):
         assert placed(docs.repartition(5)) == rows
 
 
+def test_shards_are_written_as_folders(spark, tmp_path):
+    stored = write_shards(documents(spark, map(str, range(60))), f"{tmp_path}/shards", 3).collect()
+    assert sorted(int(row.text) for row in stored) == list(range(60))
+    assert {folder.name for folder in tmp_path.glob("shards/shard=*")} == {"shard=0", "shard=1", "shard=2"}
+    assert_gapless(stored)
+
+
+def test_a_null_text_has_no_bytes(spark, tmp_path):
+    documents(spark, [None]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert document_shards(spark, str(tmp_path)).select("size", "text_crc32").collect() == [(1, 0)]
+
+
 def test_empty_table_and_bad_count(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
     with pytest.raises(ValueError, match="number of shards"):
