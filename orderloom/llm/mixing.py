@@ -127,16 +127,18 @@ def _plan(sizes: Mapping[Source, int], recipe: Recipe) -> tuple[int, list[tuple]
     targets = capped_targets([weights.get(source, 0) for source in sizes], caps, budget)
 
     block_size = max(1, min(recipe.block_size, sum(targets) // (_MIN_BLOCKS_PER_SOURCE * max(len(sizes), 1))))
-    n_seats, block_caps = round(sum(targets) / block_size), [cap // block_size for cap in caps]
+    # A source that is used up bids for its last, partly filled block too. Else a tiny source would get none.
+    block_caps = [math.ceil(Fraction(cap, block_size)) for cap in caps]
+    votes = [most if target == cap else target / block_size for target, cap, most in zip(targets, caps, block_caps)]
     # More seats never take one away, so the seats up to each shard's end only grow.
-    shard_ends = [
-        sainte_lague(targets, block_caps, n_seats * shard // recipe.n_shards) for shard in range(1, recipe.n_shards + 1)
-    ]
+    houses = [round(sum(votes)) * shard // recipe.n_shards for shard in range(1, recipe.n_shards + 1)]
+    shard_ends = zip(*(sainte_lague(votes, block_caps, n_seats) for n_seats in houses))
 
     plan = []
-    for (source, size), target, ends in zip(sizes.items(), targets, zip(*shard_ends)):
-        seats = _seeded_permutation(max(ends[-1], 1), f"{recipe.seed}/{source!r}")
-        plan.append((source, size, float(target), {"taken": ends[-1] * block_size, "shard_ends": ends, **seats}))
+    for (source, size), target, cap, ends in zip(sizes.items(), targets, caps, shard_ends):
+        seats = {"taken": min(ends[-1] * block_size, cap), "shard_ends": ends}
+        seats |= _seeded_permutation(max(ends[-1], 1), f"{recipe.seed}/{source!r}")
+        plan.append((source, size, float(target), seats))
     return block_size, plan
 
 

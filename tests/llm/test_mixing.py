@@ -45,7 +45,7 @@ def test_blocks_are_equal_and_shards_hold_their_quotas(spark):
         for piece in row.pieces:
             assert 0 <= piece.first_token < piece.first_token + piece.n_tokens <= row.size
             blocks[row.source, piece.shard, piece.block] += piece.n_tokens
-    assert set(blocks.values()) == {16}
+    assert [(block[0], size) for block, size in blocks.items() if size != 16] == [("c", targets["c"] % 16)]
     quotas = Counter((source, shard) for source, shard, _ in blocks)
     assert quotas == {(source, n): pytest.approx(targets[source] / 80, abs=1.5) for source in "abc" for n in range(5)}
     assert all(row.taken <= 3 * row.size for row in found.values())
@@ -57,6 +57,12 @@ def test_blocks_are_equal_and_shards_hold_their_quotas(spark):
     assert any(reseeded[doc_id].taken != row.taken for doc_id, row in found.items())
 
 
+def test_a_source_smaller_than_a_block_gets_its_target(spark):
+    docs = frame(spark, SIZED, [(0, None, 4), *((n, "ab"[n % 2], 100_000) for n in range(1, 100))])
+    taken = mix_sources(docs, Recipe(rotating_weights)).groupBy("target").sum("taken").collect()
+    assert len(taken) == 3 and all(words == pytest.approx(target, rel=0.001) for target, words in taken)
+
+
 def test_odd_rows(spark):
     rows = [(1, "b", 10), (1, "b", 10), (None, "b", 10), (2, "", 10), (3, None, 20), (4, "B", 0), (5, "b", None)]
     docs = with_clashes(frame(spark, SIZED, rows), "taken", "target", "_offset", "_seats")
