@@ -14,8 +14,9 @@ The steps, each of which is stored:
 3. The others are ordered by frequency, and their prefixes give signatures of either kind.
 4. The lists that begin with the same document form a block. A set travels once to each of its
    blocks, and lists are scanned and pairs verified there, so candidate pairs are never shuffled.
-5. A block too large for a task is cut into slices. Near copies connect within those, and only the
-   members left outside its largest component are compared with the other slices.
+5. A block too large for a task is cut into slices, each of which also gets the block's most typical
+   member. Near copies connect within those, and only the members left outside the block's largest
+   component are compared with the other slices.
 """
 
 from dataclasses import dataclass
@@ -107,7 +108,8 @@ class JaccardJoin:
         prefixes = store(self._prefixes(sets, store))
         boundary = choose_boundary(prefixes) if self.boundary is None else self.boundary
         members = store(self._members(self._signatures(prefixes, boundary), store))
-        large = members.groupBy("leader").agg(F.sum("weight").alias("block_weight"))
+        hub = F.max_by("doc_id", "typicality").alias("hub")
+        large = members.groupBy("leader").agg(F.sum("weight").alias("block_weight"), hub)
         large = store(large.where(F.col("block_weight") > self.slice_shingles))
         large = large.withColumn("n_slices", self._n_slices(F.col("block_weight")))
         return _Blocks(sketches.select("doc_id", "n_shingles"), copies, sets, members, large)
@@ -173,7 +175,9 @@ class JaccardJoin:
         entries = F.concat(
             F.when(size <= boundary, subsets).otherwise(F.array()), F.when(is_listed, singles).otherwise(F.array())
         )
-        entered = prefixes.select("doc_id", "n_shingles", F.inline(entries))
+        # An edit brings rare shingles, so the original of many copies is the set whose rarest is most frequent.
+        typicality = F.when(n_shared == size, F.col("prefix.frequency")[0]).otherwise(1).alias("typicality")
+        entered = prefixes.select("doc_id", "n_shingles", typicality, F.inline(entries))
         return entered.where(rule.is_within_reach(F.col("room"), size))
 
     def _members(self, entries: DataFrame, store: Store) -> DataFrame:
@@ -186,15 +190,17 @@ class JaccardJoin:
         lists = store(lists.where("length > 1 AND may_link").drop("may_link"))
         listed = salted_join(entries, lists, ["signature"], hot_keys(lists, "signature", "length"), ["doc_id"])
         return (
-            listed.groupBy("leader", "doc_id", (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"))
+            listed.groupBy("leader", "doc_id", "typicality", (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"))
             .agg(F.collect_list(F.struct("signature", "room")).alias("entries"))
-            .selectExpr("leader", "doc_id", "weight", "entries.signature AS signatures", "entries.room AS rooms")
+            .withColumns({"signatures": F.col("entries.signature"), "rooms": F.col("entries.room")})
+            .drop("entries")
         )
 
     def _roots(self, blocks: "_Blocks", store: Store) -> DataFrame:
         """The least set that each linked set reaches, as ``connected_components`` gives it."""
         # A member of a large block enters two slices, which ties the slices' components together.
         slices = F.array_distinct(F.array(*[slice_of("doc_id", F.col("n_slices"), seed) for seed in (1, 2)]))
+        slices = F.when(F.expr("doc_id = hub"), F.expr("sequence(0, n_slices - 1)")).otherwise(slices)
         sliced = blocks.sized_members().withColumn("slice", F.explode(slices))
         tiles = sliced.withColumns({"component": F.col("doc_id"), **dict.fromkeys(TILE, F.col("slice"))})
         roots = connected_components(self._edges(tiles, blocks.sets))

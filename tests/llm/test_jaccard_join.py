@@ -45,6 +45,21 @@ def test_components_of_large_blocks_agree_with_brute_force(spark):
     assert_same_rows(found, [(doc_id, len(sets[doc_id]), root) for doc_id, root in roots.items()])
 
 
+def test_many_copies_that_link_only_to_their_original_need_no_tiles_across_slices(spark, monkeypatch):
+    original = [f"w{n}" for n in range(200)]
+    copies = [[*original[:at], *original[at + 1 :]] for at in range(4, 196, 3)]
+    open_tiles, n_rows = JaccardJoin._open_tiles, []
+
+    def counted(*arguments):
+        tiles = open_tiles(*arguments)
+        n_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(JaccardJoin, "_open_tiles", counted)
+    found = JaccardJoin(3, 0.97, slice_shingles=2000).components(documents(spark, map(" ".join, [*copies, original])))
+    assert {row.component_id for row in found.collect()} == {0} and n_rows == [0]
+
+
 @pytest.mark.parametrize(("n_words", "threshold", "boundary"), [(5, 0.8, 0), (3, 0.8, 31), (2, 0.5, 1000)])
 def test_every_link_is_found_wherever_the_boundary_lies(spark, n_words, threshold, boundary):
     sets = [shingles(text, n_words) for text in corpus()]
