@@ -32,6 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A task remembers this many encoded pieces, and as many pairs of tokens.
 _MEMO_ENTRIES = 400_000
 
+# Spark doesn't check that a text is UTF-8. Bytes that aren't are split like symbols and come back unchanged.
+_LOSSLESS = "surrogateescape"
+
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
     """The ranks in a ``.tiktoken`` file of ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -89,7 +92,8 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        packed = [b"".join(map(self._packed_ids.__getitem__, self._split(text or ""))) for text in texts.to_pylist()]
+        decoded = (data.decode(errors=_LOSSLESS) for data in texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
+        packed = [b"".join(map(self._packed_ids.__getitem__, self._split(text))) for text in decoded]
         return to_lists(np.frombuffer(b"".join(packed), "<i4"), bounds_of([len(ids) // 4 for ids in packed]))
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -99,7 +103,7 @@ class Codec:
         return pc.if_else(token_ids.is_valid(), pc.binary_join(to_lists(self._bytes.take(known), bounds), b""), None)
 
     def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode().decode("latin-1")
+        data = piece.encode(errors=_LOSSLESS).decode("latin-1")
         # Matches arrive by their end, so the last one for a start is the longest.
         longest = {end - reach: token for end, (reach, token) in self._automaton.iter(data)}
         lengths, shorter, is_compatible = self._lengths, self._shorter, self._is_compatible

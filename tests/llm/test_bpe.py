@@ -62,6 +62,12 @@ def test_odd_rows(spark):
         assert row.token_ids == merging.encode_ordinary(row.text or "") and row.decoded == (row.text or "").encode()
 
 
+def test_bytes_that_are_no_utf8_come_back(spark):
+    # This corrupted text is made up for the test.
+    broken, ranks = spark.sql("SELECT string(X'61FF20C362') AS text"), read_ranks(VOCABULARY)
+    assert decode_ids(encode_texts(broken, ranks), ranks).first().decoded == b"a\xff \xc3b"
+
+
 def test_unknown_ids_decode_to_null(spark):
     lists = [[64, 65], [], None, [64, None], [-1], [50256]]
     decoded = decode_ids(frame(spark, "token_ids array<int>", [(ids,) for ids in lists]), read_ranks(VOCABULARY))
