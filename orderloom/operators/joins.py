@@ -1,5 +1,7 @@
 """Joins on keys that may be null or very unevenly used."""
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,40 +37,55 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return group.isin(heavy) if heavy else None
 
 
+def salts_needed(counts: DataFrame, keys: Sequence[str], count: str, min_rows: int) -> Column | None:
+    """Into how many parts to cut each key so that none has over half a task's fair share of rows; None if 1 for all.
+
+    ``counts`` has each key's number of rows. No part need be smaller than ``min_rows``. With P shuffle
+    partitions, at most 2P keys are collected, and they get fewer than 4P parts in all.
+    """
+    most = 2 * shuffle_partitions(counts.sparkSession)
+    largest = counts.where(F.col(count) > min_rows).orderBy(F.desc(count)).select(F.xxhash64(*keys), count).take(most)
+    part_rows = max(min_rows, counts.agg(F.sum(count)).first()[0] / most) if largest else 0
+    hashes_by_parts = defaultdict(list)
+    for key_hash, n_rows in largest:
+        if n_rows > part_rows:
+            hashes_by_parts[2 ** math.ceil(math.log2(n_rows / part_rows))].append(key_hash)
+    cases = [F.when(F.xxhash64(*keys).isin(hashes), n_parts) for n_parts, hashes in hashes_by_parts.items()]
+    return F.coalesce(*cases, F.lit(1)).cast("bigint") if cases else None
+
+
 def salted_join(
     rows: DataFrame,
     values: DataFrame,
     keys: Sequence[str],
-    heavy: Column | None,
+    n_salts: Column | None,
     spread_by: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """An inner or left join (also semi or anti) in which no ``heavy`` key sends all its rows to one task.
+    """An inner or left join (also semi or anti) in which no heavy key sends all its rows to one task.
 
-    The rows of such keys are spread by a hash of ``spread_by``, and their ``values`` are repeated
-    for every salt. ``heavy`` is a condition on the keys alone.
+    A hash of ``spread_by`` spreads each key's rows over its ``n_salts`` (see ``salts_needed``), and
+    its ``values`` are repeated for every salt.
     """
     join = null_safe_join if nulls_match else type(rows).join
-    if heavy is None:
+    if n_salts is None:
         return join(rows, values, list(keys), how)
-    n_salts = F.when(heavy, shuffle_partitions(rows.sparkSession)).otherwise(1).cast("bigint")
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), n_salts))
     repeated = values.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join(salted, repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def salts_of(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """``salts_needed`` from one count of the key columns."""
+    return salts_needed(rows.groupBy(*keys).count(), keys, "count", min_heavy_rows(rows.sparkSession))
+
+
 def skew_safe_join(
-    rows: DataFrame,
-    values: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    counted_in: DataFrame | None = None,
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``null_safe_join`` that salts the keys that are heavy in ``rows``, or in a cheaper frame with the same keys."""
-    heavy = heavy_groups(rows if counted_in is None else counted_in, keys)
-    return salted_join(rows, values, keys, heavy, spread_by, how, nulls_match=True)
+    """``null_safe_join`` that salts the keys that are heavy in ``rows``."""
+    return salted_join(rows, values, keys, salts_of(rows, keys), spread_by, how, nulls_match=True)
 
 
 def with_group_values(

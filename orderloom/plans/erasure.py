@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import moment
 from orderloom.operators.columns import tagged_union
-from orderloom.operators.joins import null_safe_join, skew_safe_join
+from orderloom.operators.joins import null_safe_join, salted_join, salts_of
 from orderloom.plans.master_data import build_master_data
 from orderloom.plans.order_lines import working_copies
 from orderloom.session import map_concurrently
@@ -63,7 +63,7 @@ def _erase_in(spark: SparkSession, path: str, cutoff: datetime) -> DataFrame:
         for name in _PERSONAL:
             uses = table.where(F.col(name).cast("string") != "").groupBy(name)
             expired = keep(uses.agg(F.bool_and(~is_recent).alias(f"_expired_{name}")).where(f"_expired_{name}"))
-            marked = skew_safe_join(marked, expired, [name], ["increment_id", "item_id"], "left", counted_in=table)
+            marked = salted_join(marked, expired, [name], salts_of(table, [name]), ["increment_id", "item_id"], "left")
         blanked = {name: F.when(F.col(f"_expired_{name}").isNull(), F.col(name)) for name in _PERSONAL}
         is_erased = F.coalesce(*[f"_expired_{name}" for name in _PERSONAL]).alias("_erased")
         rows = keep(marked.withColumns(blanked).select(*table.columns, is_erased))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.cleaning import JUNK_PRONE_COLUMNS, registration, without_junk
 from orderloom.functions.values import parse_as, parse_whole
-from orderloom.operators.joins import heavy_groups, salted_join
+from orderloom.operators.joins import salted_join, salts_of
 from orderloom.operators.running import OrderedGroups
 from orderloom.schema import AMOUNTS, CUSTOMER_KEY, HEADER_COLUMNS, ORDER_LINE_TYPES
 from orderloom.sources.keyed_table import KeyedTable
@@ -109,11 +109,11 @@ def update_customers(lines: DataFrame, arrivals: DataFrame, target: str) -> Data
     repeated update harmless. Returns the stored table, with ``refreshed`` true for those customers.
     """
     touched = materialize(arrivals.select(*CUSTOMER_KEY).distinct(), "touched-customers")
-    heavy = heavy_groups(lines, CUSTOMER_KEY)
+    n_salts = salts_of(lines, CUSTOMER_KEY)
 
     def with_touched(rows: DataFrame, how: str) -> DataFrame:
         marks = touched.withColumn("refreshed", F.lit(True))
-        return salted_join(rows, marks, CUSTOMER_KEY, heavy, ["increment_id"], how, nulls_match=True)
+        return salted_join(rows, marks, CUSTOMER_KEY, n_salts, ["increment_id"], how, nulls_match=True)
 
     rebuilt = master_rows(with_touched(lines, "left_semi"))
     stored = master_table(lines.sparkSession, target).replace_keys(touched, rebuilt)
