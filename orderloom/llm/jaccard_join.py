@@ -32,7 +32,7 @@ from orderloom.llm.shingles import LINKS, Threshold, link_tile, shingle_sets
 from orderloom.llm.tables import (
     Store,
     find_copies,
-    hot_keys,
+    join_counted,
     look_up,
     one_row_per_id,
     stages,
@@ -41,7 +41,6 @@ from orderloom.llm.tables import (
 )
 from orderloom.llm.tiles import TILE, in_tiles, slice_of
 from orderloom.operators.components import connected_components
-from orderloom.operators.joins import salted_join
 from orderloom.sources.workspace import materialize
 
 # Step 2 counts the shingles in one range of hashes, wider by this than the share that a set may have to itself.
@@ -148,7 +147,7 @@ class JaccardJoin:
         """Of a set's ``n_shared`` shingles that others have too, the rarest up to where a link needs its second."""
         postings = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
         counts = store(postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
-        shared = salted_join(postings, counts, ["shingle"], hot_keys(counts, "shingle", "frequency"), ["doc_id"])
+        shared = join_counted(postings, counts, "shingle", "frequency", spread_by="doc_id")
         ordered = shared.groupBy("doc_id", "n_shingles").agg(
             F.count("*").alias("n_shared"),
             F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("prefix"),
@@ -188,7 +187,7 @@ class JaccardJoin:
             F.min("doc_id").alias("leader"), F.count("*").alias("length"), F.bool_or(may_be_smaller).alias("may_link")
         )
         lists = store(lists.where("length > 1 AND may_link").drop("may_link"))
-        listed = salted_join(entries, lists, ["signature"], hot_keys(lists, "signature", "length"), ["doc_id"])
+        listed = join_counted(entries, lists, "signature", "length", spread_by="doc_id")
         return (
             listed.groupBy("leader", "doc_id", "typicality", (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"))
             .agg(F.collect_list(F.struct("signature", "room")).alias("entries"))

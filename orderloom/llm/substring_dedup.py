@@ -26,8 +26,8 @@ from orderloom.llm.seeds import SEEDS, Seeding
 from orderloom.llm.tables import (
     Store,
     find_copies,
-    hot_keys,
     is_small,
+    join_counted,
     join_spread,
     look_up,
     one_row_per_id,
@@ -35,7 +35,6 @@ from orderloom.llm.tables import (
     without_copies,
 )
 from orderloom.llm.words import Words, gram_hashes, split_words, text_bytes, words_left
-from orderloom.operators.joins import salted_join
 from orderloom.sources.workspace import materialize
 
 _SPAN = ("start", "end", "source_id", "source_start", "source_end", "n_edits")
@@ -202,8 +201,7 @@ def _shared_seeds(seeded: DataFrame, store: Store) -> DataFrame:
         F.sum("n").alias("n_occurrences"),
     )
     firsts = store(firsts.where("n_docs > 1"))
-    hits = salted_join(seeds, firsts, ["seed"], hot_keys(firsts, "seed", "n_docs"), ["doc_id"])
-    return store(hits.drop("seed", "n_docs"))
+    return store(join_counted(seeds, firsts, "seed", "n_docs", spread_by="doc_id").drop("seed", "n_docs"))
 
 
 def _word_hashes(docs: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import salted_join
+from orderloom.operators.joins import salted_join, salts_needed
 from orderloom.schema import quoted
-from orderloom.session import configured, shuffle_partitions, unless_set
+from orderloom.session import configured, unless_set
 from orderloom.sources.workspace import materialize, scratch
 
 Store = Callable[[DataFrame], DataFrame]
@@ -31,16 +31,15 @@ def stages(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
-def hot_keys(counts: DataFrame, key: str, count: str) -> Column | None:
-    """A condition for the keys with the highest ``count``, four per task, so that no other key can fill a task."""
-    most = 4 * shuffle_partitions(counts.sparkSession)
-    largest = counts.where(F.col(count) > _MIN_HOT_ROWS).orderBy(F.desc(count)).select(F.xxhash64(key)).take(most)
-    return F.expr(f"xxhash64({key}) IN ({', '.join(f'{row[0]}L' for row in largest)})") if largest else None
+def join_counted(rows: DataFrame, stored: DataFrame, key: str, count: str, spread_by: str) -> DataFrame:
+    """Join rows to a stored table that has their ``count`` per key, spreading hot keys by another column."""
+    return salted_join(rows, stored, [key], salts_needed(stored, [key], count, _MIN_HOT_ROWS), [spread_by])
 
 
 def join_spread(rows: DataFrame, values: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join each row to the ``values`` of its key, spreading the rows of the most used keys by another column."""
-    return salted_join(rows, values, [key], hot_keys(rows.groupBy(key).count(), key, "count"), [spread_by], how)
+    """Like ``join_counted``, for keys that have yet to be counted."""
+    n_salts = salts_needed(rows.groupBy(key).count(), [key], "count", _MIN_HOT_ROWS)
+    return salted_join(rows, values, [key], n_salts, [spread_by], how)
 
 
 def is_small(stored: DataFrame) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import tables
+from orderloom.operators import joins
 from tests.building import frame, setting
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -66,10 +67,11 @@ def least_reachable(ids: Iterable[int], links: Sequence[tuple[int, int]]) -> dic
 
 @contextmanager
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take the plans meant for large tables: nothing is broadcast, and every repeated key may count as hot."""
+    """Take the plans meant for large tables: nothing is broadcast, and keys are salted as for thousands of tasks."""
     with (
         setting(spark, tables.MAX_BROADCAST_ROWS, -1),
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-        patch.object(tables, "_MIN_HOT_ROWS", 1),
+        patch.object(tables, "_MIN_HOT_ROWS", 10),
+        patch.object(joins, "shuffle_partitions", return_value=2000),
     ):
         yield
