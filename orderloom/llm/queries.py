@@ -16,7 +16,7 @@ from orderloom.llm.quality import CoTraining
 from orderloom.llm.sharding import assign_shards, shard_of
 from orderloom.llm.substring_dedup import SubstringDedup
 from orderloom.llm.top_k import quantize, search_top_k
-from orderloom.sources.tables import load_table
+from orderloom.sources.tables import load_for_parsing, load_table
 from orderloom.sources.workspace import materialize
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -34,15 +34,15 @@ def is_held_out() -> Column:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from the documents that are not held out, and predict that of every document."""
-    docs = load_table(spark, data_dir, "documents").withColumn("held_out", is_held_out())
+    docs = load_for_parsing(spark, data_dir, "documents").withColumn("held_out", is_held_out())
     predicted = identify_languages(docs, train_language_models(docs.where("NOT held_out")))
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from the labels that are not held out and from all unlabelled documents, and score each one."""
-    labels = load_table(spark, data_dir, "labels").where(~is_held_out())
-    return CoTraining().classify(load_table(spark, data_dir, "documents"), labels).withColumn("held_out", is_held_out())
+    docs, labels = load_for_parsing(spark, data_dir, "documents"), load_table(spark, data_dir, "labels")
+    return CoTraining().classify(docs, labels.where(~is_held_out())).withColumn("held_out", is_held_out())
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give checksums of the ids and of the decoded bytes."""
-    return round_trip(load_table(spark, data_dir, "documents"), read_ranks(VOCABULARY)).selectExpr(
+    return round_trip(load_for_parsing(spark, data_dir, "documents"), read_ranks(VOCABULARY)).selectExpr(
         "doc_id", "bigint(size(token_ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
