@@ -97,9 +97,9 @@ class CoTraining:
 
         ``labels`` gives the ``quality``, 0 or 1, of some ``doc_id``. Null, conflicting and unknown
         labels are ignored, and without any label every score is one half. Texts are read whole. A
-        null text counts as empty, and a null source, language or size as a value of its own. Repeated
-        rows and rows without an id are all scored, other columns are ignored, and an empty table gives
-        an empty one.
+        null text counts as empty, a null size as 0, and a null source or language as a value of its own.
+        Repeated rows and rows without an id are all scored, other columns are ignored, and an empty
+        table gives an empty one.
         """
         agreed = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
         agreed = agreed.where("label IN (0, 1)").withColumn("label", F.col("label").cast("int"))
