@@ -19,15 +19,18 @@ MAX_BROADCAST_ROWS = "spark.orderloom.maxBroadcastRows"
 # A key with no more rows than this is never worth spreading over tasks.
 _MIN_HOT_ROWS = 1000
 
+_STEP_SETTINGS = {
+    # A stored step is never computed again, so its shuffle files can go as soon as it is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # By default a batch holds ten thousand texts, of which both the JVM and Python keep copies off the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 @contextmanager
 def stages(spark: SparkSession) -> Iterator[Store]:
-    """Yield a function that stores a step's result in the shared folder until the block ends.
-
-    A stored step is never computed again, so its shuffle files are released as soon as it is written.
-    """
-    release = unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
-    with configured(spark, release), scratch(spark) as store:
+    """Yield a function that stores a step's result in the shared folder until the block ends."""
+    with configured(spark, unless_set(spark, _STEP_SETTINGS)), scratch(spark) as store:
         yield store
 
 
