@@ -6,35 +6,44 @@ context offered are excluded from the shorter ones (Moffat, "Implementing the PP
 Scheme", 1990). The statistics are frozen after training, so a text's code length is exact and
 depends on no other text. The language that codes a text in the fewest bits is its language.
 
+The trees hold every gram of the training texts, so they stay in a table. Tasks are sent the prices
+of the commonest grams and get those of all others by a join. Either way a gram costs the same.
+
 A gram, which is a context and the byte after it, is one integer: a leading 1 and then its bytes.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import find, sums
+from orderloom.llm.arrays import bounds_of, find, sums, to_lists, to_matrix
 from orderloom.llm.batches import arrow_schema, pieces, with_text_columns
+from orderloom.llm.tables import Store, fingerprint, join_counted, stages
 from orderloom.llm.words import text_bytes
 from orderloom.operators.bounded import collect_at_most
-from orderloom.sources.tables import constant_rows
-from orderloom.sources.workspace import scratch
+from orderloom.sources.workspace import materialize
 
 UNDETERMINED = "und"
 
 _COUNTS = "lang string, gram bigint, n bigint"
+_PRICES = "gram bigint, prices array<bigint>"
+_PARTLY_PRICED = "n_bytes bigint, has_letter boolean, prices array<bigint>, unlisted array<bigint>"
+_TEXT_KEY = "_text_key"
 _EMPTY_CONTEXT = 1
+# The least gram with two bytes of context. Below it lies the trunk that all branches of a tree share.
+_FIRST_BRANCH_GRAM = 1 << 24
+# Prices are whole multiples of this many bits, so that their sum doesn't depend on the order of adding.
+_PRICE_UNIT = 2.0**-28
 _WINDOW_BYTES = 1 << 20
 # A task hands its counts to Spark when it holds this many.
 _TASK_GRAMS = 1 << 20
-_MAX_HISTOGRAM_ROWS = 200_000
+_MAX_LANGUAGES = 10_000
 
 
 @dataclass(frozen=True)
@@ -76,30 +85,102 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModels:
-    """A context tree per language, with contexts of up to ``order`` bytes."""
+class PriceList:
+    """Sorted ``grams`` with contexts of ``order`` bytes, and a row of their ``prices`` for each language."""
 
     order: int
-    trees: Mapping[str, ContextTree]
+    grams: np.ndarray
+    prices: np.ndarray
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each whole text (rows) in each language (columns)."""
-        bits = np.zeros((len(texts), len(self.trees)))
+    def add_up(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """The price of the listed grams of each text (rows) in each language (columns), and its other grams."""
+        totals, n_unlisted = np.zeros((len(texts), len(self.prices)), np.int64), np.zeros(len(texts), np.int64)
+        unlisted = [np.zeros(0, np.int64)]
         for grams, bounds in _gram_windows(texts, self.order):
             encoded = pa.array(grams).dictionary_encode()
             distinct, rank = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-            places = rank[encoded.indices.to_numpy()]
-            for column, tree in enumerate(self.trees.values()):
-                bits[:, column] += sums(tree.code_lengths(distinct, self.order)[places], bounds)
-        return bits
+            places, (is_listed, listed) = rank[encoded.indices.to_numpy()], find(self.grams, distinct)
+            own_prices, is_missing = np.zeros(len(distinct), np.int64), ~is_listed[places]
+            for column, prices in enumerate(self.prices):
+                own_prices[is_listed] = prices[listed]
+                totals[:, column] += sums(own_prices[places], bounds)
+            unlisted.append(grams[is_missing])
+            n_unlisted += sums(is_missing, bounds)
+        return totals, to_lists(np.concatenate(unlisted), bounds_of(n_unlisted))
+
+
+@dataclass(frozen=True)
+class LanguageModels:
+    """A context tree for each of the sorted ``languages``, as the stored ``counts`` of its grams.
 
+    At most ``broadcast_prices`` prices are collected and broadcast, and a task that prices grams
+    holds the trunk and about ``part_grams`` other grams. Neither changes any result.
+    """
 
-def train_language_models(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> LanguageModels:
+    order: int
+    languages: Sequence[str]
+    counts: DataFrame
+    broadcast_prices: int = 4_000_000
+    part_grams: int = 500_000
+
+    def prices(self, grams: DataFrame) -> DataFrame:
+        """For a stored table of distinct grams of full length, each ``gram`` with its ``prices`` by language.
+
+        All longer contexts that a byte escapes through end in the same two bytes. So the trees are
+        dealt out to tasks by those, and a gram is priced where its branch is.
+        """
+        order, languages, schema = self.order, self.languages, arrow_schema(_PRICES)
+
+        def price(wanted: pa.Table, counts: pa.Table) -> pa.Table:
+            own_grams, counts = np.sort(wanted["gram"].to_numpy()), counts.sort_by("gram")
+            prices = np.zeros((len(own_grams), len(languages)), np.int64)
+            for column, lang in enumerate(languages):
+                own = counts.filter(pc.equal(counts["lang"], lang))
+                tree = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
+                prices[:, column] = np.rint(tree.code_lengths(own_grams, order) / _PRICE_UNIT)
+            return pa.table([own_grams, _rows_as_lists(prices)], schema)
+
+        n_parts = (self.counts.count() + grams.count()) // self.part_grams + 1
+        part = F.pmod(F.hash(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(n_parts))
+        all_parts = F.sequence(F.lit(0), F.lit(n_parts - 1))
+        parts = F.when(F.col("gram") < _FIRST_BRANCH_GRAM, all_parts).otherwise(F.array(part))
+        branches = self.counts.withColumn("part", F.explode(parts)).groupBy("part")
+        return grams.select("gram", part.alias("part")).groupBy("part").cogroup(branches).applyInArrow(price, _PRICES)
+
+    def code_lengths(self, docs: DataFrame) -> DataFrame:
+        """A row for each distinct ``text``: ``text_key``, ``n_rows``, ``n_bytes``, ``has_letter`` and ``bits``.
+
+        The key is the text's fingerprint, and ``bits`` holds its code length in each language.
+        """
+        with stages(docs.sparkSession) as store:
+            partly = store(_partly_priced(docs, self._commonest(store)))
+            unlisted = partly.select("text_key", F.explode("unlisted").alias("gram"))
+            wanted = store(unlisted.groupBy("gram").count())
+            rest = join_counted(unlisted, store(self.prices(wanted).join(wanted, "gram")), "gram", "count", "text_key")
+            parts = partly.drop("unlisted").unionByName(rest.select("text_key", "prices"), allowMissingColumns=True)
+            bits = F.array(*[F.sum(F.col("prices")[place]) * _PRICE_UNIT for place in range(len(self.languages))])
+            facts = [F.max(name).alias(name) for name in ("n_rows", "n_bytes", "has_letter")]
+            whole = parts.groupBy("text_key").agg(*facts, bits.cast("array<double>").alias("bits"))
+            return materialize(whole, "code-lengths")
+
+    def _commonest(self, store: Store) -> PriceList:
+        """As many of the most frequent grams as may be broadcast, cut off at a count read from a histogram."""
+        totals = self.counts.where(F.col("gram") >= 1 << 8 * (self.order + 1)).groupBy("gram")
+        levels = store(totals.agg(F.floor(4 * F.log2(F.sum("n"))).alias("level")))
+        room, fitting = self.broadcast_prices, []
+        for level, n_grams in sorted(levels.groupBy("level").count().collect(), reverse=True):
+            room -= n_grams * len(self.languages)
+            if room >= 0:
+                fitting.append(level)
+        listed = self.prices(levels.where(F.col("level").isin(fitting))).toArrow().sort_by("gram")
+        prices = np.ascontiguousarray(to_matrix(listed["prices"], len(self.languages)).T)
+        return PriceList(self.order, listed["gram"].to_numpy(), prices)
+
+
+def train_language_models(docs: DataFrame, order: int = 4) -> LanguageModels:
     """Count the grams of every whole ``text`` that has a ``lang``; repeated rows count each time.
 
-    The models hold at most ``max_grams`` grams in all, of at most 32 bytes each, which bounds what
-    is collected and broadcast. A language with more than its equal share keeps its most frequent
-    ones, so its tree is deep only where there is evidence. Without labelled text there are no trees.
+    No gram is left out, however rare. Without labelled text there are no languages.
     """
     if not 0 <= order <= 6:
         raise ValueError("the order must be between 0 and 6")
@@ -107,14 +188,10 @@ def train_language_models(docs: DataFrame, order: int = 4, max_grams: int = 1_00
     longest = _count_grams(labelled, order).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     suffixes = [F.col("gram") % (1 << 8 * n_bytes) + (1 << 8 * n_bytes) for n_bytes in range(1, order + 2)]
     all_orders = longest.withColumn("gram", F.explode(F.array(*suffixes))).groupBy("lang", "gram")
-    with scratch(docs.sparkSession) as store:
-        kept = _most_frequent(store(all_orders.agg(F.sum("n").alias("n"))), max_grams).toArrow().sort_by("gram")
-
-    trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.field("lang") == lang)
-        trees[lang] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
-    return LanguageModels(order, trees)
+    with stages(docs.sparkSession):
+        counts = materialize(all_orders.agg(F.sum("n").alias("n")), "gram-counts")
+    languages = collect_at_most(counts.select("lang").distinct(), _MAX_LANGUAGES, "languages")
+    return LanguageModels(order, sorted(lang for (lang,) in languages), counts)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -122,26 +199,53 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     The score is the probability of the predicted language if all are equally likely beforehand. Many
     bits per byte mean that none of them fits. Ties go to the language that sorts first. A text that
-    is null or has no letter, and every text if there are no trees, is ``und`` with score 0 and null
-    bits. Each row is judged alone, so repeated rows repeat and an empty table stays empty. Other
+    is null or has no letter, and every text if there are no languages, is ``und`` with score 0 and null
+    bits. Each text is judged alone, so repeated rows repeat and an empty table stays empty. Other
     columns pass through, null or not, except that those named like a new one are replaced.
+
+    The new columns come by a join in which ``doc_id`` spreads the copies of a text over tasks. Texts
+    are shuffled for it only if the caller goes on to use them.
     """
-    order, languages = models.order, np.array(list(models.trees) or [UNDETERMINED], object)
-    tables = docs.sparkSession.sparkContext.broadcast({lang: vars(tree) for lang, tree in models.trees.items()})
-
-    def predict(texts: pa.Array) -> dict:
-        local = LanguageModels(order, {lang: ContextTree(**arrays) for lang, arrays in tables.value.items()})
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
-        is_judged = has_letter & bool(local.trees)
-        bits = local.code_lengths(texts) if local.trees else np.zeros((len(texts), 1))
-        fewest, n_bytes = bits.min(axis=1), pc.binary_length(texts).fill_null(0).to_numpy()
+    fewest, is_judged = F.array_min("bits"), F.col("has_letter") & (F.size("bits") > 0)
+    languages = F.lit(list(models.languages)).cast("array<string>")
+    best = F.element_at(languages, F.array_position("bits", fewest).cast("int"))
+    odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, fewest - bits))
+    added = {
+        "lang_pred": F.when(is_judged, best).otherwise(UNDETERMINED),
+        "score": F.when(is_judged, 1 / odds).otherwise(0.0),
+        "bits_per_byte": F.when(is_judged, fewest / F.col("n_bytes")),
+    }
+    judged = models.code_lengths(docs).withColumns(added)
+    judged = judged.select(F.col("text_key").alias(_TEXT_KEY), F.col("n_rows").alias("_n_rows"), *added)
+    keyed = docs.drop(*added).withColumn(_TEXT_KEY, text_key())
+    return join_counted(keyed, judged, _TEXT_KEY, "_n_rows", spread_by="doc_id").drop(_TEXT_KEY, "_n_rows")
+
+
+def text_key() -> Column:
+    """The fingerprint under which a text is judged."""
+    return fingerprint(["text"])
+
+
+def _partly_priced(docs: DataFrame, common: PriceList) -> DataFrame:
+    """A row for each distinct text, with the ``prices`` of its common grams, and the others as ``unlisted``."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(common))
+
+    def add_up(texts: pa.Array) -> dict:
+        totals, unlisted = PriceList(**shared.value).add_up(texts)
         return {
-            "lang_pred": np.where(is_judged, languages[bits.argmin(axis=1)], UNDETERMINED),
-            "score": is_judged / np.exp2(fewest[:, None] - bits).sum(axis=1),
-            "bits_per_byte": pa.array(fewest / np.maximum(n_bytes, 1), mask=~is_judged),
+            "n_bytes": pc.binary_length(texts).fill_null(0),
+            "has_letter": pc.match_substring_regex(texts, r"\p{L}").fill_null(False),
+            "prices": _rows_as_lists(totals),
+            "unlisted": unlisted,
         }
 
-    return with_text_columns(docs, predict, "lang_pred string, score double, bits_per_byte double")
+    priced = with_text_columns(docs.select(text_key().alias("text_key"), "text"), add_up, _PARTLY_PRICED)
+    alike = [F.first(name).alias(name) for name in arrow_schema(_PARTLY_PRICED).names]
+    return priced.groupBy("text_key").agg(F.count("*").alias("n_rows"), *alike)
+
+
+def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
@@ -173,19 +277,6 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     return labelled.mapInArrow(count, _COUNTS)
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Cut each language off at a count read from a histogram. No gram outlasts its suffix, which is as frequent."""
-    levelled = counts.withColumn("level", F.floor(4 * F.log2("n")))
-    histogram = collect_at_most(levelled.groupBy("lang", "level").count(), _MAX_HISTOGRAM_ROWS, "language levels")
-    share, held, lowest = max_grams // max(len({row.lang for row in histogram}), 1), Counter(), {}
-    for lang, level, n_grams in sorted(histogram, reverse=True):
-        held[lang] += n_grams
-        if held[lang] <= share:
-            lowest[lang] = level
-    cutoffs = constant_rows(counts.sparkSession, lowest.items(), "lang string, lowest bigint")
-    return levelled.join(F.broadcast(cutoffs), "lang").where("level >= lowest").select("lang", "gram", "n")
-
-
 def _gram_windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The gram that ends at each byte and the texts' bounds among these, a window at a time.
 

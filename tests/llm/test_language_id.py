@@ -2,16 +2,18 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from orderloom.llm import language_id
-from orderloom.llm.language_id import identify_languages, train_language_models
+from orderloom.llm.language_id import PriceList, identify_languages, text_key, train_language_models
 from orderloom.llm.queries import document_languages
+from tests.building import frame
 from tests.comparing import fetch
-from tests.llm.building import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.llm.building import ODD_TEXTS, as_if_large, by_id, documents, prose, with_clashes
 
 ORDER = 3
 DRAW = random.Random(1)
@@ -50,23 +52,43 @@ def plain_code_length(training: list[str], text: str) -> float:
     return bits
 
 
-@pytest.mark.parametrize("window_bytes", [7, 1 << 20])
-def test_code_lengths_equal_those_of_plain_ppm(models, monkeypatch, window_bytes):
-    monkeypatch.setattr(language_id, "_WINDOW_BYTES", window_bytes)
+@pytest.mark.parametrize("sizes", [{}, {"broadcast_prices": 300, "part_grams": 200}, {"broadcast_prices": 0}])
+def test_code_lengths_equal_those_of_plain_ppm(spark, models, sizes):
     texts = [prose(random.Random(2), 30, "bb"), *ODD_TEXTS, "kalo ment schung"]
     training = {lang: [row["text"] for row in TRAINING if row["lang"] == lang] for lang in ("aa", "bb", "cc")}
     expected = [[plain_code_length(own, text or "") for own in training.values()] for text in texts]
-    assert list(models.trees) == list(training)
-    np.testing.assert_allclose(models.code_lengths(pa.array(texts)), expected, rtol=1e-9)
+    docs = documents(spark, texts).withColumn("text_key", text_key())
+    found = docs.join(replace(models, **sizes).code_lengths(docs), "text_key").orderBy("doc_id").collect()
+    assert models.languages == list(training)
+    np.testing.assert_allclose([row.bits for row in found], expected, rtol=1e-9)
 
 
-def test_pruned_models_keep_their_bound_and_stay_distributions(spark):
-    pruned = train_language_models(documents(spark, TRAINING), ORDER, max_grams=600)
-    for tree in pruned.trees.values():
-        assert 50 < len(tree.grams) <= 200
-        for context in (b" ka", b"sch", b"\xff\xff\xff", b"???"):
-            grams = (int.from_bytes(b"\1" + context) << 8) + np.arange(256)
-            assert np.exp2(-tree.code_lengths(grams, ORDER)).sum() == pytest.approx(1)
+@pytest.mark.parametrize("window_bytes", [7, 1 << 20])
+def test_every_gram_is_priced_from_the_list_or_handed_on(monkeypatch, window_bytes):
+    monkeypatch.setattr(language_id, "_WINDOW_BYTES", window_bytes)
+    texts = [prose(random.Random(2), 30, "bb"), *ODD_TEXTS, "kalo ment schung"]
+    padded = [b"\xff" * ORDER + (text or "").encode() for text in texts]
+    grams = [[int.from_bytes(b"\1" + data[at : at + ORDER + 1]) for at in range(len(data) - ORDER)] for data in padded]
+    odd = np.unique([gram for own in grams for gram in own if gram % 2])
+    totals, unlisted = PriceList(ORDER, odd, odd[None]).add_up(pa.array(texts))
+    assert totals.tolist() == [[sum(gram for gram in own if gram % 2)] for own in grams]
+    assert unlisted.to_pylist() == [[gram for gram in own if not gram % 2] for own in grams]
+
+
+def test_trees_cut_into_branches_stay_distributions(spark, models):
+    contexts = [int.from_bytes(b"\1" + context) for context in (b" ka", b"sch", b"\xff\xff\xff", b"???")]
+    grams = frame(spark, "gram bigint", [(context << 8 | byte,) for context in contexts for byte in range(256)])
+    prices = [row.prices for row in sorted(replace(models, part_grams=100).prices(grams).collect())]
+    chances = np.exp2(-np.array(prices) * language_id._PRICE_UNIT).reshape(len(contexts), 256, -1)
+    np.testing.assert_allclose(chances.sum(axis=1), 1)
+
+
+def test_results_do_not_depend_on_what_is_broadcast(spark, models):
+    draw = random.Random(4)
+    docs = documents(spark, [prose(draw, 3, lang) for lang in ("aa", "bb", "cc") * 10] + ["kalo ment"] * 30)
+    expected = by_id(identify_languages(docs, models))
+    with as_if_large(spark):
+        assert by_id(identify_languages(docs, replace(models, broadcast_prices=90, part_grams=300))) == expected
 
 
 def test_odd_rows(spark, models):
