@@ -32,7 +32,7 @@ from orderloom.sources.workspace import materialize
 UNDETERMINED = "und"
 
 _COUNTS = "lang string, gram bigint, n bigint"
-_PRICES = "gram bigint, prices array<bigint>"
+_PRICES = "gram bigint, n bigint, prices array<bigint>"
 _PARTLY_PRICED = "n_bytes bigint, has_letter boolean, prices array<bigint>, unlisted array<bigint>"
 _TEXT_KEY = "_text_key"
 _EMPTY_CONTEXT = 1
@@ -124,7 +124,7 @@ class LanguageModels:
     part_grams: int = 500_000
 
     def prices(self, grams: DataFrame) -> DataFrame:
-        """For a stored table of distinct grams of full length, each ``gram`` with its ``prices`` by language.
+        """Add the ``prices`` by language to a stored table with each ``gram`` of full length and its number ``n``.
 
         All longer contexts that a byte escapes through end in the same two bytes. So the trees are
         dealt out to tasks by those, and a gram is priced where its branch is.
@@ -132,20 +132,22 @@ class LanguageModels:
         order, languages, schema = self.order, self.languages, arrow_schema(_PRICES)
 
         def price(wanted: pa.Table, counts: pa.Table) -> pa.Table:
-            own_grams, counts = np.sort(wanted["gram"].to_numpy()), counts.sort_by("gram")
-            prices = np.zeros((len(own_grams), len(languages)), np.int64)
+            if not len(wanted):
+                return schema.empty_table()
+            wanted, counts = wanted.sort_by("gram"), counts.sort_by("gram")
+            own_grams, prices = wanted["gram"].to_numpy(), np.zeros((len(wanted), len(languages)), np.int64)
             for column, lang in enumerate(languages):
                 own = counts.filter(pc.equal(counts["lang"], lang))
                 tree = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
                 prices[:, column] = np.rint(tree.code_lengths(own_grams, order) / _PRICE_UNIT)
-            return pa.table([own_grams, _rows_as_lists(prices)], schema)
+            return pa.table([own_grams, wanted["n"], _rows_as_lists(prices)], schema)
 
         n_parts = (self.counts.count() + grams.count()) // self.part_grams + 1
         part = F.pmod(F.hash(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(n_parts))
         all_parts = F.sequence(F.lit(0), F.lit(n_parts - 1))
         parts = F.when(F.col("gram") < _FIRST_BRANCH_GRAM, all_parts).otherwise(F.array(part))
         branches = self.counts.withColumn("part", F.explode(parts)).groupBy("part")
-        return grams.select("gram", part.alias("part")).groupBy("part").cogroup(branches).applyInArrow(price, _PRICES)
+        return grams.withColumn("part", part).groupBy("part").cogroup(branches).applyInArrow(price, _PRICES)
 
     def code_lengths(self, docs: DataFrame) -> DataFrame:
         """A row for each distinct ``text``: ``text_key``, ``n_rows``, ``n_bytes``, ``has_letter`` and ``bits``.
@@ -155,8 +157,8 @@ class LanguageModels:
         with stages(docs.sparkSession) as store:
             partly = store(_partly_priced(docs, self._commonest(store)))
             unlisted = partly.select("text_key", F.explode("unlisted").alias("gram"))
-            wanted = store(unlisted.groupBy("gram").count())
-            rest = join_counted(unlisted, store(self.prices(wanted).join(wanted, "gram")), "gram", "count", "text_key")
+            wanted = store(unlisted.groupBy("gram").agg(F.count("*").alias("n")))
+            rest = join_counted(unlisted, store(self.prices(wanted)), "gram", "n", spread_by="text_key")
             parts = partly.drop("unlisted").unionByName(rest.select("text_key", "prices"), allowMissingColumns=True)
             bits = F.array(*[F.sum(F.col("prices")[place]) * _PRICE_UNIT for place in range(len(self.languages))])
             facts = [F.max(name).alias(name) for name in ("n_rows", "n_bytes", "has_letter")]
@@ -166,13 +168,13 @@ class LanguageModels:
     def _commonest(self, store: Store) -> PriceList:
         """As many of the most frequent grams as may be broadcast, cut off at a count read from a histogram."""
         totals = self.counts.where(F.col("gram") >= 1 << 8 * (self.order + 1)).groupBy("gram")
-        levels = store(totals.agg(F.floor(4 * F.log2(F.sum("n"))).alias("level")))
+        totals, level = store(totals.agg(F.sum("n").alias("n"))), F.floor(4 * F.log2("n"))
         room, fitting = self.broadcast_prices, []
-        for level, n_grams in sorted(levels.groupBy("level").count().collect(), reverse=True):
+        for value, n_grams in sorted(totals.groupBy(level).count().collect(), reverse=True):
             room -= n_grams * len(self.languages)
             if room >= 0:
-                fitting.append(level)
-        listed = self.prices(levels.where(F.col("level").isin(fitting))).toArrow().sort_by("gram")
+                fitting.append(value)
+        listed = self.prices(totals.where(level.isin(fitting))).drop("n").toArrow().sort_by("gram")
         prices = np.ascontiguousarray(to_matrix(listed["prices"], len(self.languages)).T)
         return PriceList(self.order, listed["gram"].to_numpy(), prices)
 

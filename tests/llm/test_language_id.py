@@ -77,7 +77,8 @@ def test_every_gram_is_priced_from_the_list_or_handed_on(monkeypatch, window_byt
 
 def test_trees_cut_into_branches_stay_distributions(spark, models):
     contexts = [int.from_bytes(b"\1" + context) for context in (b" ka", b"sch", b"\xff\xff\xff", b"???")]
-    grams = frame(spark, "gram bigint", [(context << 8 | byte,) for context in contexts for byte in range(256)])
+    rows = [(context << 8 | byte, 1) for context in contexts for byte in range(256)]
+    grams = frame(spark, "gram bigint, n bigint", rows)
     prices = [row.prices for row in sorted(replace(models, part_grams=100).prices(grams).collect())]
     chances = np.exp2(-np.array(prices) * language_id._PRICE_UNIT).reshape(len(contexts), 256, -1)
     np.testing.assert_allclose(chances.sum(axis=1), 1)
