@@ -31,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A task remembers this many encoded pieces, and as many pairs of tokens.
 _MEMO_ENTRIES = 400_000
+# Longer pieces rarely come again, and remembering them would leave the memo's size without a bound.
+_MEMO_KEY_LENGTH = 128
 
 # Spark doesn't check that a text is UTF-8. Bytes that aren't are split like symbols and come back unchanged.
 _LOSSLESS = "surrogateescape"
@@ -167,7 +169,9 @@ class _Memo(dict):
     def __missing__(self, key):
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        value = self[key] = self._compute(key)
+        value = self._compute(key)
+        if len(key) <= _MEMO_KEY_LENGTH:
+            self[key] = value
         return value
 
 

@@ -52,6 +52,11 @@ def test_long_words_take_linear_time_and_full_memos_change_nothing(assert_agrees
     assert time.process_time() - began < 20
 
 
+def test_long_pieces_are_not_remembered():
+    memo = bpe._Memo(len)
+    assert (memo["short"], memo["x" * 1000]) == (5, 1000) and list(memo) == ["short"]
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "<|endoftext|>", prose(random.Random(2), 200_000, "cc")]
     docs = with_clashes(documents(spark, texts + [{"doc_id": None, "text": "twice"}] * 2), "token_ids", "decoded")
