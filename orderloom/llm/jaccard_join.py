@@ -34,6 +34,7 @@ from orderloom.llm.tables import (
     find_copies,
     join_counted,
     look_up,
+    look_up_sparse,
     one_row_per_id,
     stages,
     with_original,
@@ -102,7 +103,7 @@ class JaccardJoin:
         sketches = store(self._sketches(docs))
         copies = find_copies(sketches, "doc_id", store)
         hopeful = store(self._able_to_link(without_copies(sketches, copies, "doc_id")))
-        sets = store(self._sets(look_up(docs, hopeful, "doc_id", "semi")))
+        sets = store(self._sets(look_up_sparse(docs, hopeful, "doc_id", "semi")))
 
         prefixes = store(self._prefixes(sets, store))
         boundary = choose_boundary(prefixes) if self.boundary is None else self.boundary

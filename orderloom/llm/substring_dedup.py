@@ -28,8 +28,10 @@ from orderloom.llm.tables import (
     find_copies,
     is_small,
     join_counted,
+    join_sieved,
     join_spread,
     look_up,
+    look_up_sparse,
     one_row_per_id,
     stages,
     without_copies,
@@ -78,7 +80,10 @@ class SubstringDedup:
         docs, min_words = one_row_per_id(docs.drop("passages", "n_removed_words"), "doc_id"), self.min_words
         passages = self._passages(docs)
         listed = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(*_SPAN))).alias("passages"))
-        marked = docs.join(F.broadcast(listed) if is_small(passages) else listed, "doc_id", "left")
+        if is_small(passages):
+            marked = docs.join(F.broadcast(listed), "doc_id", "left")
+        else:
+            marked = join_sieved(docs, listed, "doc_id", "left")
 
         def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> dict:
             words = split_words(texts)
@@ -103,7 +108,7 @@ class SubstringDedup:
             hits = _shared_seeds(without_copies(sketches, copies, "doc_id"), store)
             # A passage holds two windows and so two seeds; a common line mostly has one.
             involved = store(hits.groupBy("doc_id").agg(F.sum("n").alias("n")).where("n > 1").select("doc_id"))
-            words = store(_word_hashes(look_up(docs, involved, "doc_id", "semi")))
+            words = store(_word_hashes(look_up_sparse(docs, involved, "doc_id", "semi")))
             long_hits = _shared_seeds(store(self._long_seeds(words, hits)), store)
 
             anchors = hits.withColumn("length", F.lit(self.seed_words))

@@ -19,6 +19,11 @@ MAX_BROADCAST_ROWS = "spark.orderloom.maxBroadcastRows"
 # A key with no more rows than this is never worth spreading over tasks.
 _MIN_HOT_ROWS = 1000
 
+# A sieve has this many bits per key, in Spark's bitmaps of 4 kB each, and never more than 64 MB of those.
+_SIEVE_BITS_PER_KEY = 32
+_BITMAP_BITS = 1 << 15
+_MAX_SIEVE_BITS = 1 << 29
+
 _STEP_SETTINGS = {
     # A stored step is never computed again, so its shuffle files can go as soon as it is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -57,6 +62,38 @@ def look_up(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", sp
     return join_spread(rows, stored, key, spread_by, how) if spread_by else rows.join(stored, key, how)
 
 
+def look_up_sparse(rows: DataFrame, stored: DataFrame, key: str, how: str, spread_by: str = "") -> DataFrame:
+    """``look_up`` for wide rows, such as texts, most of which have no partner."""
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return join_sieved(rows, stored, key, how, spread_by)
+
+
+def join_sieved(rows: DataFrame, values: DataFrame, key: str, how: str, spread_by: str = "") -> DataFrame:
+    """An inner or left join (also semi or anti) that shuffles only the rows that may have a partner.
+
+    The sieve is a broadcast bitmap of the hashed keys of ``values``. What it lets through is joined
+    exactly, so a false hit only costs its shuffle. More keys than it has bits are joined without it.
+    """
+
+    def join(candidates: DataFrame) -> DataFrame:
+        return join_spread(candidates, values, key, spread_by, how) if spread_by else candidates.join(values, key, how)
+
+    n_keys = values.count()
+    if n_keys > _MAX_SIEVE_BITS:
+        return join(rows)
+    # Equal numbers of different widths hash differently.
+    key_hash = F.xxhash64(F.col(key).cast(values.schema[key].dataType))
+    bit = F.pmod(key_hash, F.lit(min(_SIEVE_BITS_PER_KEY * n_keys + 1, _MAX_SIEVE_BITS)))
+    number, place = F.floor(bit / _BITMAP_BITS), (bit % _BITMAP_BITS).cast("int")
+    sieve = values.groupBy(number.alias("_number")).agg(F.bitmap_construct_agg(place).alias("_bitmap"))
+    byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(place, 3) + 1, 1)), 16, 10).cast("int")
+    is_hit = F.coalesce(F.getbit(byte, place % 8) == 1, F.lit(False))
+    sieved = rows.drop("_bitmap").withColumn("_number", number).join(F.broadcast(sieve), "_number", "left")
+    hits, misses = (sieved.where(side).drop("_number", "_bitmap") for side in (is_hit, ~is_hit))
+    return join(hits) if how in ("inner", "semi") else join(hits).unionByName(misses, allowMissingColumns=True)
+
+
 def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     """Of rows that share an id, keep the one that sorts first as JSON. Rows without an id all stay.
 
@@ -67,9 +104,9 @@ def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     if not repeated.count():
         return rows
     repeated, whole = materialize(repeated, "repeated-ids"), F.struct(*map(quoted, rows.columns))
-    rivals = look_up(rows, repeated, id_column, "semi").groupBy(id_column)
+    rivals = look_up_sparse(rows, repeated, id_column, "semi").groupBy(id_column)
     chosen = rivals.agg(F.min_by(whole, F.to_json(whole)).alias("row")).select("row.*")
-    return chosen.unionByName(look_up(rows, repeated, id_column, "anti"))
+    return chosen.unionByName(look_up_sparse(rows, repeated, id_column, "anti"))
 
 
 def find_copies(rows: DataFrame, id_column: str, store: Store) -> DataFrame:
@@ -82,7 +119,8 @@ def find_copies(rows: DataFrame, id_column: str, store: Store) -> DataFrame:
 
 def without_copies(rows: DataFrame, copies: DataFrame, id_column: str) -> DataFrame:
     """The rows that ``find_copies`` gave no original other than themselves."""
-    return look_up(rows, copies.where(F.col(id_column) != F.col("original")).select(id_column), id_column, "anti")
+    later = copies.where(F.col(id_column) != F.col("original")).select(id_column)
+    return look_up_sparse(rows, later, id_column, "anti")
 
 
 def with_original(rows: DataFrame, copies: DataFrame, id_column: str) -> DataFrame:
