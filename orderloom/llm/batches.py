@@ -17,7 +17,7 @@ Kernel = Callable[..., Mapping[str, object]]
 Inputs = Sequence[str | Column]
 
 # Working arrays are many times the size of their text, so a kernel sees this much at once, or one longer text.
-_PIECE_BYTES = 1 << 20
+_PIECE_BYTES = 1 << 18
 
 _COMPUTED = "_computed"
 
@@ -62,7 +62,13 @@ def pieces(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
         start = end
 
 
+def release_memory() -> None:
+    """End a task with this. Arrow keeps what it has freed, and a Python worker lives on into later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def _apply(kernel: Kernel, batches: Iterable[Sequence[pa.Array]], output: pa.Schema) -> Iterator[pa.RecordBatch]:
     for columns in batches:
         for piece in pieces(columns):
             yield pa.RecordBatch.from_pydict(kernel(*piece), output)
+    release_memory()

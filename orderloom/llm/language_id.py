@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import bounds_of, find, sums, to_lists, to_matrix
-from orderloom.llm.batches import arrow_schema, pieces, with_text_columns
+from orderloom.llm.batches import arrow_schema, pieces, release_memory, with_text_columns
 from orderloom.llm.tables import Store, fingerprint, join_counted, stages
 from orderloom.llm.words import text_bytes
 from orderloom.operators.bounded import collect_at_most
@@ -40,9 +40,9 @@ _EMPTY_CONTEXT = 1
 _FIRST_BRANCH_GRAM = 1 << 24
 # Prices are whole multiples of this many bits, so that their sum doesn't depend on the order of adding.
 _PRICE_UNIT = 2.0**-28
-_WINDOW_BYTES = 1 << 20
-# A task hands its counts to Spark when it holds this many.
-_TASK_GRAMS = 1 << 20
+_WINDOW_BYTES = 1 << 18
+# A task sums its counts when it holds this many, and hands them to Spark if over half as many are left.
+_TASK_GRAMS = 1 << 19
 _MAX_LANGUAGES = 10_000
 
 
@@ -121,7 +121,7 @@ class LanguageModels:
     languages: Sequence[str]
     counts: DataFrame
     broadcast_prices: int = 4_000_000
-    part_grams: int = 500_000
+    part_grams: int = 200_000
 
     def prices(self, grams: DataFrame) -> DataFrame:
         """Add the ``prices`` by language to a stored table with each ``gram`` of full length and its number ``n``.
@@ -271,10 +271,12 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
             for counts in window_counts(batch):
                 held.append(counts)
                 if sum(map(len, held)) >= _TASK_GRAMS:
-                    yield from summed(held).to_batches()
-                    held = []
+                    held = [summed(held)]
+                    if len(held[0]) > _TASK_GRAMS // 2:
+                        yield from held.pop().to_batches()
         if held:
             yield from summed(held).to_batches()
+        release_memory()
 
     return labelled.mapInArrow(count, _COUNTS)
 

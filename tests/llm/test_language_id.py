@@ -63,6 +63,14 @@ def test_code_lengths_equal_those_of_plain_ppm(spark, models, sizes):
     np.testing.assert_allclose([row.bits for row in found], expected, rtol=1e-9)
 
 
+@pytest.mark.parametrize("task_grams", [1, 2500])
+def test_counts_do_not_depend_on_how_many_a_task_holds(spark, models, monkeypatch, task_grams):
+    monkeypatch.setattr(language_id, "_TASK_GRAMS", task_grams)
+    monkeypatch.setattr(language_id, "_WINDOW_BYTES", 100)
+    counts = train_language_models(documents(spark, TRAINING).coalesce(1), ORDER).counts
+    assert sorted(counts.collect()) == sorted(models.counts.collect())
+
+
 @pytest.mark.parametrize("window_bytes", [7, 1 << 20])
 def test_every_gram_is_priced_from_the_list_or_handed_on(monkeypatch, window_bytes):
     monkeypatch.setattr(language_id, "_WINDOW_BYTES", window_bytes)
