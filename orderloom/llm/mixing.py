@@ -13,6 +13,7 @@ import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,26 +66,29 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     without an id are documents like any other. Equal quotients favour the source that sorts first.
     Columns named like a new one are replaced, and an empty table gives an empty one.
     """
-    docs = docs.drop("source_size", "target", "pieces", "taken", "_seats")
-    size = F.greatest(F.col("size").cast("bigint"), F.lit(0))
-    # Sources get a leading mark, so that null can be the empty name.
-    name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    streams = ShuffledGroups(docs, name, F.xxhash64(F.lit(recipe.seed), "doc_id"), size)
-    cells = materialize(streams.cell_totals(), "mix-cells")
-    totals = collect_at_most(cells.groupBy("_group").sum("_total"), _MAX_QUOTAS // recipe.n_shards, "sources")
-    totals.sort(key=lambda row: (not row[0], row[0]))
-    block_size, plan = _plan({marked[1:] if marked else None: total for marked, total in totals}, recipe)
-
-    placed = streams.with_offset("_offset", cells)
-    planned = null_safe_join(placed, F.broadcast(constant_rows(docs.sparkSession, plan, _PLAN)), ["source"])
+    mix = _Mix.of(docs.drop("source_size", "target", "pieces", "taken", "_seats"), recipe)
+    planned = null_safe_join(mix.streams.with_offset("_offset", mix.cells), F.broadcast(mix.plan), ["source"])
+    pieces = _pieces(mix.streams.amount, mix.block_size)
     taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda total, piece: total + piece["n_tokens"])
-    return planned.withColumn("pieces", _pieces(size, block_size)).withColumn("taken", taken).drop("_offset", "_seats")
+    return planned.withColumn("pieces", pieces).withColumn("taken", taken).drop("_offset", "_seats")
 
 
 def repeat_as_mixed(mixed: DataFrame) -> DataFrame:
     """Each row of ``mix_sources`` as often as the mix takes it; a partly taken copy counts from one half."""
-    copies = F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0)).cast("int")
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy")
+    return _repeated(mixed, F.col("taken"), F.col("size"))
+
+
+def take_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The rows that ``repeat_as_mixed`` makes of ``mix_sources``, odd ones included, without the new columns.
+
+    Use this for wide rows, such as texts. The mix takes a source's stream some whole times and then
+    up to a cut, so all rows but the few around that cut are repeated where they are, without a shuffle.
+    """
+    mix = _Mix.of(docs, recipe)
+    cuts = mix.plan.where("source_size > 0").withColumn("_group", mix.streams.group)
+    cuts = cuts.selectExpr("_group", "_seats.taken div source_size AS _passes", "_seats.taken % source_size AS _cut")
+    rows, size = mix.streams.with_part_before("_part", cuts, mix.cells), mix.streams.amount
+    return _repeated(rows, F.col("_passes") * size + F.col("_part"), size).drop("_passes", "_part")
 
 
 def capped_targets(weights: Sequence[float], caps: Sequence[int], total: Fraction) -> list[Fraction]:
@@ -117,6 +121,33 @@ def sainte_lague(votes: Sequence[Fraction], caps: Sequence[int], n_seats: int) -
     return seats
 
 
+@dataclass(frozen=True)
+class _Mix:
+    """The sources' streams, the stored totals of their cells, and a row of ``_PLAN`` for each source."""
+
+    streams: ShuffledGroups
+    cells: DataFrame
+    plan: DataFrame
+    block_size: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, recipe: Recipe) -> Self:
+        size = F.greatest(F.col("size").cast("bigint"), F.lit(0))
+        # Sources get a leading mark, so that null can be the empty name.
+        name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+        streams = ShuffledGroups(docs, name, F.xxhash64(F.lit(recipe.seed), "doc_id"), size)
+        cells = materialize(streams.cell_totals(), "mix-cells")
+        totals = collect_at_most(cells.groupBy("_group").sum("_total"), _MAX_QUOTAS // recipe.n_shards, "sources")
+        totals.sort(key=lambda row: (not row[0], row[0]))
+        block_size, plan = _plan({marked[1:] if marked else None: total for marked, total in totals}, recipe)
+        return cls(streams, cells, constant_rows(docs.sparkSession, plan, _PLAN), block_size)
+
+
+def _repeated(rows: DataFrame, taken: Column, size: Column) -> DataFrame:
+    copies = F.coalesce(F.round(F.try_divide(taken, size)), F.lit(0)).cast("int")
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy")
+
+
 def _plan(sizes: Mapping[Source, int], recipe: Recipe) -> tuple[int, list[tuple]]:
     """The size of a block, and a row of ``_PLAN`` for each source."""
     weights = recipe.weights(list(sizes)) if callable(recipe.weights) else recipe.weights

@@ -31,17 +31,42 @@ class ShuffledGroups:
     def with_offset(self, name: str, cell_totals: DataFrame) -> DataFrame:
         """Add the sum of ``amount`` over the group's earlier rows. Rows of one position are ordered by content."""
         rows = self._in_cells().drop("_start")
-        cells_so_far = _so_far(Window.partitionBy("_group").orderBy("_cell"))
+        starts = _cell_starts(cell_totals).drop("_total")
+        return rows.join(starts, _CELL).withColumn(name, self._offset(rows)).drop(*_CELL, "_start")
+
+    def with_part_before(self, name: str, cuts: DataFrame, cell_totals: DataFrame) -> DataFrame:
+        """Add how much of each row's ``amount`` lies before an offset within its group, given as ``_cut``.
+
+        ``cuts`` has a row per ``_group`` and must be small enough to broadcast; its further columns are
+        added too, and other groups are left out. Only the cell that holds a cut is shuffled and ordered.
+        """
+        cut_cells = _cell_starts(cell_totals).join(F.broadcast(cuts), "_group")
+        cut_cells = cut_cells.where("_start <= _cut AND _cut < _start + _total")
+        cut_cells = cut_cells.select(*cuts.columns, "_start", F.col("_cell").alias("_cut_cell"))
+        rows = self._in_cells().drop(*cut_cells.drop("_group").columns)
+        placed, no_part = rows.join(F.broadcast(cut_cells), "_group"), F.lit(0)
+
+        all_or_nothing = F.when(F.expr("_cell < _cut_cell"), self.amount).otherwise(no_part)
+        up_to_cut = F.least(self.amount, F.greatest(F.col("_cut") - self._offset(rows), no_part))
+        far = placed.where("_cell != _cut_cell").withColumn(name, all_or_nothing)
+        near = placed.where("_cell = _cut_cell").withColumn(name, up_to_cut)
+        return far.union(near).drop(*_CELL, "_start", "_cut", "_cut_cell")
+
+    def _offset(self, rows: DataFrame) -> Column:
+        """A row's offset, once ``rows`` have the ``_start`` of their cell."""
         rows_so_far = _so_far(Window.partitionBy(*_CELL).orderBy(self.position, _content_hash(rows.drop(*_CELL))))
-        starts = cell_totals.select(*_CELL, (F.sum("_total").over(cells_so_far) - F.col("_total")).alias("_start"))
-        offset = F.col("_start") + F.sum(self.amount).over(rows_so_far) - self.amount
-        return rows.join(starts, _CELL).withColumn(name, offset).drop(*_CELL, "_start")
+        return F.col("_start") + F.sum(self.amount).over(rows_so_far) - self.amount
 
     def _in_cells(self) -> DataFrame:
         cell_bits = (4 * shuffle_partitions(self.rows.sparkSession)).bit_length()
         return self.rows.withColumns({"_group": self.group, "_cell": F.shiftright(self.position, 64 - cell_bits)})
 
 
+def _cell_starts(cell_totals: DataFrame) -> DataFrame:
+    cells_so_far = _so_far(Window.partitionBy("_group").orderBy("_cell"))
+    return cell_totals.withColumn("_start", F.sum("_total").over(cells_so_far) - F.col("_total"))
+
+
 def _so_far(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

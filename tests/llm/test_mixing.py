@@ -6,7 +6,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm.mixing import Recipe, capped_targets, mix_sources, repeat_as_mixed, sainte_lague, word_count
+from orderloom.llm.mixing import (
+    Recipe,
+    capped_targets,
+    mix_sources,
+    repeat_as_mixed,
+    sainte_lague,
+    take_mix,
+    word_count,
+)
 from orderloom.llm.queries import rotating_weights, source_mix
 from tests.building import frame, setting
 from tests.comparing import fetch
@@ -73,6 +81,17 @@ def test_odd_rows(spark):
     assert Counter(row.source for row in repeat_as_mixed(mixed).collect()) == {"": 1, "b": 4, None: 1}
 
 
+@pytest.mark.parametrize("recipe", [Recipe(rotating_weights), Recipe({"a": 1, None: 5}, 0.3), Recipe({"b": 1}, 9)])
+def test_taking_rows_in_place_equals_repeating_them_as_mixed(spark, recipe):
+    draw = random.Random(2)
+    rows = [(n, draw.choice(["a", "a", "a", "b", "", None]), draw.randint(0, 90)) for n in range(600)]
+    rows += [*rows[:50], *[(None, "a", 30)] * 300, (600, "b", None), (601, "b", -4), (602, "empty", 0)]
+    docs = frame(spark, SIZED, rows).repartition(3)
+    expected = Counter(repeat_as_mixed(mix_sources(docs, recipe)).select(*docs.columns).collect())
+    taken = take_mix(with_clashes(docs, "taken", "target", "_cut", "_cut_cell", "_part", "_passes"), recipe)
+    assert expected and Counter(taken.where("taken = 'clash'").select(*docs.columns).collect()) == expected
+
+
 def test_word_counts(spark):
     counts = by_id(documents(spark, [*ODD_TEXTS, "w " * 1_000_000]).select("doc_id", word_count()))
     assert [counts[doc_id][1] for doc_id in sorted(counts)] == [0, 0, 0, 1, 3, 2, 4, 1, 1_000_000]
@@ -80,6 +99,7 @@ def test_word_counts(spark):
 
 def test_empty_table(spark):
     assert mix_sources(frame(spark, SIZED, []), Recipe(rotating_weights)).collect() == []
+    assert take_mix(frame(spark, SIZED, []), Recipe(rotating_weights)).collect() == []
 
 
 def test_job_meets_its_targets(spark, data_dir):
