@@ -9,29 +9,23 @@ Equal vectors are compared once. A tile reports a count and a local root for eac
 its pairs, so a large cluster of near copies yields rows in proportion to its tiles' members.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import merge_roots, to_matrix
 from orderloom.llm.batches import arrow_schema
-from orderloom.llm.tables import (
-    Store,
-    find_copies,
-    fingerprint,
-    look_up,
-    one_row_per_id,
-    stages,
-    with_original,
-)
+from orderloom.llm.tables import find_copies, fingerprint, look_up, one_row_per_id, stages, with_original
 from orderloom.llm.tiles import TILE, in_tiles, slice_of
 from orderloom.llm.vectors import has_direction
 from orderloom.operators.components import connected_components
+from orderloom.session import shuffle_partitions
 from orderloom.sources.workspace import materialize
 
 _TILE_LINKS = "vec_id bigint, n_links bigint, root bigint"
@@ -46,11 +40,16 @@ _SPARSE_SHARE = 0.02
 _ROUNDING = 1e-9
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float, slice_rows: int = 4096) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, threshold: float, slice_rows: int = 4096, slice_values: int = 1 << 21
+) -> DataFrame:
     """Link the vectors of equal ``label`` whose cosine in double precision is at least ``threshold``.
 
     Returns ``vec_id``, ``n_links`` (vectors linked directly), ``component_id`` (the least id that
-    links reach) and ``kept`` (true for that least id). A task holds about two ``slice_rows`` vectors.
+    links reach) and ``kept`` (true for that least id).
+
+    A task holds two slices of a label. These have about ``slice_rows`` vectors, or more once all tasks
+    are busy, but never much over ``slice_values`` components in all. Neither changes the result.
 
     A vector links with nothing if it or its label is null, or if it is empty, zero or holds a null
     or non-finite component. Vectors of different lengths don't link, and equal ones always do. Rows
@@ -68,7 +67,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float, slice_rows:
         group = F.struct("label", F.size("embedding").alias("n_axes")).alias("group")
         distinct = store(distinct.select("vec_id", "embedding", "n_copies", group))
 
-        links = store(_tile_links(distinct, threshold, slice_rows, store))
+        n_slices = slices_needed(slice_rows, slice_values, shuffle_partitions(rows.sparkSession))
+        links = store(_tile_links(distinct, threshold, store(distinct.groupBy("group").agg(n_slices))))
         roots = connected_components(links.selectExpr("vec_id AS node", "root AS other"))
         counts = links.groupBy(F.col("vec_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
         linked = store(counts.join(roots, "node", "left").withColumnRenamed("node", "original"))
@@ -80,6 +80,15 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float, slice_rows:
         return materialize(result.withColumn("kept", F.expr("vec_id = component_id")), "vector-components")
 
 
+def slices_needed(slice_rows: int, slice_values: int, n_tasks: int) -> Column:
+    """A group's ``n_slices``, as an aggregate. Each of its vectors is shuffled that many times, so fewer are better."""
+    # This many slices make about four tiles per task.
+    enough_for_all_tasks = F.lit(math.isqrt(8 * n_tasks))
+    for_speed = F.least(F.ceil(F.count("*") / slice_rows), enough_for_all_tasks)
+    for_memory = F.ceil(F.sum(F.size("embedding")) / slice_values)
+    return F.greatest(for_speed, for_memory).alias("n_slices")
+
+
 def principal_axes(vectors: DataFrame) -> np.ndarray:
     """As columns, by falling energy, the principal axes of all unit vectors of the commonest length."""
     lengths = vectors.groupBy(F.size("embedding").alias("n_axes")).count()
@@ -135,7 +144,7 @@ class RotatedVectors:
         return left, right
 
 
-def _tile_links(distinct: DataFrame, threshold: float, slice_rows: int, store: Store) -> DataFrame:
+def _tile_links(distinct: DataFrame, threshold: float, sizes: DataFrame) -> DataFrame:
     """For each tile, its linked vectors with their number of links there and the least id that these reach."""
     axes, schema = principal_axes(distinct), arrow_schema(_TILE_LINKS)
 
@@ -161,7 +170,6 @@ def _tile_links(distinct: DataFrame, threshold: float, slice_rows: int, store: S
                 roots = merge_roots(roots, left, right)
         return pa.table([ids, n_links, ids[roots]], schema).filter(n_links > 0)
 
-    sizes = store(distinct.groupBy("group").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices")))
     n_slices = F.col("n_slices")
     sliced = look_up(distinct, sizes, "group", spread_by="vec_id").withColumn("slice", slice_of("vec_id", n_slices))
     return in_tiles(sliced, n_slices).groupBy("group", *TILE).applyInArrow(compare, _TILE_LINKS)

@@ -4,7 +4,7 @@ import math
 import numpy as np
 import pytest
 
-from orderloom.llm.embedding_dedup import RotatedVectors, near_duplicate_vectors, principal_axes
+from orderloom.llm.embedding_dedup import RotatedVectors, near_duplicate_vectors, principal_axes, slices_needed
 from orderloom.llm.queries import EMBEDDING_DUPLICATES_SQL, embedding_duplicates
 from tests.building import frame
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -24,13 +24,20 @@ def cosine(a, b) -> float:
     return math.sumprod(a, b) / math.hypot(*a) / math.hypot(*b)
 
 
-def test_tiles_agree_with_brute_force(spark):
+@pytest.mark.parametrize("sizes", [{"slice_rows": 40}, {"slice_values": 150}])
+def test_tiles_agree_with_brute_force(spark, sizes):
     rows = clustered_rows(300)
     links = [(a, b) for (a, u, x), (b, v, y) in itertools.permutations(rows, 2) if x == y and cosine(u, v) >= 0.9]
     roots = least_reachable(range(len(rows)), links)
     expected = [(node, sum(a == node for a, _ in links), root, node == root) for node, root in roots.items()]
     with as_if_large(spark):
-        assert_same_rows(near_duplicate_vectors(frame(spark, EMBEDDINGS, rows), 0.9, slice_rows=40), expected)
+        assert_same_rows(near_duplicate_vectors(frame(spark, EMBEDDINGS, rows), 0.9, **sizes), expected)
+
+
+@pytest.mark.parametrize(("n_rows", "n_axes", "expected"), [(5, 2, 1), (30, 2, 3), (900, 2, 4), (900, 20, 18)])
+def test_slices_grow_once_tasks_are_busy_and_until_memory_is_full(spark, n_rows, n_axes, expected):
+    group = spark.range(n_rows).selectExpr(f"array_repeat(1F, {n_axes}) AS embedding")
+    assert group.agg(slices_needed(slice_rows=10, slice_values=1000, n_tasks=2)).first().n_slices == expected
 
 
 @pytest.mark.parametrize("threshold", [-0.5, 0.3, 0.93])
