@@ -1,14 +1,19 @@
 """Exact top-k search by inner product, with block-max pruning.
 
 See Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrieval with Block-Max Pruning" (2024).
-Rows in id order form small blocks, and the index keeps each term's extreme weights per block. These
+Ranges of rows form small blocks, and the index keeps each term's extreme weights per block. These
 sum to a bound on any score in the block. A query visits blocks by falling bound, scores their rows
 from the block's forward index, and stops once the bound falls below its k-th best score.
 
+Bounds are tight only if a block's rows are alike. So rows are reordered by recursive bisection,
+unless the order of their ids gives narrower blocks.
+
 The index is cut into segments and the queries into batches, and a task holds one of each. Both
 sides may therefore be of any size, and neither is broadcast.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
@@ -23,6 +28,8 @@ from orderloom.llm.vectors import is_finite
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _NO_SCORE = np.iinfo(np.int64).min
 _QUERIES_AT_ONCE = 1024
+# A bisection needs only a rough direction, so its power iteration stops after this many steps.
+_POWER_STEPS = 3
 
 # If no squared length reaches this, no inner product overflows 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
@@ -86,7 +93,13 @@ class BlockIndex:
     def __init__(self, segment: pa.Table, block_rows: int):
         segment = segment.sort_by("vec_id")
         weights, starts = to_matrix(segment["weights"]), np.arange(0, len(segment), block_rows)
-        self.ids = np.split(segment["vec_id"].to_numpy(), starts[1:])
+
+        def looseness(order: np.ndarray) -> int:
+            return (np.maximum.reduceat(weights[order], starts) - np.minimum.reduceat(weights[order], starts)).sum()
+
+        order = min(np.arange(len(segment)), _bisection_order(weights, block_rows), key=looseness)
+        weights = weights[order]
+        self.ids = np.split(segment["vec_id"].to_numpy()[order], starts[1:])
         self.forward = np.split(weights, starts[1:])
         self.highest, self.lowest = np.maximum.reduceat(weights, starts), np.minimum.reduceat(weights, starts)
         self.blocks_scored = 0
@@ -137,6 +150,23 @@ class BlockIndex:
         return [np.concatenate(column) for column in zip(*found)]
 
 
+def _bisection_order(weights: np.ndarray, block_rows: int) -> np.ndarray:
+    """Halve the rows between two blocks, across the direction in which they differ most, until blocks remain."""
+    draw = np.random.default_rng(0)
+
+    def ordered(rows: np.ndarray) -> np.ndarray:
+        if len(rows) <= block_rows:
+            return rows
+        centered, direction = weights[rows] - weights[rows].mean(axis=0), draw.normal(size=weights.shape[1])
+        for _ in range(_POWER_STEPS):
+            direction = centered.T @ (centered @ direction)
+        rows = rows[np.argsort(centered @ direction, kind="stable")]
+        middle = math.ceil(len(rows) / block_rows / 2) * block_rows
+        return np.concatenate([ordered(rows[:middle]), ordered(rows[middle:])])
+
+    return ordered(np.arange(len(weights)))
+
+
 class _Best:
     """The best ``k`` ids and scores so far of each query, best first."""
 

@@ -39,6 +39,17 @@ def test_blocks_that_cannot_win_are_not_scored():
     assert index.blocks_scored <= 20 * 5
 
 
+def test_blocks_are_pruned_when_ids_say_nothing_about_topics():
+    draw = np.random.default_rng(3)
+    weights = draw.integers(-99, 100, size=(20, 16))[draw.integers(20, size=2000)] + draw.integers(-3, 4, (2000, 16))
+    rows = list(enumerate(weights.tolist()))
+    table = pa.table({"vec_id": np.arange(2000), "weights": weights.tolist()})
+    index = BlockIndex(table, block_rows=8)
+    found = index.search(table.take(np.arange(0, 2000, 100)), k=5)
+    assert list(zip(*found.values())) == [(q, key, score) for q, _, key, score in brute_force(rows[::100], rows, 5)]
+    assert index.blocks_scored <= 20 * len(index.ids) / 5
+
+
 def test_odd_rows(spark):
     usable = [(0, [0.5, -0.001]), (1, [0.5]), (2, []), (3, [0.0, 0.0, 9.0]), (4, [4194303.75, 0.25]), (5, [4194303.25])]
     unusable = [(6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf]), (10, [1e30]), (None, [1.0])]
