@@ -37,5 +37,5 @@ def test_merged_roots_are_the_least_reachable_nodes(links):
 
 
 def test_pieces_are_bounded_and_a_longer_text_stands_alone():
-    texts = pa.array([None, "a" * 600_000, "b" * 600_000, "c" * 3_000_000, "", "d"])
+    texts = pa.array([None, "a" * 150_000, "b" * 150_000, "c" * 3_000_000, "", "d"])
     assert [len(piece) for (piece,) in pieces([texts])] == [2, 1, 1, 2]
