@@ -29,6 +29,10 @@ class Passage:
     source_end: int
     n_edits: int = 0
 
+    def fits(self, min_words: int, edit_share: float) -> bool:
+        """True if it is long enough, and close enough to its source."""
+        return self.end - self.start >= min_words and self.n_edits <= edit_share * (self.end - self.start)
+
 
 def merge_anchors(starts: np.ndarray, source_starts: np.ndarray, lengths: np.ndarray) -> list[Run]:
     """Join the anchors that overlap or touch on one diagonal."""
@@ -80,25 +84,39 @@ def align_chain(text: list, source: list, chain: Sequence[Run], min_words: int,
     """The passages along a chain that have ``min_words`` words or more, and edits up to ``edit_share`` of these.
 
     Runs grow into the longest exact matches around them. Neighbours are joined where few edits
-    bridge their gap, and the ends are extended through edits that enough matching words pay for. An
-    exact match that is long enough is a passage even if what it was joined to is not.
+    bridge their gap, and the ends are extended through edits that enough matching words pay for, or
+    through any that the passage can afford if it is too short without. Where the whole has too many
+    edits, its longest parts that don't are passages.
     """
-    matches, joined = _exact_matches(text, source, chain), []
-    for match in matches:
-        if joined and (bridged := _bridged(text, source, joined[-1], match)):
-            joined[-1] = bridged
+    groups = []
+    for match in _exact_matches(text, source, chain):
+        if groups and (bridged := _bridged(text, source, groups[-1][-1][1], match)):
+            groups[-1].append((match, bridged))
         else:
-            joined.append(match)
+            groups.append([(match, match)])
 
     passages = []
-    for passage in [*(_extended(text, source, passage, edit_share) for passage in joined), *matches]:
-        n_words = passage.end - passage.start
-        if n_words >= min_words and passage.n_edits <= edit_share * n_words:
-            if not any(other.start <= passage.start and passage.end <= other.end for other in passages):
-                passages.append(passage)
+    for group in groups:
+        for number, (first, before) in enumerate(group):
+            for _, last in reversed(group[number:]):
+                if is_within(first.start, last.end, passages):
+                    break
+                n_edits = last.n_edits - before.n_edits
+                core = Passage(first.start, last.end, first.source_start, last.source_end, n_edits)
+                passage = _extended(text, source, core, edit_share)
+                if not passage.fits(min_words, edit_share):
+                    passage = _stretched(text, source, core, min_words, edit_share)
+                if passage:
+                    passages += [] if is_within(passage.start, passage.end, passages) else [passage]
+                    break
     return passages
 
 
+def is_within(start: int, end: int, passages: Sequence[Passage]) -> bool:
+    """True if one of the passages holds all these words of the text."""
+    return any(passage.start <= start and end <= passage.end for passage in passages)
+
+
 def edit_distance(left: list, right: list, most: int) -> int | None:
     """The fewest insertions, deletions and replacements between two lists; None if that is more than ``most``."""
     for n_edits, reach in enumerate(itertools.islice(_wavefronts(left, right), most + 1)):
@@ -154,6 +172,34 @@ def _bridged(text: list, source: list, passage: Passage, match: Passage) -> Pass
 def _extended(text: list, source: list, passage: Passage, edit_share: float) -> Passage:
     before = _extension(text[: passage.start][::-1], source[: passage.source_start][::-1], edit_share)
     after = _extension(text[passage.end :], source[passage.source_end :], edit_share)
+    return _flanked(before, passage, after)
+
+
+def _stretched(text: list, source: list, core: Passage, min_words: int, edit_share: float) -> Passage | None:
+    """The passage around ``core`` that begins and ends with a matching word and has the fewest edits, if any."""
+    most = int(edit_share * (core.end - core.start + min_words)) - core.n_edits
+    most = min(most, int(edit_share * min_words))
+    befores = _flanks(text[: core.start][::-1], source[: core.source_start][::-1], most)
+    afters = _flanks(text[core.end :], source[core.source_end :], most)
+    options = (_flanked(before, core, after) for before in befores for after in afters)
+    fitting = (passage for passage in options if passage.fits(min_words, edit_share))
+    return min(fitting, key=lambda passage: (passage.n_edits, passage.start - passage.end), default=None)
+
+
+def _flanks(text: list, source: list, most: int) -> list[Passage]:
+    """Ever longer alignments from the start of both lists to a matching word, with up to ``most`` edits."""
+    flanks = [Passage(0, 0, 0, 0)]
+    for n_edits, reach in zip(range(most + 1), _wavefronts(text, source)):
+        for diagonal, end in reach.items():
+            least = max(flanks[-1].end, -diagonal)
+            while end > least and text[end - 1] != source[end + diagonal - 1]:
+                end -= 1
+            if end > least:
+                flanks.append(Passage(0, end, 0, end + diagonal, n_edits))
+    return flanks
+
+
+def _flanked(before: Passage, passage: Passage, after: Passage) -> Passage:
     return Passage(
         passage.start - before.end,
         passage.end + after.end,

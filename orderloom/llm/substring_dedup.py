@@ -52,16 +52,21 @@ class SubstringDedup:
     separated by ASCII white space, and A-Z counts as a-z. Texts are read whole. What repeats only
     within one document stays. Null, empty and short texts have no passages. Rows that share an id
     count as one, rows without an id take no part, and an empty table gives an empty one.
+
+    Edits in a fifth of the words may leave no more than four in a row, so every run of four is a
+    seed. A ``window`` above 1 thins the seeds out, which is safe only for exact repeats.
     """
 
     min_words: int = 50
     edit_share: float = 0.2
-    seed_words: int = 8
-    window: int = 12
+    seed_words: int = 4
+    window: int = 1
 
     def __post_init__(self):
         if min(self.seed_words, self.window) < 1 or self.min_words < self.seed_words + 2 * self.window - 1:
             raise ValueError("the shortest passage must hold two windows of seeds")
+        if self._intact_seeds < 2:
+            raise ValueError("the edits must leave two windows of seed_words words intact; use shorter seeds")
 
     def passages(self, docs: DataFrame) -> DataFrame:
         """A row per passage: doc_id, start, end, source_id, source_start, source_end and n_edits.
@@ -96,6 +101,13 @@ class SubstringDedup:
         text = F.when(F.col("n_removed_words") > 0, F.col("_rest")).otherwise(F.col("text"))
         return result.withColumns({"text": text, "passages": F.coalesce("passages", F.array())}).drop("_rest")
 
+    @property
+    def _intact_seeds(self) -> int:
+        """The fewest k-mers that any passage shares with its source, as an edit spoils ``seed_words`` at most."""
+        if self.seed_words * self.edit_share >= 1:
+            return 0
+        return self.min_words - self.seed_words + 1 - int(self.seed_words * self.edit_share * self.min_words)
+
     @property
     def _seeding(self) -> Seeding:
         return Seeding(self.min_words, self.seed_words, self.window)

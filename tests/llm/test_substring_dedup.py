@@ -101,6 +101,39 @@ def test_edited_passages_and_odd_rows(spark):
     assert rows[2 + len(kept)].passages == [(1, 120, 16, 0, 120, 6)] and rows[0].extra == {"k": 1}
 
 
+def changed_at(passage: list[str], places) -> list[str]:
+    return [f"{word}x" if at in places else word for at, word in enumerate(passage)]
+
+
+def edited_pairs(n_pairs: int) -> list[tuple[list[str], list[str]]]:
+    """Made-up passages of 50 to 100 words and their sources, with 2 to 20% edits between equal ends."""
+    draw, pairs = random.Random(3), []
+    for number in range(n_pairs):
+        copy = [f"p{number}w{n}" for n in range(draw.randint(50, 100))]
+        source, n_edits = list(copy), len(copy) * (number % 10 + 1) // 50
+        for at in sorted(draw.sample(range(1, len(copy) - 1), n_edits), reverse=True):
+            source[at : at + 1] = draw.choice([[f"{copy[at]}x"], [f"{copy[at]}x", copy[at]], []])
+        pairs.append((source, copy))
+    return pairs
+
+
+def uncut_copies(spark, pairs: list[tuple[list[str], list[str]]]) -> list[int]:
+    """The pairs whose copy stays, although the full edit table shows it to be a passage."""
+    assert all(plain_edit_distance(copy, source) <= 0.2 * len(copy) for source, copy in pairs)
+    texts = [" ".join(text) for pair in pairs for text in pair]
+    found = by_id(SubstringDedup().remove(documents(spark, texts)))
+    assert_sound_and_complete(found, dict(enumerate(texts)), 50)
+    return [number for number in range(len(pairs)) if found[2 * number + 1].n_removed_words < 50]
+
+
+def test_passages_are_found_up_to_the_full_edit_share(spark):
+    pairs = edited_pairs(500)
+    for step in (5, 8, 10):
+        source = [f"s{step}w{n}" for n in range(64)]
+        pairs.append((source, changed_at(source, range(step - 1, 63, step))))
+    assert len(uncut_copies(spark, pairs)) == 0
+
+
 def test_empty_table_and_bad_settings(spark):
     assert SubstringDedup().passages(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="two windows"):
