@@ -108,6 +108,11 @@ class SubstringDedup:
             return 0
         return self.min_words - self.seed_words + 1 - int(self.seed_words * self.edit_share * self.min_words)
 
+    @property
+    def _least_span(self) -> int:
+        """The fewest words from the first to the last seed of any passage, reached if they all lie in one run."""
+        return self._intact_seeds + self.seed_words - 1 - 2 * (self.window - 1)
+
     @property
     def _seeding(self) -> Seeding:
         return Seeding(self.min_words, self.seed_words, self.window)
@@ -118,7 +123,7 @@ class SubstringDedup:
             sketches = store(self._sketches(docs).where(F.col("n_words") >= self.min_words))
             copies = find_copies(sketches, "doc_id", store)
             hits = _shared_seeds(without_copies(sketches, copies, "doc_id"), store)
-            # A passage holds two windows and so two seeds; a common line mostly has one.
+            # The settings leave every passage two seeds at least.
             involved = store(hits.groupBy("doc_id").agg(F.sum("n").alias("n")).where("n > 1").select("doc_id"))
             words = store(_word_hashes(look_up_sparse(docs, involved, "doc_id", "semi")))
             long_hits = _shared_seeds(store(self._long_seeds(words, hits)), store)
@@ -173,8 +178,7 @@ class SubstringDedup:
             F.collect_list(F.struct("position", "source_position", "length")).alias("anchors"),
             F.expr("max(position + length) - min(position) AS span"),
         )
-        # The seeds of a passage leave less than a window open at either end.
-        pairs = pairs.where(F.col("span") >= self.min_words - 2 * (self.window - 1))
+        pairs = pairs.where(F.col("span") >= self._least_span)
         inputs = ["anchors.position", "anchors.source_position", "anchors.length", "doc_id", "source_id"]
         return map_texts(pairs, chain, _CHAINS, inputs)
 

@@ -134,6 +134,12 @@ def test_passages_are_found_up_to_the_full_edit_share(spark):
     assert len(uncut_copies(spark, pairs)) == 0
 
 
+def test_passages_whose_seeds_lie_in_one_short_run(spark):
+    sources = [[f"p{number}w{n}" for n in range(50)] for number in range(3)]
+    places = [range(10, 50, 4), range(3, 40, 4), [3, 7, 11, 15, 38, 42, 46]]
+    assert uncut_copies(spark, [(source, changed_at(source, at)) for source, at in zip(sources, places)]) == []
+
+
 def test_empty_table_and_bad_settings(spark):
     assert SubstringDedup().passages(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="two windows"):
