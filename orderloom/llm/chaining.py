@@ -1,13 +1,15 @@
 """From the seeds that a text shares with one source to aligned passages. Positions count words."""
 
+import heapq
 import itertools
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from orderloom.llm.arrays import starts_run
+from orderloom.llm.arrays import bounds_of, owners, ranges, starts_run, sums
 
 # A matching word is worth 1, and each word that a chain skips in either text costs this much.
 GAP_COST = 0.125
@@ -18,6 +20,9 @@ _MAX_GAP_EDITS = 10
 # Equal words in both texts: the start in the text, the start in the source, and their number.
 Run = tuple[int, int, int]
 
+# The words of several texts, and their bounds.
+Ragged = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Passage:
@@ -34,6 +39,45 @@ class Passage:
         return self.end - self.start >= min_words and self.n_edits <= edit_share * (self.end - self.start)
 
 
+def may_align(texts: Ragged, sources: Ragged, min_words: int, edit_share: float) -> np.ndarray:
+    """False for each text that has no passage, because every word that its source lacks costs an edit."""
+    (words, bounds), (source_words, source_bounds) = texts, sources
+    text, is_held = owners(bounds), np.zeros(64 * len(source_words) + 1, bool)
+    is_held[(source_words + owners(source_bounds) * 0x9E3779B1) % len(is_held)] = True
+    n_lacking = bounds_of(~is_held[(words + text * 0x9E3779B1) % len(is_held)])
+    spare = edit_share * np.arange(len(words) + 1) - n_lacking
+    n_starts = np.maximum(np.diff(bounds) - min_words + 1, 0)
+    starts = ranges(bounds[:-1], n_starts)
+    shift = text[starts] * (len(words) + 1)
+    lowest = np.minimum.accumulate(spare[starts] - shift) + shift
+    return sums(spare[starts + min_words] - lowest > -1e-3, bounds_of(n_starts)) > 0
+
+
+def align_texts(text: list, source: list, seed_words: int, min_words: int, edit_share: float) -> list[Passage]:
+    """The passages along the chains of all seeds that two texts share, wherever these stand in either.
+
+    Repetitive texts have a chain for every shift. So the chain with the most uncut words goes first,
+    and one with none left is passed over.
+    """
+    if (Counter(text) & Counter(source)).total() < min_words - int(edit_share * min_words):
+        return []
+    chains = collinear_chains(_shared_runs(text, source, seed_words))
+    spans = [(chain[0][0], chain[-1][0] + chain[-1][2]) for chain in chains]
+    waiting = sorted((start - end, number) for number, (start, end) in enumerate(spans))
+    passages, is_cut = [], bytearray(len(text))
+    while waiting:
+        rank, number = heapq.heappop(waiting)
+        n_uncut = is_cut.count(0, *spans[number])
+        if n_uncut == -rank:
+            for passage in align_chain(text, source, chains[number], min_words, edit_share):
+                if is_cut.count(0, passage.start, passage.end):
+                    is_cut[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
+                    passages.append(passage)
+        elif n_uncut:
+            heapq.heappush(waiting, (-n_uncut, number))
+    return passages
+
+
 def merge_anchors(starts: np.ndarray, source_starts: np.ndarray, lengths: np.ndarray) -> list[Run]:
     """Join the anchors that overlap or touch on one diagonal."""
     diagonals = source_starts.astype(np.int64) - starts
@@ -145,6 +189,22 @@ class _MaxFenwick:
         return best
 
 
+def _shared_runs(text: list, source: list, seed_words: int) -> list[Run]:
+    """All longest runs with a seed. Seeds after equal words start no run, so repetitive texts make few pairs."""
+
+    def seeds(words: list) -> Iterator[tuple]:
+        return zip(*(words[skipped:] for skipped in range(seed_words)))
+
+    places, anchors = defaultdict(dict), []
+    for start, seed in enumerate(seeds(source)):
+        places[seed].setdefault(source[start - 1] if start else None, []).append(start)
+    for start, seed in enumerate(seeds(text)):
+        for before, source_starts in places.get(seed, {}).items():
+            if not start or before != text[start - 1]:
+                anchors += [(start, at, _slide(text, source, start, at - start) - start) for at in source_starts]
+    return merge_anchors(*np.array(anchors).T) if len(anchors) > 1 else anchors
+
+
 def _exact_matches(text: list, source: list, chain: Sequence[Run]) -> list[Passage]:
     matches = []
     for start, source_start, length in chain:
@@ -236,4 +296,8 @@ def _slide(left: list, right: list, place: int, diagonal: int) -> int:
     end = min(len(left), len(right) - diagonal)
     while place < end and left[place] == right[place + diagonal]:
         place += 1
+        while not place % 64 and place + 64 <= end:
+            if left[place : place + 64] != right[place + diagonal : place + diagonal + 64]:
+                break
+            place += 64
     return place

@@ -5,52 +5,76 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from orderloom.llm.arrays import bounds_of, scramble, starts_run, to_lists
+from orderloom.llm.arrays import from_lists, owners, ranges, scramble, starts_run, to_lists
 from orderloom.llm.words import gram_hashes, words_left
 
-# Each distinct seed of a text, where it first stands and how often it is picked there.
-SEEDS = "seeds array<struct<seed: bigint, position: int, n: int>>"
+# There is a seed for every word, so they travel as lists, one row for each part of the hash range.
+SEEDS = "part int, seed array<bigint>, doc_id array<bigint>, position array<int>"
+# A hit has the seed's position in its high half and its origin in the low one.
+HITS = "doc_id bigint, hit bigint"
+STRETCHES = "doc_id bigint, key bigint, start int, end int"
+
+_ORIGIN_WORDS = 256
 
 
 @dataclass(frozen=True)
 class Seeding:
-    """How seeds are picked from texts, which are given as 32-bit word hashes and their bounds.
+    """How seeds are picked from texts, which are given as lists of 32-bit word hashes.
 
     Of every ``window`` consecutive k-mers of ``seed_words`` words, the one with the least hash is a
-    short seed, as in Schleimer et al., "Winnowing" (2003). Equal passages thus have equal seeds.
-    Texts with fewer than ``min_words`` words have none.
+    seed, as in Schleimer et al., "Winnowing" (2003). With a window of 1 every k-mer is one.
     """
 
-    min_words: int
     seed_words: int
     window: int
 
-    def short_seeds(self, words: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-        """Each text's short seeds."""
+    def seeds(self, word_lists: pa.Array, doc_ids: pa.Array, parts: range) -> dict:
+        """Every occurrence of the seeds that fall into ``parts``, out of ``parts.stop`` parts in all."""
+        words, bounds = from_lists(word_lists)
         grams, picks = self._picks(words, bounds)
-        lengths = np.diff(bounds)
-        picks = picks[(words_left(bounds) >= self._window_words) & np.repeat(lengths >= self.min_words, lengths)]
-        return _distinct_seeds(grams, picks[starts_run(picks)], bounds)
-
-    def long_seeds(self, words: np.ndarray, bounds: np.ndarray, shared: np.ndarray, crowded: np.ndarray) -> pa.Array:
-        """Every run of ``min_words`` words whose short seeds are all shared, at least one of them being crowded.
-
-        ``shared`` and ``crowded`` give such seeds by a place among ``words`` at which they stand.
+        picks = picks[words_left(bounds) >= self.seed_words + self.window - 1]
+        picks = picks[starts_run(picks)]
+        part = (grams % parts.stop).astype(np.min_scalar_type(max(parts.stop, parts.step)))
+        picks = picks[part[picks] % parts.step == parts.start]
+        picks = picks[np.argsort(part[picks], kind="stable")]
+        text, first = owners(bounds)[picks], np.flatnonzero(starts_run(part[picks]))
+        columns = {
+            "seed": grams[picks].view(np.int64),
+            "doc_id": doc_ids.to_numpy()[text],
+            "position": (picks - bounds[text]).astype(np.int32),
+        }
+        lists = {name: to_lists(values, np.append(first, len(picks))) for name, values in columns.items()}
+        return {"part": part[picks[first]].astype(np.int32), **lists}
+
+    def stretches(self, hit_lists: pa.Array, doc_ids: pa.Array, least_span: int, most_gap: int) -> dict:
+        """The stretches from one shared seed to another, keyed by both origins. The hits of a text are sorted.
+
+        Neighbouring seeds of one origin act as one, and so do overlapping stretches with one key.
         """
-        grams, picks = self._picks(words, bounds)
-        starts = np.flatnonzero(words_left(bounds) >= self.min_words)
-        n_windows = self.min_words - self._window_words + 1
-
-        def windows_picking(places: np.ndarray) -> np.ndarray:
-            so_far = bounds_of(np.isin(grams[picks], grams[places]))
-            return so_far[starts + n_windows] - so_far[starts]
-
-        starts = starts[(windows_picking(shared) == n_windows) & (windows_picking(crowded) > 0)]
-        return _distinct_seeds(gram_hashes(scramble(words), bounds, self.min_words), starts, bounds)
-
-    @property
-    def _window_words(self) -> int:
-        return self.seed_words + self.window - 1
+        hits, bounds = from_lists(hit_lists)
+        # Laying the texts far apart lets one search serve them all.
+        places, origins = (owners(bounds) << 32) + (hits >> 32), hits & 0xFFFFFFFF
+        is_first = starts_run(origins) | (np.diff(places, prepend=0) > self.window)
+        starts, ends, origins = places[is_first], places[np.roll(is_first, -1)] + self.seed_words, origins[is_first]
+        numbers = np.arange(len(starts))
+        n_partners = np.searchsorted(starts, ends + most_gap, "right") - numbers
+        left, right = np.repeat(numbers, n_partners), ranges(numbers, n_partners)
+        is_long = ends[right] - starts[left] >= least_span
+        left, right = left[is_long], right[is_long]
+
+        keys = origins[left] << 32 | origins[right]
+        order = np.lexsort((keys, starts[left] >> 32))
+        keys, starts, ends = keys[order], starts[left[order]], ends[right[order]]
+        text = starts >> 32
+        shift = np.cumsum(starts_run(text, keys)) << 32
+        reached = np.maximum.accumulate(shift + ends) - shift
+        is_first = starts_run(shift) | (starts > np.roll(reached, 1))
+        return {
+            "doc_id": doc_ids.to_numpy()[text[is_first]],
+            "key": keys[is_first],
+            "start": starts[is_first].astype(np.int32),
+            "end": reached[np.roll(is_first, -1)].astype(np.int32),
+        }
 
     def _picks(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The k-mer at each word, and the place of the least k-mer in the window from there; leftmost on ties."""
@@ -63,13 +87,20 @@ class Seeding:
         return grams, (least & 0xFFFFFFFF).view(np.int64)
 
 
-def _distinct_seeds(grams: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    text = np.searchsorted(bounds, places, "right") - 1
-    places = places[np.lexsort((grams[places], text))]
-    first = np.flatnonzero(starts_run(text, grams[places]))
-    seeds = {
-        "seed": grams[places[first]].view(np.int64),
-        "position": (places - bounds[text])[first].astype(np.int32),
-        "n": np.diff(first, append=len(places)).astype(np.int32),
-    }
-    return to_lists(pa.record_batch(seeds).to_struct_array(), np.searchsorted(text[first], np.arange(len(bounds))))
+def shared_seeds(part: pa.Table) -> pa.Table:
+    """A hit for every occurrence of the seeds that several texts have.
+
+    A seed's *origin* is a hash of the block of text in which it first stands. Equal seeds have equal
+    origins, and the seeds of a common line mostly have the same one.
+    """
+    seeds, doc_ids, positions = (from_lists(part[name])[0] for name in ("seed", "doc_id", "position"))
+    order = np.argsort(seeds)
+    is_first = starts_run(seeds[order])
+    order = order[~(is_first & np.roll(is_first, -1))]
+    order = order[np.lexsort((positions[order], doc_ids[order]))]
+    doc_ids, positions = doc_ids[order], positions[order].astype(np.uint64)
+    _, first, seed = np.unique(seeds[order], return_index=True, return_inverse=True)
+    is_shared = (np.bincount(seed, doc_ids != doc_ids[first][seed]) > 0)[seed]
+    origins = scramble(scramble(doc_ids[first]) + positions[first] // _ORIGIN_WORDS) >> 32
+    hits = (positions << 32 | origins[seed]).view(np.int64)
+    return pa.table({"doc_id": doc_ids[is_shared], "hit": hits[is_shared]})

@@ -1,28 +1,28 @@
 """Removing passages that repeat across documents, exactly or with edits, by collinear chaining.
 
-1. Every occurrence of a shared k-mer seed is joined to the seed's first occurrence in the corpus.
-   That gives one anchor per occurrence, however many documents have the seed.
-2. The anchors between a document and one earlier source are chained, with a cost for gaps.
-3. Each chain is aligned on the words around it, and what is long and close enough is a passage.
-
-A seed with three or more occurrences is *crowded*: its first occurrence may hold only a scrap of a
-passage that later ones share in full. Wherever crowded seeds could hide a repeat in this way, step 1
-is done again with k-mers as long as the shortest passage. So no exact repeat is ever missed, and
-the occurrences of a seed are never paired with each other. An edited passage is found if a few of
-its seeds are intact.
+1. Every occurrence of a k-mer seed that several documents have is found.
+2. A stretch of text from one such seed to another is keyed by that ordered pair. A common line thus
+   shares its keys widely, but what reaches beyond it does not.
+3. Each stretch is compared with the first document that has its key: all seeds between the two
+   excerpts are chained, with a cost for gaps, and what aligns long and close enough is a passage.
+4. That document may hold only scraps of the passage. So each stretch that is as long as a passage
+   and not yet cut in full is compared with every earlier document that has its key.
+
+A stretch that is shorter than a passage is compared only in step 3.
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import bounds_of, from_lists, owners, ranges, scramble, set_fingerprints, sums, to_lists
 from orderloom.llm.batches import map_texts, with_text_columns
-from orderloom.llm.chaining import align_chain, collinear_chains, merge_anchors
-from orderloom.llm.seeds import SEEDS, Seeding
+from orderloom.llm.chaining import align_texts, may_align
+from orderloom.llm.seeds import HITS, SEEDS, STRETCHES, Seeding, shared_seeds
 from orderloom.llm.tables import (
     Store,
     find_copies,
@@ -40,9 +40,14 @@ from orderloom.llm.words import Words, gram_hashes, split_words, text_bytes, wor
 from orderloom.sources.workspace import materialize
 
 _SPAN = ("start", "end", "source_id", "source_start", "source_end", "n_edits")
-_CHAINS = "doc_id bigint, source_id bigint, chain array<array<int>>"
+_AS_SOURCE = {"doc_id": "source_id", "start": "source_start", "end": "source_end"}
 _ALIGNED = "aligned array<struct<start: int, end: int, source_start: int, source_end: int, n_edits: int>>"
 
+# A task sorts about this many seeds at once.
+_PART_SEEDS = 250_000
+# The seeds are shuffled in this many turns, so that they are never all on disk together.
+_N_SWEEPS = 2
+
 
 @dataclass(frozen=True)
 class SubstringDedup:
@@ -113,124 +118,126 @@ class SubstringDedup:
         """The fewest words from the first to the last seed of any passage, reached if they all lie in one run."""
         return self._intact_seeds + self.seed_words - 1 - 2 * (self.window - 1)
 
-    @property
-    def _seeding(self) -> Seeding:
-        return Seeding(self.min_words, self.seed_words, self.window)
-
     def _passages(self, docs: DataFrame) -> DataFrame:
         docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
-        with stages(docs.sparkSession) as store:
-            sketches = store(self._sketches(docs).where(F.col("n_words") >= self.min_words))
-            copies = find_copies(sketches, "doc_id", store)
-            hits = _shared_seeds(without_copies(sketches, copies, "doc_id"), store)
-            # The settings leave every passage two seeds at least.
-            involved = store(hits.groupBy("doc_id").agg(F.sum("n").alias("n")).where("n > 1").select("doc_id"))
-            words = store(_word_hashes(look_up_sparse(docs, involved, "doc_id", "semi")))
-            long_hits = _shared_seeds(store(self._long_seeds(words, hits)), store)
-
-            anchors = hits.withColumn("length", F.lit(self.seed_words))
-            anchors = anchors.unionByName(long_hits.withColumn("length", F.lit(self.min_words)))
-            aligned = self._aligned(store(self._chains(anchors.where("doc_id != source_id"))), words)
-            whole = look_up(sketches.select("doc_id", "n_words"), copies.where("doc_id != original"), "doc_id")
+        spark, shortest_source = docs.sparkSession, self.min_words - int(self.edit_share * self.min_words)
+        with stages(spark) as store:
+            hashed = store(_word_hashes(docs).where(F.col("n_words") >= shortest_source))
+            copies = find_copies(hashed, "doc_id", store)
+            words = without_copies(hashed, copies, "doc_id").select("doc_id", "words")
+            stretches = self._shared_stretches(words, hashed.agg(F.sum("n_words")).first()[0] or 0, store)
+            later, sources = stretches.where("doc_id != first_id"), stretches.withColumnsRenamed(_AS_SOURCE)
+
+            firsts = sources.where("source_id = first_id").drop("first_id")
+            found = store(self._aligned(join_spread(later, firsts, "key", "doc_id"), words, store))
+
+            others = sources.where("source_id != first_id").drop("first_id")
+            pairs = join_spread(store(self._unsettled(later, found)), others, "key", "doc_id")
+            more = _not_within(self._aligned(pairs.where("source_id < doc_id"), words, store), found)
+            more = more.groupBy("doc_id", "start", "end").agg(F.min(F.struct(*_SPAN)).alias("span"))
+
+            whole = hashed.where(F.col("n_words") >= self.min_words).select("doc_id", "n_words")
+            whole = look_up(whole, copies.where("doc_id != original"), "doc_id")
             whole = whole.selectExpr("doc_id", "0", "n_words", "original", "0", "n_words", "0")
-            return materialize(aligned.union(whole), "passages")
-
-    def _sketches(self, docs: DataFrame) -> DataFrame:
-        seeding = self._seeding
-
-        def sketch(texts: pa.Array) -> dict:
-            words = split_words(texts)
-            placed_words = scramble(words.hashes + words_left(words.bounds).view(np.uint64))
-            return {
-                "n_words": np.diff(words.bounds),
-                "fingerprint": set_fingerprints(placed_words, words.bounds),
-                "seeds": seeding.short_seeds(words.hashes.astype(np.int32), words.bounds),
-            }
-
-        return with_text_columns(docs, sketch, f"n_words int, fingerprint binary, {SEEDS}").drop("text")
-
-    def _long_seeds(self, words: DataFrame, hits: DataFrame) -> DataFrame:
-        seeding, is_crowded = self._seeding, F.col("n_occurrences") > 2
-
-        def seeds(word_lists: pa.Array, shared: pa.Array, crowded: pa.Array) -> dict:
-            hashes, bounds = from_lists(word_lists)
-            return {"seeds": seeding.long_seeds(hashes, bounds, _places(shared, bounds), _places(crowded, bounds))}
-
-        positions = hits.groupBy("doc_id").agg(
-            F.collect_list("position").alias("shared"),
-            F.collect_list(F.when(is_crowded, F.col("position"))).alias("crowded"),
-        )
-        doubtful = words.join(positions.where("size(crowded) > 0"), "doc_id")
-        return with_text_columns(doubtful, seeds, SEEDS, ["words", "shared", "crowded"]).select("doc_id", "seeds")
-
-    def _chains(self, anchors: DataFrame) -> DataFrame:
-        """A row per chain, whose runs are given as start, start in the source and length."""
-
-        def chain(*columns: pa.Array) -> dict:
-            *anchor_lists, doc_ids, source_ids = columns
-            pairs = zip(*(lists.to_numpy(zero_copy_only=False) for lists in anchor_lists))
-            chains = pa.array([collinear_chains(merge_anchors(*pair)) for pair in pairs])
-            pair = chains.value_parent_indices()
-            return {"doc_id": doc_ids.take(pair), "source_id": source_ids.take(pair), "chain": chains.flatten()}
-
-        # A document has at most two anchors per word, so no list is longer than twice its text.
-        pairs = anchors.groupBy("doc_id", "source_id").agg(
-            F.collect_list(F.struct("position", "source_position", "length")).alias("anchors"),
-            F.expr("max(position + length) - min(position) AS span"),
-        )
-        pairs = pairs.where(F.col("span") >= self._least_span)
-        inputs = ["anchors.position", "anchors.source_position", "anchors.length", "doc_id", "source_id"]
-        return map_texts(pairs, chain, _CHAINS, inputs)
-
-    def _aligned(self, chains: DataFrame, words: DataFrame) -> DataFrame:
-        """Align each chain on an excerpt of either text, so that a long text isn't copied for every chain."""
-        min_words, edit_share = self.min_words, self.edit_share
-
-        def excerpt(side: int) -> Column:
-            first, last = F.col("chain")[0], F.element_at("chain", -1)
-            start = F.greatest(first[side] - min_words, F.lit(0))
-            around = F.slice("words", start + 1, last[side] + last[2] + min_words - start)
-            return F.struct(start.alias("start"), around.alias("words"))
-
-        def align(*columns: pa.Array) -> dict:
-            rows = zip(*(column.to_pylist() for column in columns))
-            return {"aligned": [list(map(vars, align_chain(*row, min_words, edit_share))) for row in rows]}
-
-        sourced = join_spread(chains, words.withColumnRenamed("doc_id", "source_id"), "source_id", "doc_id")
-        both = sourced.withColumn("source", excerpt(1)).drop("words").join(words, "doc_id")
-        both = both.withColumn("own", excerpt(0)).drop("words")
-        runs = F.expr("transform(chain, run -> array(run[0] - own.start, run[1] - source.start, run[2])) AS runs")
-        found = with_text_columns(both, align, _ALIGNED, ["own.words", F.expr("source.words AS source"), runs])
+            return materialize(found.union(more.select("doc_id", "span.*")).union(whole), "passages")
+
+    def _shared_stretches(self, words: DataFrame, n_words: int, store: Store) -> DataFrame:
+        """The stretches whose key several documents have, with the least of these as ``first_id``."""
+        seeding, n_parts = Seeding(self.seed_words, self.window), n_words // _PART_SEEDS + 1
+
+        def hits(sweep: int) -> DataFrame:
+            seeds = partial(seeding.seeds, parts=range(sweep, n_parts, _N_SWEEPS))
+            return map_texts(words, seeds, SEEDS, ["words", "doc_id"]).groupBy("part").applyInArrow(shared_seeds, HITS)
+
+        keyed = partial(seeding.stretches, least_span=self._least_span, most_gap=2 * self.min_words)
+        with stages(words.sparkSession) as store_keys:
+            with stages(words.sparkSession) as store_hits:
+                swept = reduce(DataFrame.union, [store_hits(hits(sweep)) for sweep in range(min(_N_SWEEPS, n_parts))])
+                listed = swept.groupBy("doc_id").agg(F.sort_array(F.collect_list("hit")).alias("hits"))
+                stretches = store_keys(map_texts(listed, keyed, STRETCHES, ["hits", "doc_id"]))
+            keys = stretches.groupBy("key").agg(
+                F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("n")
+            )
+            keys = store_keys(keys.where("first_id != last_id").drop("last_id"))
+            return store(join_counted(stretches, keys, "key", "n", spread_by="doc_id").drop("n"))
+
+    def _unsettled(self, stretches: DataFrame, passages: DataFrame) -> DataFrame:
+        """The stretches as long as a passage that still have uncut words, or may have within a window of their ends."""
+        slack = self.window - 1
+        return _not_within(stretches.where(F.expr("end - start") >= self.min_words - 2 * slack), passages, slack)
+
+    def _aligned(self, pairs: DataFrame, words: DataFrame, store: Store) -> DataFrame:
+        """Align pairs of stretches on an excerpt of either text, so that a long text isn't copied for every pair."""
+        seed_words, min_words, edit_share = self.seed_words, self.min_words, self.edit_share
+
+        def align(both: pa.Array, n_own: pa.Array) -> dict:
+            hashes, bounds = from_lists(both)
+            sides = (bounds[:-1], middles := bounds[:-1] + n_own.to_numpy()), (middles, bounds[1:])
+            texts = [(hashes[ranges(starts, ends - starts)], bounds_of(ends - starts)) for starts, ends in sides]
+            aligned = [[]] * len(both)
+            for row in np.flatnonzero(may_align(*texts, min_words, edit_share)):
+                own, source = (hashes[starts[row] : ends[row]].tolist() for starts, ends in sides)
+                aligned[row] = list(map(vars, align_texts(own, source, seed_words, min_words, edit_share)))
+            return {"aligned": aligned}
+
+        for start, end in (("start", "end"), ("source_start", "source_end")):
+            pairs = pairs.withColumn(start, F.greatest(F.col(start) - min_words, F.lit(0)))
+            pairs = pairs.withColumn(end, F.col(end) + min_words)
+        pairs = _with_island(pairs, ["doc_id", "source_id"])
+        pairs = _with_island(pairs, ["doc_id", "source_id", "island"], "source_")
+        outer = [F.min(name).alias(name) for name in ("start", "source_start")]
+        outer += [F.max(name).alias(name) for name in ("end", "source_end")]
+        pairs = store(pairs.groupBy("doc_id", "source_id", "island", "source_island").agg(*outer))
+
+        def words_of(column: str) -> DataFrame:
+            needed = store(pairs.select(column).distinct())
+            return look_up_sparse(words.withColumnRenamed("doc_id", column), needed, column, "semi")
+
+        both = join_spread(pairs, words_of("source_id"), "source_id", "doc_id")
+        both = both.withColumn("source", F.expr("slice(words, source_start + 1, source_end - source_start)"))
+        both = both.drop("words").join(words_of("doc_id"), "doc_id")
+        both = both.withColumn("own", F.expr("slice(words, start + 1, end - start)")).drop("words")
+        inputs = [F.concat("own", "source").alias("words"), F.size("own").alias("n_own")]
+        found = with_text_columns(both, align, _ALIGNED, inputs)
         return found.withColumn("found", F.explode("aligned")).selectExpr(
             "doc_id",
-            "own.start + found.start AS start",
-            "own.start + found.end AS end",
+            "start + found.start AS start",
+            "start + found.end AS end",
             "source_id",
-            "source.start + found.source_start AS source_start",
-            "source.start + found.source_end AS source_end",
+            "source_start + found.source_start AS source_start",
+            "source_start + found.source_end AS source_end",
             "found.n_edits",
         )
 
 
-def _shared_seeds(seeded: DataFrame, store: Store) -> DataFrame:
-    """Each document's seeds that another one has too, with their first occurrence and ``n_occurrences``."""
-    seeds = seeded.select("doc_id", F.inline("seeds"))
-    firsts = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("position", "doc_id").alias("source_position"),
-        F.count("*").alias("n_docs"),
-        F.sum("n").alias("n_occurrences"),
-    )
-    firsts = store(firsts.where("n_docs > 1"))
-    return store(join_counted(seeds, firsts, "seed", "n_docs", spread_by="doc_id").drop("seed", "n_docs"))
+def _with_island(spans: DataFrame, keys: list[str], side: str = "") -> DataFrame:
+    """Give the spans of a group that overlap or touch one number. ``side`` is the prefix of their columns."""
+    start, end = F.col(f"{side}start"), F.col(f"{side}end")
+    ordered = Window.partitionBy(*keys).orderBy(start)
+    reached = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("_is_new", start > reached).withColumn(f"{side}island", F.count_if("_is_new").over(ordered))
+
+
+def _not_within(spans: DataFrame, passages: DataFrame, slack: int = 0) -> DataFrame:
+    """The spans that, widened by ``slack``, have a word outside the passages of their document."""
+    cuts = _with_island(passages, ["doc_id"]).groupBy("doc_id", "island")
+    cuts = cuts.agg(F.struct(F.min("start").alias("low"), F.max("end").alias("high")).alias("cut"))
+    marked = spans.join(cuts.groupBy("doc_id").agg(F.collect_list("cut").alias("cuts")), "doc_id", "left")
+    is_cut = f"exists(cuts, cut -> cut.low <= start - {slack} AND end + {slack} <= cut.high)"
+    return marked.where(f"{is_cut} IS NOT TRUE").drop("cuts")
 
 
 def _word_hashes(docs: DataFrame) -> DataFrame:
     def hashes(texts: pa.Array) -> dict:
         words = split_words(texts)
-        return {"words": to_lists(words.hashes.astype(np.int32), words.bounds)}
+        placed_words = scramble(words.hashes + words_left(words.bounds).view(np.uint64))
+        return {
+            "n_words": np.diff(words.bounds),
+            "fingerprint": set_fingerprints(placed_words, words.bounds),
+            "words": to_lists(words.hashes.astype(np.int32), words.bounds),
+        }
 
-    return with_text_columns(docs, hashes, "words array<int>").drop("text")
+    return with_text_columns(docs, hashes, "n_words int, fingerprint binary, words array<int>").drop("text")
 
 
 def _places(positions: pa.Array, bounds: np.ndarray) -> np.ndarray:
@@ -249,7 +256,7 @@ def _within(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
 
 
 def _with_own_repeats(words: Words, is_cut: np.ndarray, min_words: int) -> np.ndarray:
-    """A seed stands only for its first place in a text, so the later places of a cut run are added here."""
+    """Add the other places at which a text has a run that is cut."""
     starts, n_cut = np.flatnonzero(words_left(words.bounds) >= min_words), bounds_of(is_cut)
     runs = (gram_hashes(words.hashes, words.bounds, min_words) + owners(words.bounds).view(np.uint64))[starts]
     is_gone = n_cut[starts + min_words] - n_cut[starts] == min_words

@@ -140,6 +140,18 @@ def test_passages_whose_seeds_lie_in_one_short_run(spark):
     assert uncut_copies(spark, [(source, changed_at(source, at)) for source, at in zip(sources, places)]) == []
 
 
+def test_scraps_in_earlier_documents_hide_no_edited_passage(spark):
+    passage, other = ([f"{letter}{n}" for n in range(80)] for letter in "pq")
+    halves = [passage[:45] + ["a"] * 10, ["b"] * 10 + passage[35:], passage, changed_at(passage, [40])]
+    # The first of these has every seed of the passage, but in scraps that are out of order.
+    shuffled = [other[50:] + other[25:55] + other[:30], other, changed_at(other, [40])]
+    twice = [*changed_at(other, [30]), *["c"] * 20, *changed_at(other, [45])]
+    texts = [" ".join(text) for text in [*halves, *shuffled, twice]]
+    found = by_id(SubstringDedup().remove(documents(spark, texts)))
+    assert [found[doc_id].n_removed_words for doc_id in range(8)] == [0, 0, 0, 80, 0, 0, 80, 160]
+    assert found[3].passages == [(0, 80, 2, 0, 80, 1)] and found[6].passages == [(0, 80, 5, 0, 80, 1)]
+
+
 def test_empty_table_and_bad_settings(spark):
     assert SubstringDedup().passages(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="two windows"):
