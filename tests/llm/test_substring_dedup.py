@@ -1,11 +1,13 @@
 import itertools
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from orderloom.llm import substring_dedup
 from orderloom.llm.chaining import GAP_COST, collinear_chains, edit_distance, merge_anchors
 from orderloom.llm.queries import documents_without_repeats
 from orderloom.llm.substring_dedup import SubstringDedup
@@ -152,6 +154,24 @@ def test_scraps_in_earlier_documents_hide_no_edited_passage(spark):
     assert found[3].passages == [(0, 80, 2, 0, 80, 1)] and found[6].passages == [(0, 80, 5, 0, 80, 1)]
 
 
+def test_common_lines_pair_no_crowd_and_hide_no_passage(spark):
+    header, footer = ([f"{letter}{n}" for n in range(12)] for letter in "hf")
+    pages = [[*header, *(f"d{number}w{n}" for n in range(36)), *footer] for number in range(150)]
+    # No seed is left between header and footer, so only the key that all pages have leads to the source.
+    copies = [changed_at(pages[number], range(12, 48, 4)) for number in (1, 77, 149)]
+    texts, n_pairs, aligned = [" ".join(text) for text in pages + copies], [], SubstringDedup._aligned
+
+    def counted(self, pairs, *others):
+        n_pairs.append(pairs.count())
+        return aligned(self, pairs, *others)
+
+    small_tiles = patch.dict(vars(substring_dedup), _TILE_WORDS=8000, _TILE_SOURCE_WORDS=5000)
+    with small_tiles, patch.object(SubstringDedup, "_aligned", counted):
+        found = SubstringDedup().passages(documents(spark, texts)).collect()
+    assert sorted(found) == [(150, 0, 60, 1, 0, 60, 9), (151, 0, 60, 77, 0, 60, 9), (152, 0, 60, 149, 0, 60, 9)]
+    assert sum(n_pairs) < 2 * len(texts)
+
+
 def test_empty_table_and_bad_settings(spark):
     assert SubstringDedup().passages(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="two windows"):
