@@ -20,8 +20,8 @@ from orderloom.sources.stores import new_resolver
 _TASK_BYTES = 256 << 20
 _OPENING_COST_BYTES = 64 << 10
 
-# Contents are handed to Spark whenever this much has gathered.
-_BATCH_BYTES = 32 << 20
+# Contents are handed to Spark whenever this much has gathered. A worker holds several copies of it on the way.
+_BATCH_BYTES = 1 << 20
 
 
 def fetch_contents(files: DataFrame) -> DataFrame:
