@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from orderloom.llm import substring_dedup
 from orderloom.llm.chaining import GAP_COST, collinear_chains, edit_distance, merge_anchors
 from orderloom.llm.queries import documents_without_repeats
+from orderloom.llm.seeds import Seeding, occurrences
 from orderloom.llm.substring_dedup import SubstringDedup
 from tests.comparing import fetch
 from tests.llm.building import ODD_TEXTS, as_if_large, by_id, documents, edited, prose, with_clashes
@@ -172,6 +173,39 @@ def test_common_lines_pair_no_crowd_and_hide_no_passage(spark):
     assert sum(n_pairs) < 2 * len(texts)
 
 
+def test_rows_of_seeds_do_not_multiply_with_the_parts(spark):
+    texts = [(doc_id, random.Random(doc_id).randbytes(4 * 1003)) for doc_id in range(200)]
+    words = spark.createDataFrame(texts, "doc_id bigint, words binary").repartition(4)
+    with patch.object(substring_dedup, "_FAN_OUT", 32):
+        rows = substring_dedup._dealt_seeds(words, Seeding(4, 1), range(1000)).toArrow().sort_by("part")
+    assert rows["part"].to_pylist() == list(range(1000))
+    assert all((occurrences(rows.slice(part, 1))[0].view(np.uint64) % 1000 == part).all() for part in range(1000))
+    places = sorted(zip(*occurrences(rows)[1:]))
+    assert places == list(itertools.product(range(200), range(1000)))
+
+
+def test_seeds_dealt_in_several_shuffles_give_the_same_passages(spark):
+    docs = documents(spark, [" ".join(text) for pair in edited_pairs(20) for text in pair])
+    expected = sorted(SubstringDedup().passages(docs).collect())
+    with patch.dict(vars(substring_dedup), _PART_SEEDS=100, _FAN_OUT=4):
+        assert sorted(SubstringDedup().passages(docs).collect()) == expected and len(expected) >= 20
+
+
+def test_words_are_joined_where_they_are_stored(spark):
+    shuffles, aligned, tables = [], SubstringDedup._aligned, spark.catalog.listTables()
+
+    def watched(self, pairs, words, store):
+        joined = spark.range(9).withColumnRenamed("id", "doc_id").repartition(2).join(words, "doc_id")
+        shuffles.append(joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return aligned(self, pairs, words, store)
+
+    text = prose(random.Random(5), 60)
+    with as_if_large(spark), patch.object(SubstringDedup, "_aligned", watched):
+        found = SubstringDedup().passages(documents(spark, [f"{text} end{n}" for n in range(30)])).collect()
+    assert sorted(found) == [(doc_id, 0, 60, 0, 0, 60, 0) for doc_id in range(1, 30)]
+    assert shuffles == [1, 1] and spark.catalog.listTables() == tables
+
+
 def test_empty_table_and_bad_settings(spark):
     assert SubstringDedup().passages(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="two windows"):
