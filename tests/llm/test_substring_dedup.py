@@ -12,6 +12,7 @@ from orderloom.llm.chaining import GAP_COST, collinear_chains, edit_distance, me
 from orderloom.llm.queries import documents_without_repeats
 from orderloom.llm.seeds import Seeding, occurrences
 from orderloom.llm.substring_dedup import SubstringDedup
+from orderloom.llm.tables import join_counted, stages
 from tests.comparing import fetch
 from tests.llm.building import ODD_TEXTS, as_if_large, by_id, documents, edited, prose, with_clashes
 
@@ -206,6 +207,19 @@ def test_words_are_joined_where_they_are_stored(spark):
     assert shuffles == [1, 1] and spark.catalog.listTables() == tables
 
 
+def test_only_hot_keys_are_joined_to_find_their_first_holder(spark):
+    holders = {1: [5], 2: [5, 5], 3: [7, 4, 4], 4: [6] * 8, 5: [9, 8, 3, 3, 7, 6, 5]}
+    rows = [(doc_id, key, 20 * n, 20 * n + 10) for key, ids in holders.items() for n, doc_id in enumerate(ids)]
+    stretches = spark.createDataFrame(rows, substring_dedup.STRETCHES)
+    watched = patch.object(substring_dedup, "join_counted", wraps=join_counted)
+    with as_if_large(spark), patch.object(substring_dedup, "_MAX_GATHERED", 5), watched as join, stages(spark) as store:
+        found = substring_dedup._with_first_holder(stretches, store).collect()
+        assert {row.key for row in join.call_args.args[0].collect()} == {4, 5}
+    firsts = {3: (4, 3, [(20, 30), (40, 50)]), 5: (3, 7, [(40, 50), (60, 70)])}
+    found = [(row.doc_id, row.key, row.start, row.end, row.first_id, row.n, sorted(row.firsts)) for row in found]
+    assert sorted(found) == sorted((*row, *firsts[row[1]]) for row in rows if row[1] in firsts)
+
+
 def test_empty_table_and_bad_settings(spark):
     assert SubstringDedup().passages(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="two windows"):
