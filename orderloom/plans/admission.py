@@ -11,7 +11,7 @@ from orderloom.operators.joins import with_group_values
 from orderloom.operators.realign import realign
 from orderloom.plans.ingest import unknown_columns
 from orderloom.plans.order_lines import typed_lines
-from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
+from orderloom.schema import EXPORT_COLUMNS, ORDER_LINE_TYPES, REQUIRED_EXPORT_COLUMNS
 from orderloom.sources.exports import field_positions, field_values, split_records
 from orderloom.sources.sinks import read_table, replace_matching
 from orderloom.sources.workspace import materialize
@@ -85,6 +85,10 @@ def item_rows_of(texts: DataFrame, due: DataFrame, quarantine: str) -> DataFrame
     named = texts.join(due.select(*FILE_KEY, "filenm"), FILE_KEY)
     positions = field_positions(EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS)
     aligned = realign(split_records(named, positions, "country", "filenm", balance=True))
-    records = materialize(field_values(aligned, EXPORT_COLUMNS, "country", "filenm"), "records")
+    # Notes, addresses and other long texts are no part of an item row, so only the quarantine needs them.
+    unused = [name for name in EXPORT_COLUMNS if name not in (*ORDER_LINE_TYPES, "items")]
+    for_quarantine = {name: F.when(~is_filled("increment_id"), F.col(name)) for name in unused}
+    records = field_values(aligned, EXPORT_COLUMNS, "country", "filenm").withColumns(for_quarantine)
+    records = materialize(records, "records")
     replace_matching(due.select("country", "filenm"), records.where(~is_filled("increment_id")), quarantine)
     return typed_lines(records.where(is_filled("increment_id")))

@@ -12,8 +12,9 @@ from orderloom.operators.columns import pad_columns, tagged_union
 from orderloom.operators.joins import null_safe_join
 from orderloom.schema import ORDER_LINE_TYPES
 from orderloom.session import map_concurrently
+from orderloom.sources.copying import copy_table
 from orderloom.sources.sinks import append_rows, read_table, replace_table, require_apart
-from orderloom.sources.tables import ORDER_LINES_SQL, load_for_parsing, order_lines, order_table_paths, read_shop_tables
+from orderloom.sources.tables import ORDER_LINES_SQL, load_for_parsing, order_lines, order_table_paths
 from orderloom.sources.workspace import new_folder, scratch
 
 _ITEM_COLUMNS = ("item_id", "sku", "qty_ordered", "row_total")
@@ -28,7 +29,9 @@ def typed_lines(records: DataFrame) -> DataFrame:
     return (
         pad_columns(records, [*header, "items"])
         .withColumns({name: parse_as(name, kind) for name, kind in header.items() if kind != "string"})
-        .withColumn("item", F.explode_outer(json_objects(swap_quotes("items"), _ITEM_COLUMNS)))
+        # A column of its own, because within ``explode`` every use of the text would swap its quotes again.
+        .withColumn("items", swap_quotes("items"))
+        .withColumn("item", F.explode_outer(json_objects(F.col("items"), _ITEM_COLUMNS)))
         .withColumns({name: of_kind(f"item.{name}", ORDER_LINE_TYPES[name]) for name in _ITEM_COLUMNS})
         .selectExpr("country", *ORDER_LINE_TYPES)
     )
@@ -58,8 +61,8 @@ def load_records(records: DataFrame, tables: Mapping[str, str], quarantine: str)
 
 def working_copies(spark: SparkSession, data_dir: str, folder: str) -> dict[str, str]:
     """Copy a data folder's orders tables into ``folder`` to try a job on them, and return their paths by country."""
-    tables, copies = read_shop_tables(spark, order_table_paths(data_dir)), order_table_paths(folder)
-    map_concurrently(spark, lambda country: replace_table(tables[country], copies[country]), tables)
+    tables, copies = order_table_paths(data_dir), order_table_paths(folder)
+    map_concurrently(spark, lambda country: copy_table(spark, tables[country], copies[country]), tables)
     return copies
 
 
