@@ -2,6 +2,7 @@ import hashlib
 import random
 import struct
 import time
+import tracemalloc
 import unicodedata
 
 import pyarrow as pa
@@ -57,6 +58,18 @@ def test_long_pieces_are_not_remembered():
     assert (memo["short"], memo["x" * 1000]) == (5, 1000) and list(memo) == ["short"]
 
 
+def test_memo_stays_small_when_its_entries_are_large():
+    memo = bpe._Memo(lambda piece: piece.encode() * 4)
+    tracemalloc.start()
+    try:
+        for piece in (f"{number}{'東' * 120}" for number in range(100_000)):
+            assert memo[piece] == piece.encode() * 4
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 70 << 20 and len(memo) > 1000
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "<|endoftext|>", prose(random.Random(2), 200_000, "cc")]
     docs = with_clashes(documents(spark, texts + [{"doc_id": None, "text": "twice"}] * 2), "token_ids", "decoded")

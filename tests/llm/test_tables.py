@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import tables
 from orderloom.llm.tables import join_sieved
-from tests.building import frame
+from tests.building import frame, setting
 from tests.llm.building import as_if_large, with_clashes
 
 
@@ -17,6 +17,14 @@ def test_sieved_join_equals_the_plain_one_however_full_the_sieve(spark, monkeypa
     assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
 
 
+def test_steps_read_without_pooled_buffers_unless_the_caller_wants_them(spark):
+    vectored = "parquet.hadoop.vectored.io.enabled"
+    with tables.stages(spark):
+        assert spark.conf.get(vectored, None) == "false"
+    with setting(spark, vectored, "true"), tables.stages(spark):
+        assert spark.conf.get(vectored) == "true"
+
+
 def test_an_empty_sieve_lets_nothing_through(spark):
     rows = spark.range(10)
     assert [join_sieved(rows, spark.range(0), "id", how).count() for how in ("semi", "anti")] == [0, 10]
