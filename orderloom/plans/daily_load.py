@@ -15,7 +15,7 @@ from orderloom.session import map_concurrently
 from orderloom.settings import STORE_URL
 from orderloom.sources.exports import fetch_texts
 from orderloom.sources.listing import list_files
-from orderloom.sources.sinks import read_table, replace_matching, replace_table, require_apart
+from orderloom.sources.sinks import read_table, read_with_files, replace_matching, replace_table, require_apart
 from orderloom.sources.workspace import Keep, scratch
 
 _VERSION_KEY = [*FILE_KEY, "modified_at", "size_bytes"]
@@ -64,23 +64,38 @@ class DailyLoad:
         gone = ledger.where(f"{IS_TAKEN} AND NOT is_due").join(listed, FILE_KEY, "left_anti")
         files = changed.select(*_VERSION_KEY).join(describe_contents(texts), FILE_KEY, "left")
         files = files.unionByName(unchanged.unionByName(gone).select(*files.columns))
-        verdicts = replace_table(admit(files, shops, self._lines(spark), ledger, self.store_url), f"{self.log}/files")
+        stored = keep(self._stored_files(spark))
+        verdicts = replace_table(admit(files, shops, stored, ledger, self.store_url), f"{self.log}/files")
 
-        if not (due := verdicts.where("is_due")).isEmpty():
+        due = verdicts.where("is_due")
+        if holders := _holders_by_country(due, stored):
             # A file is due without having changed after a stop, or once its shop expects the columns it was held for.
             released = keep(listed.join(due, FILE_KEY, "left_semi").join(changed, FILE_KEY, "left_anti"))
             texts = texts if released.isEmpty() else union_by_name([texts, fetch_texts(released)])
-            self._store(due, keep(item_rows_of(texts, due, f"{self.log}/quarantine")))
+            self._store(due, keep(item_rows_of(texts, due, f"{self.log}/quarantine")), holders)
             replace_table(settled(verdicts), f"{self.log}/files")
 
-    def _store(self, due: DataFrame, lines: DataFrame) -> None:
+    def _store(self, due: DataFrame, lines: DataFrame, holders: Mapping[str, list[str]]) -> None:
         def store(country: str) -> None:
             is_own = F.col("country") == country
             files, rows = due.where(is_own).select("filenm"), lines.where(is_own).drop("country")
-            replace_matching(files, rows, self.tables[country])
+            replace_matching(files, rows, self.tables[country], holders[country])
 
-        map_concurrently(due.sparkSession, store, [row.country for row in due.select("country").distinct().collect()])
+        map_concurrently(due.sparkSession, store, holders)
+
+    def _stored_files(self, spark: SparkSession) -> DataFrame:
+        """Each ``filenm`` that a shop's table names, with every ``data_file`` that holds rows of it."""
+        schema = StructType.fromDDL("filenm string")
+        tables = {country: read_with_files(spark, path, schema) for country, path in self.tables.items()}
+        return tagged_union(tables).distinct()
 
     def _lines(self, spark: SparkSession) -> DataFrame:
         schema = StructType.fromDDL(ddl(ORDER_LINE_TYPES))
         return tagged_union({country: read_table(spark, path, schema) for country, path in self.tables.items()})
+
+
+def _holders_by_country(due: DataFrame, stored: DataFrame) -> dict[str, list[str]]:
+    """For each shop with due files, the data files that hold earlier rows of those."""
+    held = due.join(stored, ["country", "filenm"], "left")
+    # At most one name per data file, all of which Spark has listed anyway.
+    return dict(held.groupBy("country").agg(F.collect_set("data_file")).collect())

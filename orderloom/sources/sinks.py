@@ -48,6 +48,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return _read_parts(spark, target, schema)
 
 
+def read_with_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``read_table`` with the name of each row's ``data_file``, which is null unless the table is plain Parquet."""
+    is_plain = table_exists(spark, path) and is_plain_parquet(spark, path)
+    name = "_metadata.file_name" if is_plain else "string(NULL)"
+    return read_table(spark, path, schema).selectExpr("*", f"{name} AS data_file")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True once a write to ``path`` has been completed."""
     return _Target(spark, path).exists()
@@ -122,20 +129,20 @@ def append_rows(rows: DataFrame, path: str, instead_of: Sequence[str] = ()) -> D
     return _read_as(spark, rows.schema, *[target.path + name for name in files])
 
 
-def replace_matching(keys: DataFrame, rows: DataFrame, path: str) -> None:
+def replace_matching(keys: DataFrame, rows: DataFrame, path: str, holders: Sequence[str] | None = None) -> None:
     """Make ``rows`` all that an unpartitioned table holds for ``keys``, all or nothing.
 
     Only the data files that hold one of the keys are rewritten, and the table stays plain Parquet.
+    A caller that knows them all from ``read_with_files`` gives them as ``holders``, which saves a scan.
     """
     spark = rows.sparkSession
+    are_known = holders is not None and is_plain_parquet(spark, path)
     finish_write(spark, path)
     files = []
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
         require_same_columns(rows.schema, stored.schema)
-        held = stored.select(*keys.columns, "_metadata.file_name").distinct().join(keys, keys.columns, "left_semi")
-        # At most one row per data file, all of which Spark has listed anyway.
-        files = [unquote(row.file_name) for row in held.select("file_name").distinct().collect()]
+        files = list(map(unquote, holders if are_known else _holders(stored, keys)))
     if files:
         touched = _read_as(spark, rows.schema, *[f"{path}/{name}" for name in files])
         rows = rows.unionByName(skew_safe_join(touched, keys, keys.columns, rows.columns, "left_anti"))
@@ -306,6 +313,12 @@ def _entries(store: Store, folder: str, depth: int) -> list[str]:
     return found
 
 
+def _holders(stored: DataFrame, keys: DataFrame) -> list[str]:
+    held = stored.select(*keys.columns, "_metadata.file_name").distinct().join(keys, keys.columns, "left_semi")
+    # At most one row per data file, all of which Spark has listed anyway.
+    return [row.file_name for row in held.select("file_name").distinct().collect()]
+
+
 def _read_as(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
 

@@ -15,6 +15,7 @@ from orderloom.sources.sinks import read_table, replace_table
 from orderloom.sources.workspace import new_folder
 from tests.building import at, data_files, lines, shops, write_files
 from tests.comparing import assert_same_rows
+from tests.counting import rows_read
 from tests.failing import Stopped, dying_at_move
 
 COLUMNS = ["increment_id", "customer_note", "total_paid"]
@@ -58,6 +59,26 @@ def test_each_file_is_loaded_reloaded_held_or_skipped_once_even_after_a_stop(spa
     assert sorted(row.increment_id for row in released.collect()) == list("1567")
 
 
+def test_untouched_rows_are_read_once_for_the_load_and_once_for_the_master_data(spark, load):
+    n_rows = 50_000
+    history = spark.range(n_rows).crossJoin(lines(spark, {"filenm": "old.csv"})).drop("id", "country")
+    history.write.parquet(load.tables["CZ"], mode="append")
+    assert rows_read(spark, lambda: load.run(shops(spark, {"export_columns": COLUMNS}))) // n_rows == 2
+
+
+def test_a_reload_reaches_every_data_file_and_spares_nulls_repeats_and_other_shops(spark, tmp_path):
+    outdated, unnamed = {"increment_id": "1", "filenm": STORE_URL + "a.csv"}, {"increment_id": None, "filenm": None}
+    tables = {"CZ": f"{tmp_path}/cz", "SK": f"{tmp_path}/sk"}
+    for country, rows in [("CZ", [outdated, unnamed, unnamed]), ("CZ", [outdated, outdated]), ("SK", [outdated])]:
+        lines(spark, *rows).drop("country").coalesce(1).write.parquet(tables[country], mode="append")
+    min(data_files(tables["CZ"])).rename(f"{tables['CZ']}/odd name+%41.parquet")
+    landings = {"CZ": write_files(tmp_path / "in", {"a.csv": "increment_id\n2\n2\n", "empty.csv": ""})}
+
+    master = DailyLoad(landings, tables, f"{tmp_path}/master", f"{tmp_path}/log").run(shops(spark, {}))
+    expected = [("CZ", None, 2), ("CZ", "2", 2), ("SK", "1", 1)]
+    assert_same_rows(master.select("country", "increment_id", "n_item_rows"), expected)
+
+
 def test_a_table_with_other_columns_is_left_alone(spark, load):
     replace_table(lines(spark, {}).drop("country", "sku"), load.tables["CZ"])
     before = data_files(load.tables["CZ"])
