order_column_profile: count cells without copying each one

Symptom: Profiling the shops' tables took 30.3 CPU seconds for 2.5 million rows.
Evidence: 25 of those went to the scan stage, where each of 66 million cells was built as a struct by stack and copied through a union before it was counted.
Fix: Each table is unpivoted and counted in the compiled loop of its own scan, and only the counts are united. Every table is still read once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 498 -> 422 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 470 -> 504 MB; at 6 GB of input CPU 2643 -> 1519 s, shuffle 5.01 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 4.52 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 806 -> 363 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 470 -> 504 MB.

@@ -1,8 +1,7 @@
 """Column-by-column descriptions of the shops' tables, whatever columns those have."""
 
 import math
-from collections.abc import Mapping
-from itertools import chain
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,29 +22,26 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     # Values stay in their own type, with a slot for each, because formatting them as text costs more than counting.
     kinds = sorted({kind for table in tables.values() for _, kind in table.dtypes} | {"string"})
     slots = {kind: f"value_{index}" for index, kind in enumerate(kinds)}
+    is_null, text = " AND ".join(f"{slot} IS NULL" for slot in slots.values()), slots["string"]
 
-    def cells(country: str) -> DataFrame:
-        rows = [
-            [str(numbers[country, name]), *(quoted(name) if kind == own else f"NULL::{kind}" for kind in kinds)]
-            for name, own in tables[country].dtypes
-        ]
-        stacked = f"stack({len(rows)}, {', '.join(chain.from_iterable(rows))})"
-        return tables[country].selectExpr(f"{stacked} AS (column_no, {', '.join(slots.values())})")
+    # Counting before the union compiles a table's scan and its count together, so no cell is copied between.
+    def value_counts(country: str) -> DataFrame:
+        cells = _cells(tables[country], [numbers[country, name] for name in tables[country].columns], slots)
+        counted = cells.groupBy("column_no", *slots.values()).agg(F.count("*").alias("n"))
+        # If the values passed the union, each task would merge the counts of all tables instead of one.
+        return counted.selectExpr("column_no", "n", f"{is_null} AS is_null", f"length({text}) AS length")
 
-    is_null, text = " AND ".join(f"{slot} IS NULL" for slot in slots.values()), slots["string"]
     counts = {
         "n_rows": "sum(n)",
-        "n_null": f"sum(if({is_null}, n, 0))",
-        "n_empty": f"sum(if({text} = '', n, 0))",
-        "n_distinct": f"count_if(NOT ({is_null}))",
-        "top_count": f"max(if({is_null}, 0, n))",
+        "n_null": "sum(if(is_null, n, 0))",
+        "n_empty": "sum(if(length = 0, n, 0))",
+        "n_distinct": "count_if(NOT is_null)",
+        "top_count": "max(if(is_null, 0, n))",
     }
     profiles = (
-        union_by_name(map(cells, tables))
-        .groupBy("column_no", *slots.values())
-        .agg(F.count("*").alias("n"))
+        union_by_name(map(value_counts, tables))
         .groupBy("column_no")
-        .agg(*[F.expr(count).alias(name) for name, count in counts.items()], F.max(F.length(text)).alias("max_length"))
+        .agg(*[F.expr(count).alias(name) for name, count in counts.items()], F.max("length").alias("max_length"))
     )
     labels = [(number, *column) for column, number in numbers.items()]
     names = constant_rows(profiles.sparkSession, labels, "column_no int, country string, column_name string")
@@ -110,6 +106,19 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_addresses(order_lines(spark, data_dir))
 
 
+def _cells(table: DataFrame, numbers: Sequence[int], slots: Mapping[str, str]) -> DataFrame:
+    """One row per cell, with its column's number as ``column_no`` and its value in the slot for its type."""
+    inputs, cells = [f"NULL::{kind} AS no_{slot}" for kind, slot in slots.items()], []
+    for number, (name, own) in zip(numbers, table.dtypes):
+        inputs += [f"{number} AS number_{number}", f"{quoted(name)}::{own} AS column_{number}"]
+        values = [f"column_{number}" if kind == own else f"no_{slot}" for kind, slot in slots.items()]
+        cells.append(f"(number_{number}, {', '.join(values)})")
+    outputs = ", ".join(["column_no", *slots.values()])
+    # Unlike ``stack``, this builds no struct for each cell.
+    unpivot = f"UNPIVOT INCLUDE NULLS (({outputs}) FOR label IN ({', '.join(cells)}))"
+    return table.sparkSession.sql(f"SELECT {outputs} FROM {{table}} {unpivot}", table=table.selectExpr(*inputs))
+
+
 def _filled(table: DataFrame) -> Column:
     counts = {
         name: f"count_if({quoted(name)} != '')" if kind == "string" else f"count({quoted(name)})"

@@ -5,7 +5,7 @@ import shutil
 
 import pytest
 
-from orderloom.audits import completeness, deliveries, storage
+from orderloom.audits import completeness, deliveries, profiles, storage
 from orderloom.plans.master_data import master_rows
 from orderloom.reports import histories, payloads, retention, sales
 from orderloom.rfm import drift, features
@@ -61,6 +61,12 @@ def test_all_snapshots_come_from_one_scan_without_a_join(spark, small_dir, plan,
     assert nodes(text, "Scan parquet") == 1 and "Join" not in text
 
 
+def test_a_profile_counts_each_tables_cells_where_it_scans_them(spark, small_dir, plan):
+    text = plan(profiles.order_column_profile(spark, small_dir))
+    steps = " ".join(re.findall(r"^\(\d+\) (?!Project)(\w+)", text, re.MULTILINE))
+    assert steps.count("Scan Expand HashAggregate") == nodes(text, "Scan parquet") == len(COUNTRIES)
+
+
 def test_top_customers_are_cut_before_the_shuffle(spark, small_dir, plan):
     assert re.search(r"row_number\(\), 100, Partial", plan(sales.top_customers(spark, small_dir)))
 

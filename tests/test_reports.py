@@ -167,6 +167,18 @@ def test_silent_stretches_reach_both_ends_of_the_calendar(spark):
     assert_same_rows(found, [(shop, date(2023, 1, a), date(2023, 1, b), b - a + 1) for shop, a, b in expected])
 
 
+def test_profiles_count_repeats_and_nulls_whatever_a_columns_name_and_type(spark):
+    schema = "column_no string, `{table}` int, label array<string>, value_0 decimal(5,2)"
+    tables = {
+        "CZ": frame(spark, schema, [(None, 1, ["a", None], None)] * 2 + [(None, 0, [], None), {}]),
+        "SK": frame(spark, "label string, `{table}` double", [("1", float("nan")), ("1 ", float("nan"))]),
+    }
+    expected = [("CZ", "column_no", 4, 4, 0, 0, 0, None), ("CZ", "{table}", 4, 1, 0, 2, 2, None)]
+    expected += [("CZ", "label", 4, 1, 0, 2, 2, None), ("CZ", "value_0", 4, 4, 0, 0, 0, None)]
+    expected += [("SK", "label", 2, 0, 0, 2, 1, 2), ("SK", "{table}", 2, 0, 0, 1, 2, None)]
+    assert_same_rows(profiles.profile_columns(tables), expected)
+
+
 def test_profiles_cover_empty_tables_and_unusual_columns(spark):
     tables = {
         "CZ": frame(spark, "`a.b` string, n double", [("🙂🙂", 0.0), ("", -0.0), (None, None)]),
