@@ -15,6 +15,7 @@ from orderloom.schema import EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS
 from orderloom.settings import STORE_URL
 from orderloom.sources.exports import (
     distinct_names,
+    fetch_records,
     fetch_texts,
     field_positions,
     find_exports,
@@ -110,7 +111,7 @@ def load_new_files(
 
     accepted = checked.where("outcome = 'loaded'").select("uri", "path", "size_bytes", "export_columns")
     columns = configured_columns(shops)
-    records = split_records(fetch_texts(accepted), field_positions(columns, F.col("export_columns")), balance=True)
+    records = fetch_records(accepted, field_positions(columns, F.col("export_columns")))
     append_rows(to_columns(records, columns), target)
 
     verdicts = seen.where("outcome IS NOT NULL").unionByName(checked, allowMissingColumns=True)

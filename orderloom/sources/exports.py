@@ -69,6 +69,24 @@ def split_records(texts: DataFrame, *keep: str | Column, balance: bool = False)
     return records.withColumn("fields", split_fields())
 
 
+def fetch_records(files: DataFrame, *keep: str | Column) -> DataFrame:
+    """``split_records`` for the files of a listing, balanced only where their sizes call for it.
+
+    Small files, up to a sixteenth of the size that one task may read whole, are spread evenly when
+    they are fetched. Their records stay in those tasks, and only those of larger files are shuffled.
+    """
+    most, cores = max_whole_file_bytes(files.sparkSession) // 16, files.sparkSession.sparkContext.defaultParallelism
+    is_small = F.col("size_bytes") <= most
+    small_bytes, n_larger = files.agg(F.sum(F.when(is_small, F.col("size_bytes"))), F.count_if(~is_small)).first()
+    # So little text is cheap to gather, and would otherwise be stored as one tiny file per core.
+    if (small_bytes or 0) <= most * cores:
+        return split_records(fetch_texts(files), *keep, balance=True)
+    records = split_records(fetch_texts(files.where(is_small)), *keep)
+    if n_larger:
+        records = records.unionByName(split_records(fetch_texts(files.where(~is_small)), *keep, balance=True))
+    return records
+
+
 def stored_columns(texts: DataFrame, required: Sequence[str]) -> list[str]:
     """The standard columns, the required ones, and then every other column that some header names."""
     names = texts.select(F.explode(column_names()).alias("name")).where("name != ''").distinct()

@@ -1,4 +1,4 @@
-"""Counting what a job reads, from the metrics that Spark keeps of its stages."""
+"""Counting what a job reads and shuffles, from the metrics that Spark keeps of its stages."""
 
 import uuid
 from collections.abc import Callable
@@ -10,6 +10,10 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(stage.inputRecords() for stage in _stages(spark, job))
 
 
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, job))
+
+
 def _stages(spark: SparkSession, job: Callable[[], object]) -> list:
     context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
     context.addJobTag(tag)

@@ -19,8 +19,9 @@ from orderloom.sources.exports import fetch_texts, find_exports, split_records
 from orderloom.sources.listing import list_files
 from orderloom.sources.stores import new_resolver
 from tests import brute_force
-from tests.building import at, frame, lines, setting, shops, texts, write_files
+from tests.building import at, data_files, frame, lines, setting, shops, texts, write_files
 from tests.comparing import assert_same_rows, fetch
+from tests.counting import rows_shuffled
 from tests.failing import Stopped, dying_at_move
 
 ODD_FILES = {
@@ -174,6 +175,34 @@ def test_new_files_are_loaded_once_even_after_a_stop(spark, tmp_path, whole_file
     assert_same_rows(spark.read.parquet(target).select("status", "state"), [("", None)] * 3 + [("new", None)] * 2)
 
 
+def load_all_as_new(spark, landing, folder):
+    files = list_files(spark, landing).withColumn("country", F.lit("CZ"))
+    shop = shops(spark, {"export_columns": ["increment_id", "status", "items", "customer_note"]})
+    return load_new_files(files, shop, lines(spark, {"filenm": None}), f"{folder}/records", f"{folder}/held")
+
+
+def test_among_many_small_files_only_a_large_ones_records_are_shuffled(spark, tmp_path):
+    n_files = 2 * spark.sparkContext.defaultParallelism
+    contents = {f"{n}.csv": "increment_id\n" + "1\n" * 1000 for n in range(n_files)}
+    landing = write_files(tmp_path / "landing", contents | {"large.csv": "increment_id\n" + "2\n" * 5000})
+    with setting(spark, MAX_WHOLE_FILE_BYTES, 40_000):
+        shuffled = rows_shuffled(spark, lambda: load_all_as_new(spark, landing, tmp_path))
+    assert 5000 <= shuffled < 5000 + 10 * n_files
+    assert spark.read.parquet(f"{tmp_path}/records").count() == 5000 + 1000 * n_files
+
+
+def test_odd_files_give_the_same_records_whether_or_not_they_are_gathered(spark, tmp_path):
+    n_files = 2 * spark.sparkContext.defaultParallelism
+    repeats = {f"{n}.csv": "increment_id~status\n" + "1~\n~x\n" * 20 for n in range(n_files)}
+    larger = {f"{n} rows.csv": "increment_id\n" + "2\n" * n for n in (500, 2000)}
+    landing = write_files(tmp_path / "landing", ODD_FILES | repeats | larger)
+    gathered = load_all_as_new(spark, landing, tmp_path / "gathered")
+    with setting(spark, MAX_WHOLE_FILE_BYTES, 3200):
+        assert_same_rows(load_all_as_new(spark, landing, tmp_path / "spread"), gathered)
+    assert_same_rows(*[spark.read.parquet(f"{tmp_path}/{way}/records") for way in ("spread", "gathered")])
+    assert len(data_files(tmp_path / "gathered/records")) == 1
+
+
 @pytest.mark.parametrize("folders_per_task", [1, 256])
 def test_listing_finds_every_file_at_any_depth(spark, tmp_path, folders_per_task):
     landing = write_files(tmp_path, ODD_FILES | {"a/.plain.csv.crc": "x"})
