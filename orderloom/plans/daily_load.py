@@ -57,7 +57,9 @@ class DailyLoad:
         listings = map_concurrently(spark, lambda folder: list_files(spark, folder, self.root), self.landings.values())
         listed, ledger = tagged_union(dict(zip(self.landings, listings))), read_ledger(spark, f"{self.log}/files")
 
-        changed = keep(listed.join(ledger, _VERSION_KEY, "left_anti"))
+        versions = ledger.select(*_VERSION_KEY).distinct().withColumn("is_changed", F.lit(False))
+        listed = keep(listed.join(versions, _VERSION_KEY, "left").fillna({"is_changed": True}))
+        changed = listed.where("is_changed")
         texts = keep(fetch_texts(changed))
         unchanged = ledger.join(listed, _VERSION_KEY, "left_semi")
         # A file that was loaded stays the original of its copies after it has left the landing folder.
@@ -70,7 +72,7 @@ class DailyLoad:
         due = verdicts.where("is_due")
         if holders := _holders_by_country(due, stored):
             # A file is due without having changed after a stop, or once its shop expects the columns it was held for.
-            released = keep(listed.join(due, FILE_KEY, "left_semi").join(changed, FILE_KEY, "left_anti"))
+            released = keep(listed.where("NOT is_changed").join(due, FILE_KEY, "left_semi"))
             texts = texts if released.isEmpty() else union_by_name([texts, fetch_texts(released)])
             self._store(due, keep(item_rows_of(texts, due, f"{self.log}/quarantine")), holders)
             replace_table(settled(verdicts), f"{self.log}/files")

@@ -11,6 +11,7 @@ from orderloom.plans.daily_load import DailyLoad
 from orderloom.plans.erasure import erase_expired
 from orderloom.plans.master_data import build_master_data
 from orderloom.settings import STORE_URL
+from orderloom.sources.listing import list_files
 from orderloom.sources.sinks import read_table, replace_table
 from orderloom.sources.workspace import new_folder
 from tests.building import at, data_files, lines, shops, write_files
@@ -66,6 +67,23 @@ def test_untouched_rows_are_read_once_for_the_load_and_once_for_the_master_data(
     assert rows_read(spark, lambda: load.run(shops(spark, {"export_columns": COLUMNS}))) // n_rows == 2
 
 
+def test_each_shops_listing_is_read_once(spark, load, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def counted_listing(*arguments):
+        files = list_files(*arguments)
+        return files.mapInArrow(counted, files.schema)
+
+    monkeypatch.setattr("orderloom.plans.daily_load.list_files", counted_listing)
+    load.run(shops(spark, {"export_columns": COLUMNS}))
+    assert n_read.value == len(FILES) + 1
+
+
 def test_a_reload_reaches_every_data_file_and_spares_nulls_repeats_and_other_shops(spark, tmp_path):
     outdated, unnamed = {"increment_id": "1", "filenm": STORE_URL + "a.csv"}, {"increment_id": None, "filenm": None}
     tables = {"CZ": f"{tmp_path}/cz", "SK": f"{tmp_path}/sk"}
