@@ -14,7 +14,7 @@ from orderloom.plans.order_lines import typed_lines
 from orderloom.schema import EXPORT_COLUMNS, ORDER_LINE_TYPES, REQUIRED_EXPORT_COLUMNS
 from orderloom.sources.exports import field_positions, field_values, split_records
 from orderloom.sources.sinks import read_table, replace_matching
-from orderloom.sources.workspace import materialize
+from orderloom.sources.workspace import materialize, materialize_by
 
 FILE_KEY = ["country", "path"]
 CONTENT_COLUMNS = ("digest", "names", "has_records")
@@ -77,10 +77,11 @@ def settled(verdicts: DataFrame) -> DataFrame:
     return verdicts.withColumn("is_due", F.lit(False))
 
 
-def item_rows_of(texts: DataFrame, due: DataFrame, quarantine: str) -> DataFrame:
+def item_rows_of(texts: DataFrame, due: DataFrame, quarantine: str, by_shop: bool = False) -> DataFrame:
     """The realigned, typed item rows of the ``due`` files.
 
     Their records without an order number replace what ``quarantine`` holds from the same files.
+    With ``by_shop``, a filter on the rows' ``country`` reads only that shop's records.
     """
     named = texts.join(due.select(*FILE_KEY, "filenm"), FILE_KEY)
     positions = field_positions(EXPORT_COLUMNS, REQUIRED_EXPORT_COLUMNS)
@@ -89,6 +90,6 @@ def item_rows_of(texts: DataFrame, due: DataFrame, quarantine: str) -> DataFrame
     unused = [name for name in EXPORT_COLUMNS if name not in (*ORDER_LINE_TYPES, "items")]
     for_quarantine = {name: F.when(~is_filled("increment_id"), F.col(name)) for name in unused}
     records = field_values(aligned, EXPORT_COLUMNS, "country", "filenm").withColumns(for_quarantine)
-    records = materialize(records, "records")
+    records = materialize_by(records, "country", "records") if by_shop else materialize(records, "records")
     replace_matching(due.select("country", "filenm"), records.where(~is_filled("increment_id")), quarantine)
     return typed_lines(records.where(is_filled("increment_id")))

@@ -74,7 +74,7 @@ class DailyLoad:
             # A file is due without having changed after a stop, or once its shop expects the columns it was held for.
             released = keep(listed.where("NOT is_changed").join(due, FILE_KEY, "left_semi"))
             texts = texts if released.isEmpty() else union_by_name([texts, fetch_texts(released)])
-            self._store(due, keep(item_rows_of(texts, due, f"{self.log}/quarantine")), holders)
+            self._store(due, item_rows_of(texts, due, f"{self.log}/quarantine", by_shop=True), holders)
             replace_table(settled(verdicts), f"{self.log}/files")
 
     def _store(self, due: DataFrame, lines: DataFrame, holders: Mapping[str, list[str]]) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.values import text_sql
 from orderloom.schema import quoted
-from orderloom.session import shuffle_partitions
+from orderloom.session import configured, shuffle_partitions
 from orderloom.sources.filesystem import Store, is_within, qualified
 
 # Stores a frame and returns it as read back.
@@ -18,6 +18,9 @@ Keep = Callable[[DataFrame], DataFrame]
 # Tells this process's scratch folders from those of every other run.
 _RUN = uuid.uuid4().hex
 
+# A task that may keep a few files open need not sort its rows by folder. With more folders, Spark sorts after all.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -62,6 +65,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, label))
 
 
+def materialize_by(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """``materialize`` with a folder per value of ``key``, so that a filter on it reads no other rows.
+
+    The key must be text that has few values and is never null.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, label)
+    with configured(spark, _OPEN_FILES):
+        rows.write.parquet(folder, partitionBy=key)
+    # Spark reads the folder of '' back as null.
+    return spark.read.schema(rows.schema).parquet(folder).fillna({key: ""}).select(*map(quoted, rows.columns))
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function like ``materialize`` whose tables are removed when the block ends."""

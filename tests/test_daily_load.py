@@ -67,6 +67,38 @@ def test_untouched_rows_are_read_once_for_the_load_and_once_for_the_master_data(
     assert rows_read(spark, lambda: load.run(shops(spark, {"export_columns": COLUMNS}))) // n_rows == 2
 
 
+def run_shops(spark, folder, contents):
+    """Run the load for one export per country."""
+    homes = {country: folder / f"shop{number}" for number, country in enumerate(contents)}
+    landings = {country: write_files(home / "in", {"a.csv": contents[country]}) for country, home in homes.items()}
+    tables = {country: f"{home}/table" for country, home in homes.items()}
+    settings = shops(spark, *[{"country": country, "export_columns": COLUMNS} for country in contents])
+    DailyLoad(landings, tables, f"{folder}/master", f"{folder}/log").run(settings)
+    return tables
+
+
+def test_a_shop_does_not_read_the_new_records_of_other_shops(spark, tmp_path):
+    n_records = 5_000
+    small = "increment_id~total_paid\n1~1\n~1\n"
+    contents = {"CZ": small + "2~1\n" * n_records, "PL": small, "SK": small}
+    # Once each for the quarantine, the shop's own table and the master data.
+    assert rows_read(spark, lambda: run_shops(spark, tmp_path, contents)) // n_records == 3
+
+
+def test_shops_keep_their_own_repeats_nulls_and_empty_files_whatever_their_names(spark, tmp_path):
+    header = "increment_id~total_paid\n"
+    contents = {"": header + "1~\n1~\n~7\n", "01": header + "2~3\n", "a/b=%": header + "~8\n", "SK": ""}
+    tables = run_shops(spark, tmp_path, contents)
+    for country, expected in {"": [("1", None)] * 2, "01": [("2", 3.0)], "a/b=%": [], "SK": []}.items():
+        assert_same_rows(read_table(spark, tables[country]).select("increment_id", "total_paid"), expected)
+    quarantine = read_table(spark, f"{tmp_path}/log/quarantine")
+    assert quarantine.columns[:2] == ["country", "filenm"]
+    assert_same_rows(quarantine.select("country", "total_paid"), [("", "7"), ("a/b=%", "8")])
+
+    run_shops(spark, tmp_path, dict.fromkeys(contents, header))
+    assert all(read_table(spark, path).isEmpty() for path in [*tables.values(), f"{tmp_path}/log/quarantine"])
+
+
 def test_each_shops_listing_is_read_once(spark, load, monkeypatch):
     n_read = spark.sparkContext.accumulator(0)
 
